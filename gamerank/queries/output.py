@@ -1,0 +1,18 @@
+"""Where a query puts what it publishes."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from gamerank.plans.scratch import scratch_path
+from gamerank.sinks.datasets import Dataset
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The folder that the caller chose, or else a new one in scratch space."""
+    return output_dir or scratch_path(spark, "output")
+
+
+def output_dataset(spark: SparkSession, output_dir: str | None) -> Dataset:
+    """The `output_folder` as a dataset of Parquet tables."""
+    return Dataset(f"{output_folder(spark, output_dir)}/")
