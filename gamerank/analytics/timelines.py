@@ -6,8 +6,6 @@ over `OrderedGroups`, which shares a very active player out among tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,11 +16,6 @@ from gamerank.plans.scratch import store
 _SEAT_ORDER = ("start", "game_id", "is_black")
 
 
-def _in_order(timed_seats: DataFrame, keys: Sequence[str], order: Sequence[str] = _SEAT_ORDER) -> OrderedGroups:
-    stored = store(timed_seats)
-    return OrderedGroups(stored.frame, keys, order, stored.rows)
-
-
 def rating_history(games: DataFrame) -> DataFrame:
     """Each player's first, last, lowest and highest rating per day and category, and the change since."""
     reading = F.struct(*_SEAT_ORDER, "rating")
@@ -48,7 +41,7 @@ def backfill_ratings(games: DataFrame) -> DataFrame:
         "name", "category", *_SEAT_ORDER, "rating", F.col("rating").isNotNull().alias("is_rated")
     )
     # Unrated seats sort first within a second, so they see only ratings from strictly earlier starts.
-    timelines = _in_order(timed_seats, ["name", "category"], ["start", "is_rated", "game_id", "is_black"])
+    timelines = OrderedGroups(store(timed_seats), ["name", "category"], ["start", "is_rated", "game_id", "is_black"])
     known = timelines.running(maxima={"known": F.when(F.col("is_rated"), F.struct(*_SEAT_ORDER, "rating"))})
     return known.where(~F.col("is_rated")).select(
         "game_id", side_name().alias("side"), "name", "known.rating", F.col("known.game_id").alias("from_game_id")
@@ -56,7 +49,8 @@ def backfill_ratings(games: DataFrame) -> DataFrame:
 
 
 def _result_timelines(games: DataFrame) -> OrderedGroups:
-    return _in_order(seats(timed_games(scored_games(games))).select("name", *_SEAT_ORDER, "points"), ["name"])
+    results = seats(timed_games(scored_games(games))).select("name", *_SEAT_ORDER, "points")
+    return OrderedGroups(store(results), ["name"], _SEAT_ORDER)
 
 
 def streaks(games: DataFrame) -> DataFrame:

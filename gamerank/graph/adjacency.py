@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamerank.plans.scratch import Stored, as_stored, store
 from gamerank.plans.skew import Salting, shuffle_partitions
+from gamerank.session import settings
 
 # How many steps run as one Spark query before the state is stored and its lineage cut.
 STEPS_PER_CUT = 5
 
+# Without a stage number in the generated class's name, all steps share one compiled, warmed-up class.
+_ITERATION_SETTINGS = {"spark.sql.codegen.useIdInClassName": "false"}
+
 
 class Adjacency:
     """Distinct `src` to `dst` edges, partitioned by source and cached for the length of a `with` block.
@@ -35,16 +40,16 @@ class Adjacency:
             self._edges = self.send(totals).withColumns(divided).select(*self._edges.columns)
 
     def __enter__(self) -> Adjacency:
-        self._edges.persist()
+        with ExitStack() as stack:
+            stack.enter_context(settings(self._edges.sparkSession, _ITERATION_SETTINGS))
+            stack.callback(self._edges.unpersist)
+            # Filling the cache now keeps the steps of the first query from each filling it at once.
+            self._edges.persist().write.format("noop").mode("overwrite").save()
+            self._cleanup = stack.pop_all()
         return self
 
     def __exit__(self, *_exception) -> None:
-        self._edges.unpersist()
-
-    @property
-    def has_hubs(self) -> bool:
-        """Whether any source has too many edges for one task."""
-        return self._salting.has_hot_keys
+        self._cleanup.close()
 
     def send(self, values: DataFrame) -> DataFrame:
         """Every edge whose source is among the `id`s of `values`, with that row's other columns."""
@@ -71,6 +76,11 @@ def is_self_loop() -> Column:
     return F.col("src") == F.col("dst")
 
 
+def own(column: str) -> Column:
+    """In a `gather`, the value that a vertex sent to itself."""
+    return F.min(F.when(is_self_loop(), F.col(column)))
+
+
 def until_settled(
     state: DataFrame,
     step: Callable[[DataFrame], DataFrame],

@@ -50,7 +50,7 @@ def triangles(graph: PlayerGraph) -> DataFrame:
         F.sum(F.when(is_end, F.size("circling")).otherwise(in_circle)).alias("circles"),
     )
     pairs = F.col("opponents") / 2 * (F.col("opponents") - 1)
-    measures = opponents.frame.join(counts, "id").withColumn("clustering", F.try_divide("triangles", pairs))
+    measures = opponents.frame.join(counts, "id", "left").withColumn("clustering", F.try_divide("triangles", pairs))
     return graph.attach(measures).fillna(0)
 
 

@@ -8,17 +8,12 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamerank.graph.adjacency import Adjacency, is_self_loop, until_settled, with_self_loops
+from gamerank.graph.adjacency import Adjacency, is_self_loop, own, until_settled, with_self_loops
 from gamerank.graph.model import PlayerGraph
 from gamerank.plans.scratch import Stored, store
 from gamerank.plans.skew import RoleLookup, lookup, with_group_aggregates
 
 
-def _own(column: str) -> Column:
-    """In a gather, the value that a vertex sent to itself."""
-    return F.min(F.when(is_self_loop(), F.col(column)))
-
-
 def _jump(state: Stored, labels: Sequence[str]) -> DataFrame:
     """Replace each label by that vertex's own label, so that labels cross long chains in a few steps."""
     jumped = RoleLookup(state, labels).attach(state.select("id", *labels), "id")
@@ -40,7 +35,7 @@ def connected_components(graph: PlayerGraph) -> DataFrame:
     The smallest id of each pool spreads through it; only labels that have just changed are passed on.
     """
     links = graph.rivalries().where(~is_self_loop()).select("src", "dst")
-    label, changed = F.min("label").alias("label"), (F.min("label") < _own("label")).alias("changed")
+    label, changed = F.min("label").alias("label"), (F.min("label") < own("label")).alias("changed")
     with Adjacency(with_self_loops(links, graph.vertices)) as adjacency:
         labels = until_settled(
             graph.vertices.select("id", F.col("id").alias("label"), F.lit(True).alias("changed")),
@@ -64,7 +59,7 @@ def _trace_reach(links: Stored) -> Stored:
         downstream.alias("downstream"),
         (F.count_if(forward & F.col("fed")) > 0).alias("fed"),
         (F.count_if(backward & F.col("drained")) > 0).alias("drained"),
-        ((upstream < _own("upstream")) | (downstream < _own("downstream"))).alias("changed"),
+        ((upstream < own("upstream")) | (downstream < own("downstream"))).alias("changed"),
     )
     start = links.frame.where(is_self_loop()).select(
         *(F.col("src").alias(column) for column in ("id", "upstream", "downstream")),
@@ -109,6 +104,6 @@ def mutual_win_groups(graph: PlayerGraph) -> DataFrame:
     standing = (
         lookup(losses, labels, ["id"], "inner")
         .groupBy(F.col("dst").alias("id"))
-        .agg(_own("label").alias("label"), (F.min("label") == F.max("label")).alias("lost_only_within"))
+        .agg(own("label").alias("label"), (F.min("label") == F.max("label")).alias("lost_only_within"))
     )
     return name_groups(graph, standing, "group_name", unbeaten=F.every("lost_only_within"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,10 +41,7 @@ class PlayerGraph:
 
     def rivalries(self) -> DataFrame:
         """Each linked pair from both ends: how often `src` `won` against `dst` and `lost` to them."""
-        ends = both_ways(self.edges.select("src", "dst"))
-        return ends.groupBy("src", "dst").agg(
-            F.count_if("forward").alias("won"), F.count_if(~F.col("forward")).alias("lost")
-        )
+        return sum_by_pair(self.edges, along={"won": F.lit(1)}, against={"lost": F.lit(1)})
 
     def attach(self, values: DataFrame) -> DataFrame:
         """Every vertex with its row of `values`, which are keyed by `id`; null where it has none."""
@@ -59,6 +56,23 @@ def both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
+def sum_by_pair(edges: DataFrame, along: Mapping[str, Column], against: Mapping[str, Column]) -> DataFrame:
+    """Each linked pair from both ends, with sums over its edges `along` src to dst and `against` that.
+
+    An edge is shuffled once, under its unordered pair, and the second end is added afterwards. A self-loop
+    thus gives two rows, whose sums add up.
+    """
+    ascends = F.col("src") <= F.col("dst")
+    sums, oriented = [], []
+    for values, upwards in ((along, ascends), (against, ~ascends)):
+        for name, value in values.items():
+            sums.append(F.sum(F.when(upwards, value).otherwise(0)).alias(f"{name}_up"))
+            sums.append(F.sum(F.when(~upwards, value).otherwise(0)).alias(f"{name}_down"))
+            oriented.append(F.when(F.col("forward"), F.col(f"{name}_up")).otherwise(F.col(f"{name}_down")).alias(name))
+    pairs = edges.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).agg(*sums)
+    return both_ways(pairs).select("src", "dst", *oriented)
+
+
 def with_player_id(names: DataFrame, id_of: IdFunction = player_id) -> DataFrame:
     """Add the `id` of each `name`: by default the published one."""
     return names.withColumn("id", id_of(F.col("name")))

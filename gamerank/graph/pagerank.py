@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamerank.graph.adjacency import STEPS_PER_CUT, Adjacency
-from gamerank.graph.model import PlayerGraph, both_ways
+from gamerank.graph.adjacency import STEPS_PER_CUT, Adjacency, own
+from gamerank.graph.model import PlayerGraph, sum_by_pair
 from gamerank.plans.scratch import Stored, store
 from gamerank.plans.skew import with_group_aggregates
 
@@ -65,13 +65,8 @@ class Flow:
         # A weightless loop on each vertex delivers its reset term, also where no real edge arrives.
         loops = graph.vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"), restart.alias("restart"))
         shares = [f"{name}_share" for name in walks]
-        links = (
-            self._weighted_edges(graph.edges, dict(zip(shares, walks.values())))
-            .unionByName(loops, allowMissingColumns=True)
-            .groupBy("src", "dst")
-            .agg(*(F.coalesce(F.sum(column), F.lit(0.0)).alias(column) for column in [*shares, "restart"]))
-        )
-        self._adjacency = Adjacency(links, shares)
+        links = self._weighted_links(graph.edges, dict(zip(shares, walks.values())))
+        self._adjacency = Adjacency(links.unionByName(loops, allowMissingColumns=True), shares)
         self._waiting = {name: F.sum("restart").alias(name) for name in walks}
         self._moving = {
             name: (RESET * F.sum("restart") + DAMPING * F.sum(F.col(share) * F.col(name))).alias(name)
@@ -86,23 +81,19 @@ class Flow:
         self._adjacency.__exit__(*exception)
 
     def step(self, state: DataFrame, waiting: Sequence[str] = ()) -> DataFrame:
-        """The state one iteration later. Walks that are `waiting` stay at their start."""
+        """The state one iteration later. Walks that are `waiting` stay at their start; other columns are kept."""
         scores = (self._waiting[name] if name in waiting else moved for name, moved in self._moving.items())
-        return self._adjacency.gather(state, *scores)
+        kept = (own(column).alias(column) for column in state.columns if column not in ("id", *self._moving))
+        return self._adjacency.gather(state, *scores, *kept)
 
     @staticmethod
-    def _weighted_edges(edges: DataFrame, walks: Mapping[str, Walk]) -> DataFrame:
-        """Edges in each direction that some walk follows, with a weight column per walk."""
-        weights = (
-            (F.lit(1.0) if walk.weight is None else walk.weight.cast("double")).alias(column)
-            for column, walk in walks.items()
-        )
-        directed = both_ways(edges.select("src", "dst", *weights)).select(
-            "src",
-            "dst",
-            *(F.when(F.col("forward") != walk.reverse, F.col(c)).alias(c) for c, walk in walks.items()),
-        )
-        return directed.where(F.greatest(F.lit(0.0), *walks) > 0)
+    def _weighted_links(edges: DataFrame, walks: Mapping[str, Walk]) -> DataFrame:
+        """Parallel edges merged, in each direction that some walk follows, with a weight column per walk."""
+        along, against = {}, {}
+        for column, walk in walks.items():
+            weight = F.lit(1.0) if walk.weight is None else walk.weight.cast("double")
+            (against if walk.reverse else along)[column] = weight
+        return sum_by_pair(edges, along, against).where(F.greatest(F.lit(0.0), *walks) > 0)
 
 
 def store_scores(graph: PlayerGraph, state: DataFrame) -> Stored:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamerank.graph.adjacency import Adjacency, is_self_loop, until_settled, with_self_loops
+from gamerank.graph.adjacency import Adjacency, is_self_loop, own, until_settled, with_self_loops
 from gamerank.graph.model import PlayerGraph
 from gamerank.plans.scratch import store
 
@@ -23,8 +23,7 @@ def distance_to_champion(graph: PlayerGraph) -> DataFrame:
     is_champion = F.col("id").isin(champion)
 
     hops = F.col("distance") + (~is_self_loop()).cast("int")
-    known = F.count(F.when(is_self_loop(), F.col("distance"))) > 0
-    aggregates = F.min(hops).alias("distance"), (~known).alias("changed")
+    aggregates = F.min(hops).alias("distance"), own("distance").isNull().alias("changed")
     # The search runs backwards from the champion. Its state holds only the players found so far.
     with Adjacency(with_self_loops(graph.reverse().arcs(), graph.vertices)) as beaten_by:
         found = until_settled(
@@ -57,7 +56,7 @@ def approximate_reach(graph: PlayerGraph, hops: int = 3) -> DataFrame:
             nearer = [f"reach_{earlier}" for earlier in range(1, hop)]
             state = beaten_by.gather(
                 state,
-                *(F.min(F.when(is_self_loop(), F.col(column))).alias(column) for column in nearer),
+                *(own(column).alias(column) for column in nearer),
                 F.hll_union_agg("sketch").alias("sketch"),
             ).withColumn(f"reach_{hop}", F.greatest(nearer[-1], F.hll_sketch_estimate("sketch")))
         return store(graph.attach(state.drop("sketch"))).frame

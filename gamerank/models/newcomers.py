@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamerank.models.ridge import ridge_inverse
 from gamerank.operators.games import dated_games, seats
 from gamerank.plans.scratch import store
 from gamerank.plans.skew import lookup
@@ -21,7 +22,7 @@ def _ridge_fit(examples: DataFrame, features: Sequence[Column], target: Column)
     """The ridge regression of a target on a few features, solved from their summed products."""
     sums = F.array(*(F.coalesce(F.sum(a * b), F.lit(0.0)) for a in features for b in (*features, target)))
     products = np.reshape(examples.agg(sums).first()[0], (len(features), -1))
-    weights = np.linalg.solve(products[:, :-1] + np.eye(len(features)), products[:, -1])
+    weights = ridge_inverse(products[:, :-1], penalty=1.0) @ products[:, -1]
     return sum(float(weight) * feature for weight, feature in zip(weights, features))
 
 

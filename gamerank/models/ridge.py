@@ -1,0 +1,21 @@
+"""The small, fixed-size matrix step that ends a distributed least-squares fit."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def ridge_inverse(products: np.ndarray, penalty: float) -> np.ndarray:
+    """The inverse of a matrix of summed products, after adding a positive penalty to its diagonal.
+
+    Such a matrix is positive definite, so plain Gauss-Jordan elimination is stable. It stands in for
+    `numpy.linalg.inv`, whose threaded OpenBLAS routine can deadlock once PySpark has forked its JVM.
+    """
+    size = len(products)
+    augmented = np.hstack([products + penalty * np.eye(size), np.eye(size)])
+    for pivot in range(size):
+        unfinished = augmented[:, pivot : pivot + size + 1]
+        row = unfinished[pivot] / unfinished[pivot, 0]
+        unfinished -= np.outer(unfinished[:, 0], row)
+        unfinished[pivot] = row
+    return augmented[:, size:]

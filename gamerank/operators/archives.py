@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamerank.functions import pgn
@@ -77,20 +77,17 @@ def tag_census(archive: Archive) -> DataFrame:
 
 def faulty_games(games: DataFrame) -> DataFrame:
     """The games, given as `lines`, whose header lacks or repeats a needed tag or has a malformed line."""
-    names = F.col("tag_names")
-
-    def lines_named(tag: str) -> Column:
-        return F.size(names) - F.size(F.array_remove(names, tag))
-
-    # A one-row generator keeps the filter below from parsing each header again for every tag.
-    named = games.withColumn("tag_names", F.explode(F.array(F.transform(pgn.header(F.col("lines")), pgn.tag_name))))
+    # A one-row generator keeps the filter below from parsing each header again for every fault.
+    tag_names = F.explode(F.array(F.transform(pgn.header(F.col("lines")), pgn.tag_name)))
+    names, needed = F.col("tag_names"), F.lit(list(GAME_TAGS))
+    repeats = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
     faults = {
-        "missing_tags": F.concat_ws(",", *(F.when(~F.array_contains(names, tag), tag) for tag in GAME_TAGS)),
-        "repeated_tags": F.concat_ws(",", *(F.when(lines_named(tag) > 1, tag) for tag in GAME_TAGS)),
-        "malformed_lines": lines_named("").cast("long"),
+        "missing_tags": F.array_join(F.array_except(needed, names), ","),
+        "repeated_tags": F.array_join(F.array_intersect(needed, repeats), ","),
+        "malformed_lines": F.size(F.filter(names, lambda name: name == "")).cast("long"),
     }
     is_faulty = (F.col("missing_tags") != "") | (F.col("repeated_tags") != "") | (F.col("malformed_lines") > 0)
-    return named.withColumns(faults).where(is_faulty).drop("tag_names")
+    return games.withColumn("tag_names", tag_names).withColumns(faults).where(is_faulty).drop("tag_names")
 
 
 def quarantine(games: DataFrame, folder: str) -> DataFrame:

@@ -67,8 +67,10 @@ class GameStore:
 
     def merge(self, feed: DataFrame) -> None:
         """Write the delivered games that are new or supersede the stored ones; the rest is not rewritten."""
-        stored = self._table.read().select("site", F.struct("action", *DELIVERY_ORDER).alias("stored"))
-        offered = latest_per_site(feed, DELIVERY_ORDER).join(stored, "site", "left")
+        stored = self._table.read_matching(feed, "site")
+        offered = latest_per_site(feed, DELIVERY_ORDER).join(
+            stored.select("site", F.struct("action", *DELIVERY_ORDER).alias("stored")), "site", "left"
+        )
         supersedes = F.when(F.col("stored.action") == "kept", F.col("revision") > ARCHIVE_REVISION).otherwise(
             is_later_than(F.col("stored"))
         )

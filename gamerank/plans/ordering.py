@@ -22,26 +22,59 @@ _HOT_GROUP = "_hot_group"
 _BORROWED = "_borrowed"
 
 
+def _find_cuts(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int, starts_slice: Column | None
+) -> Stored:
+    """Per hot group, the sort keys at which slices start. The sample bounds their number."""
+    may_cut = F.lit(True) if starts_slice is None else starts_slice
+    sample = KeySample.draw(frame.select(*keys, F.when(may_cut, F.struct(*order)).alias("_at")), keys, rows)
+    cuts = F.sort_array(F.collect_list("_at"))
+    if starts_slice is None:
+        cuts = F.filter(cuts, lambda _, index: (index > 0) & (index % SAMPLES_PER_PIECE == 0))
+    groups = sample.frame.groupBy(F.col(KEY_HASH).alias(_HOT_GROUP)).agg(
+        cuts.alias("_cuts"), F.count("*").alias("sampled")
+    )
+    hot = groups.where(F.col("sampled") > sample.hot_from) if keys else groups
+    return store(hot.drop("sampled"), {"most": F.max(F.size("_cuts"))})
+
+
+def slice_hot_groups(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int, starts_slice: Column | None = None
+) -> tuple[DataFrame, list[str]]:
+    """Cut hot groups into runs of consecutive rows; return the frame and the columns that identify a run.
+
+    `rows` is the frame's size or an upper bound of it. With `starts_slice`, a run begins only at a row that
+    meets this condition. Without keys the whole frame is one group, and is always cut.
+    """
+    if keys and not may_be_skewed(frame.sparkSession, rows):
+        return frame, list(keys)
+    cuts = _find_cuts(frame, keys, order, rows, starts_slice)
+    if keys and not cuts.rows:
+        return frame, list(keys)
+    sliced = frame.join(F.broadcast(cuts.frame), key_hash(keys) == F.col(_HOT_GROUP), "left")
+    sliced = sliced.withColumn(_SLICE, F.lit(0))
+    # A binary search, one bit of the slice number at a time, for how many cuts a row has reached.
+    for bit in reversed(range((cuts.metrics["most"] or 1).bit_length())):
+        further = F.col(_SLICE) + (1 << bit)
+        reached = F.get("_cuts", further - 1) <= F.struct(*order)
+        sliced = sliced.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
+    return sliced.drop("_cuts"), [*keys, _SLICE]
+
+
 class OrderedGroups:
-    """The rows of a frame, grouped by `keys` and ordered within each group by the `order` columns.
+    """The rows of a stored table, grouped by `keys` and ordered within each group by the `order` columns.
 
     `order` is ascending and must identify a row within its group; neither it nor `keys` may be null.
-    Without keys, the whole frame is one group. `rows` is the frame's size or an upper bound of it. A frame
-    with hot groups is scanned several times, so it should be a stored table or a cheap view of one.
     """
 
-    def __init__(self, frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int):
+    def __init__(self, table: Stored, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
-        self._frame, self._sliced = frame, False
-        if not keys or may_be_skewed(frame.sparkSession, rows):
-            cuts = self._find_cuts(rows)
-            if cuts.rows or not keys:
-                self._frame, self._sliced = self._assign_slices(cuts), True
+        self._frame, self._slice_keys = slice_hot_groups(table.frame, keys, order, table.rows)
 
     @property
     def window(self) -> WindowSpec:
         """The ordered window of one slice, for the `nearby` expressions of `running`."""
-        return Window.partitionBy(*self._keys, *([_SLICE] if self._sliced else [])).orderBy(*self._order)
+        return Window.partitionBy(*self._slice_keys).orderBy(*self._order)
 
     def running(
         self,
@@ -51,58 +84,33 @@ class OrderedGroups:
     ) -> DataFrame:
         """Add columns that depend on a row's predecessors in its group.
 
-        `sums` and `maxima` accumulate an expression over the group up to and including each row.
+        `sums` (of non-null values) and `maxima` accumulate over the group up to and including each row.
         `nearby` holds expressions over `window` that look back at most `MAX_LOOK_BACK` rows.
         """
         sums, maxima, nearby = sums or {}, maxima or {}, nearby or {}
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         totals = {name: F.sum(value) for name, value in sums.items()}
         peaks = {name: F.max(value) for name, value in maxima.items()}
-        if not self._sliced:
+        if _SLICE not in self._slice_keys:
             columns = {name: aggregate.over(so_far) for name, aggregate in {**totals, **peaks}.items()}
             return self._frame.withColumns({**columns, **nearby})
 
         rows = self._frame.withColumn(_BORROWED, F.lit(False))
         if nearby:
             rows = rows.unionByName(self._slice_tails())
-        columns = dict(nearby)
-        for name, value in sums.items():
-            in_slice = F.sum(F.when(~F.col(_BORROWED), value)).over(so_far)
-            columns[name] = in_slice + F.coalesce(F.col("_carry")[name], F.lit(0))
-        for name, peak in peaks.items():
-            columns[name] = F.greatest(peak.over(so_far), F.col("_carry")[name])
-        # The carry joins after the shuffle, so that it does not widen every shuffled row.
+        in_slice = {name: F.sum(F.when(~F.col(_BORROWED), value)).over(so_far) for name, value in sums.items()}
+        in_slice |= {name: peak.over(so_far) for name, peak in peaks.items()}
+        carry = F.col("_carry")
+        corrected = {name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in totals}
+        corrected |= {name: F.greatest(name, carry[name]) for name in peaks}
         return (
-            rows.repartition(*self._keys, _SLICE)
-            .join(F.broadcast(self._carry(totals, peaks)), [*self._keys, _SLICE], "left")
-            .withColumns(columns)
+            rows.withColumns({**in_slice, **nearby})
             .where(~F.col(_BORROWED))
+            .join(F.broadcast(self._carry(totals, peaks)), self._slice_keys, "left")
+            .withColumns(corrected)
             .drop(_SLICE, _HOT_GROUP, _BORROWED, "_carry")
         )
 
-    def _find_cuts(self, rows: int) -> Stored:
-        """Per hot group, the sort keys at which its slices start: about eight per shuffle partition in all."""
-        sample = KeySample.draw(self._frame.select(*self._keys, *self._order), self._keys, rows)
-        sampled = sample.frame.groupBy(KEY_HASH).agg(
-            F.sort_array(F.collect_list(F.struct(*self._order))).alias("sampled")
-        )
-        cuts = F.filter("sampled", lambda _, index: (index > 0) & (index % SAMPLES_PER_PIECE == 0))
-        hot = sampled.where(F.size("sampled") > (sample.hot_from if self._keys else 0))
-        return store(
-            hot.select(F.col(KEY_HASH).alias(_HOT_GROUP), cuts.alias("_cuts")),
-            {"most": F.max(F.size("_cuts"))},
-        )
-
-    def _assign_slices(self, cuts: Stored) -> DataFrame:
-        """Number each row's slice by binary search in its group's cuts."""
-        frame = self._frame.join(F.broadcast(cuts.frame), key_hash(self._keys) == F.col(_HOT_GROUP), "left")
-        frame = frame.withColumn(_SLICE, F.lit(0))
-        for bit in reversed(range((cuts.metrics["most"] or 1).bit_length())):
-            further = F.col(_SLICE) + (1 << bit)
-            reached = F.get("_cuts", further - 1) <= F.struct(*self._order)
-            frame = frame.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-        return frame.drop("_cuts")
-
     def _hot_rows(self) -> DataFrame:
         return self._frame.where(F.col(_HOT_GROUP).isNotNull())
 
@@ -110,7 +118,7 @@ class OrderedGroups:
         """One row per slice of a hot group, with the aggregates of all slices before it."""
         per_slice = (
             self._hot_rows()
-            .groupBy(_HOT_GROUP, *self._keys, _SLICE)
+            .groupBy(_HOT_GROUP, *self._slice_keys)
             .agg(*(aggregate.alias(name) for name, aggregate in {**totals, **peaks}.items()))
         )
         earlier = (
@@ -120,12 +128,12 @@ class OrderedGroups:
         )
         carried = [F.sum(name).over(earlier).alias(name) for name in totals]
         carried += [F.max(name).over(earlier).alias(name) for name in peaks]
-        return per_slice.select(*self._keys, _SLICE, F.struct(*carried).alias("_carry"))
+        return per_slice.select(*self._slice_keys, F.struct(*carried).alias("_carry"))
 
     def _slice_tails(self) -> DataFrame:
         """Each slice's last rows, lent to the next slice."""
         latest_first = [F.col(column).desc() for column in self._order]
-        tails = top_rows(self._hot_rows(), [*self._keys, _SLICE], latest_first, MAX_LOOK_BACK, "_back")
+        tails = top_rows(self._hot_rows(), self._slice_keys, latest_first, MAX_LOOK_BACK, "_back")
         return tails.drop("_back").withColumns({_SLICE: F.col(_SLICE) + 1, _BORROWED: F.lit(True)})
 
 
@@ -134,8 +142,8 @@ def top_rows(
 ) -> DataFrame:
     """The first `limit` rows of each group, numbered from 1.
 
-    Spark applies such a limit in every map task before it shuffles, so a hot group sends on no more than
-    `limit` rows per task.
+    Spark applies a limit of up to 1,000 in every map task before it shuffles, so a hot group sends on no
+    more than `limit` rows per task.
     """
     numbered = frame.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(place) <= limit)
@@ -147,6 +155,6 @@ def with_rows_ahead(table: Stored, keys: Sequence[str], order: Sequence[str]) ->
         place = F.rank().over(Window.partitionBy(*keys).orderBy(*order))
         return table.frame.withColumn("ahead", place.cast("long") - 1)
     ties = store(table.frame.groupBy(*keys, *order).agg(F.count("*").alias("tied")))
-    counted = OrderedGroups(ties.frame, keys, order, ties.rows).running(sums={"through": F.col("tied")})
+    counted = OrderedGroups(ties, keys, order).running(sums={"through": F.col("tied")})
     ahead = counted.select(*keys, *order, (F.col("through") - F.col("tied")).alias("ahead"))
     return lookup(table, ahead, [*keys, *order], "inner")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamerank.graph.adjacency import STEPS_PER_CUT
@@ -28,35 +28,25 @@ _LAP_PREFIX = "lap-"
 def trace_iterations(games: DataFrame, iterations: int = 20) -> DataFrame:
     """For each iteration, how far the rescaled strength scores moved, and the highest of them."""
     check_iterations(iterations)
-    round_no = F.col("round_no")
+    moves = []
     with Flow(player_graph(games), {"score": Walk(reverse=True)}) as flow:
-        state, parts, means = flow.start, [], {}
+        state = flow.start
         for first in range(1, iterations + 1, STEPS_PER_CUT):
-            states = {}
-            for number in range(first, min(first + STEPS_PER_CUT, iterations + 1)):
-                state = flow.step(state)
-                states[number] = state.withColumn("round_no", F.lit(number))
-            # Each state builds on the one before, and Spark runs the shuffles that they share only once.
-            stored = store(
-                reduce(DataFrame.union, states.values()),
-                {str(number): F.avg(F.when(round_no == number, F.col("score"))) for number in states},
-            )
-            parts.append(stored.frame)
-            means |= stored.metrics
-            state = stored.frame.where(round_no == max(states)).drop("round_no")
-
-    mean = F.element_at(F.lit(list(means.values())).cast("array<double>"), round_no)
-    rankings = reduce(DataFrame.union, parts).withColumn("score", F.col("score") / mean)
-    before = F.lag("score", default=1.0).over(Window.partitionBy("id").orderBy(round_no))
+            numbers = range(first, min(first + STEPS_PER_CUT, iterations + 1))
+            # Each player keeps their recent scores as extra columns, so comparing them needs no join.
+            state = state.select("id", "score", F.col("score").alias(f"after_{first - 1}"))
+            for number in numbers:
+                state = flow.step(state).withColumn(f"after_{number}", F.col("score"))
+            kept = {number: f"after_{number}" for number in (first - 1, *numbers)}
+            stored = store(state, {column: F.avg(column) for column in kept.values()})
+            scaled = {number: F.col(column) / (stored.metrics[column] or 1.0) for number, column in kept.items()}
+            steps = (F.struct(F.lit(n), scaled[n], F.abs(scaled[n] - scaled[n - 1])) for n in numbers)
+            moves.append(stored.frame.select(F.inline(F.array(*steps)).alias("round_no", "score", "change")))
+            state = stored.frame
+
     changes = {"mean_change": F.avg("change"), "max_change": F.max("change")}
-    return (
-        rankings.withColumn("change", F.abs(F.col("score") - before))
-        .groupBy(round_no)
-        .agg(
-            *(F.when(size < _NEGLIGIBLE_CHANGE, 0.0).otherwise(size).alias(name) for name, size in changes.items()),
-            F.max("score").alias("top_score"),
-        )
-    )
+    reported = (F.when(size < _NEGLIGIBLE_CHANGE, 0.0).otherwise(size).alias(name) for name, size in changes.items())
+    return reduce(DataFrame.union, moves).groupBy("round_no").agg(*reported, F.max("score").alias("top_score"))
 
 
 def _run_lap(flow: Flow, state: DataFrame) -> DataFrame:

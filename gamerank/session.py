@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +18,19 @@ _DEFAULTS = {
 def get_session(app_name: str = "gamerank", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session or start one. The master and all sizing come from the submitter."""
     return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a `with` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

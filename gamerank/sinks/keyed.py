@@ -56,6 +56,10 @@ class KeyedTable:
             latest = top_rows(latest, self._keys, [F.desc("_version")], 1, "_recency")
         return self._merged(rows, latest)
 
+    def read_matching(self, wanted: DataFrame, on: str, before: int | None = None) -> DataFrame:
+        """The rows whose `on` value occurs in `wanted`. If that is small, the table is not shuffled."""
+        return self.read(before).join(wanted.select(on).distinct(), on, "left_semi")
+
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert, replace or remove `rows`, one per key, as the given version, unless it is written already."""
         folders = self._live_folders()

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamerank.functions import pgn
-from gamerank.plans.ordering import OrderedGroups
+from gamerank.plans.ordering import slice_hot_groups
 from gamerank.schema import GAME_TAGS, RANKING_TAGS
 
 
@@ -36,18 +36,11 @@ def tag_lines(lines: DataFrame, tags: Iterable[str] = GAME_TAGS) -> DataFrame:
     return tagged.withColumn("for_ranking", F.col("tag").isin(*RANKING_TAGS))
 
 
-def _gather(located: DataFrame, column: str) -> DataFrame:
-    """One row per game, keyed by the id of its first line, with its lines in order."""
-    games = located.groupBy("file_name", "first_line").agg(
-        F.sort_array(F.collect_list(F.struct("line_id", "line"))).alias("ordered")
-    )
-    return games.select(F.col("first_line").alias("line_id"), "file_name", F.col("ordered.line").alias(column))
-
-
 class LineTable:
     """The games in a table of lines. A game goes by the `line_id` and `file_name` of its first line.
 
-    Ids may have gaps and files may interleave. A large file is worked on by many tasks at once.
+    Ids may have gaps and files may interleave. A large file is cut at sampled game starts, so that many
+    tasks share it, no game is torn apart, and the lines are shuffled only once.
     """
 
     def __init__(self, lines: DataFrame):
@@ -55,26 +48,31 @@ class LineTable:
 
     def game_lines(self) -> DataFrame:
         """One row per game, with all its `lines`."""
-        return _gather(self._locate(F.lit(True)), "lines")
+        return self._assemble(self._lines, headers_only=False)
 
     def games(self, tags: Mapping[str, str] = GAME_TAGS) -> DataFrame:
         """One row per game, complete or not, with a column per tag: null where the header gives none.
 
         Moves and unwanted tags are dropped at the scan, before anything is shuffled.
         """
-        located = self._locate(_leading_tag(tags).isNotNull())
-        in_header = F.col("last_empty_line").isNull() | (F.col("last_empty_line") < F.col("first_line"))
-        headers = _gather(located.where(in_header), "header")
-        return headers.select("line_id", "file_name", pgn.tag_columns(F.col("header"), tags))
-
-    def _locate(self, wanted: Column) -> DataFrame:
-        """The `wanted` lines inside games, with the ids of their game's first line and the last empty line."""
-        starts_game, is_empty = F.col("line").startswith(pgn.GAME_START), F.col("line") == ""
-        needed = self._lines.where(starts_game | is_empty | wanted)
-        located = OrderedGroups(needed, ["file_name"], ["line_id"], self._lines.count()).running(
-            maxima={
-                "first_line": F.when(starts_game, F.col("line_id")),
-                "last_empty_line": F.when(is_empty, F.col("line_id")),
-            }
+        needed = self._lines.where((F.col("line") == "") | _leading_tag(["Event", *tags]).isNotNull())
+        headers = self._assemble(needed, headers_only=True)
+        return headers.select("line_id", "file_name", pgn.tag_columns(F.col("lines"), tags))
+
+    def _assemble(self, lines: DataFrame, headers_only: bool) -> DataFrame:
+        starts_game = F.col("line").startswith(pgn.GAME_START)
+        sliced, slice_keys = slice_hot_groups(lines, ["file_name"], ["line_id"], self._lines.count(), starts_game)
+        so_far = Window.partitionBy(*slice_keys).orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
+
+        def latest(condition: Column) -> Column:
+            return F.max(F.when(condition, F.col("line_id"))).over(so_far)
+
+        # A line is in a header if no empty line has come since its game began.
+        last_break = latest(starts_game | (F.col("line") == "")) if headers_only else latest(starts_game)
+        games = (
+            sliced.withColumns({"first_line": latest(starts_game), "last_break": last_break})
+            .where(F.col("first_line") == F.col("last_break"))
+            .groupBy(*slice_keys, "first_line")
+            .agg(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"].alias("lines"))
         )
-        return located.where(F.col("first_line").isNotNull())
+        return games.select(F.col("first_line").alias("line_id"), "file_name", "lines")

@@ -60,7 +60,7 @@ class LiveSessions(UpsertJob):
         return players(first_reports(feed), by=["site", "start"])
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        before = self._sessions.read(before=version).join(changes, "name", "left_semi")
+        before = self._sessions.read_matching(changes, "name", before=version)
         after = merge_spans(to_spans(changes).unionByName(before))
         # Plays are only ever added, so a session that kept its number of games is unchanged.
         compared = after.join(before.select(*self._KEYS, F.col("games").alias("games_before")), self._KEYS, "full")

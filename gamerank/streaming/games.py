@@ -53,12 +53,12 @@ class PlayerTallies(UpsertJob):
 
     def apply(self, changes: DataFrame, version: int) -> None:
         delivered = latest_per_site(changes, DELIVERY_ORDER, self._OUTCOME)
-        counted = self._counted.read(before=version).join(changes, "site", "left_semi")
+        counted = self._counted.read_matching(changes, "site", before=version)
         replaced = counted.select("site", F.struct(*DELIVERY_ORDER, *self._OUTCOME).alias("replaced"))
         news = store(delivered.join(replaced, "site", "left").where(is_later_than(F.col("replaced")))).frame
 
         differences = self._tally(news, 1).unionByName(self._tally(news.select("replaced.*"), -1))
-        before = self._tallies.read(before=version).join(differences, "name", "left_semi")
+        before = self._tallies.read_matching(differences, "name", before=version)
         after = before.unionByName(differences).groupBy("name").agg(*(F.sum(c).alias(c) for c in self._COUNTS))
         self._tallies.upsert(after.withColumn(DELETED, F.col("games") == 0), version)
         self._counted.upsert(news, version)

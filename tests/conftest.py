@@ -5,8 +5,7 @@ import os
 import pytest
 
 from gamerank.plans.skew import MIN_HOT_ROWS_SETTING
-from gamerank.session import get_session
-from tests.support import settings
+from gamerank.session import get_session, settings
 
 
 @pytest.fixture(scope="session")
