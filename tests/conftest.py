@@ -6,6 +6,7 @@ import pytest
 
 from gamerank.plans.skew import MIN_HOT_ROWS_SETTING
 from gamerank.session import get_session, settings
+from tests.awkward_data import write_awkward_folder
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,11 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small data take the paths of large data: nothing fits a broadcast, and busy keys count as hot."""

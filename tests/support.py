@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from gamerank.schema import TAG_COLUMNS
+from gamerank.schema import GAME_TAGS, TAG_COLUMNS
 
 _TAG_FIELDS = [(column, pa.string()) for column in TAG_COLUMNS]
 _UTC = pa.timestamp("us", "UTC")
@@ -48,6 +48,31 @@ def game(white: str | None, black: str | None, result: str | None = "1-0", **col
     return {**_ORDINARY_TAGS, "white": white, "black": black, "result": result, **columns}
 
 
+# Parallel edges, a cycle, a player without wins, isolated players, draws and categories that are not ranked.
+TEN_GAMES = [
+    game("ann", "bob", "1-0"),
+    game("bob", "ann", "0-1", event="Rated Blitz tournament https://example.org/t/1"),
+    game("ann", "cat", "1-0", event="Rated Bullet game"),
+    game("eve", "ann", "1-0", event="Rated UltraBullet game"),
+    game("bob", "cat", "1-0", event="Rated Classical game"),
+    game("ann", "cat", "0-1", event="Rated Rapid game"),
+    game("fay", "bob", "1/2-1/2"),
+    game("cat", "dan", "1-0", event="Rated Bullet game"),
+    game("dan", "ann", "*", event="Rated Classical game"),
+    game("dan", "bob", "1-0", event="Casual Blitz game"),
+]
+
+
+def pgn_text(games: Iterable[Mapping]) -> str:
+    """Games as an archive. A tag whose value is None is left out."""
+
+    def record(row: Mapping) -> str:
+        header = "".join(f'[{tag} "{row[column]}"]\n' for tag, column in GAME_TAGS.items() if row[column] is not None)
+        return header + '[WhiteRatingDiff "+8"]\n\n1. e4 { [%clk 0:05:00] } e6 2. d4 1-0\n\n'
+
+    return "".join(map(record, games))
+
+
 def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), TABLE_SCHEMAS[table]))
 
