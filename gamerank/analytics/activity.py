@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamerank.functions import tags
-from gamerank.operators.games import dated_games, players, scored_games, sides, standard_games
+from gamerank.operators.games import dated_games, players, scored_games, seats, standard_games
+from gamerank.schema import BLACK, DRAW, STANDARD_CATEGORIES, WHITE
 
 # What a report shows in a column that it has totalled over.
 TOTAL = "ALL"
@@ -14,17 +15,46 @@ TOTAL = "ALL"
 _WINDOW_DAYS = {"day_players": 1, "week_players": 7, "month_players": 30}
 
 
+def _cell_bit() -> Column:
+    """A bit of its own for each of the twelve combinations of standard category and winner."""
+    category = F.array_position(F.lit(list(STANDARD_CATEGORIES)), F.col("category"))
+    winner = F.array_position(F.lit([WHITE, BLACK, DRAW]), F.col("winner"))
+    return F.call_function("shiftleft", F.lit(1), (3 * category + winner).cast("int"))
+
+
 def cube(games: DataFrame) -> DataFrame:
-    """Games and distinct players by month, standard category and winner, with every subtotal."""
-    dimensions = ("month_no", "category", "winner")
-    # The cube multiplies its input by eight, so it gets one row per player and cell instead of per game.
-    per_player = (
-        sides(dated_games(standard_games(scored_games(games))))
-        .groupBy(*dimensions, "name")
-        .agg(F.count_if(~F.col("is_black")).alias("games"))
+    """Games and distinct players by month, standard category and winner, with every subtotal.
+
+    A distinct count under a cube would shuffle every player eight times per cell. Instead each player is
+    reduced to a mask of the cells that they played in, and a total adds up the masks that touch its cells.
+    """
+    used = dated_games(standard_games(scored_games(games))).withColumn("cell", _cell_bit())
+    totals = (
+        used.groupBy("month_no", "category", "winner", "cell")
+        .count()
+        .cube("month_no", "category", "winner")
+        .agg(F.sum("count").alias("games"), F.bit_or("cell").alias("cells"))
+    )
+    masks = (
+        seats(used)
+        .groupBy("name", "month_no")
+        .agg(F.bit_or("cell").alias("cell"))
+        .groupingSets([["name", "month_no"], ["name"]], "name", "month_no")
+        .agg(F.bit_or("cell").alias("mask"))
+        .groupBy("month_no", "mask")
+        .count()
+        # Twelve cells make at most 4,096 masks a month.
+        .groupBy(F.col("month_no").alias("masks_month"))
+        .agg(F.collect_list(F.struct("mask", "count")).alias("masks"))
+    )
+    touching = F.filter("masks", lambda entry: entry["mask"].bitwiseAND(F.col("cells")) != 0)
+    counted = F.aggregate(touching, F.lit(0).cast("long"), lambda total, entry: total + entry["count"])
+    return (
+        totals.join(masks, F.col("month_no").eqNullSafe(F.col("masks_month")), "left")
+        .select(tags.month_label().alias("month"), "category", "winner", "games", counted.alias("players"))
+        .fillna(TOTAL)
+        .fillna(0)
     )
-    cells = per_player.cube(*dimensions).agg(F.sum("games").alias("games"), F.count_distinct("name").alias("players"))
-    return cells.select(tags.month_label().alias("month"), "category", "winner", "games", "players").fillna(TOTAL)
 
 
 def active_players(games: DataFrame) -> DataFrame:

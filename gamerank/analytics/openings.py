@@ -72,12 +72,10 @@ def family_trends(games: DataFrame) -> DataFrame:
 
 
 def move_tree(games: DataFrame, max_depth: int = 8) -> DataFrame:
-    """An opening explorer: the results of games, given as `lines`, under each sequence of first half-moves."""
-    lines = F.col("lines")
-    with_result = games.select(lines, pgn.tag_columns(pgn.header(lines), {"Result": "result"}))
+    """An opening explorer: the `result`s of games under each sequence of first half-moves in their `movetext`."""
     # A one-row generator keeps the movetext from being parsed again for each depth.
-    openings = scored_games(with_result).select(
-        "winner", F.explode(F.array(F.slice(pgn.moves(lines), 1, max_depth))).alias("opening")
+    openings = scored_games(games).select(
+        "winner", F.explode(F.array(F.slice(pgn.moves("movetext"), 1, max_depth))).alias("opening")
     )
     depth = F.col("index") + 1
     return (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +33,13 @@ def records(games: DataFrame) -> DataFrame:
     )
 
 
-def pair_scores(games: DataFrame) -> DataFrame:
-    """The score between every two players who have met, with the smaller name as `player_a`."""
+def pair_scores(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The score between every two players who have met, within each group of `by`. `player_a` is the smaller name."""
     a_points = F.when(F.col("white") < F.col("black"), tags.white_points()).otherwise(1 - tags.white_points())
     return (
         scored_games(two_player_games(games))
         .withColumn("a_points", a_points)
-        .groupBy(F.least("white", "black").alias("player_a"), F.greatest("white", "black").alias("player_b"))
+        .groupBy(*by, F.least("white", "black").alias("player_a"), F.greatest("white", "black").alias("player_b"))
         .agg(
             F.count("*").alias("games"),
             F.count_if(F.col("a_points") == 1).alias("a_wins"),

@@ -93,7 +93,9 @@ def stratified_sample(games: DataFrame, per_stratum: int = 50, band_width: int =
     """
     strata = ["category", "band"]
     eligible = rated_games(standard_games(games)).select("game_id", "category", rating_band(band_width).alias("band"))
-    drawn = top_rows(eligible, strata, [F.xxhash64(F.lit(seed), "game_id"), "game_id"], per_stratum)
     # Four categories and ratings below 10,000 bound the number of strata.
     sizes = F.broadcast(eligible.groupBy(*strata).agg(F.count("*").alias("stratum_games")))
-    return drawn.join(sizes, strata).select("game_id", *strata, "stratum_games")
+    lots = eligible.withColumn("lot", F.xxhash64(F.lit(seed), "game_id") / 2.0**64 + 0.5).join(sizes, strata)
+    # Only the lowest lots are sorted. The chance that a stratum has too few of them is below 1e-40.
+    lowest = lots.where(F.col("lot") * F.col("stratum_games") <= 3 * per_stratum + 100)
+    return top_rows(lowest, strata, ["lot", "game_id"], per_stratum).select("game_id", *strata, "stratum_games")

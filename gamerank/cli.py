@@ -11,11 +11,11 @@ from pyspark.sql import SparkSession
 
 from gamerank import jobs
 from gamerank.graph.pagerank import DEFAULT_ITERATIONS
-from gamerank.queries.catalog import QUERIES, keeps_output
+from gamerank.queries.catalog import QUERIES, parameters
 from gamerank.schema import ALL_GAMES
 from gamerank.session import get_session
 from gamerank.sinks.datasets import Dataset
-from gamerank.sources.archive import Archive
+from gamerank.sources.files import FileArchive
 from gamerank.sources.lines import LineTable
 from gamerank.sources.tables import game_feed_stream, raw_games
 from gamerank.sources.uploads import UploadedArchive
@@ -25,7 +25,7 @@ from gamerank.streaming.games import CurrentGames, LiveRanking, PlayerTallies
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _SOURCES: dict[str, Callable[[SparkSession, str], jobs.GameSource]] = {
-    "pgn": Archive,
+    "pgn": FileArchive,
     "uploads": lambda spark, path: UploadedArchive(spark.read.parquet(path)),
     "lines": lambda spark, path: LineTable(spark.read.parquet(path)),
     "games": lambda spark, path: spark.read.parquet(path),
@@ -82,6 +82,7 @@ _ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of the names that the list command prints"},
     "data_dir": {"type": _location, "help": "the folder that holds the site's Parquet tables"},
     "--output-dir": {"type": _location, "help": "where the query keeps its own tables, and resumes from"},
+    "--archive-path": {"type": _location, "help": "a file, folder or glob of PGN files to read instead of the uploads"},
     "job": {"choices": _FEED_JOBS, "help": "the table to keep current"},
     "--every": {"metavar": "INTERVAL", "help": 'keep running at an interval such as "1 minute"'},
     "--files-per-batch": {"type": _positive_number, "help": "the most feed files to take into one batch"},
@@ -96,6 +97,10 @@ def _dataset(args: argparse.Namespace) -> Dataset:
     return Dataset(args.dataset, args.format, dict(args.option or ()))
 
 
+def _query_paths(args: argparse.Namespace) -> dict[str, str]:
+    return {name: path for name in ("output_dir", "archive_path") if (path := getattr(args, name))}
+
+
 def _games_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the dataset's gamesTable with the standard games of an archive."""
     jobs.load_games_table(_source(spark, args), _dataset(args))
@@ -123,8 +128,7 @@ def _wide_ranking_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query on a data folder and replace the dataset's table of that name with its result."""
-    output = {"output_dir": args.output_dir} if args.output_dir else {}
-    _dataset(args).overwrite(args.query, QUERIES[args.query](spark, args.data_dir, **output))
+    _dataset(args).overwrite(args.query, QUERIES[args.query](spark, args.data_dir, **_query_paths(args)))
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -140,7 +144,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "ranking-table": (_ranking_table, "archive iterations selector dataset --source --format --option"),
     "ranking-csv": (_ranking_csv, "archive folder --iterations --selector --source"),
     "wide-ranking-table": (_wide_ranking_table, "archive dataset --iterations --source --format --option"),
-    "query": (_query, "query data_dir dataset --output-dir --format --option"),
+    "query": (_query, "query data_dir dataset --output-dir --archive-path --format --option"),
     "follow": (_follow, "job data_dir folder --every --files-per-batch"),
 }
 
@@ -164,7 +168,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, query in sorted(QUERIES.items()):
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-    elif args.command == "query" and args.output_dir and not keeps_output(args.query):
-        parser.error(f"{args.query} keeps no tables of its own and takes no --output-dir")
+    elif args.command == "query" and (unused := _query_paths(args).keys() - parameters(args.query)):
+        parser.error(f"{args.query} takes no --{min(unused).replace('_', '-')}")
     else:
         args.run(get_session(f"gamerank {args.command}"), args)

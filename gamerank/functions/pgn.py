@@ -1,4 +1,4 @@
-"""The parts of one PGN game, given as an array of its lines.
+"""The parts of a PGN game: its header, its tag lines and its moves.
 
 A game starts at a line beginning `[Event `. Its header lasts until the first empty line, and its movetext
 from there until the next. Only a header line of exactly the form `[Tag "value"]` gives a value, and
@@ -7,6 +7,7 @@ values are kept verbatim: neither trimmed nor unescaped.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -14,54 +15,64 @@ from pyspark.sql import functions as F
 
 GAME_START = "[Event "
 
-_TAG_LINE = r'(?s)\A\[(\w+) ".*"\]\z'
+_ANY_TAG = r"\w+"
 _COMMENT = r"\{[^}]*\}?"
 # A move is a token that starts with a letter, less the judgement marks that end it.
 _MOVE = r"(?<![^ ])([A-Za-z](?:[^ ]*[^ !?])?)"
 
 
-def _until_empty_line(lines: Column) -> Column:
-    return F.slice(lines, 1, F.array_position(F.array_append(lines, ""), "").cast("int") - 1)
+def _header_line(tag_pattern: str) -> Column:
+    """The pattern of a well-formed line within a `header`. Its last group is the value."""
+    return F.lit(rf'\n\[{tag_pattern} "([^\n]*)"\](?![^\n])')
 
 
-def header(lines: Column) -> Column:
-    """The header lines of a game."""
-    return _until_empty_line(lines)
+def header(game: Column) -> Column:
+    """The header of a game's text, with a line feed before each of its lines."""
+    return F.concat(F.lit("\n"), F.substring_index(game, "\n\n", 1))
 
 
-def moves(lines: Column) -> Column:
-    """The half-moves of a game, without move numbers, comments, judgement marks or the result."""
-    after_header = F.slice(lines, F.size(header(lines)) + 2, F.size(lines))
-    movetext = F.array_join(_until_empty_line(after_header), " ")
-    return F.regexp_extract_all(F.regexp_replace(movetext, _COMMENT, " "), F.lit(_MOVE))
+def header_tags(header_text: Column | str) -> Column:
+    """The tag of each well-formed line of a `header`, in order and with repeats."""
+    return F.regexp_extract_all(header_text, _header_line(f"({_ANY_TAG})"), 1)
 
 
-def tag_name(line: Column) -> Column:
-    """The tag of a well-formed header line, and the empty string for any other line."""
-    return F.regexp_extract(line, _TAG_LINE, 1)
+def header_values(header_text: Column | str, tag: str | None = None) -> Column:
+    """The value of each well-formed line of a `header`, or of those for one tag."""
+    return F.regexp_extract_all(header_text, _header_line(_ANY_TAG if tag is None else re.escape(tag)), 1)
 
 
-def line_value(line: Column, tag_length: Column) -> Column:
-    """The text between the outer quotes of a well-formed header line whose tag has the given length."""
-    before_value = tag_length + len('[ "')
-    return F.substring(line, before_value + 1, F.length(line) - before_value - len('"]'))
+def tag_columns(header_text: Column | str, tags: Mapping[str, str]) -> Column:
+    """Expands to the first value, or null, of each of `tags`, which maps a tag to the name of its column.
 
+    The columns come out of a one-row generator. Were they a plain projection, Catalyst would copy the
+    parsing into every later filter and read each header twice.
+    """
+    values = (F.get(header_values(header_text, tag), 0).alias(column) for tag, column in tags.items())
+    return F.inline(F.array(F.struct(*values)))
 
-def tag_value(header_lines: Column, tag: str) -> Column:
-    """The value in the first well-formed line for a tag, or null if the header has none."""
-    opening, closing = f'[{tag} "', '"]'
-    single_quote = f'[{tag} "]'
-    candidates = F.filter(
-        header_lines, lambda line: line.startswith(opening) & line.endswith(closing) & (line != single_quote)
-    )
-    return line_value(F.get(candidates, 0), F.lit(len(tag)))
 
+def leading_tag(line: Column) -> Column:
+    """What stands between a line's opening bracket and its first space; null if it lacks either."""
+    return F.when(line.startswith("[") & line.contains(" "), F.substr(F.substring_index(line, " ", 1), F.lit(2)))
 
-def tag_columns(header_lines: Column, tags: Mapping[str, str]) -> Column:
-    """Expands to one column per entry of `tags`, which maps a tag to the name of its column.
 
-    The columns come out of a one-row generator. Were they a plain projection, Catalyst would copy the
-    parsing into every later filter and read each header a dozen times.
-    """
-    values = (tag_value(header_lines, tag).alias(column) for tag, column in tags.items())
-    return F.inline(F.array(F.struct(*values)))
+def is_well_formed(line: Column) -> Column:
+    """Whether a line is exactly of the form `[Tag "value"]`."""
+    return line.rlike(rf'(?s)\A\[{_ANY_TAG} "..') & line.endswith('"]')
+
+
+def has_tag(line: Column, tag: str) -> Column:
+    """Whether a line is a well-formed line for the given tag."""
+    return line.startswith(f'[{tag} "') & line.endswith('"]') & (line != f'[{tag} "]')
+
+
+def line_value(line: Column, tag: str) -> Column:
+    """The value in a well-formed line if that line is for the given tag, and otherwise null."""
+    opening, closing = f'[{tag} "', '"]'
+    value = F.substring(line, len(opening) + 1, F.length(line) - len(opening + closing))
+    return F.when(line.startswith(opening), value)
+
+
+def moves(movetext: Column | str) -> Column:
+    """The half-moves in a movetext, without move numbers, comments, judgement marks or the result."""
+    return F.regexp_extract_all(F.regexp_replace(movetext, _COMMENT, " "), F.lit(_MOVE))

@@ -15,8 +15,12 @@ from gamerank.session import settings
 # How many steps run as one Spark query before the state is stored and its lineage cut.
 STEPS_PER_CUT = 5
 
-# Without a stage number in the generated class's name, all steps share one compiled, warmed-up class.
-_ITERATION_SETTINGS = {"spark.sql.codegen.useIdInClassName": "false"}
+_ITERATION_SETTINGS = {
+    # Without a stage number in the generated class's name, all steps share one compiled, warmed-up class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Edges are hashes and fractions, which the cache would try in vain to compress.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 class Adjacency:
@@ -81,6 +85,13 @@ def own(column: str) -> Column:
     return F.min(F.when(is_self_loop(), F.col(column)))
 
 
+def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int = STEPS_PER_CUT) -> DataFrame:
+    """The state some steps later, as one query."""
+    for _ in range(times):
+        state = step(state)
+    return state
+
+
 def until_settled(
     state: DataFrame,
     step: Callable[[DataFrame], DataFrame],
@@ -91,9 +102,7 @@ def until_settled(
     `shortcut` may advance the state by other means each time it has been stored.
     """
     while True:
-        for _ in range(STEPS_PER_CUT):
-            state = step(state)
-        stored = store(state, {"changed": F.count_if("changed")})
+        stored = store(repeat(step, state), {"changed": F.count_if("changed")})
         if not stored.metrics["changed"]:
             return stored
         state = shortcut(stored) if shortcut else stored.frame

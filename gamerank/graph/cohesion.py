@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamerank.graph.adjacency import Adjacency, is_self_loop, until_settled, with_self_loops
+from gamerank.graph.adjacency import Adjacency, is_self_loop, repeat, with_self_loops
 from gamerank.graph.model import PlayerGraph
-from gamerank.plans.scratch import store
+from gamerank.plans.scratch import Stored, store
 from gamerank.plans.skew import RoleLookup
 
 
@@ -54,33 +56,50 @@ def triangles(graph: PlayerGraph) -> DataFrame:
     return graph.attach(measures).fillna(0)
 
 
-def core_numbers(graph: PlayerGraph) -> DataFrame:
-    """Each player's `core`: the greatest k such that they are in a set where all are linked to k others.
-
-    Estimates start at the number of opponents and fall to the h-index of the neighbours' estimates until
-    none changes (Montresor, De Pellegrini and Miorandi, "Distributed k-core decomposition", 2013).
-    """
-    links = store(with_self_loops(graph.rivalries().where(~is_self_loop()).select("src", "dst"), graph.vertices))
-    opponents = links.frame.groupBy(F.col("src").alias("id")).agg((F.count("*") - 1).alias("opponents"))
-
-    tally = F.count_if(~is_self_loop()).alias("neighbours"), F.bool_or(is_self_loop()).alias("is_own")
+def _lower_estimates(adjacency: Adjacency, floor: int, state: DataFrame) -> DataFrame:
+    """Set each player's `core` estimate to the h-index of their neighbours' estimates, but not below `floor`."""
     at_least_as_high = F.sum("neighbours").over(
         Window.partitionBy("dst").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, 0)
     )
-    h_index, own = F.max("supported"), F.max(F.when(F.col("is_own"), F.col("core")))
+    h_index, own = F.greatest(F.max("supported"), F.lit(floor)), F.max(F.when(F.col("is_own"), F.col("core")))
+    # Counting neighbours per estimate first keeps a hub's window short.
+    return (
+        adjacency.send(state)
+        .groupBy("dst", "core")
+        .agg(F.count_if(~is_self_loop()).alias("neighbours"), F.bool_or(is_self_loop()).alias("is_own"))
+        .withColumn("supported", F.least("core", at_least_as_high))
+        .groupBy(F.col("dst").alias("id"))
+        .agg(h_index.alias("core"), (h_index < own).alias("changed"))
+    )
+
 
+def _raise_floor(links: Stored, state: DataFrame, floor: int) -> tuple[Stored, int | None]:
+    """Lower estimates until the lowest one that still changes is well above `floor`, or none changes."""
+    lowest_changed = {"floor": F.min(F.when(F.col("changed"), F.col("core")))}
     with Adjacency(links) as adjacency:
+        while True:
+            estimates = store(repeat(partial(_lower_estimates, adjacency, floor), state), lowest_changed)
+            state, reached = estimates.frame, estimates.metrics["floor"]
+            if reached is None or reached > 2 * (floor + 1):
+                return estimates.select("id", "core"), reached
+
 
-        def step(state: DataFrame) -> DataFrame:
-            # Counting neighbours per estimate first keeps a hub's window short.
-            return (
-                adjacency.send(state)
-                .groupBy("dst", "core")
-                .agg(*tally)
-                .withColumn("supported", F.least("core", at_least_as_high))
-                .groupBy(F.col("dst").alias("id"))
-                .agg(h_index.alias("core"), (h_index < own).alias("changed"))
-            )
+def core_numbers(graph: PlayerGraph) -> DataFrame:
+    """Each player's `core`: the greatest k such that they are in a set where all are linked to k others.
 
-        cores = until_settled(opponents.withColumnRenamed("opponents", "core"), step).frame
+    Estimates start at the number of opponents and fall to the h-index of the neighbours' estimates until
+    none changes (Montresor, De Pellegrini and Miorandi, "Distributed k-core decomposition", 2013). No
+    estimate can fall below the lowest one that has just changed, so the players at or under that floor are
+    final, and the slow end of the search runs on the small, dense rest of the graph.
+    """
+    links = store(with_self_loops(graph.rivalries().where(~is_self_loop()).select("src", "dst"), graph.vertices))
+    opponents = links.frame.groupBy(F.col("src").alias("id")).agg((F.count("*") - 1).alias("opponents"))
+    estimates, floor = _raise_floor(links, opponents.withColumnRenamed("opponents", "core"), 0)
+    final = []
+    while floor is not None:
+        final.append(estimates.frame.where(F.col("core") <= floor))
+        rest = estimates.where(F.col("core") > floor)
+        links = store(RoleLookup(links, ["src", "dst"]).attach(rest.select("id"), "id", "inner"))
+        estimates, floor = _raise_floor(links, rest.frame, floor)
+    cores = reduce(DataFrame.unionByName, final, estimates.frame)
     return graph.attach(opponents.join(cores, "id")).select("name", "opponents", F.col("core").cast("int"))

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
 
-import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamerank.models.ridge import ridge_inverse
 from gamerank.operators.games import dated_games, seats
 from gamerank.plans.scratch import store
 from gamerank.plans.skew import lookup
@@ -18,56 +17,58 @@ from gamerank.plans.skew import lookup
 _DEFAULT_RATING = 1500.0
 
 
-def _ridge_fit(examples: DataFrame, features: Sequence[Column], target: Column) -> Column:
-    """The ridge regression of a target on a few features, solved from their summed products."""
-    sums = F.array(*(F.coalesce(F.sum(a * b), F.lit(0.0)) for a in features for b in (*features, target)))
-    products = np.reshape(examples.agg(sums).first()[0], (len(features), -1))
-    weights = ridge_inverse(products[:, :-1], penalty=1.0) @ products[:, -1]
-    return sum(float(weight) * feature for weight, feature in zip(weights, features))
-
-
-def estimate_newcomer_ratings(games: DataFrame, cutoff: datetime.date) -> DataFrame:
-    """The actual and estimated mean rating of each rated player whose first game is not before the cutoff.
-
-    The estimate is learned from the established players. It uses a player's results and the ratings of
-    their established opponents, and so never depends on any newcomer's rating.
-    """
-    meetings = store(
-        seats(dated_games(games))
-        .groupBy("name", "opponent")
-        .agg(
-            F.bool_or(F.col("play_date") < F.lit(cutoff)).alias("is_early"),
-            *(F.sum(column).alias(f"{column}_sum") for column in ("rating", "opponent_rating", "points")),
-            *(F.count(column).alias(f"{column}_count") for column in ("rating", "opponent_rating", "points")),
+def _rated_players(games: DataFrame, cutoff: datetime.date) -> DataFrame:
+    """Each rated player's results, and the count and sum of the ratings of their established `opponents`."""
+    is_early = F.col("play_date") < F.lit(cutoff)
+    played = seats(dated_games(games)).withColumn(
+        "opponent_rating", F.when(F.col("opponent") != F.col("name"), F.col("opponent_rating"))
+    )
+    opposition = F.sum("opponent_rating").alias("opposition"), F.count("opponent_rating").alias("opponents")
+    players = store(
+        played.groupBy("name").agg(
+            (~F.bool_or(is_early)).alias("is_newcomer"),
+            F.avg("rating").alias("actual_rating"),
+            F.sum("points").alias("points"),
+            F.count("points").alias("games"),
+            *opposition,
         )
     )
-    established = meetings.frame.where("is_early").select(F.col("name").alias("opponent")).distinct()
-    is_yardstick = F.col("is_established") & (F.col("opponent") != F.col("name"))
-
-    def over_yardsticks(column: str) -> Column:
-        return F.sum(F.when(is_yardstick, F.coalesce(column, F.lit(0))).otherwise(0))
-
-    profiles = store(
-        lookup(meetings, established.withColumn("is_established", F.lit(True)), ["opponent"])
+    # Newcomers appear only in the later games, so only those are searched for ratings to take out again.
+    meetings = store(played.where(~is_early).groupBy("name", "opponent").agg(*opposition))
+    newcomers = players.where(F.col("is_newcomer")).select(F.col("name").alias("opponent"))
+    off_limits = (
+        lookup(meetings, newcomers, ["opponent"], "inner")
         .groupBy("name")
-        .agg(
-            (~F.bool_or("is_early")).alias("is_newcomer"),
-            F.try_divide(F.sum("rating_sum"), F.sum("rating_count")).alias("actual_rating"),
-            over_yardsticks("opponent_rating_sum").alias("opposition"),
-            over_yardsticks("opponent_rating_count").alias("opponents"),
-            F.coalesce(F.sum("points_sum"), F.lit(0.0)).alias("points"),
-            F.sum("points_count").alias("games"),
-        )
-        .where(F.col("actual_rating").isNotNull()),
-        {"typical_rating": F.avg(F.when(~F.col("is_newcomer"), F.col("actual_rating")))},
+        .agg(F.sum("opposition").alias("new_opposition"), F.sum("opponents").alias("new_opponents"))
     )
-    typical = profiles.metrics["typical_rating"] or _DEFAULT_RATING
-    # Both signals are drawn towards neutral while they rest on few games.
-    opposition = (F.col("opposition") - typical * F.col("opponents")) / (F.col("opponents") + 0.5)
+    return (
+        players.frame.where(F.col("actual_rating").isNotNull())
+        .join(off_limits, "name", "left")
+        .fillna(0)
+        .withColumns({column: F.col(column) - F.col(f"new_{column}") for column in ("opposition", "opponents")})
+    )
+
+
+def _features(typical_rating: float) -> Column:
+    """Strength of opposition and success against it, both drawn towards neutral while they rest on few games."""
+    opposition = (F.col("opposition") - typical_rating * F.col("opponents")) / (F.col("opponents") + 0.5)
     success = F.log((F.col("points") + 1) / (F.col("games") - F.col("points") + 1))
     experience = F.col("games") / (F.col("games") + 3)
-    features = (F.lit(1.0), opposition, success, experience, success * experience)
-    above_typical = _ridge_fit(profiles.frame.where(~F.col("is_newcomer")), features, F.col("actual_rating") - typical)
-    return profiles.frame.where("is_newcomer").select(
-        "name", "actual_rating", (typical + above_typical).alias("estimated_rating")
-    )
+    return array_to_vector(F.array(opposition, success, experience, success * experience))
+
+
+def estimate_newcomer_ratings(games: DataFrame, cutoff: datetime.date) -> DataFrame:
+    """The actual and estimated mean rating of each rated player whose first game is not before the cutoff.
+
+    The estimate is a linear regression learned from the established players. It uses a player's results and
+    the ratings of their established opponents, and so never depends on any newcomer's rating.
+    """
+    is_newcomer = F.col("is_newcomer")
+    players = store(_rated_players(games, cutoff), {"typical": F.avg(F.when(~is_newcomer, F.col("actual_rating")))})
+    if players.metrics["typical"] is None:
+        estimated = players.frame.withColumn("estimated_rating", F.lit(_DEFAULT_RATING))
+    else:
+        examples = players.frame.withColumn("features", _features(players.metrics["typical"]))
+        regression = LinearRegression(labelCol="actual_rating", predictionCol="estimated_rating", regParam=0.5)
+        estimated = regression.fit(examples.where(~is_newcomer)).transform(examples.where(is_newcomer))
+    return estimated.select("name", "actual_rating", "estimated_rating")

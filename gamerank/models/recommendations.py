@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamerank.functions import tags
-from gamerank.models.ridge import ridge_inverse
 from gamerank.operators.games import dated_games
 from gamerank.plans.scratch import store
 from gamerank.schema import OPENING_GROUPS
@@ -56,7 +55,8 @@ def recommend_openings(games: DataFrame, cutoff: datetime.date, size: int = 5, m
 
     together = _co_occurrence(repertoires)
     popularity = np.diag(together)
-    inverse = ridge_inverse(together, penalty=max(popularity.mean(), 1.0))
+    # Not `inv`: its threaded OpenBLAS routine can deadlock in a process that has forked, as PySpark's has.
+    inverse = np.linalg.pinv(together + max(popularity.mean(), 1.0) * np.eye(_WIDTH), hermitian=True)
     weights = (-inverse / np.diag(inverse)).astype(np.float32)
     never_played = popularity == 0
 

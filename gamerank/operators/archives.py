@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamerank.functions import pgn
@@ -11,6 +11,12 @@ from gamerank.plans.scratch import store
 from gamerank.plans.skew import with_group_aggregates
 from gamerank.schema import GAME_TAGS
 from gamerank.sources.archive import ORIGIN, Archive
+from gamerank.sources.lines import GAME_KEYS, HEADER, LineTable
+
+
+def numbered_lines(archive: Archive) -> DataFrame:
+    """Every line with the name of its file and its `line_no` there, from 0."""
+    return archive.numbered_in_file(archive.lines(), "line_no").select("file_name", "line_no", "line")
 
 
 def manifest(archive: Archive) -> DataFrame:
@@ -38,7 +44,7 @@ def manifest(archive: Archive) -> DataFrame:
     }
     content = {**measures, **fingerprint}
     filled_files = (
-        archive.numbered(digests, "line_no", per_file=True)
+        archive.numbered_in_file(digests, "line_no")
         .groupBy("file_id")
         .agg(*(aggregate.alias(name) for name, aggregate in content.items()))
     )
@@ -55,16 +61,21 @@ def numbered_standard_games(archive: Archive) -> DataFrame:
 
 def tag_census(archive: Archive) -> DataFrame:
     """For every tag that occurs, known or not: in how many games and files, and with how many values."""
-    named = archive.headers().select("file_id", "header", F.transform("header", pgn.tag_name).alias("tags"))
+    listed = archive.headers().withColumns({"tags": pgn.header_tags("header"), "values": pgn.header_values("header")})
     # Every game also counts once under the empty tag, which yields the total in the same pass.
-    tags = named.withColumn("tag", F.explode(F.array_union("tags", F.array(F.lit("")))))
-    first_line = F.get("header", F.array_position("tags", F.col("tag")).cast("int") - 1)
-    values = tags.withColumn("value", F.when(F.col("tag") != "", pgn.line_value(first_line, F.length("tag"))))
+    first_values = (
+        listed.select("*", F.posexplode(F.array_append("tags", "")).alias("place", "tag"))
+        .where((F.col("tag") == "") | (F.array_position("tags", F.col("tag")) > F.col("place")))
+        .select("tag", "file_id", F.get("values", F.col("place")).alias("value"))
+    )
+    by_file_or_value = first_values.groupingSets([["tag", "file_id"], ["tag", "value"]], "tag", "file_id", "value")
     census = store(
-        values.groupBy("tag").agg(
-            F.count("*").alias("games"),
-            F.count_distinct("file_id").alias("files"),
-            F.count_distinct("value").alias("distinct_values"),
+        by_file_or_value.count()
+        .groupBy("tag")
+        .agg(
+            F.sum(F.when(F.col("file_id").isNotNull(), F.col("count"))).alias("games"),
+            F.count("file_id").alias("files"),
+            F.count("value").alias("distinct_values"),
             F.max(F.length("value")).cast("long").alias("longest_value"),
         ),
         {"games": F.max("games")},
@@ -75,21 +86,38 @@ def tag_census(archive: Archive) -> DataFrame:
     )
 
 
-def faulty_games(games: DataFrame) -> DataFrame:
-    """The games, given as `lines`, whose header lacks or repeats a needed tag or has a malformed line."""
-    # A one-row generator keeps the filter below from parsing each header again for every fault.
-    tag_names = F.explode(F.array(F.transform(pgn.header(F.col("lines")), pgn.tag_name)))
-    names, needed = F.col("tag_names"), F.lit(list(GAME_TAGS))
-    repeats = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
-    faults = {
-        "missing_tags": F.array_join(F.array_except(needed, names), ","),
-        "repeated_tags": F.array_join(F.array_intersect(needed, repeats), ","),
-        "malformed_lines": F.size(F.filter(names, lambda name: name == "")).cast("long"),
-    }
-    is_faulty = (F.col("missing_tags") != "") | (F.col("repeated_tags") != "") | (F.col("malformed_lines") > 0)
-    return games.withColumn("tag_names", tag_names).withColumns(faults).where(is_faulty).drop("tag_names")
+def faulty_lines(table: LineTable) -> DataFrame:
+    """The lines of every game whose header lacks or repeats a needed tag or has a malformed line.
+
+    Each carries the `first_line` and the faults of its game.
+    """
+    line, game = F.col("line"), Window.partitionBy(*GAME_KEYS)
+    # A malformed header line counts under the empty tag.
+    tag = F.when(F.col("section") == HEADER, F.when(pgn.is_well_formed(line), pgn.leading_tag(line)).otherwise(""))
+    counted = {**{f"{name}_lines": name for name in GAME_TAGS}, "malformed_lines": ""}
+    counts = {name: F.col(f"{name}_lines") for name in GAME_TAGS}
+
+    def listed(faults: dict[str, Column]) -> Column:
+        return F.concat_ws(",", *(F.when(is_faulty, name) for name, is_faulty in faults.items()))
+
+    return (
+        table.placed_lines()
+        .withColumn("tag", tag)
+        .withColumns({column: F.count_if(F.col("tag") == name).over(game) for column, name in counted.items()})
+        .where(F.greatest(F.col("malformed_lines") > 0, *(count != 1 for count in counts.values())))
+        .select(
+            "first_line",
+            "line_id",
+            "file_name",
+            "line",
+            listed({name: count == 0 for name, count in counts.items()}).alias("missing_tags"),
+            listed({name: count > 1 for name, count in counts.items()}).alias("repeated_tags"),
+            "malformed_lines",
+        )
+    )
 
 
-def quarantine(games: DataFrame, folder: str) -> DataFrame:
-    """Replace a folder with the `faulty_games`, original lines included, and return their faults."""
-    return store(faulty_games(games), path=folder).frame.drop("lines")
+def quarantine(table: LineTable, folder: str) -> DataFrame:
+    """Replace a folder with the `faulty_lines`, and return one row of faults per game."""
+    written = store(faulty_lines(table), path=folder).frame
+    return written.where(F.col("line_id") == F.col("first_line")).drop("first_line", "line")

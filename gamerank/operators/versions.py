@@ -1,4 +1,7 @@
-"""Choosing among the copies, repeats and corrections of one game, which its `site` identifies."""
+"""Choosing among the copies, repeats and corrections of one game, which its `site` identifies.
+
+Every choice is an aggregate, so a game with very many copies is reduced before the shuffle.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamerank.schema import TAG_COLUMNS
+from gamerank.schema import TAG_COLUMNS, text_schema
 from gamerank.sinks.keyed import KeyedTable
-from gamerank.sources.tables import TAGS_SCHEMA
 
 # Of two deliveries of a game, the one that is greater in these columns is current.
 DELIVERY_ORDER = ("revision", "delivery_id")
@@ -17,13 +19,11 @@ DELIVERY_ORDER = ("revision", "delivery_id")
 ARCHIVE_REVISION = 1
 
 
-def latest_per_site(games: DataFrame, order: Sequence[str], columns: Sequence[str] = TAG_COLUMNS) -> DataFrame:
-    """Per non-null site, the `order` and `columns` of the row that is greatest in `order`.
-
-    As an aggregate it reduces a much-repeated game before the shuffle, and works on streams too.
-    """
-    sited = games.where(F.col("site").isNotNull())
-    return sited.groupBy("site").agg(F.max(F.struct(*order, *columns)).alias("row")).select("site", "row.*")
+def latest_deliveries(feed: DataFrame, columns: Sequence[str] = TAG_COLUMNS) -> DataFrame:
+    """Per site, the `DELIVERY_ORDER` and `columns` of its current delivery. The feed may be a stream."""
+    # This aggregate sorts its input, which is faster behind a hash than on addresses that all begin alike.
+    by_site = feed.groupBy(F.xxhash64("site").alias("site_hash"), "site")
+    return by_site.agg(F.max(F.struct(*DELIVERY_ORDER, *columns)).alias("row")).select("site", "row.*")
 
 
 def is_later_than(earlier: Column) -> Column:
@@ -31,44 +31,45 @@ def is_later_than(earlier: Column) -> Column:
     return earlier.isNull() | (F.struct(*DELIVERY_ORDER) > F.struct(*(earlier[c].alias(c) for c in DELIVERY_ORDER)))
 
 
-def deduplicate(games: DataFrame) -> DataFrame:
-    """The last-filed copy of each game, with how many `copies` there are and whether they are `conflicting`.
+def last_filed(games: DataFrame, *summaries: Column) -> DataFrame:
+    """The copy of each game with the highest `game_id`, with `summaries` aggregated over all its copies.
 
-    A row without a site is a game of its own.
+    A row without a site is a game of its own. Only ids are shuffled by site; whole rows go by their unique id.
     """
-    own_game = F.when(F.col("site").isNull(), F.col("game_id"))
-    tags = F.struct(*TAG_COLUMNS)
-    kept = games.groupBy("site", own_game.alias("own_game")).agg(
-        F.max("game_id").alias("game_id"),
-        F.max_by(tags, "game_id").alias("tags"),
-        F.count("*").alias("copies"),
-        (F.min(tags) != F.max(tags)).alias("conflicting"),
-    )
-    return kept.select("game_id", "site", "tags.*", "copies", "conflicting")
+    own_game = F.when(F.col("site").isNull(), F.col("game_id")).alias("own_game")
+    kept = games.groupBy("site", own_game).agg(F.max("game_id").alias("game_id"), *summaries)
+    return games.join(kept.drop("site", "own_game").hint("merge"), "game_id")
+
+
+def deduplicate(games: DataFrame) -> DataFrame:
+    """The `last_filed` copy of each game, with how many `copies` there are and whether they are `conflicting`."""
+    # The hash skips nulls, so it is also told where they are.
+    digest = F.xxhash64(*TAG_COLUMNS, *map(F.isnull, TAG_COLUMNS))
+    kept = last_filed(games, F.count("*").alias("copies"), (F.min(digest) != F.max(digest)).alias("conflicting"))
+    return kept.select("game_id", "site", *TAG_COLUMNS, "copies", "conflicting")
 
 
 class GameStore:
-    """The stored games, one per site, with the `action` that deliveries have had on each.
+    """The stored games, one per site, with the given tag `columns` and the `action` that deliveries have had.
 
     A game is `kept` as the archive has it, `updated` by a correction, or `inserted` from the feed alone.
     """
 
-    _SCHEMA = f"site string, action string, revision int, delivery_id bigint, {TAGS_SCHEMA}"
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, self._SCHEMA, ["site"])
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = TAG_COLUMNS):
+        schema = f"site string, action string, revision int, delivery_id bigint, {text_schema(columns)}"
+        self._table, self._columns = KeyedTable(spark, path, schema, ["site"]), columns
 
     def load_archive(self, games: DataFrame) -> None:
         """Fill a new store with the last-filed copy of each archived game. A filled store is left as it is."""
-        archived = latest_per_site(games, ["game_id"]).withColumns(
+        archived = last_filed(games.where(F.col("site").isNotNull())).withColumns(
             {"action": F.lit("kept"), "revision": F.lit(ARCHIVE_REVISION), "delivery_id": F.lit(None).cast("long")}
         )
-        self._table.upsert(archived, version=0)
+        self._table.replace(archived, version=0)
 
     def merge(self, feed: DataFrame) -> None:
         """Write the delivered games that are new or supersede the stored ones; the rest is not rewritten."""
         stored = self._table.read_matching(feed, "site")
-        offered = latest_per_site(feed, DELIVERY_ORDER).join(
+        offered = latest_deliveries(feed, self._columns).join(
             stored.select("site", F.struct("action", *DELIVERY_ORDER).alias("stored")), "site", "left"
         )
         supersedes = F.when(F.col("stored.action") == "kept", F.col("revision") > ARCHIVE_REVISION).otherwise(

@@ -28,18 +28,6 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder, with its parents, unless it exists."""
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-
-
-def to_uri(spark: SparkSession, path: str) -> str:
-    """A path as a full, escaped URI, for libraries that do not know the cluster's default file system."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
-
-
 class TemporaryFolder:
     """A new, uniquely named folder in `parent` that is removed on request or when the application ends."""
 

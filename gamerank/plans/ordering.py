@@ -17,17 +17,21 @@ from gamerank.plans.skew import KEY_HASH, SAMPLES_PER_PIECE, KeySample, key_hash
 # A slice holds at least the sampled rows that it was cut from, so it can lend this many to the next.
 MAX_LOOK_BACK = SAMPLES_PER_PIECE
 
-_SLICE = "_slice"
+SLICE = "_slice"
 _HOT_GROUP = "_hot_group"
 _BORROWED = "_borrowed"
 
 
+def _sort_key(order: Sequence[str]) -> Column:
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
+
+
 def _find_cuts(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int, starts_slice: Column | None
 ) -> Stored:
     """Per hot group, the sort keys at which slices start. The sample bounds their number."""
     may_cut = F.lit(True) if starts_slice is None else starts_slice
-    sample = KeySample.draw(frame.select(*keys, F.when(may_cut, F.struct(*order)).alias("_at")), keys, rows)
+    sample = KeySample.draw(frame.select(*keys, F.when(may_cut, _sort_key(order)).alias("_at")), keys, rows)
     cuts = F.sort_array(F.collect_list("_at"))
     if starts_slice is None:
         cuts = F.filter(cuts, lambda _, index: (index > 0) & (index % SAMPLES_PER_PIECE == 0))
@@ -40,25 +44,25 @@ def _find_cuts(
 
 def slice_hot_groups(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int, starts_slice: Column | None = None
-) -> tuple[DataFrame, list[str]]:
-    """Cut hot groups into runs of consecutive rows; return the frame and the columns that identify a run.
+) -> DataFrame | None:
+    """Add `SLICE`, which cuts hot groups into runs of consecutive rows; return None if no group is hot.
 
     `rows` is the frame's size or an upper bound of it. With `starts_slice`, a run begins only at a row that
     meets this condition. Without keys the whole frame is one group, and is always cut.
     """
     if keys and not may_be_skewed(frame.sparkSession, rows):
-        return frame, list(keys)
+        return None
     cuts = _find_cuts(frame, keys, order, rows, starts_slice)
     if keys and not cuts.rows:
-        return frame, list(keys)
+        return None
     sliced = frame.join(F.broadcast(cuts.frame), key_hash(keys) == F.col(_HOT_GROUP), "left")
-    sliced = sliced.withColumn(_SLICE, F.lit(0))
+    sliced = sliced.withColumn(SLICE, F.lit(0))
     # A binary search, one bit of the slice number at a time, for how many cuts a row has reached.
     for bit in reversed(range((cuts.metrics["most"] or 1).bit_length())):
-        further = F.col(_SLICE) + (1 << bit)
-        reached = F.get("_cuts", further - 1) <= F.struct(*order)
-        sliced = sliced.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-    return sliced.drop("_cuts"), [*keys, _SLICE]
+        further = F.col(SLICE) + (1 << bit)
+        reached = F.get("_cuts", further - 1) <= _sort_key(order)
+        sliced = sliced.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
+    return sliced.drop("_cuts")
 
 
 class OrderedGroups:
@@ -69,7 +73,8 @@ class OrderedGroups:
 
     def __init__(self, table: Stored, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
-        self._frame, self._slice_keys = slice_hot_groups(table.frame, keys, order, table.rows)
+        sliced = slice_hot_groups(table.frame, keys, order, table.rows)
+        self._frame, self._slice_keys = (table.frame, self._keys) if sliced is None else (sliced, [*keys, SLICE])
 
     @property
     def window(self) -> WindowSpec:
@@ -91,7 +96,7 @@ class OrderedGroups:
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         totals = {name: F.sum(value) for name, value in sums.items()}
         peaks = {name: F.max(value) for name, value in maxima.items()}
-        if _SLICE not in self._slice_keys:
+        if SLICE not in self._slice_keys:
             columns = {name: aggregate.over(so_far) for name, aggregate in {**totals, **peaks}.items()}
             return self._frame.withColumns({**columns, **nearby})
 
@@ -108,7 +113,7 @@ class OrderedGroups:
             .where(~F.col(_BORROWED))
             .join(F.broadcast(self._carry(totals, peaks)), self._slice_keys, "left")
             .withColumns(corrected)
-            .drop(_SLICE, _HOT_GROUP, _BORROWED, "_carry")
+            .drop(SLICE, _HOT_GROUP, _BORROWED, "_carry")
         )
 
     def _hot_rows(self) -> DataFrame:
@@ -123,7 +128,7 @@ class OrderedGroups:
         )
         earlier = (
             Window.partitionBy(_HOT_GROUP, *self._keys)
-            .orderBy(_SLICE)
+            .orderBy(SLICE)
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         carried = [F.sum(name).over(earlier).alias(name) for name in totals]
@@ -134,7 +139,7 @@ class OrderedGroups:
         """Each slice's last rows, lent to the next slice."""
         latest_first = [F.col(column).desc() for column in self._order]
         tails = top_rows(self._hot_rows(), self._slice_keys, latest_first, MAX_LOOK_BACK, "_back")
-        return tails.drop("_back").withColumns({_SLICE: F.col(_SLICE) + 1, _BORROWED: F.lit(True)})
+        return tails.drop("_back").withColumns({SLICE: F.col(SLICE) + 1, _BORROWED: F.lit(True)})
 
 
 def top_rows(

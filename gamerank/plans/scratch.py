@@ -95,12 +95,7 @@ def _row_bytes(schema: T.StructType) -> Column:
     return sum((part for part in parts if part is not None), F.lit(_WORD_BYTES * (len(schema) + 1)))
 
 
-def store(
-    frame: DataFrame,
-    metrics: dict[str, Column] | None = None,
-    path: str | None = None,
-    partition_by: str | None = None,
-) -> Stored:
+def store(frame: DataFrame, metrics: dict[str, Column] | None = None, path: str | None = None) -> Stored:
     """Compute a frame once and write it, by default to scratch space. `metrics` are aggregates over it."""
     spark = frame.sparkSession
     path = path or scratch_path(spark, "table")
@@ -110,7 +105,7 @@ def store(
         F.count("*").alias("_rows"),
         F.sum(_row_bytes(frame.schema)).alias("_bytes"),
         *(metric.alias(name) for name, metric in (metrics or {}).items()),
-    ).write.parquet(path, "overwrite", partitionBy=partition_by)
+    ).write.parquet(path, "overwrite")
     measured = observation.get
     rows, size_bytes = measured.pop("_rows"), measured.pop("_bytes") or 0
     return Stored(spark.read.schema(frame.schema).parquet(path), rows, size_bytes, measured)

@@ -1,12 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A key is hot if it would fill half a shuffle partition on its own. There can be at most about two such
-keys per partition, however large the data, so tables of hot keys are always safe to broadcast. They are
-found from a sample; a wrong guess costs balance and never changes a result.
+keys per partition, however large the data, so the hot keys are always safe to hand to every task. They
+are found from a sample; a wrong guess costs balance and never changes a result.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -65,45 +66,37 @@ class KeySample:
         return cls(frame.sample(fraction, seed=0).withColumn(KEY_HASH, key_hash(keys)), hot_rows * fraction)
 
 
+def _pieces_by_hot_key(frame: DataFrame, keys: Sequence[str], rows: int) -> dict[int, int]:
+    """Into how many pieces to cut each hot key, by its `key_hash`, hottest first."""
+    if not may_be_skewed(frame.sparkSession, rows):
+        return {}
+    sample = KeySample.draw(frame.select(*keys), keys, rows)
+    hot = sample.frame.groupBy(KEY_HASH).count().where(F.col("count") > sample.hot_from).collect()
+    return {key: math.ceil(count / SAMPLES_PER_PIECE) for key, count in sorted(hot, key=lambda row: -row["count"])}
+
+
 class Salting:
     """Spreads the hot keys of a large frame over several tasks, and copies the rows that they join with."""
 
     def __init__(self, frame: DataFrame, keys: Sequence[str], rows: int):
-        self._keys = list(keys)
-        self._hot_keys: DataFrame | None = None
-        if may_be_skewed(frame.sparkSession, rows):
-            sample = KeySample.draw(frame.select(*keys), keys, rows)
-            counts = sample.frame.groupBy(KEY_HASH).count().where(F.col("count") > sample.hot_from)
-            hot = store(counts.select(KEY_HASH, F.ceil(F.col("count") / SAMPLES_PER_PIECE).alias("_pieces")))
-            if hot.rows:
-                self._hot_keys = F.broadcast(hot.frame)
-
-    @property
-    def has_hot_keys(self) -> bool:
-        return self._hot_keys is not None
-
-    @property
-    def join_keys(self) -> list[str]:
-        """The columns on which `spread` rows meet their partners."""
-        return [*self._keys, _SALT] if self.has_hot_keys else self._keys
+        self._pieces: Column | None = None
+        self.join_keys = list(keys)
+        if hot := _pieces_by_hot_key(frame, keys, rows):
+            pieces, key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values()))), key_hash(keys)
+            self._pieces = F.when(key.isin(*hot), pieces[key]).otherwise(1)
+            self.join_keys.append(_SALT)
 
     def spread(self, frame: DataFrame) -> DataFrame:
         """Give each row of the large side one salt, from its own content so that retries agree."""
-        pieces = F.coalesce("_pieces", F.lit(1))
-        return self._salted(frame, F.pmod(F.xxhash64(*frame.columns), pieces))
-
-    def join(
-        self, spread_rows: DataFrame, table: DataFrame, how: str = "inner", hint: str = "merge"
-    ) -> DataFrame:
-        """Join `spread` rows with a table that has one row per key. The result keeps the salt."""
-        every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
-        return spread_rows.join(self._salted(table, every_salt).hint(hint), self.join_keys, how)
-
-    def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
-        if not self.has_hot_keys:
+        if self._pieces is None:
             return frame
-        marked = frame.withColumn(KEY_HASH, key_hash(self._keys)).join(self._hot_keys, KEY_HASH, "left")
-        return marked.select(*frame.columns, salt.alias(_SALT))
+        return frame.withColumn(_SALT, F.pmod(F.xxhash64(*frame.columns), self._pieces).cast("int"))
+
+    def join(self, spread_rows: DataFrame, table: DataFrame, how: str = "inner", hint: str = "merge") -> DataFrame:
+        """Join `spread` rows on `join_keys` with a table that has one row per key. The result keeps the salt."""
+        if self._pieces is not None:
+            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._pieces - 1)))
+        return spread_rows.join(table.hint(hint), self.join_keys, how)
 
 
 def fits_broadcast(table: Stored) -> bool:

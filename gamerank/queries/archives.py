@@ -1,35 +1,36 @@
-"""Reading, checking and cataloguing PGN archives."""
+"""Reading, checking and cataloguing PGN archives.
+
+A query that takes an `archive_path` reads the PGN files at that file, folder or glob instead of the uploads.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gamerank.operators import archives
-from gamerank.queries.output import output_folder
+from gamerank.queries.locations import open_archive, output_folder
 from gamerank.sources.lines import LineTable, tag_lines
-from gamerank.sources.tables import pgn_files, pgn_lines
-from gamerank.sources.uploads import UploadedArchive
+from gamerank.sources.tables import pgn_lines
 
 
-def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of every uploaded archive, decompressed and numbered from 0 within its file."""
-    archive = UploadedArchive(pgn_files(spark, data_dir))
-    return archive.numbered(archive.lines(), "line_no", per_file=True).select("file_name", "line_no", "line")
+def archive_lines(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
+    """Every line of every archive file, decompressed and numbered from 0 within its file."""
+    return archives.numbered_lines(open_archive(spark, data_dir, archive_path))
 
 
-def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each uploaded archive's size and games, and whether its text was uploaded more than once."""
-    return archives.manifest(UploadedArchive(pgn_files(spark, data_dir)))
+def archive_manifest(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
+    """Each archive file's size and games, and whether its text was uploaded more than once."""
+    return archives.manifest(open_archive(spark, data_dir, archive_path))
 
 
-def archive_tag_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which tags the uploaded archives carry and how widely, including those that no table has."""
-    return archives.tag_census(UploadedArchive(pgn_files(spark, data_dir)))
+def archive_tag_census(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
+    """Which tags the archive files carry and how widely, including those that no table has."""
+    return archives.tag_census(open_archive(spark, data_dir, archive_path))
 
 
-def game_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard games of the uploaded archives, under their position among all games."""
-    return archives.numbered_standard_games(UploadedArchive(pgn_files(spark, data_dir)))
+def game_numbering(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
+    """The standard games of the archive files, under their position among all games."""
+    return archives.numbered_standard_games(open_archive(spark, data_dir, archive_path))
 
 
 def tag_line_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,5 @@ def parsed_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The damaged games of the monthly archives with their faults, after writing them to quarantine."""
-    games = LineTable(pgn_lines(spark, data_dir)).game_lines()
-    return archives.quarantine(games, output_folder(spark, output_dir))
+    """The damaged games of the monthly archives with their faults, after writing their lines to quarantine."""
+    return archives.quarantine(LineTable(pgn_lines(spark, data_dir)), output_folder(spark, output_dir))

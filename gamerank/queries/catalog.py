@@ -17,6 +17,6 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def keeps_output(name: str) -> bool:
-    """Whether a query writes tables of its own, and so takes an `output_dir`."""
-    return "output_dir" in inspect.signature(QUERIES[name]).parameters
+def parameters(name: str) -> list[str]:
+    """The names of a query's arguments."""
+    return list(inspect.signature(QUERIES[name]).parameters)

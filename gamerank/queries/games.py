@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamerank import jobs
 from gamerank.operators import games, quality, versions
-from gamerank.queries.output import output_dataset, output_folder
+from gamerank.queries.locations import open_archive, output_dataset, output_folder
 from gamerank.sinks.monthly import write_by_month
 from gamerank.sources.lines import LineTable
-from gamerank.sources.tables import game_feed, pgn_files, pgn_lines, raw_games
-from gamerank.sources.uploads import UploadedArchive
+from gamerank.sources.tables import game_feed, pgn_lines, raw_games
 
 
 def games_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,9 +17,11 @@ def games_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.published_games(raw_games(spark, data_dir))
 
 
-def games_table_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The games table of the uploaded archives, after replacing the stored one."""
-    return jobs.load_games_table(UploadedArchive(pgn_files(spark, data_dir)), output_dataset(spark, output_dir))
+def games_table_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_path: str | None = None
+) -> DataFrame:
+    """The games table of the uploads, or of the PGN files at `archive_path`, after replacing the stored one."""
+    return jobs.load_games_table(open_archive(spark, data_dir, archive_path), output_dataset(spark, output_dir))
 
 
 def games_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

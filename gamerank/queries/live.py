@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamerank.queries.output import output_folder
+from gamerank.queries.locations import output_folder
 from gamerank.sources.tables import game_feed_stream, raw_games
 from gamerank.streaming.activity import HourlyActivity, LiveSessions, Rematches
 from gamerank.streaming.games import CurrentGames, LiveRanking, PlayerTallies

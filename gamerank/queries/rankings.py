@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamerank import jobs
 from gamerank.queries import HOLDOUT_START
-from gamerank.queries.output import output_dataset, output_folder
+from gamerank.queries.locations import open_archive, output_dataset, output_folder
 from gamerank.ranking import convergence, manipulation, reports, requests, scores
 from gamerank.sources.lines import LineTable
-from gamerank.sources.tables import pgn_files, pgn_lines, ranking_requests, raw_games
-from gamerank.sources.uploads import UploadedArchive
+from gamerank.sources.tables import pgn_lines, ranking_requests, raw_games
 
 
 def player_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,10 +20,15 @@ def player_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_table_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, iterations: int = 5, selector: str = "Blitz"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    archive_path: str | None = None,
+    iterations: int = 5,
+    selector: str = "Blitz",
 ) -> DataFrame:
-    """The ranking of the uploaded archives for one run's arguments, after replacing that run's table."""
-    archive = UploadedArchive(pgn_files(spark, data_dir))
+    """One run's ranking of the uploads, or of the PGN files at `archive_path`, after replacing that run's table."""
+    archive = open_archive(spark, data_dir, archive_path)
     return jobs.load_ranking_table(archive, iterations, selector, output_dataset(spark, output_dir))
 
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamerank.graph.adjacency import STEPS_PER_CUT
+from gamerank.graph.adjacency import STEPS_PER_CUT, repeat
 from gamerank.graph.model import player_graph
 from gamerank.graph.pagerank import DAMPING, Flow, Walk, check_iterations, rescaled, store_scores
 from gamerank.plans import files
@@ -50,9 +50,7 @@ def trace_iterations(games: DataFrame, iterations: int = 20) -> DataFrame:
 
 
 def _run_lap(flow: Flow, state: DataFrame) -> DataFrame:
-    for _ in range(_ITERATIONS_PER_LAP):
-        state = flow.step(state)
-    return state
+    return repeat(flow.step, state, _ITERATIONS_PER_LAP)
 
 
 def _suffixed(state: DataFrame, suffix: str) -> DataFrame:

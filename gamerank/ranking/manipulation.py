@@ -5,20 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamerank.analytics.players import pair_scores
 from gamerank.functions import tags
 from gamerank.graph.adjacency import is_self_loop
 from gamerank.graph.model import PlayerGraph, both_ways, player_graph
 from gamerank.graph.pagerank import Walk, pagerank
-from gamerank.operators.games import (
-    dated_games,
-    of_loser,
-    of_winner,
-    scored_games,
-    sides,
-    two_player_games,
-    with_ratings,
-    with_times,
-)
+from gamerank.operators.games import dated_games, of_loser, of_winner, with_ratings, with_times
 from gamerank.plans.scratch import Stored, store
 from gamerank.plans.skew import lookup
 
@@ -47,16 +39,17 @@ def one_sided_days(
     games: DataFrame, min_wins: int = ONE_SIDED_WINS, min_percent: int = ONE_SIDED_PERCENT
 ) -> DataFrame:
     """The days on which one account beat another again and again, and their share of all the loser's losses."""
-    used = sides(dated_games(scored_games(two_player_games(games)))).select(
-        "play_date", F.col("opponent").alias("winner"), F.col("name").alias("loser"), "points"
-    )
-    lost = F.count_if(F.col("points") == 0)
-    days = used.groupBy("play_date", "winner", "loser").agg(F.count("*").alias("games"), lost.alias("wins"))
+
+    def win_record(winner: str, loser: str) -> Column:
+        columns = {"winner": f"player_{winner}", "loser": f"player_{loser}", "games": "games", "wins": f"{winner}_wins"}
+        return F.struct(*(F.col(source).alias(name) for name, source in columns.items()))
+
+    pairs = pair_scores(dated_games(games), by=["play_date"])
+    days = pairs.select("play_date", F.inline(F.array(win_record("a", "b"), win_record("b", "a"))))
     days = store(days.where(F.col("wins") > 0))
-    losses = days.frame.groupBy("loser").agg(
-        F.sum("wins").alias("losses"), F.bool_or(_is_one_sided(min_wins, min_percent)).alias("flagged")
-    )
-    flagged = lookup(days.where(_is_one_sided(min_wins, min_percent)), losses.where("flagged"), ["loser"], "inner")
+    is_one_sided = _is_one_sided(min_wins, min_percent)
+    losses = days.frame.groupBy("loser").agg(F.sum("wins").alias("losses"), F.bool_or(is_one_sided).alias("flagged"))
+    flagged = lookup(days.where(is_one_sided), losses.where("flagged"), ["loser"], "inner")
     return flagged.select(*days.frame.columns, (F.col("wins") / F.col("losses")).alias("loss_share"))
 
 

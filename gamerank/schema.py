@@ -1,5 +1,7 @@
 """The vocabulary shared by every job: tags, categories, results and published column names."""
 
+from collections.abc import Iterable
+
 # The PGN tags that describe a game, and the column that holds each.
 GAME_TAGS = {
     "Event": "event",
@@ -19,6 +21,7 @@ TAG_COLUMNS = tuple(GAME_TAGS.values())
 
 # The tags that a ranking needs.
 RANKING_TAGS = {tag: GAME_TAGS[tag] for tag in ("Event", "White", "Black", "Result")}
+RANKING_COLUMNS = tuple(RANKING_TAGS.values())
 
 # The speeds that are published and ranked by default, and the selector that picks all four.
 STANDARD_CATEGORIES = ("Classical", "Bullet", "Blitz", "Rapid")
@@ -55,3 +58,8 @@ OUTER_SCORE = "outerPRgraph"
 
 # The categories of the wide ranking table, and the suffix of their score columns.
 WIDE_RANKING_SUFFIXES = {"Classical": "Class", "Bullet": "Bullet", "Blitz": "Blitz"}
+
+
+def text_schema(columns: Iterable[str]) -> str:
+    """The Spark DDL for columns that all hold text."""
+    return ", ".join(f"`{column}` string" for column in columns)

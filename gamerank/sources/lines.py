@@ -8,34 +8,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamerank.functions import pgn
-from gamerank.plans.ordering import slice_hot_groups
+from gamerank.plans.ordering import SLICE, slice_hot_groups
 from gamerank.schema import GAME_TAGS, RANKING_TAGS
 
+_FIRST_TAG = "Event"
+_SLICE_KEYS = ("file_name", SLICE)
+# The columns of `LineTable.placed_lines` that identify a game. Grouping by them needs no further shuffle.
+GAME_KEYS = (*_SLICE_KEYS, "first_line")
+# The `section`s of a game: it enters the next one at each empty line.
+HEADER, MOVETEXT = 0, 1
 
-def _leading_tag(tags: Iterable[str]) -> Column:
-    """The tag, out of `tags`, that a line begins with; null for any other line."""
-    matches = [F.when(F.col("line").startswith(f"[{tag} "), tag) for tag in tags]
-    return F.coalesce(*matches, F.lit(None).cast("string"))
 
-
-def filter_lines(
-    lines: DataFrame, tags: Iterable[str] | None = None, condition: Column | None = None
-) -> DataFrame:
+def filter_lines(lines: DataFrame, tags: Iterable[str] | None = None, condition: Column | None = None) -> DataFrame:
     """Keep lines that begin with one of `tags` and meet `condition`. With neither, drop only empty lines."""
     if tags is None and condition is None:
         return lines.where(F.col("line") != "")
     if tags is not None:
-        lines = lines.where(_leading_tag(tags).isNotNull())
+        lines = lines.where(pgn.leading_tag(F.col("line")).isin(list(tags)))
     return lines if condition is None else lines.where(condition)
 
 
 def tag_lines(lines: DataFrame, tags: Iterable[str] = GAME_TAGS) -> DataFrame:
     """The lines that begin with one of `tags`, with that `tag` and whether rankings need it."""
-    tags = list(tags)
-    tagged = filter_lines(lines, tags).select("line_id", "file_name", _leading_tag(tags).alias("tag"), "line")
+    tag = pgn.leading_tag(F.col("line"))
+    tagged = filter_lines(lines, tags).select("line_id", "file_name", tag.alias("tag"), "line")
     return tagged.withColumn("for_ranking", F.col("tag").isin(*RANKING_TAGS))
 
 
+def _starts_game() -> Column:
+    return F.col("line").startswith(pgn.GAME_START)
+
+
 class LineTable:
     """The games in a table of lines. A game goes by the `line_id` and `file_name` of its first line.
 
@@ -46,33 +49,61 @@ class LineTable:
     def __init__(self, lines: DataFrame):
         self._lines = lines
 
-    def game_lines(self) -> DataFrame:
-        """One row per game, with all its `lines`."""
-        return self._assemble(self._lines, headers_only=False)
-
     def games(self, tags: Mapping[str, str] = GAME_TAGS) -> DataFrame:
         """One row per game, complete or not, with a column per tag: null where the header gives none.
 
-        Moves and unwanted tags are dropped at the scan, before anything is shuffled.
+        Moves and unwanted tags are dropped at the scan. The rest is read backwards, remembering for each tag
+        the nearest line that either has it or ends a header, so a game's lines are never gathered.
         """
-        needed = self._lines.where((F.col("line") == "") | _leading_tag(["Event", *tags]).isNotNull())
-        headers = self._assemble(needed, headers_only=True)
-        return headers.select("line_id", "file_name", pgn.tag_columns(F.col("lines"), tags))
-
-    def _assemble(self, lines: DataFrame, headers_only: bool) -> DataFrame:
-        starts_game = F.col("line").startswith(pgn.GAME_START)
-        sliced, slice_keys = slice_hot_groups(lines, ["file_name"], ["line_id"], self._lines.count(), starts_game)
-        so_far = Window.partitionBy(*slice_keys).orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
-
-        def latest(condition: Column) -> Column:
-            return F.max(F.when(condition, F.col("line_id"))).over(so_far)
-
-        # A line is in a header if no empty line has come since its game began.
-        last_break = latest(starts_game | (F.col("line") == "")) if headers_only else latest(starts_game)
-        games = (
-            sliced.withColumns({"first_line": latest(starts_game), "last_break": last_break})
-            .where(F.col("first_line") == F.col("last_break"))
-            .groupBy(*slice_keys, "first_line")
-            .agg(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"].alias("lines"))
+        line = F.col("line")
+        needed = self._sliced().where((line == "") | pgn.leading_tag(line).isin(_FIRST_TAG, *tags))
+        backwards = needed.repartition(*_SLICE_KEYS).sortWithinPartitions(*_SLICE_KEYS, F.desc("line_id"))
+        following = Window.partitionBy(*_SLICE_KEYS).orderBy(F.desc("line_id")).rowsBetween(Window.unboundedPreceding, -1)
+
+        def tag_line(tag: str) -> Column:
+            own_line = F.when(pgn.has_tag(line, tag), line)
+            if tag == _FIRST_TAG:
+                return own_line
+            return F.last(own_line.when(F.col("ends_header"), ""), ignorenulls=True).over(following)
+
+        values = (pgn.line_value(F.col(column), tag).alias(column) for tag, column in tags.items())
+        return (
+            backwards.withColumn("ends_header", _starts_game() | (line == ""))
+            .withColumns({column: tag_line(tag) for tag, column in tags.items()})
+            .where(_starts_game())
+            .select("line_id", "file_name", *values)
         )
-        return games.select(F.col("first_line").alias("line_id"), "file_name", "lines")
+
+    def placed_lines(self) -> DataFrame:
+        """Every line from a file's first game on, with the `GAME_KEYS` of its game and its `section` in that."""
+        so_far = Window.partitionBy(*_SLICE_KEYS).orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
+
+        def at_game_start(column: str) -> Column:
+            return F.max(F.when(_starts_game(), F.col(column))).over(so_far)
+
+        return (
+            self._sliced()
+            .withColumn("gaps", F.count_if(F.col("line") == "").over(so_far))
+            .withColumns({"first_line": at_game_start("line_id"), "section": F.col("gaps") - at_game_start("gaps")})
+            .where(F.col("first_line").isNotNull())
+            .drop("gaps")
+        )
+
+    def movetexts(self) -> DataFrame:
+        """Each game's `result` tag and its `movetext` on one line, for the games that have either."""
+        line, section = F.col("line"), F.col("section")
+        is_result = (section == HEADER) & pgn.has_tag(line, "Result")
+        parts = self.placed_lines().where(is_result | ((section == MOVETEXT) & (line != "")))
+
+        def in_order(of_section: int) -> Column:
+            return F.sort_array(F.collect_list(F.when(section == of_section, F.struct("line_id", "line"))))["line"]
+
+        return parts.groupBy(*GAME_KEYS).agg(
+            pgn.line_value(F.get(in_order(HEADER), 0), "Result").alias("result"),
+            F.array_join(in_order(MOVETEXT), " ").alias("movetext"),
+        )
+
+    def _sliced(self) -> DataFrame:
+        sliced = slice_hot_groups(self._lines, ["file_name"], ["line_id"], self._lines.count(), _starts_game())
+        whole_files = self._lines.withColumn(SLICE, F.lit(0))
+        return (whole_files if sliced is None else sliced).select("line_id", "file_name", "line", SLICE)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamerank.schema import TAG_COLUMNS
+from gamerank.schema import TAG_COLUMNS, text_schema
 
-TAGS_SCHEMA = ", ".join(f"{column} string" for column in TAG_COLUMNS)
+TAGS_SCHEMA = text_schema(TAG_COLUMNS)
 
 RAW_GAMES_SCHEMA = f"game_id bigint, {TAGS_SCHEMA}, site string"
 PGN_LINES_SCHEMA = "line_id bigint, file_name string, line string"
@@ -14,6 +14,15 @@ PGN_FILES_SCHEMA = "file_name string, landed_at timestamp, content binary"
 GAME_FEED_SCHEMA = f"delivery_id bigint, received_at timestamp, site string, revision int, {TAGS_SCHEMA}"
 RANKING_REQUESTS_SCHEMA = "request_id bigint, iterations string, on_event string"
 
+# A backlog is worked off in batches of at most this size, which bounds what one key can send to a task.
+_BATCH_BYTES = 1 << 30
+
+
+def _stream(spark: SparkSession, data_dir: str, table: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
+    # A stream's path must be a folder or a pattern; as a pattern, the table may also be a single file.
+    return spark.readStream.schema(schema).options(**limit).parquet(f"{data_dir}/{{{table}.parquet}}")
+
 
 def raw_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per archived game, with its tags as unchecked text."""
@@ -30,6 +39,11 @@ def pgn_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(PGN_FILES_SCHEMA).parquet(f"{data_dir}/pgn_files.parquet")
 
 
+def pgn_files_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The uploads as a stream that picks up each new Parquet file once."""
+    return _stream(spark, data_dir, "pgn_files", PGN_FILES_SCHEMA, files_per_batch)
+
+
 def game_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery of the live feed so far: finished games, repeats and corrections."""
     return spark.read.schema(GAME_FEED_SCHEMA).parquet(f"{data_dir}/game_feed.parquet")
@@ -37,11 +51,7 @@ def game_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_feed_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The live feed as a stream that picks up each new Parquet file once."""
-    reader = spark.readStream.schema(GAME_FEED_SCHEMA)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream's path must be a folder or a pattern; as a pattern, the feed may also be a single file.
-    return reader.parquet(f"{data_dir}/{{game_feed.parquet}}")
+    return _stream(spark, data_dir, "game_feed", GAME_FEED_SCHEMA, files_per_batch)
 
 
 def ranking_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gamerank.analytics.sessions import merge_spans, to_spans, with_timestamps
+from gamerank.analytics.sessions import LONGEST_BREAK_SECONDS, merge_spans, to_spans, with_timestamps
 from gamerank.operators.games import players, standard_games, two_player_games
 from gamerank.sinks.keyed import DELETED, KeyedTable
 from gamerank.streaming.base import FeedJob, UpsertJob, first_reports
@@ -60,7 +60,9 @@ class LiveSessions(UpsertJob):
         return players(first_reports(feed), by=["site", "start"])
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        before = self._sessions.read_matching(changes, "name", before=version)
+        earliest = changes.agg(F.min("start")).first()[0] or 0
+        in_reach = F.col("last_start") >= earliest - LONGEST_BREAK_SECONDS
+        before = self._sessions.read_matching(changes, "name", before=version).where(in_reach)
         after = merge_spans(to_spans(changes).unionByName(before))
         # Plays are only ever added, so a session that kept its number of games is unchanged.
         compared = after.join(before.select(*self._KEYS, F.col("games").alias("games_before")), self._KEYS, "full")

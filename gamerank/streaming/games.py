@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from gamerank.graph.pagerank import DEFAULT_ITERATIONS
 from gamerank.operators.games import OUTCOME_POINTS, scored_games, seats
-from gamerank.operators.versions import ARCHIVE_REVISION, DELIVERY_ORDER, is_later_than, latest_per_site
+from gamerank.operators.versions import DELIVERY_ORDER, GameStore, is_later_than, latest_deliveries
 from gamerank.plans.scratch import store
 from gamerank.ranking.scores import rank_players
-from gamerank.schema import INNER_SCORE, OUTER_SCORE, RANKING_TAGS
+from gamerank.schema import INNER_SCORE, OUTER_SCORE, RANKING_COLUMNS, text_schema
 from gamerank.sinks.keyed import DELETED, KeyedTable
 from gamerank.sources.tables import TAGS_SCHEMA
 from gamerank.streaming.base import UpsertJob
@@ -26,7 +26,7 @@ class CurrentGames(UpsertJob):
         self._games = KeyedTable(spark, f"{folder}/games", f"{_VERSION_SCHEMA}, {TAGS_SCHEMA}", ["site"])
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return latest_per_site(feed, DELIVERY_ORDER)
+        return latest_deliveries(feed)
 
     def apply(self, changes: DataFrame, version: int) -> None:
         self._games.upsert(changes, version)
@@ -43,7 +43,7 @@ class PlayerTallies(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        outcome = ", ".join(f"{column} string" for column in self._OUTCOME)
+        outcome = text_schema(self._OUTCOME)
         counts = ", ".join(f"{column} bigint" for column in self._COUNTS)
         self._counted = KeyedTable(spark, f"{folder}/counted", f"{_VERSION_SCHEMA}, {outcome}", ["site"])
         self._tallies = KeyedTable(spark, f"{folder}/tallies", f"name string, {counts}", ["name"])
@@ -52,7 +52,7 @@ class PlayerTallies(UpsertJob):
         return feed.select("site", *DELIVERY_ORDER, *self._OUTCOME)
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        delivered = latest_per_site(changes, DELIVERY_ORDER, self._OUTCOME)
+        delivered = latest_deliveries(changes, self._OUTCOME)
         counted = self._counted.read_matching(changes, "site", before=version)
         replaced = counted.select("site", F.struct(*DELIVERY_ORDER, *self._OUTCOME).alias("replaced"))
         news = store(delivered.join(replaced, "site", "left").where(is_later_than(F.col("replaced")))).frame
@@ -80,27 +80,19 @@ class PlayerTallies(UpsertJob):
 class LiveRanking(UpsertJob):
     """The ranking of the archived games together with the live games and corrections delivered so far."""
 
-    _TAGS = tuple(RANKING_TAGS.values())
-
     def __init__(self, spark: SparkSession, folder: str, archive: DataFrame, iterations: int = DEFAULT_ITERATIONS):
         super().__init__(spark, folder)
         self._iterations = iterations
-        tags = ", ".join(f"{column} string" for column in self._TAGS)
-        self._archived = KeyedTable(spark, f"{folder}/archived", f"site string, {tags}", ["site"])
-        self._delivered = KeyedTable(spark, f"{folder}/delivered", f"site string, {tags}", ["site"])
-        self._ranking = KeyedTable(
-            spark, f"{folder}/ranking", f"name string, {INNER_SCORE} double, {OUTER_SCORE} double", ["name"]
-        )
-        self._archived.replace(latest_per_site(archive, ["game_id"], self._TAGS), version=0)
+        schema = f"name string, {INNER_SCORE} double, {OUTER_SCORE} double"
+        self._ranking = KeyedTable(spark, f"{folder}/ranking", schema, ["name"])
+        self._games = GameStore(spark, f"{folder}/games", RANKING_COLUMNS)
+        self._games.load_archive(archive)
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return latest_per_site(feed, DELIVERY_ORDER, self._TAGS)
+        return feed.select("site", *DELIVERY_ORDER, *RANKING_COLUMNS)
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        # A delivery displaces an archived game only if it is a correction.
-        uncorrected = changes.where(F.col("revision") <= ARCHIVE_REVISION)
-        resent = self._archived.read().join(uncorrected, "site", "left_semi")
-        self._delivered.upsert(changes.join(resent, "site", "left_anti"), version)
+        self._games.merge(changes)
         self._ranking.replace(self._rank(), version)
 
     def result(self) -> DataFrame:
@@ -108,6 +100,4 @@ class LiveRanking(UpsertJob):
         return self._ranking.read() if self._ranking.next_version() else self._rank()
 
     def _rank(self) -> DataFrame:
-        delivered = self._delivered.read()
-        games = self._archived.read().join(delivered, "site", "left_anti").unionByName(delivered)
-        return rank_players(games, self._iterations)
+        return rank_players(store(self._games.games().select(*RANKING_COLUMNS)).frame, self._iterations)

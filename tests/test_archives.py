@@ -14,7 +14,7 @@ from gamerank.operators.games import published_games
 from gamerank.queries import archives, games, rankings
 from gamerank.schema import GAME_TAGS, PUBLISHED_GAME_COLUMNS, RANKING_TAGS, STANDARD_CATEGORIES, TAG_COLUMNS
 from gamerank.session import settings
-from gamerank.sources.archive import Archive
+from gamerank.sources.files import FileArchive
 from gamerank.sources.lines import filter_lines
 from tests import brute_force
 from tests.awkward_data import archive_text
@@ -109,7 +109,7 @@ def test_ranking_table_of_uploads_ranks_every_player(spark, data_dir, headers):
 def test_codec_and_splits_change_no_game_and_no_number(spark, tmp_path, name, ending, pack):
     lines = archive_text(random.Random(2), 1500)
     (tmp_path / name).write_bytes(pack("".join(line + ending for line in lines).encode()))
-    archive = Archive(spark, str(tmp_path))
+    archive = FileArchive(spark, str(tmp_path))
     expected = [(n, *brute_force.as_game(tags).values()) for n, tags in enumerate(brute_force.headers(lines))]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "9001"}):
         assert_rows(archive.numbered(archive.games(), "game_id").select("game_id", *TAG_COLUMNS), expected)
@@ -122,25 +122,25 @@ def test_a_path_may_be_a_file_a_folder_or_a_glob(spark, tmp_path):
         (tmp_path / name).write_text(pgn_text([game(name, "bob")]))
 
     def whites(path) -> set[str]:
-        return {row.white for row in Archive(spark, str(path)).games().collect()}
+        return {row.white for row in FileArchive(spark, str(path)).games().collect()}
 
     assert whites(tmp_path / "d.pgn") == {"d.pgn"}
     assert whites(tmp_path / "*.pgn") == {"a b+c.pgn", "d.pgn"}
     assert whites(tmp_path) == {"a b+c.pgn", "d.pgn", "2024/e.pgn"}
-    assert_rows(Archive(spark, str(tmp_path)).files().select("file_name"), [("a b+c.pgn",), ("d.pgn",), ("e.pgn",)])
+    assert_rows(FileArchive(spark, str(tmp_path)).files().select("file_name"), [("a b+c.pgn",), ("d.pgn",), ("e.pgn",)])
 
 
 def test_a_missing_tag_shifts_nothing_in_later_games(spark, tmp_path):
     rows = [game("a", "b", opening="first"), game("c", "d", opening=None), game("e", "f", opening="")]
     (tmp_path / "a.pgn").write_text(pgn_text(rows))
-    parsed = Archive(spark, str(tmp_path)).games()
+    parsed = FileArchive(spark, str(tmp_path)).games()
     assert_rows(parsed.select("white", "opening"), [("a", "first"), ("c", None), ("e", "")])
     assert_rows(published_games(parsed).select("WightName"), [("a",), ("e",)])
 
 
 def test_the_games_table_is_read_without_a_shuffle(spark, tmp_path):
     (tmp_path / "a.pgn").write_text(pgn_text(TEN_GAMES))
-    table = published_games(Archive(spark, str(tmp_path)).games())
+    table = published_games(FileArchive(spark, str(tmp_path)).games())
     assert "Exchange" not in plan_of(table)
     assert table.count() == 8
 

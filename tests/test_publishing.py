@@ -170,7 +170,7 @@ def test_merging_in_parts_again_or_after_a_stop_gives_the_same_games(spark, awkw
     in_parts.merge(feed.where("revision >= 2"))
     in_parts.merge(feed)
     # Without its marker, the last merge looks as if it had been stopped while writing.
-    max((tmp_path / "parts").glob("*/_SUCCESS")).unlink()
+    max((tmp_path / "parts").glob("changes-*/_SUCCESS")).unlink()
     for _ in range(2):
         in_parts.merge(feed)
         assert_rows(in_parts.games(), rows_of(at_once.games()))
