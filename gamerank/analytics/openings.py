@@ -10,6 +10,7 @@ from gamerank.operators.games import dated_games, rated_games, rating_band, scor
 from gamerank.plans.ordering import top_rows
 from gamerank.plans.scratch import store
 from gamerank.schema import BLACK, DRAW, WHITE
+from gamerank.sources.lines import LineTable
 
 _OUTCOMES = {"white_wins": WHITE, "black_wins": BLACK, "draws": DRAW}
 
@@ -71,10 +72,10 @@ def family_trends(games: DataFrame) -> DataFrame:
     )
 
 
-def move_tree(games: DataFrame, max_depth: int = 8) -> DataFrame:
-    """An opening explorer: the `result`s of games under each sequence of first half-moves in their `movetext`."""
+def move_tree(table: LineTable, max_depth: int = 8) -> DataFrame:
+    """An opening explorer: the results of games under each sequence of first half-moves."""
     # A one-row generator keeps the movetext from being parsed again for each depth.
-    openings = scored_games(games).select(
+    openings = scored_games(table.movetexts({"Result": "result"})).select(
         "winner", F.explode(F.array(F.slice(pgn.moves("movetext"), 1, max_depth))).alias("opening")
     )
     depth = F.col("index") + 1

@@ -13,14 +13,16 @@ from gamerank import jobs
 from gamerank.graph.pagerank import DEFAULT_ITERATIONS
 from gamerank.queries.catalog import QUERIES, parameters
 from gamerank.schema import ALL_GAMES
-from gamerank.session import get_session
+from gamerank.session import get_session, settings
 from gamerank.sinks.datasets import Dataset
 from gamerank.sources.files import FileArchive
 from gamerank.sources.lines import LineTable
-from gamerank.sources.tables import game_feed_stream, raw_games
+from gamerank.sources.tables import game_feed_stream, pgn_files_stream, raw_games
 from gamerank.sources.uploads import UploadedArchive
 from gamerank.streaming.activity import HourlyActivity, LiveSessions, Rematches
+from gamerank.streaming.base import STATE_ON_DISK
 from gamerank.streaming.games import CurrentGames, LiveRanking, PlayerTallies
+from gamerank.streaming.uploads import UploadedGames
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -38,6 +40,7 @@ _FEED_JOBS = {
     "sessions": LiveSessions,
     "rematches": Rematches,
     "ranking": LiveRanking,
+    "uploads": UploadedGames,
 }
 
 
@@ -135,7 +138,9 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a table up to date with the live feed, resuming where the last run in that folder stopped."""
     archive = [raw_games(spark, args.data_dir)] if args.job == "ranking" else []
     job = _FEED_JOBS[args.job](spark, args.folder, *archive)
-    job.start(game_feed_stream(spark, args.data_dir, args.files_per_batch), args.every).awaitTermination()
+    open_feed = pgn_files_stream if args.job == "uploads" else game_feed_stream
+    with settings(spark, STATE_ON_DISK):
+        job.start(open_feed(spark, args.data_dir, args.files_per_batch), args.every).awaitTermination()
 
 
 _COMMANDS: dict[str, tuple[Command, str]] = {

@@ -13,12 +13,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gamerank.schema import BLACK_WON, DRAWN, UNFINISHED, WHITE_WON
+
 GAME_START = "[Event "
 
 _ANY_TAG = r"\w+"
 _COMMENT = r"\{[^}]*\}?"
 # A move is a token that starts with a letter, less the judgement marks that end it.
 _MOVE = r"(?<![^ ])([A-Za-z](?:[^ ]*[^ !?])?)"
+# A numbered move whose comment gives the time left, as in: 12... Nf6 { [%clk 0:02:41] }
+_CLOCK_MARK = r"(\d{1,4})\.+ [^{}.]*\{[^{}]*\[%clk (\d{1,3}:\d\d:\d\d)"
 
 
 def _header_line(tag_pattern: str) -> Column:
@@ -76,3 +80,21 @@ def line_value(line: Column, tag: str) -> Column:
 def moves(movetext: Column | str) -> Column:
     """The half-moves in a movetext, without move numbers, comments, judgement marks or the result."""
     return F.regexp_extract_all(F.regexp_replace(movetext, _COMMENT, " "), F.lit(_MOVE))
+
+
+def closing_result(movetext: Column | str) -> Column:
+    """The result that a movetext ends with, comments aside; null if it ends with anything else."""
+    last_token = F.substring_index(F.rtrim(F.regexp_replace(movetext, _COMMENT, " ")), " ", -1)
+    return F.when(last_token.isin(WHITE_WON, BLACK_WON, DRAWN, UNFINISHED), last_token)
+
+
+def clock_readings(movetext: Column | str) -> Column:
+    """An array with the `move_no` and `seconds_left` of each clock mark in a movetext."""
+
+    def reading(move_no: Column, clock: Column) -> Column:
+        hours, minutes, seconds = F.substring_index(clock, ":", 1), F.substring(clock, -5, 2), F.substring(clock, -2, 2)
+        left = hours.cast("int") * 3600 + minutes.cast("int") * 60 + seconds.cast("int")
+        return F.struct(move_no.cast("int").alias("move_no"), left.alias("seconds_left"))
+
+    move_nos, clocks = (F.regexp_extract_all(movetext, F.lit(_CLOCK_MARK), group) for group in (1, 2))
+    return F.zip_with(move_nos, clocks, reading)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamerank.plans.scratch import Stored, as_stored, store
-from gamerank.plans.skew import Salting, shuffle_partitions
+from gamerank.plans.skew import Salting, partitions_for
 from gamerank.session import settings
 
 # How many steps run as one Spark query before the state is stored and its lineage cut.
@@ -23,41 +24,16 @@ _ITERATION_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
 class Adjacency:
-    """Distinct `src` to `dst` edges, partitioned by source and cached for the length of a `with` block.
+    """Edges partitioned by source. A hub's are spread over several partitions, which each get its value."""
 
-    The edges are shuffled once. A hub's edges are spread over several partitions, each of which gets a
-    copy of the hub's value. A lost partition is rebuilt from the stored edges. Each column in `shares`
-    is divided by its total over the edges of the same source.
-    """
-
-    def __init__(self, edges: DataFrame | Stored, shares: Sequence[str] = ()):
-        stored = as_stored(edges)
-        self._salting = Salting(stored.frame, ["src"], stored.rows)
-        partitions = shuffle_partitions(stored.frame.sparkSession)
-        self._edges = self._salting.spread(stored.frame).repartition(partitions, *self._salting.join_keys)
-        if shares:
-            totals = stored.frame.groupBy(F.col("src").alias("id")).agg(
-                *(F.sum(column).alias(f"{column}_total") for column in shares)
-            )
-            divided = {c: F.coalesce(F.try_divide(c, f"{c}_total"), F.lit(0.0)) for c in shares}
-            self._edges = self.send(totals).withColumns(divided).select(*self._edges.columns)
-
-    def __enter__(self) -> Adjacency:
-        with ExitStack() as stack:
-            stack.enter_context(settings(self._edges.sparkSession, _ITERATION_SETTINGS))
-            stack.callback(self._edges.unpersist)
-            # Filling the cache now keeps the steps of the first query from each filling it at once.
-            self._edges.persist().write.format("noop").mode("overwrite").save()
-            self._cleanup = stack.pop_all()
-        return self
-
-    def __exit__(self, *_exception) -> None:
-        self._cleanup.close()
+    edges: DataFrame
+    salting: Salting
 
     def send(self, values: DataFrame) -> DataFrame:
         """Every edge whose source is among the `id`s of `values`, with that row's other columns."""
-        return self._salting.join(self._edges, values.withColumnRenamed("id", "src"), hint="shuffle_hash")
+        return self.salting.join(self.edges, values.withColumnRenamed("id", "src"), hint="shuffle_hash")
 
     def gather(self, values: DataFrame, *aggregates: Column, only: Column | None = None) -> DataFrame:
         """Send `values` along the edges, or `only` some, and aggregate what arrives at each vertex `id`."""
@@ -65,6 +41,35 @@ class Adjacency:
         return sent.groupBy(F.col("dst").alias("id")).agg(*aggregates)
 
 
+def _as_shares(adjacency: Adjacency, edges: DataFrame, columns: Sequence[str]) -> DataFrame:
+    totals = edges.groupBy(F.col("src").alias("id")).agg(*(F.sum(c).alias(f"{c}_total") for c in columns))
+    shares = {c: F.coalesce(F.try_divide(c, f"{c}_total"), F.lit(0.0)) for c in columns}
+    return adjacency.send(totals).withColumns(shares).select(*adjacency.edges.columns)
+
+
+@contextmanager
+def open_adjacency(edges: DataFrame | Stored, shares: Sequence[str] = ()) -> Iterator[Adjacency]:
+    """Shuffle distinct `src` to `dst` edges once, and keep them cached for the length of a `with` block.
+
+    A lost partition is rebuilt from the stored edges. Each column in `shares` is divided by its total over
+    the edges of the same source. Within the block the session shuffles into as many partitions as the edges
+    have, so values that were gathered per vertex are already where the next step needs them.
+    """
+    stored = as_stored(edges)
+    partitions = partitions_for(stored)
+    with settings(stored.frame.sparkSession, {**_ITERATION_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
+        salting = Salting(stored.frame, ["src"], stored.rows)
+        placed = salting.spread(stored.frame).repartition(partitions, *salting.join_keys)
+        if shares:
+            placed = _as_shares(Adjacency(placed, salting), stored.frame, shares)
+        try:
+            # Filling the cache now keeps the steps of the first query from each filling it at once.
+            placed.persist().write.format("noop").mode("overwrite").save()
+            yield Adjacency(placed, salting)
+        finally:
+            placed.unpersist()
+
+
 def with_self_loops(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Add an edge from each vertex to itself, null in all other columns.
 

@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamerank.graph.adjacency import Adjacency, is_self_loop, repeat, with_self_loops
+from gamerank.graph.adjacency import Adjacency, is_self_loop, open_adjacency, repeat, with_self_loops
 from gamerank.graph.model import PlayerGraph
 from gamerank.plans.scratch import Stored, store
 from gamerank.plans.skew import RoleLookup
@@ -76,7 +76,7 @@ def _lower_estimates(adjacency: Adjacency, floor: int, state: DataFrame) -> Data
 def _raise_floor(links: Stored, state: DataFrame, floor: int) -> tuple[Stored, int | None]:
     """Lower estimates until the lowest one that still changes is well above `floor`, or none changes."""
     lowest_changed = {"floor": F.min(F.when(F.col("changed"), F.col("core")))}
-    with Adjacency(links) as adjacency:
+    with open_adjacency(links) as adjacency:
         while True:
             estimates = store(repeat(partial(_lower_estimates, adjacency, floor), state), lowest_changed)
             state, reached = estimates.frame, estimates.metrics["floor"]

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamerank.graph.adjacency import Adjacency, is_self_loop, with_self_loops
+from gamerank.graph.adjacency import is_self_loop, open_adjacency, with_self_loops
 from gamerank.graph.components import name_groups
 from gamerank.graph.model import PlayerGraph, both_ways, number_players
 from gamerank.operators.games import two_player_games
@@ -43,7 +43,7 @@ def _choose_communities(links: Stored, sweeps: int, resolution: float) -> Stored
     others_volume = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
     gain = F.col("games") - resolution * F.col("degree") * (others_volume / total)
 
-    with Adjacency(with_group_aggregates(links, ["dst"], {"degree": F.sum("games")})) as adjacency:
+    with open_adjacency(with_group_aggregates(links, ["dst"], {"degree": F.sum("games")})) as adjacency:
         for sweep in range(sweeps):
             may_move = F.pmod(F.xxhash64("dst", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
             offers = adjacency.send(state).where(is_self_loop() | may_move).groupBy("dst", "label").agg(*offer)

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamerank.graph.adjacency import Adjacency, is_self_loop, own, until_settled, with_self_loops
+from gamerank.graph.adjacency import is_self_loop, open_adjacency, own, until_settled, with_self_loops
 from gamerank.graph.model import PlayerGraph
 from gamerank.plans.scratch import Stored, store
 from gamerank.plans.skew import RoleLookup, lookup, with_group_aggregates
@@ -36,7 +36,7 @@ def connected_components(graph: PlayerGraph) -> DataFrame:
     """
     links = graph.rivalries().where(~is_self_loop()).select("src", "dst")
     label, changed = F.min("label").alias("label"), (F.min("label") < own("label")).alias("changed")
-    with Adjacency(with_self_loops(links, graph.vertices)) as adjacency:
+    with open_adjacency(with_self_loops(links, graph.vertices)) as adjacency:
         labels = until_settled(
             graph.vertices.select("id", F.col("id").alias("label"), F.lit(True).alias("changed")),
             lambda state: adjacency.gather(state, label, changed, only=is_self_loop() | F.col("changed")),
@@ -65,7 +65,7 @@ def _trace_reach(links: Stored) -> Stored:
         *(F.col("src").alias(column) for column in ("id", "upstream", "downstream")),
         *(F.lit(True).alias(column) for column in ("fed", "drained")),
     )
-    with Adjacency(links) as adjacency:
+    with open_adjacency(links) as adjacency:
         return until_settled(
             start,
             lambda state: adjacency.gather(state, *aggregates),
@@ -82,13 +82,14 @@ def _strong_labels(links: Stored) -> DataFrame:
     """
     on_cycle = F.col("fed") & F.col("drained")
     label = F.when(~on_cycle, F.col("id")).when(F.col("upstream") == F.col("downstream"), F.col("upstream"))
+    ends_agree = F.array("src_upstream", "src_downstream") == F.array("dst_upstream", "dst_downstream")
     settled = []
     while links.rows or not settled:
         reach = _trace_reach(links)
         settled.append(reach.frame.select("id", label.alias("label")).dropna())
-        unsettled = reach.where(label.isNull()).select("id", F.struct("upstream", "downstream").alias("reach"))
+        unsettled = reach.where(label.isNull()).select("id", "upstream", "downstream")
         remaining = RoleLookup(links, ["src", "dst"]).attach(unsettled, "id", "inner")
-        links = store(remaining.where(F.col("src_reach") == F.col("dst_reach")).select(*links.frame.columns))
+        links = store(remaining.where(ends_agree).select(*links.frame.columns))
     return reduce(DataFrame.unionByName, settled)
 
 

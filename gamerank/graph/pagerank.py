@@ -11,13 +11,14 @@ every category share one join and one shuffle per iteration.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamerank.graph.adjacency import STEPS_PER_CUT, Adjacency, own
+from gamerank.graph.adjacency import STEPS_PER_CUT, Adjacency, open_adjacency, own
 from gamerank.graph.model import PlayerGraph, sum_by_pair
 from gamerank.plans.scratch import Stored, store
 from gamerank.plans.skew import with_group_aggregates
@@ -53,47 +54,40 @@ class Walk:
 
 
 class Flow:
-    """The iteration step of several walks over one graph; to be used in a `with` block.
+    """The iteration step of several walks over one graph. A state has an `id` and one score column per walk."""
 
-    A state has an `id` and one score column per walk. `restart` is an expression over the vertex columns
-    that replaces the 1 with which every player starts and in which the reset term is measured.
-    """
-
-    def __init__(self, graph: PlayerGraph, walks: Mapping[str, Walk], restart: Column | None = None):
-        restart = F.lit(1.0) if restart is None else restart.cast("double")
-        self.start = graph.vertices.select("id", *(restart.alias(name) for name in walks))
-        # A weightless loop on each vertex delivers its reset term, also where no real edge arrives.
-        loops = graph.vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"), restart.alias("restart"))
-        shares = [f"{name}_share" for name in walks]
-        links = self._weighted_links(graph.edges, dict(zip(shares, walks.values())))
-        self._adjacency = Adjacency(links.unionByName(loops, allowMissingColumns=True), shares)
-        self._waiting = {name: F.sum("restart").alias(name) for name in walks}
-        self._moving = {
-            name: (RESET * F.sum("restart") + DAMPING * F.sum(F.col(share) * F.col(name))).alias(name)
-            for name, share in zip(walks, shares)
+    def __init__(self, adjacency: Adjacency, start: DataFrame):
+        self._adjacency, self.start = adjacency, start
+        self._scores = {
+            name: (RESET * F.sum("restart") + DAMPING * F.sum(F.col(f"{name}_share") * F.col(name))).alias(name)
+            for name in start.drop("id").columns
         }
 
-    def __enter__(self) -> Flow:
-        self._adjacency.__enter__()
-        return self
-
-    def __exit__(self, *exception) -> None:
-        self._adjacency.__exit__(*exception)
-
     def step(self, state: DataFrame, waiting: Sequence[str] = ()) -> DataFrame:
         """The state one iteration later. Walks that are `waiting` stay at their start; other columns are kept."""
-        scores = (self._waiting[name] if name in waiting else moved for name, moved in self._moving.items())
-        kept = (own(column).alias(column) for column in state.columns if column not in ("id", *self._moving))
-        return self._adjacency.gather(state, *scores, *kept)
+        scores = self._scores | {name: F.sum("restart").alias(name) for name in waiting}
+        kept = (own(column).alias(column) for column in state.columns if column not in ("id", *scores))
+        return self._adjacency.gather(state, *scores.values(), *kept)
 
-    @staticmethod
-    def _weighted_links(edges: DataFrame, walks: Mapping[str, Walk]) -> DataFrame:
-        """Parallel edges merged, in each direction that some walk follows, with a weight column per walk."""
-        along, against = {}, {}
-        for column, walk in walks.items():
-            weight = F.lit(1.0) if walk.weight is None else walk.weight.cast("double")
-            (against if walk.reverse else along)[column] = weight
-        return sum_by_pair(edges, along, against).where(F.greatest(F.lit(0.0), *walks) > 0)
+
+@contextmanager
+def open_flow(graph: PlayerGraph, walks: Mapping[str, Walk], restart: Column | None = None) -> Iterator[Flow]:
+    """Merge parallel edges, in each direction that some walk follows, and lay them out for iterating.
+
+    `restart` is an expression over the vertex columns that replaces the 1 with which every player starts and
+    in which the reset term is measured.
+    """
+    restart = F.lit(1.0) if restart is None else restart.cast("double")
+    along, against = {}, {}
+    for name, walk in walks.items():
+        weight = F.lit(1.0) if walk.weight is None else walk.weight.cast("double")
+        (against if walk.reverse else along)[f"{name}_share"] = weight
+    shares = [*along, *against]
+    links = sum_by_pair(graph.edges, along, against).where(F.greatest(F.lit(0.0), *shares) > 0)
+    # A weightless loop on each vertex delivers its reset term, also where no real edge arrives.
+    loops = graph.vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"), restart.alias("restart"))
+    with open_adjacency(links.unionByName(loops, allowMissingColumns=True), shares) as adjacency:
+        yield Flow(adjacency, graph.vertices.select("id", *(restart.alias(name) for name in walks)))
 
 
 def store_scores(graph: PlayerGraph, state: DataFrame) -> Stored:
@@ -106,7 +100,7 @@ def run_walks(graph: PlayerGraph, walks: Mapping[str, Walk], restart: Column | N
     """Run each walk for its iterations and return `store_scores` of the result."""
     lengths = {name: min(walk.iterations, _ITERATIONS_TO_FULL_PRECISION) for name, walk in walks.items()}
     steps = max(lengths.values())
-    with Flow(graph, walks, restart) as flow:
+    with open_flow(graph, walks, restart) as flow:
         state = flow.start
         for done in range(steps):
             if done and done % STEPS_PER_CUT == 0:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamerank.graph.adjacency import Adjacency, is_self_loop, own, until_settled, with_self_loops
+from gamerank.graph.adjacency import is_self_loop, open_adjacency, own, until_settled, with_self_loops
 from gamerank.graph.model import PlayerGraph
 from gamerank.plans.scratch import store
 
@@ -25,7 +25,7 @@ def distance_to_champion(graph: PlayerGraph) -> DataFrame:
     hops = F.col("distance") + (~is_self_loop()).cast("int")
     aggregates = F.min(hops).alias("distance"), own("distance").isNull().alias("changed")
     # The search runs backwards from the champion. Its state holds only the players found so far.
-    with Adjacency(with_self_loops(graph.reverse().arcs(), graph.vertices)) as beaten_by:
+    with open_adjacency(with_self_loops(graph.reverse().arcs(), graph.vertices)) as beaten_by:
         found = until_settled(
             graph.vertices.where(is_champion).select("id", F.lit(0).alias("distance"), F.lit(True).alias("changed")),
             lambda state: beaten_by.gather(state, *aggregates, only=is_self_loop() | F.col("changed")),
@@ -46,7 +46,7 @@ def approximate_reach(graph: PlayerGraph, hops: int = 3) -> DataFrame:
     One hop is counted exactly. Beyond that each player merges the HyperLogLog sketches of those they beat
     (Boldi, Rosa and Vigna, "HyperANF", 2011), so the work per hop is linear in the edges.
     """
-    with Adjacency(with_self_loops(graph.reverse().arcs(), graph.vertices)) as beaten_by:
+    with open_adjacency(with_self_loops(graph.reverse().arcs(), graph.vertices)) as beaten_by:
         state = beaten_by.gather(
             graph.vertices.select("id"),
             F.count("*").alias("reach_1"),

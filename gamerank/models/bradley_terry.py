@@ -8,7 +8,7 @@ MapReduce", 2014), so a step is one pass over the pairs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -19,84 +19,84 @@ from gamerank.graph.model import PlayerGraph, both_ways
 from gamerank.plans.scratch import Stored, store
 from gamerank.plans.skew import RoleLookup
 
-# How many past steps inform the next direction.
-_MEMORY = 3
+# The last three changes of s, latest first, and the changes of gradient that came with them.
+_STEPS = ("step0", "step1", "step2")
+_TURNS = ("turn0", "turn1", "turn2")
+_SLOPES = ("gradient", *_TURNS)
+
 # A rise of the loss by less than this share of it is floating-point noise.
 _LOSS_NOISE = 1e-12
 
 
-@dataclass(frozen=True)
-class _Point:
-    """A table of `id`, `s`, `gradient` and `curvature`, with the last `depth` steps that led to it.
-
-    Column `step0` is the latest change of `s` and `turn0` the change of gradient that came with it.
-    """
-
-    table: Stored
-    depth: int
-
-    @staticmethod
-    def measures(depth: int) -> dict[str, Column]:
-        """The aggregates that `direction` and the stopping test need."""
-        steps = [f"step{age}" for age in range(depth)]
-        slopes = ["gradient", *(f"turn{age}" for age in range(depth))]
-        return {
+class _Loss:
+    """Evaluates the loss. A point is a stored table of `id`, `s`, `gradient`, `curvature` and recent history."""
+
+    def __init__(self, pairs: Stored):
+        self._pairs = RoleLookup(pairs, ["src", "dst"])
+        odds, wins = F.col("dst_s") - F.col("src_s"), F.col("wins")
+        upset = 1 / (1 + F.exp(-odds))
+        half_loss = wins * (F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds)))) / 2
+        ends = (
+            F.struct(
+                F.col(end).alias("id"),
+                half_loss.alias("loss"),
+                (sign * wins * upset).alias("gradient"),
+                (wins * upset * (1 - upset)).alias("curvature"),
+            )
+            for end, sign in (("src", -1), ("dst", 1))
+        )
+        self._terms = F.inline(F.array(*ends))
+        self._sums = [F.sum(term).alias(term) for term in ("loss", "gradient", "curvature")]
+
+        s, curvature = F.col("s"), F.col("curvature")
+        self._with_penalty = {
+            "loss": F.col("loss") + s * s / 2,
+            "gradient": F.col("gradient") + s,
+            "curvature": curvature + 1,
+            "turn0": F.col("gradient") + s - F.col("last_gradient"),
+        }
+        self._metrics = {
             "loss": F.sum("loss"),
             "steepest": F.max(F.abs("gradient")),
-            **{f"mean {slope}": F.avg(F.col(slope) / F.col("curvature")) for slope in slopes},
-            **{f"{a} {b}": F.sum(F.col(a) * F.col(b)) for a, b in product(steps, slopes)},
-            **{f"{a} {b}": F.sum(F.col(a) / F.col("curvature") * F.col(b)) for a, b in product(slopes, slopes[1:])},
+            **{f"mean {slope}": F.avg(F.col(slope) / curvature) for slope in _SLOPES},
+            **{f"{a} {b}": F.sum(F.col(a) * F.col(b)) for a, b in product(_STEPS, _SLOPES)},
+            **{f"{a} {b}": F.sum(F.col(a) / curvature * F.col(b)) for a, b in product(_SLOPES, _TURNS)},
         }
 
-    def direction(self) -> Column:
-        """The next step: the two-loop recursion, carried out on the coefficients of the table's columns."""
-        metrics = self.table.metrics
-        slopes, steps = {"gradient": -1.0}, {}
-        for age in range(self.depth):
-            step, turn = f"step{age}", f"turn{age}"
-            slopes[turn] = -sum(c * metrics[f"{step} {s}"] for s, c in slopes.items()) / metrics[f"{step} {turn}"]
-        for age in reversed(range(self.depth)):
-            step, turn = f"step{age}", f"turn{age}"
-            along_turn = sum(c * metrics[f"{column} {turn}"] for column, c in {**slopes, **steps}.items())
-            steps[step] = -slopes[turn] - along_turn / metrics[f"{step} {turn}"]
-        # The log-strengths sum to zero at the minimum, so steps are centred to keep them there.
-        mean = sum(c * metrics[f"mean {slope}"] for slope, c in slopes.items())
-        scaled = sum(c * F.col(slope) for slope, c in slopes.items()) / F.col("curvature")
-        return sum((c * F.col(step) for step, c in steps.items()), scaled - mean)
-
-
-def _slopes_at(pairs: DataFrame) -> DataFrame:
-    """Each player's share of the loss, gradient and curvature, given `src_s` and `dst_s` on every pair."""
-    odds = F.col("dst_s") - F.col("src_s")
-    upset, wins = F.col("upset"), F.col("wins")
-    judged = pairs.withColumns(
-        {"upset": 1 / (1 + F.exp(-odds)), "loss": F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds)))}
-    )
-    own = F.max(F.when(F.col("forward"), F.col("src_s")).otherwise(F.col("dst_s")))
-    return (
-        both_ways(judged)
-        .groupBy(F.col("src").alias("id"))
-        .agg(
-            own.alias("s"),
-            ((own * own + F.sum(wins * F.col("loss"))) / 2).alias("loss"),
-            (own + F.sum(wins * F.when(F.col("forward"), -upset).otherwise(upset))).alias("gradient"),
-            (1 + F.sum(wins * upset * (1 - upset))).alias("curvature"),
+    def at_zero(self, players: Stored) -> Stored:
+        """The point at which all players are equally strong."""
+        zeros = (F.lit(0.0).alias(column) for column in ("s", *_STEPS, *_SLOPES))
+        return self.after(players.select("id", *zeros), F.lit(0.0))
+
+    def after(self, point: Stored, step: Column) -> Stored:
+        """The point that a step leads to."""
+        aged = (F.col(newer).alias(older) for kind in (_STEPS, _TURNS) for newer, older in zip(kind, kind[1:]))
+        moved = point.select(
+            "id", (F.col("s") + step).alias("s"), step.alias("step0"), F.col("gradient").alias("last_gradient"), *aged
         )
-    )
+        pairs = self._pairs.attach(moved.select("id", "s"), "id", "inner")
+        summed = pairs.select(self._terms).groupBy("id").agg(*self._sums)
+        return store(summed.join(moved.frame.hint("shuffle_hash"), "id").withColumns(self._with_penalty), self._metrics)
 
 
-def _move(pairs: RoleLookup, point: _Point, step: Column) -> _Point:
-    """The point that a step leads to."""
-    depth = min(point.depth + 1, _MEMORY)
-    older = (
-        F.col(f"{kind}{age - 1}").alias(f"{kind}{age}") for age in range(1, depth) for kind in ("step", "turn")
-    )
-    history = point.table.frame.select("id", F.col("s").alias("step0"), F.col("gradient").alias("turn0"), *older)
-    reached = _slopes_at(pairs.attach(point.table.select("id", (F.col("s") + step).alias("s")), "id", "inner"))
-    table = reached.join(history.hint("shuffle_hash"), "id").withColumns(
-        {"step0": F.col("s") - F.col("step0"), "turn0": F.col("gradient") - F.col("turn0")}
-    )
-    return _Point(store(table, _Point.measures(depth)), depth)
+def _combination(weights: Mapping[str, float]) -> Column:
+    return F.expr(" + ".join(f"{weight!r}D * {column}" for column, weight in weights.items()) or "0D")
+
+
+def _direction(products: Mapping[str, float]) -> Column:
+    """The next step from a point with these metrics: the two-loop recursion, run on weights of its columns."""
+
+    def dot(weights: Mapping[str, float], name: str) -> float:
+        return sum(weight * products[name.format(column)] for column, weight in weights.items())
+
+    history = [(step, turn) for step, turn in zip(_STEPS, _TURNS) if products[f"{step} {turn}"] > 0]
+    slopes, steps = {"gradient": -1.0}, {}
+    for step, turn in history:
+        slopes[turn] = -dot(slopes, step + " {}") / products[f"{step} {turn}"]
+    for step, turn in reversed(history):
+        steps[step] = -slopes[turn] - dot(slopes | steps, "{} " + turn) / products[f"{step} {turn}"]
+    # The log-strengths sum to zero at the minimum, so steps are centred to keep them there.
+    return _combination(slopes) / F.col("curvature") - dot(slopes, "mean {}") + _combination(steps)
 
 
 def fit_strengths(graph: PlayerGraph, tolerance: float = 0.019) -> DataFrame:
@@ -105,25 +105,22 @@ def fit_strengths(graph: PlayerGraph, tolerance: float = 0.019) -> DataFrame:
     The penalty makes the loss so convex that no log-strength is further from its optimum than the largest
     gradient is from zero. The fit stops when that proves all of them to be within `tolerance`.
     """
-    counted = store(graph.edges.groupBy("src", "dst").agg(F.count("*").alias("wins")))
-    rivals = counted.where(~is_self_loop())
-    pairs = RoleLookup(rivals, ["src", "dst"])
-    level = rivals.frame.withColumns({"src_s": F.lit(0.0), "dst_s": F.lit(0.0)})
-    point = _Point(store(_slopes_at(level), _Point.measures(0)), 0)
-    while point.table.rows and point.table.metrics["steepest"] > tolerance:
-        direction, length = point.direction(), 1.0
-        highest_loss = point.table.metrics["loss"] * (1 + _LOSS_NOISE)
-        while (trial := _move(pairs, point, length * direction)).table.metrics["loss"] > highest_loss:
-            length /= 2
-        point = trial
-
-    tallies = (
-        both_ways(counted.frame)
+    pairs = store(graph.edges.groupBy("src", "dst").agg(F.count("*").alias("wins")))
+    records = store(
+        both_ways(pairs.frame)
         .groupBy(F.col("src").alias("id"))
         .agg(
             F.sum(F.when(F.col("forward"), F.col("wins"))).alias("wins"),
             F.sum(F.when(~F.col("forward"), F.col("wins"))).alias("losses"),
         )
     )
-    fitted = graph.attach(tallies.join(point.table.frame.select("id", "s"), "id", "left")).fillna(0)
+    loss = _Loss(pairs.where(~is_self_loop()))
+    point = loss.at_zero(records)
+    while point.rows and point.metrics["steepest"] > tolerance:
+        step, highest_loss = _direction(point.metrics), point.metrics["loss"] * (1 + _LOSS_NOISE)
+        while (trial := loss.after(point, step)).metrics["loss"] > highest_loss:
+            step /= 2
+        point = trial
+
+    fitted = graph.attach(records.frame.join(point.frame.select("id", "s"), "id", "left")).fillna(0)
     return fitted.select("name", F.exp("s").alias("strength"), "wins", "losses")

@@ -14,57 +14,57 @@ from gamerank.plans.scratch import Stored, store
 from gamerank.plans.skew import RoleLookup
 
 INITIAL_RATING = 1500.0
-INITIAL_DEVIATION = 350.0
-VARIANCE_PER_IDLE_MONTH = 2500.0
+INITIAL_VARIANCE = 350.0**2
+VARIANCE_PER_MONTH = 2500.0
 LARGEST_MONTHLY_CHANGE = 400.0
 
 _Q = math.log(10) / 400
-_STANDING = ("last_month", "rating", "deviation")
+_STANDINGS_SCHEMA = "name string, month_no int, games bigint, rating double, variance double"
 
 
-def _entering(last_month: Column, rating: Column, deviation: Column) -> tuple[Column, Column]:
-    """The rating and deviation with which a player enters `month_no`; all arguments are null for a newcomer."""
-    grown = F.sqrt(deviation**2 + VARIANCE_PER_IDLE_MONTH * (F.col("month_no") - last_month))
-    return F.coalesce(rating, F.lit(INITIAL_RATING)), F.least(grown, F.lit(INITIAL_DEVIATION))
+def _entering(prefix: str = "") -> tuple[Column, Column]:
+    """The rating and variance with which a player enters a month. A newcomer has none stored."""
+    rating, variance = F.col(f"{prefix}rating"), F.col(f"{prefix}variance")
+    return F.coalesce(rating, F.lit(INITIAL_RATING)), F.least(variance, F.lit(INITIAL_VARIANCE))
 
 
 def _evidence(own: str, other: str, points: Column) -> Column:
     """What a month's games against one opponent say about the player on side `own`."""
-    rating, _ = _entering(*(F.col(f"{own}_{column}") for column in _STANDING))
-    other_rating, other_deviation = _entering(*(F.col(f"{other}_{column}") for column in _STANDING))
-    trust = 1 / F.sqrt(1 + 3 * (_Q * other_deviation / math.pi) ** 2)
+    (rating, _), (other_rating, other_variance) = _entering(f"{own}_"), _entering(f"{other}_")
+    trust = 1 / F.sqrt(1 + 3 * (_Q / math.pi) ** 2 * other_variance)
     expected = tags.expected_points(trust * (rating - other_rating))
-    return F.struct(
-        F.col(own).alias("name"),
-        (F.col("games") * trust**2 * expected * (1 - expected)).alias("information"),
-        (trust * (points - F.col("games") * expected)).alias("surprise"),
-    )
+    return F.struct(F.col(own).alias("name"), points.alias("points"), trust.alias("trust"), expected.alias("expected"))
 
 
 class _MonthlyUpdate:
-    """Turns the standings before a month, and that month's pairings, into the standings after it."""
+    """Turns the standings that enter a month, and that month's pairings, into the standings after it."""
 
     def __init__(self) -> None:
-        white = _evidence("white", "black", F.col("points"))
-        black = _evidence("black", "white", F.col("games") - F.col("points"))
-        self._evidence = F.inline(F.array(white, black))
-        self._totals = [F.max(column).alias(column) for column in ("month_no", *_STANDING)]
-        self._totals += [F.sum(column).alias(column) for column in ("games", "information", "surprise")]
-
-        rating, deviation = _entering(*map(F.col, _STANDING))
-        precision = 1 / deviation**2 + _Q**2 * F.col("information")
-        change = _Q / precision * F.col("surprise")
-        limited = F.signum(change) * F.least(F.abs(change), F.lit(LARGEST_MONTHLY_CHANGE))
-        # All three are null for a player without games this month, whose standing then stays as it is.
-        updated = (F.col("month_no"), rating + limited, F.sqrt(1 / precision))
-        self._standing = [F.coalesce(value, column).alias(column) for value, column in zip(updated, _STANDING)]
-
-    def __call__(self, standings: Stored, pairings: Stored) -> Stored:
-        before = standings.select("name", *_STANDING)
-        facing = RoleLookup(pairings, ["white", "black"]).attach(before, "name")
+        games, points, trust, expected = map(F.col, ("games", "points", "trust", "expected"))
+        self._evidence = F.inline(
+            F.array(_evidence("white", "black", points), _evidence("black", "white", games - points))
+        )
+        self._totals = [
+            *(F.max(column).alias(column) for column in ("month_no", "rating", "variance")),
+            F.sum(games).alias("games"),
+            F.sum(games * trust * trust * expected * (1 - expected)).alias("information"),
+            F.sum(trust * (points - games * expected)).alias("surprise"),
+        ]
+        rating, variance = _entering()
+        new_variance = 1 / (1 / variance + _Q**2 * F.col("information"))
+        change = _Q * new_variance * F.col("surprise")
+        new_rating = rating + F.signum(change) * F.least(F.abs(change), F.lit(LARGEST_MONTHLY_CHANGE))
+        # Both are null for a player without games this month, whose standing then stays as it is.
+        self._standing = [
+            F.coalesce(new_rating, rating).alias("rating"),
+            F.coalesce(new_variance, variance).alias("variance"),
+        ]
+
+    def __call__(self, entering: Stored, pairings: Stored) -> Stored:
+        facing = RoleLookup(pairings, ["white", "black"]).attach(entering, "name")
         evidence = facing.select("month_no", "games", self._evidence)
-        totals = evidence.unionByName(before.frame, allowMissingColumns=True).groupBy("name").agg(*self._totals)
-        return store(totals.select("name", "games", *self._standing))
+        totals = evidence.unionByName(entering.frame, allowMissingColumns=True).groupBy("name").agg(*self._totals)
+        return store(totals.select("name", "month_no", "games", *self._standing))
 
 
 def monthly_ratings(games: DataFrame) -> DataFrame:
@@ -80,11 +80,13 @@ def monthly_ratings(games: DataFrame) -> DataFrame:
         .sortWithinPartitions("month_no"),
         {"months": F.collect_set("month_no")},
     )
-    schema = "name string, games bigint, last_month int, rating double, deviation double"
-    standings = Stored(games.sparkSession.createDataFrame([], schema).limit(0), rows=0, size_bytes=0, metrics={})
-    update, history = _MonthlyUpdate(), [standings.frame]
-    for month_no in sorted(pairings.metrics["months"]):
-        standings = update(standings, pairings.where(F.col("month_no") == month_no))
-        history.append(standings.frame.where(F.col("games").isNotNull()))
-    month = tags.month_label("last_month").alias("month")
-    return reduce(DataFrame.union, history).select("name", month, "games", "rating", "deviation")
+    months, update = sorted(pairings.metrics["months"]), _MonthlyUpdate()
+    standings = Stored.empty(games.sparkSession, _STANDINGS_SCHEMA)
+    history = [standings.frame]
+    for month_before, month_no in zip([*months[:1], *months], months):
+        grown = F.col("variance") + VARIANCE_PER_MONTH * (month_no - month_before)
+        entering = standings.select("name", "rating", grown.alias("variance"))
+        standings = update(entering, pairings.where(F.col("month_no") == month_no))
+        history.append(standings.frame)
+    played = reduce(DataFrame.union, history).where(F.col("games").isNotNull())
+    return played.select("name", tags.month_label().alias("month"), "games", "rating", F.sqrt("variance").alias("deviation"))

@@ -63,15 +63,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class Stored:
-    """A frame that reads from storage, with its row count, in-memory size and any metrics asked for."""
+    """A frame that reads from storage, with its row count, the bytes of its texts and arrays, and its metrics."""
 
     frame: DataFrame
     rows: int
-    size_bytes: int
+    variable_bytes: int
     metrics: dict[str, Any]
 
+    @classmethod
+    def empty(cls, spark: SparkSession, schema: str) -> Stored:
+        """A table without rows, which needs no storage."""
+        return cls(spark.createDataFrame([], schema).limit(0), rows=0, variable_bytes=0, metrics={})
+
+    @property
+    def size_bytes(self) -> int:
+        """What the rows take in memory: a word per column, one for null flags, and the variable part."""
+        return self.rows * _WORD_BYTES * (len(self.frame.columns) + 1) + self.variable_bytes
+
     def select(self, *columns: Column | str) -> Stored:
-        """The same rows under fewer or renamed columns; the measured size remains an upper bound."""
+        """The same rows under other columns, which must bring no new text or array."""
         return replace(self, frame=self.frame.select(*columns))
 
     def where(self, condition: Column) -> Stored:
@@ -90,9 +100,9 @@ def _variable_bytes(value: Column, kind: T.DataType) -> Column | None:
     return None
 
 
-def _row_bytes(schema: T.StructType) -> Column:
+def _variable_row_bytes(schema: T.StructType) -> Column:
     parts = (_variable_bytes(F.col(f"`{field.name}`"), field.dataType) for field in schema)
-    return sum((part for part in parts if part is not None), F.lit(_WORD_BYTES * (len(schema) + 1)))
+    return sum((part for part in parts if part is not None), F.lit(0))
 
 
 def store(frame: DataFrame, metrics: dict[str, Column] | None = None, path: str | None = None) -> Stored:
@@ -103,12 +113,12 @@ def store(frame: DataFrame, metrics: dict[str, Column] | None = None, path: str
     frame.observe(
         observation,
         F.count("*").alias("_rows"),
-        F.sum(_row_bytes(frame.schema)).alias("_bytes"),
+        F.sum(_variable_row_bytes(frame.schema)).alias("_bytes"),
         *(metric.alias(name) for name, metric in (metrics or {}).items()),
     ).write.parquet(path, "overwrite")
     measured = observation.get
-    rows, size_bytes = measured.pop("_rows"), measured.pop("_bytes") or 0
-    return Stored(spark.read.schema(frame.schema).parquet(path), rows, size_bytes, measured)
+    rows, variable_bytes = measured.pop("_rows"), measured.pop("_bytes") or 0
+    return Stored(spark.read.schema(frame.schema).parquet(path), rows, variable_bytes, measured)
 
 
 def as_stored(table: DataFrame | Stored) -> Stored:

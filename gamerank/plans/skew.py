@@ -29,6 +29,8 @@ _SALT = "_salt"
 SAMPLES_PER_PIECE = 32
 _PIECES_PER_PARTITION = 8
 
+_MAX_PARTITION_BYTES = 512 << 20
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
@@ -40,6 +42,13 @@ def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
 
 
+def partitions_for(table: Stored) -> int:
+    """The session's number of shuffle partitions, or fewer for a small table, or more for one too large for it."""
+    spark = table.frame.sparkSession
+    worth_a_task = math.ceil(4 * table.rows / min_hot_rows(spark))
+    return max(min(shuffle_partitions(spark), worth_a_task), math.ceil(table.size_bytes / _MAX_PARTITION_BYTES), 1)
+
+
 def may_be_skewed(spark: SparkSession, rows: int) -> bool:
     """Whether a table is large enough for a search for hot keys to pay off."""
     return rows > 4 * min_hot_rows(spark)

@@ -7,8 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamerank.analytics import moves
 from gamerank.operators import archives
 from gamerank.queries.locations import open_archive, output_folder
+from gamerank.schema import TAG_COLUMNS
+from gamerank.sinks.pgn import repack
 from gamerank.sources.lines import LineTable, tag_lines
 from gamerank.sources.tables import pgn_lines
 
@@ -33,6 +36,14 @@ def game_numbering(spark: SparkSession, data_dir: str, archive_path: str | None
     return archives.numbered_standard_games(open_archive(spark, data_dir, archive_path))
 
 
+def archive_repack(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_path: str | None = None
+) -> DataFrame:
+    """The games of the archive files, read back after repacking them into evenly sized files per month."""
+    repacked = repack(open_archive(spark, data_dir, archive_path), output_folder(spark, output_dir))
+    return repacked.games().select(*TAG_COLUMNS)
+
+
 def tag_line_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly archives cut down to the tag lines that the games and ranking jobs need."""
     return tag_lines(pgn_lines(spark, data_dir))
@@ -46,3 +57,8 @@ def parsed_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The damaged games of the monthly archives with their faults, after writing their lines to quarantine."""
     return archives.quarantine(LineTable(pgn_lines(spark, data_dir)), output_folder(spark, output_dir))
+
+
+def movetext_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games of the monthly archives whose moves end in another result than their Result tag."""
+    return moves.contradicted_results(LineTable(pgn_lines(spark, data_dir)))

@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gamerank.queries.locations import output_folder
-from gamerank.sources.tables import game_feed_stream, raw_games
+from gamerank.sources.tables import game_feed_stream, pgn_files_stream, raw_games
 from gamerank.streaming.activity import HourlyActivity, LiveSessions, Rematches
 from gamerank.streaming.games import CurrentGames, LiveRanking, PlayerTallies
+from gamerank.streaming.uploads import UploadedGames
 
 
 def stream_games_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,3 +43,8 @@ def stream_ranking_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     """The ranking of the archive with all live games and corrections on top."""
     job = LiveRanking(spark, output_folder(spark, output_dir), raw_games(spark, data_dir))
     return job.catch_up(game_feed_stream(spark, data_dir))
+
+
+def stream_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The games table, extended by the games of each new upload."""
+    return UploadedGames(spark, output_folder(spark, output_dir)).catch_up(pgn_files_stream(spark, data_dir))

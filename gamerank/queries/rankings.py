@@ -88,6 +88,11 @@ def games_with_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.games_with_scores(raw_games(spark, data_dir))
 
 
+def ranking_score_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three beaten opponents to whom each player owes most of their strength score."""
+    return reports.score_sources(raw_games(spark, data_dir))
+
+
 def ranking_versus_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the graph scores agree with the site's own ratings."""
     return reports.rating_agreement(raw_games(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamerank.analytics import activity, openings, outcomes, players, repertoires, sessions, summaries, timelines
+from gamerank.analytics import activity, moves, openings, outcomes, players, repertoires, sessions, summaries, timelines
 from gamerank.queries.locations import output_dataset
 from gamerank.sources.lines import LineTable
 from gamerank.sources.tables import pgn_lines, raw_games
@@ -42,7 +42,12 @@ def opening_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opening_move_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """An opening explorer: results for every sequence of up to eight first half-moves."""
-    return openings.move_tree(LineTable(pgn_lines(spark, data_dir)).movetexts())
+    return openings.move_tree(LineTable(pgn_lines(spark, data_dir)))
+
+
+def clock_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How players' clocks run down move by move under each time control."""
+    return moves.clocks_by_move(LineTable(pgn_lines(spark, data_dir)))
 
 
 def rating_gap_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,7 @@
-WITH ${archive},
-movetexts AS (
-  SELECT first_line, regexp_replace(string_agg(line, ' ' ORDER BY line_id), '\{[^}]*\}?', ' ', 'g') AS text
-  FROM game_lines WHERE section = 1 GROUP BY ALL
-),
+WITH ${movetexts},
 played AS (
-  SELECT first_line, [rtrim(t, '!?') FOR t IN string_split(text, ' ') IF regexp_matches(t, '^[A-Za-z]')] AS tokens
+  SELECT first_line, regexp_replace(movetext, '\{[^}]*\}?', ' ', 'g') AS text,
+    [rtrim(t, '!?') FOR t IN string_split(text, ' ') IF regexp_matches(t, '^[A-Za-z]')] AS tokens
   FROM movetexts
 )
 SELECT array_to_string(tokens[1:n], ' ') AS moves, CAST(n AS INTEGER) AS depth, count(*) AS games,

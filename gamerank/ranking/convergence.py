@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gamerank.graph.adjacency import STEPS_PER_CUT, repeat
 from gamerank.graph.model import player_graph
-from gamerank.graph.pagerank import DAMPING, Flow, Walk, check_iterations, rescaled, store_scores
+from gamerank.graph.pagerank import DAMPING, Flow, Walk, check_iterations, open_flow, rescaled, store_scores
 from gamerank.plans import files
 from gamerank.plans.scratch import Stored, store
 from gamerank.ranking.scores import both_walks
@@ -29,7 +29,7 @@ def trace_iterations(games: DataFrame, iterations: int = 20) -> DataFrame:
     """For each iteration, how far the rescaled strength scores moved, and the highest of them."""
     check_iterations(iterations)
     moves = []
-    with Flow(player_graph(games), {"score": Walk(reverse=True)}) as flow:
+    with open_flow(player_graph(games), {"score": Walk(reverse=True)}) as flow:
         state = flow.start
         for first in range(1, iterations + 1, STEPS_PER_CUT):
             numbers = range(first, min(first + STEPS_PER_CUT, iterations + 1))
@@ -100,7 +100,7 @@ def rank_until_settled(games: DataFrame, progress_dir: str, tolerance: float = 1
         drift_range |= {f"{score}_least": F.min(drift), f"{score}_most": F.max(drift)}
 
     graph = player_graph(games)
-    with Flow(graph, both_walks(_ITERATIONS_PER_LAP)) as flow:
+    with open_flow(graph, both_walks(_ITERATIONS_PER_LAP)) as flow:
         reset_per_lap = store(_run_lap(flow, flow.start.withColumns({s: F.lit(0.0) for s in _SCORES}))).frame
         state, last_saved = reset_per_lap, max(_saved_laps(games, progress_dir), default=0)
         if last_saved:

@@ -7,12 +7,13 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamerank.graph.degrees import loss_shares
 from gamerank.graph.model import player_graph
 from gamerank.graph.pagerank import Walk, pagerank
 from gamerank.operators.games import dated_games, matches, of_loser, of_winner, seats
 from gamerank.plans.ordering import top_rows, with_rows_ahead
 from gamerank.plans.scratch import store
-from gamerank.plans.skew import RoleLookup
+from gamerank.plans.skew import RoleLookup, lookup, with_group_aggregates
 from gamerank.ranking.scores import rank_players, strength_scores
 from gamerank.schema import INNER_SCORE, OUTER_SCORE, STANDARD_CATEGORIES
 
@@ -57,6 +58,23 @@ def games_with_scores(games: DataFrame) -> DataFrame:
     return scored.select(*pairings.columns, "white_score", "black_score")
 
 
+def score_sources(games: DataFrame, size: int = 3) -> DataFrame:
+    """Why a player ranks as they do: the `beaten` opponents who pass them the largest `share` of their inflow."""
+    scores = strength_scores(games).withColumnRenamed("name", "loser")
+    inflows = store(
+        lookup(store(loss_shares(games)), scores, ["loser"], "inner").select(
+            F.col("winner").alias("name"),
+            F.col("loser").alias("beaten"),
+            F.col("games").alias("wins"),
+            (F.col("share") * F.col("score")).alias("inflow"),
+        )
+    )
+    totalled = with_group_aggregates(inflows, ["name"], {"total": F.sum("inflow")})
+    shares = totalled.withColumn("share", F.col("inflow") / F.col("total"))
+    largest = top_rows(shares, ["name"], [_comparable("share").desc(), "beaten"], size)
+    return largest.select("name", "place", "beaten", "wins", "share")
+
+
 def rating_agreement(games: DataFrame) -> DataFrame:
     """How the logarithms of the inner score, outer score and their ratio correlate with players' ratings."""
     ratings = seats(games).groupBy("name").agg(F.avg("rating").alias("rating")).dropna()

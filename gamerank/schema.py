@@ -31,7 +31,7 @@ ALL_GAMES = "ALL_GAMES"
 OPENING_GROUPS = ("A", "B", "C", "D", "E")
 
 # Values of the Result tag, and the winner codes derived from them.
-WHITE_WON, BLACK_WON, DRAWN = "1-0", "0-1", "1/2-1/2"
+WHITE_WON, BLACK_WON, DRAWN, UNFINISHED = "1-0", "0-1", "1/2-1/2", "*"
 WHITE, BLACK, DRAW = "W", "B", "D"
 
 # The columns of the published games table, in order, and the column that fills each.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,18 +91,21 @@ class LineTable:
             .drop("gaps")
         )
 
-    def movetexts(self) -> DataFrame:
-        """Each game's `result` tag and its `movetext` on one line, for the games that have either."""
+    def movetexts(self, tags: Mapping[str, str]) -> DataFrame:
+        """One row per game that has moves, with a column per tag and its `movetext` as one line."""
         line, section = F.col("line"), F.col("section")
-        is_result = (section == HEADER) & pgn.has_tag(line, "Result")
-        parts = self.placed_lines().where(is_result | ((section == MOVETEXT) & (line != "")))
-
-        def in_order(of_section: int) -> Column:
-            return F.sort_array(F.collect_list(F.when(section == of_section, F.struct("line_id", "line"))))["line"]
-
-        return parts.groupBy(*GAME_KEYS).agg(
-            pgn.line_value(F.get(in_order(HEADER), 0), "Result").alias("result"),
-            F.array_join(in_order(MOVETEXT), " ").alias("movetext"),
+        wanted = {column: (section == HEADER) & pgn.has_tag(line, tag) for tag, column in tags.items()}
+        wanted["movetext"] = (section == MOVETEXT) & (line != "")
+        in_order = (
+            F.sort_array(F.collect_list(F.when(is_wanted, F.struct("line_id", "line"))))["line"].alias(column)
+            for column, is_wanted in wanted.items()
+        )
+        games = self.placed_lines().where(reduce(or_, wanted.values())).groupBy(*GAME_KEYS).agg(*in_order)
+        return games.where(F.size("movetext") > 0).select(
+            F.col("first_line").alias("line_id"),
+            "file_name",
+            *(pgn.line_value(F.get(column, 0), tag).alias(column) for tag, column in tags.items()),
+            F.array_join("movetext", " ").alias("movetext"),
         )
 
     def _sliced(self) -> DataFrame:

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from gamerank.analytics.sessions import LONGEST_BREAK_SECONDS, merge_spans, to_spans, with_timestamps
 from gamerank.operators.games import players, standard_games, two_player_games
 from gamerank.sinks.keyed import DELETED, KeyedTable
-from gamerank.streaming.base import FeedJob, UpsertJob, first_reports
+from gamerank.streaming.base import AppendJob, UpsertJob, first_reports
 
 _HOUR_SECONDS = 3600
 LATE_AFTER_SECONDS = 2 * _HOUR_SECONDS
@@ -73,15 +72,15 @@ class LiveSessions(UpsertJob):
         return with_timestamps(self._sessions.read())
 
 
-class Rematches(FeedJob):
+class Rematches(AppendJob):
     """Games paired with their rematches: the same players, colours swapped, within fifteen minutes.
 
     Each pair is appended exactly once, as soon as both of its games have been delivered.
     """
 
-    _SCHEMA = "site string, rematch_site string, white string, black string, gap_seconds bigint"
+    schema = "site string, rematch_site string, white string, black string, gap_seconds bigint"
 
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
+    def additions(self, feed: DataFrame) -> DataFrame:
         games = two_player_games(first_reports(feed)).select("site", "white", "black", "start").dropDuplicates()
         # The quarter-hour in the join key keeps two tireless rivals from being one group, and a game from
         # meeting any but its neighbours in time.
@@ -95,13 +94,9 @@ class Rematches(FeedJob):
             quarter.alias("quarter"),
         )
         gap = F.col("rematch_start") - F.col("start")
-        pairs = (
+        return (
             firsts.join(seconds, ["white", "black", "quarter"])
             .where((F.col("site") != F.col("rematch_site")) & gap.between(1, REMATCH_SECONDS))
             .select("site", "rematch_site", "white", "black", gap.alias("gap_seconds"))
             .dropDuplicates()
         )
-        return pairs.writeStream.format("parquet").option("path", f"{self.folder}/rematches")
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/rematches")

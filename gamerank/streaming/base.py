@@ -1,7 +1,7 @@
 """What the jobs on the live feed share.
 
 A delivery may be days late and must still count, so no job sets a watermark, and those with state keep it
-for every game seen. On a long-lived feed, set `spark.sql.streaming.stateStore.providerClass` to RocksDB.
+for every game seen. On a long-lived feed, start them with the `STATE_ON_DISK` settings.
 """
 
 from __future__ import annotations
@@ -17,6 +17,14 @@ from gamerank.plans.scratch import scratch_path, scratch_scope
 
 FIRST_REVISION = 1
 
+# Keeps state out of the executors' heaps, and checkpoints only what each batch changed in it.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def first_reports(feed: DataFrame) -> DataFrame:
     """The deliveries that are not corrections and have a real start, as `timed_games` gives them."""
@@ -48,6 +56,22 @@ class FeedJob(ABC):
         return self.result()
 
 
+class AppendJob(FeedJob):
+    """A job whose table only grows. Spark's file sink makes each batch visible exactly once."""
+
+    schema: str
+
+    @abstractmethod
+    def additions(self, feed: DataFrame) -> DataFrame:
+        """The stream of final rows that the feed gives rise to."""
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/table")
+
+    def _writer(self, feed: DataFrame) -> DataStreamWriter:
+        return self.additions(feed).writeStream.format("parquet").option("path", f"{self.folder}/table")
+
+
 class UpsertJob(FeedJob):
     """A job that applies each micro-batch to tables whose versions are the batch numbers.
 

@@ -97,6 +97,7 @@ def archive_text(rng: random.Random, games: int) -> list[str]:
                 ["1. e4 c5!? 2. Nf3 $2 d6 3. d4 cxd4 4. Nxd4 Nf6 5. Nc3 1-0"],
                 ["1. e4 { a comment", '[Result "0-1"]', "} e5?! 2.Nf3 O-O 0-1"],
                 ["1. d4{x}d5 a!b { never closed c4"],
+                ["1. e4 $2 { [%eval 0.2] [%clk 1:00:59] } 1... e5 {", "[%clk 0:00:05] } 2. d4 { [%clk ?] } 1-0 {end}"],
                 ["*"],
                 [],
             ]
@@ -123,6 +124,8 @@ def _pgn_files(rng: random.Random) -> list[dict]:
         "über:2.pgn.bz2": "﻿" + second[: second.rindex("[Result") + 5],
         ".reversed.pgn": "\n".join(reversed(first.split("\n"))) + "\n",
         "one game.pgn.bz2": '﻿[Event "Rated Blitz game"]\r\n[White "w"]\r\n[Black "b"]\r\n[Result "1-0"]',
+        "cut in a line ending.pgn": '[Event "Rated Blitz game"]\r\n[White "w"]\r\r\n[Site "cut"]\r',
+        "cut at a start.pgn": '[Event "Rated Blitz game"]\n\n*\n\n[Event ',
         "empty.pgn": "",
         "empty.pgn.gz": "",
         "only a mark.pgn.bz2": "﻿",

@@ -6,6 +6,7 @@ import bz2
 import gzip
 import random
 from collections import defaultdict
+from itertools import chain, dropwhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from gamerank.schema import GAME_TAGS, PUBLISHED_GAME_COLUMNS, RANKING_TAGS, STA
 from gamerank.session import settings
 from gamerank.sources.files import FileArchive
 from gamerank.sources.lines import filter_lines
+from gamerank.sources.uploads import UploadedArchive
 from tests import brute_force
 from tests.awkward_data import archive_text
 from tests.support import TEN_GAMES, assert_rows, frame, game, pgn_text, plan_of, read_table
@@ -96,6 +98,37 @@ def test_ranking_table_of_uploads_ranks_every_player(spark, data_dir, headers):
     assert_rows(rankings.ranking_table_load(spark, data_dir), expected)
 
 
+def test_repacked_files_hold_the_same_games(spark, small_dir, tmp_path):
+    uploads = read_table(small_dir, "pgn_files")
+    tags = [found for upload in uploads for found in brute_force.headers(brute_force.file_lines(upload))]
+    repacked = archives.archive_repack(spark, small_dir, str(tmp_path))
+    assert_rows(repacked, [tuple(brute_force.as_game(found).values()) for found in tags])
+
+    def game_lines(files: list[dict]) -> list[str]:
+        lines = (dropwhile(lambda line: not line.startswith("[Event "), brute_force.file_lines(f)) for f in files)
+        return sorted(filter(None, chain.from_iterable(lines)))
+
+    written = [{"file_name": path.name, "content": path.read_bytes()} for path in tmp_path.glob("month=*/*.gz")]
+    assert game_lines(written) == game_lines(uploads)
+
+
+def test_a_large_upload_is_parsed_by_many_tasks(spark):
+    lines = archive_text(random.Random(6), 4000)
+    content = "".join(f"{line}\r\n" for line in lines).encode()
+    archive = UploadedArchive(frame(spark, "pgn_files", [{"file_name": "large.pgn", "content": content}]))
+    expected = [(n, *brute_force.as_game(tags).values()) for n, tags in enumerate(brute_force.headers(lines))]
+    assert_rows(archive.numbered(archive.games(), "game_id").select("game_id", *TAG_COLUMNS), expected)
+    assert_rows(archive.numbered_in_file(archive.lines(), "line_no").select("line_no", "line"), enumerate(lines))
+    assert archive.games().select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_files_and_uploads_of_the_same_bytes_have_the_same_manifest(spark, small_dir, tmp_path):
+    for upload in read_table(small_dir, "pgn_files"):
+        (tmp_path / upload["file_name"]).write_bytes(upload["content"])
+    of_files = archives.archive_manifest(spark, small_dir, archive_path=str(tmp_path))
+    assert_rows(of_files, archives.archive_manifest(spark, small_dir).collect())
+
+
 @pytest.mark.parametrize(
     ("name", "ending", "pack"),
     [

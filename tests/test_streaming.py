@@ -12,7 +12,7 @@ from gamerank.queries.catalog import QUERIES
 from gamerank.sinks.keyed import KeyedTable
 from tests.support import assert_rows, game, read_table, run_sql, write_data_folder, write_table
 
-_LIVE_QUERIES = [name for name, query in QUERIES.items() if query.__module__ == live.__name__]
+_LIVE_QUERIES = [name for name in sql.names() if QUERIES[name].__module__ == live.__name__]
 
 
 class GrowingFeed:
@@ -23,9 +23,9 @@ class GrowingFeed:
         self.data_dir.mkdir()
         shutil.copy(f"{archive_dir}/raw_games.parquet", self.data_dir)
 
-    def deliver(self, rows: list[dict]) -> None:
+    def deliver(self, rows: list[dict], table: str = "game_feed") -> None:
         self._files += 1
-        write_table(self.data_dir / "game_feed.parquet" / f"{self._files}.parquet", "game_feed", rows)
+        write_table(self.data_dir / f"{table}.parquet" / f"{self._files}.parquet", table, rows)
 
     def run(self, spark, name: str):
         return QUERIES[name](spark, str(self.data_dir), str(self.output))
@@ -52,6 +52,15 @@ def test_batches_restarts_and_a_replay_do_not_change_the_result(spark, awkward_d
     assert_rows(feed.run(spark, name), run_sql(awkward_dir, sql.statement(name))[1])
 
 
+def test_each_upload_reaches_the_games_table_once(spark, awkward_dir, feed):
+    uploads = read_table(awkward_dir, "pgn_files")
+    feed.deliver(uploads[::2], "pgn_files")
+    feed.run(spark, "stream_archive_ingest")
+    feed.forget_last_commit()
+    feed.deliver(uploads[1::2], "pgn_files")
+    assert_rows(feed.run(spark, "stream_archive_ingest"), QUERIES["games_table_load"](spark, awkward_dir).collect())
+
+
 def test_tallies_survive_a_stop_between_two_writes(spark, awkward_dir, feed, monkeypatch):
     name, deliveries, upsert = "stream_player_records", read_table(awkward_dir, "game_feed"), KeyedTable.upsert
 
