@@ -10,16 +10,16 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamerank.plans.scratch import Stored, store
-from gamerank.plans.skew import RoleLookup, with_group_aggregates
+from gamerank.plans.skew import RoleLookup, lookup, shuffle_partitions
 
 # The chance of missing a pair that is exactly at the threshold; more similar pairs are missed far less.
 _MISS_RATE = 0.005
-# A large set of members is handled in chunks of about this many, so that no task holds all of it.
-_CHUNK_SIZE = 256
+# A large group meets its partners in blocks of about this many members, each block in a task of its own.
+_BLOCK_SIZE = 256
 
 
 def _band_keys(tokens: str, repertoires: int, threshold: float) -> Column:
@@ -44,67 +44,69 @@ def _band_keys(tokens: str, repertoires: int, threshold: float) -> Column:
     return F.arrow_udf(keys_of, "array<long>")(tokens)
 
 
-def _chunks(members: Stored, group: str, member: str, min_size: int = 1) -> Stored:
-    """Each group's `members` in `chunks` parts, keyed by `part`: a struct of the group and a chunk number."""
-    sized = with_group_aggregates(members, [group], {"size": F.count("*")}).where(F.col("size") >= min_size)
-    chunks = F.ceil(F.col("size") / _CHUNK_SIZE)
-    part = _part(F.col(group), F.pmod(F.xxhash64(member), chunks))
-    return store(sized.groupBy(part.alias("part"), chunks.alias("chunks")).agg(F.collect_list(member).alias("members")))
-
-
-def _part(group: Column, chunk: Column) -> Column:
-    return F.struct(group.alias("group"), chunk.cast("long").alias("chunk"))
-
-
-def _member_pairs(part_pairs: DataFrame, chunks: Stored) -> DataFrame:
-    """Replace each pair of parts `a` and `b` by the pairs of their members."""
-    paired = RoleLookup(part_pairs, ["a", "b"]).attach(chunks.select("part", "members"), "part", "inner")
-    return paired.withColumn("a", F.explode("a_members")).withColumn("b", F.explode("b_members"))
+def _blocks_through(last: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), last))
 
 
 def _candidates(repertoires: Stored, threshold: float) -> DataFrame:
     """The pairs of repertoire ids, `a` before `b`, that share a band key."""
-    keys = F.explode(_band_keys("tokens", repertoires.rows, threshold)).alias("key")
-    buckets = _chunks(store(repertoires.frame.select("id", keys)), "key", "id", min_size=2)
-    later_chunk = F.explode(F.sequence("part.chunk", F.col("chunks") - 1)).alias("later")
-    part_pairs = buckets.frame.select("part", later_chunk).select(
-        F.col("part").alias("a"), _part(F.col("part.group"), F.col("later")).alias("b")
-    )
-    pairs = _member_pairs(part_pairs.repartition("a", "b"), buckets)
+    spread = repertoires.frame.repartition(shuffle_partitions(repertoires.frame.sparkSession), "id")
+    bucket = Window.partitionBy("key").orderBy("id")
+    members = store(
+        spread.select("id", F.explode(_band_keys("tokens", repertoires.rows, threshold)).alias("key"))
+        .withColumns({"place": F.row_number().over(bucket), "next": F.lead("id").over(bucket)})
+        .where((F.col("place") > 1) | F.col("next").isNotNull())
+        .select("key", "id", F.floor(F.col("place") / _BLOCK_SIZE).alias("block"))
+    ).frame
+    visitors = members.select("key", F.col("id").alias("b"), _blocks_through(F.col("block")).alias("block"))
+    pairs = visitors.join(members.withColumnRenamed("id", "a").hint("merge"), ["key", "block"])
     return pairs.where(F.col("a") < F.col("b")).select("a", "b").distinct()
 
 
+def _similar(repertoires: Stored, threshold: float) -> DataFrame:
+    """The `_candidates` that reach the threshold, and each repertoire of several owners paired with itself."""
+    with_itself = repertoires.frame.where(F.col("owners") > 1).select(F.col("id").alias("a"), F.col("id").alias("b"))
+    candidates = store(_candidates(repertoires, threshold).unionByName(with_itself))
+    shared = F.col("shared_openings")
+    return (
+        RoleLookup(candidates, ["a", "b"])
+        .attach(repertoires, "id", "inner")
+        .withColumn("shared_openings", F.size(F.array_intersect("a_tokens", "b_tokens")).cast("long"))
+        .withColumn("similarity", shared / (F.size("a_tokens") + F.size("b_tokens") - shared))
+        .where(F.col("similarity") >= threshold)
+    )
+
+
 def similar_repertoires(games: DataFrame, threshold: float = 0.5, min_openings: int = 8) -> DataFrame:
     """Nearly all pairs of players whose sets of openings have a Jaccard `similarity` of at least `threshold`.
 
-    No other pair is returned, and the numbers given for a pair are exact.
+    No other pair is returned, and the numbers given for a pair are exact. A repertoire is one row, which the
+    few thousand named openings bound however many games its player has.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    owners = store(
+    players = store(
         games.dropna(subset=["white", "opening"])
         .groupBy(F.col("white").alias("name"))
         .agg(F.sort_array(F.collect_set(F.xxhash64("opening"))).alias("tokens"))
         .where(F.size("tokens") >= min_openings)
         .withColumn("id", F.xxhash64("tokens"))
     )
-    repertoires = store(owners.frame.groupBy("id", "tokens").agg(F.ceil(F.count("*") / _CHUNK_SIZE).alias("chunks")))
-    with_itself = repertoires.frame.select(F.col("id").alias("a"), F.col("id").alias("b"))
-    candidates = store(_candidates(repertoires, threshold).unionByName(with_itself))
-
-    shared = F.col("shared_openings")
-    similar = (
-        RoleLookup(candidates, ["a", "b"])
-        .attach(repertoires, "id", "inner")
-        .withColumn("shared_openings", F.size(F.array_intersect("a_tokens", "b_tokens")).cast("long"))
-        .withColumn("similarity", shared / (F.size("a_tokens") + F.size("b_tokens") - shared))
-        .where(F.col("similarity") >= threshold)
+    repertoires = store(
+        players.frame.groupBy("id", "tokens")
+        .agg(F.count("*").alias("owners"))
+        .withColumn("blocks", F.ceil(F.col("owners") / _BLOCK_SIZE))
     )
+    owners = lookup(players.select("id", "name"), repertoires.select("id", "blocks"), ["id"], "inner")
+    owners = owners.select("id", F.pmod(F.xxhash64("name"), F.col("blocks")), "name")
+
+    pairs = _similar(repertoires, threshold)
     for role in ("a", "b"):
-        similar = similar.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col(f"{role}_chunks") - 1)))
-        similar = similar.withColumn(role, _part(F.col(role), F.col("chunk")))
-    part_pairs = similar.select("a", "b", (F.col("a.group") == F.col("b.group")).alias("same"), shared, "similarity")
-    pairs = _member_pairs(part_pairs.repartition("a", "b"), _chunks(owners.select("id", "name"), "id", "name"))
-    return pairs.where(~F.col("same") | (F.col("a") < F.col("b"))).select(
-        F.least("a", "b").alias("player_a"), F.greatest("a", "b").alias("player_b"), shared, "similarity"
+        pairs = pairs.withColumn("block", _blocks_through(F.col(f"{role}_blocks") - 1))
+        pairs = pairs.join(owners.toDF(role, "block", f"{role}_name").hint("merge"), [role, "block"])
+    return pairs.where((F.col("a") != F.col("b")) | (F.col("a_name") < F.col("b_name"))).select(
+        F.least("a_name", "b_name").alias("player_a"),
+        F.greatest("a_name", "b_name").alias("player_b"),
+        "shared_openings",
+        "similarity",
     )

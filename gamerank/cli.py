@@ -6,11 +6,13 @@ import argparse
 import inspect
 import re
 from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.sql import SparkSession
 
 from gamerank import jobs
 from gamerank.graph.pagerank import DEFAULT_ITERATIONS
+from gamerank.plans.files import is_within
 from gamerank.queries.catalog import QUERIES, parameters
 from gamerank.schema import ALL_GAMES
 from gamerank.session import get_session, settings
@@ -104,6 +106,12 @@ def _query_paths(args: argparse.Namespace) -> dict[str, str]:
     return {name: path for name in ("output_dir", "archive_path") if (path := getattr(args, name))}
 
 
+def _input_inside_output(spark: SparkSession, args: argparse.Namespace) -> bool:
+    inputs = filter(None, map(vars(args).get, ("archive", "archive_path", "data_dir")))
+    outputs = filter(None, map(vars(args).get, ("folder", "output_dir")))
+    return any(is_within(spark, path, folder) for path, folder in product(inputs, outputs))
+
+
 def _games_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the dataset's gamesTable with the standard games of an archive."""
     jobs.load_games_table(_source(spark, args), _dataset(args))
@@ -173,7 +181,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, query in sorted(QUERIES.items()):
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-    elif args.command == "query" and (unused := _query_paths(args).keys() - parameters(args.query)):
+        return
+    if args.command == "query" and (unused := _query_paths(args).keys() - parameters(args.query)):
         parser.error(f"{args.query} takes no --{min(unused).replace('_', '-')}")
-    else:
-        args.run(get_session(f"gamerank {args.command}"), args)
+    spark = get_session(f"gamerank {args.command}")
+    if _input_inside_output(spark, args):
+        parser.error("the output folder holds the input, which writing to it could destroy")
+    args.run(spark, args)

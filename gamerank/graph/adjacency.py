@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamerank.graph.model import PlayerGraph
 from gamerank.plans.scratch import Stored, as_stored, store
 from gamerank.plans.skew import Salting, partitions_for
 from gamerank.session import settings
@@ -85,6 +86,11 @@ def is_self_loop() -> Column:
     return F.col("src") == F.col("dst")
 
 
+def looped_rivalries(graph: PlayerGraph) -> DataFrame:
+    """The graph's rivalries between different players, `with_self_loops`."""
+    return with_self_loops(graph.rivalries().where(~is_self_loop()), graph.vertices)
+
+
 def own(column: str) -> Column:
     """In a `gather`, the value that a vertex sent to itself."""
     return F.min(F.when(is_self_loop(), F.col(column)))

@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamerank.graph.adjacency import Adjacency, is_self_loop, open_adjacency, repeat, with_self_loops
+from gamerank.graph.adjacency import Adjacency, is_self_loop, looped_rivalries, open_adjacency, repeat
 from gamerank.graph.model import PlayerGraph
 from gamerank.plans.scratch import Stored, store
 from gamerank.plans.skew import RoleLookup
@@ -92,7 +92,7 @@ def core_numbers(graph: PlayerGraph) -> DataFrame:
     estimate can fall below the lowest one that has just changed, so the players at or under that floor are
     final, and the slow end of the search runs on the small, dense rest of the graph.
     """
-    links = store(with_self_loops(graph.rivalries().where(~is_self_loop()).select("src", "dst"), graph.vertices))
+    links = store(looped_rivalries(graph).select("src", "dst"))
     opponents = links.frame.groupBy(F.col("src").alias("id")).agg((F.count("*") - 1).alias("opponents"))
     estimates, floor = _raise_floor(links, opponents.withColumnRenamed("opponents", "core"), 0)
     final = []

@@ -2,26 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamerank.graph.adjacency import is_self_loop, open_adjacency, own, until_settled, with_self_loops
+from gamerank.graph.adjacency import is_self_loop, looped_rivalries, open_adjacency, own, repeat, until_settled
 from gamerank.graph.model import PlayerGraph
 from gamerank.plans.scratch import Stored, store
 from gamerank.plans.skew import RoleLookup, lookup, with_group_aggregates
 
 
-def _jump(state: Stored, labels: Sequence[str]) -> DataFrame:
-    """Replace each label by that vertex's own label, so that labels cross long chains in a few steps."""
-    jumped = RoleLookup(state, labels).attach(state.select("id", *labels), "id")
-    further = {label: F.col(f"{label}_{label}") for label in labels}
-    changed = F.greatest("changed", *(further[label] < F.col(label) for label in labels))
-    return jumped.withColumns({**further, "changed": changed}).select(*state.frame.columns)
-
-
 def name_groups(graph: PlayerGraph, labels: DataFrame, name_column: str, **aggregates: Column) -> DataFrame:
     """Every player with the smallest name and the number of `members` of the group that shares their label."""
     members = store(graph.vertices.join(labels, "id"))
@@ -29,20 +20,35 @@ def name_groups(graph: PlayerGraph, labels: DataFrame, name_column: str, **aggre
     return with_group_aggregates(members, ["label"], aggregates).select("name", *aggregates)
 
 
-def connected_components(graph: PlayerGraph) -> DataFrame:
-    """The pools of players that chains of wins join, whatever their direction.
+def _pool_labels(links: Stored) -> Stored:
+    """A `label` for each vertex of symmetric, self-looped `links`, shared by exactly the vertices joined to it.
 
-    The smallest id of each pool spreads through it; only labels that have just changed are passed on.
+    Every vertex takes the smallest id within a few hops. Vertices that agree are merged, and the search is
+    repeated on the several times smaller graph that is left, so even a long chain takes only a few passes.
     """
-    links = graph.rivalries().where(~is_self_loop()).select("src", "dst")
-    label, changed = F.min("label").alias("label"), (F.min("label") < own("label")).alias("changed")
-    with open_adjacency(with_self_loops(links, graph.vertices)) as adjacency:
-        labels = until_settled(
-            graph.vertices.select("id", F.col("id").alias("label"), F.lit(True).alias("changed")),
-            lambda state: adjacency.gather(state, label, changed, only=is_self_loop() | F.col("changed")),
-            partial(_jump, labels=["label"]),
-        )
-    return name_groups(graph, labels.frame.drop("changed"), "component")
+    start = links.frame.where(is_self_loop()).select(F.col("src").alias("id"), F.col("src").alias("label"))
+    with open_adjacency(links) as adjacency:
+        labels = store(repeat(lambda state: adjacency.gather(state, F.min("label").alias("label")), start))
+        heard = store(adjacency.send(labels.frame).select("dst", "label").distinct().toDF("id", "other"))
+    borders = lookup(heard, labels, ["id"], "inner").where(F.col("label") != F.col("other"))
+    # Each border links two merged vertices, which need self-loops of their own.
+    remaining = store(borders.select("label", F.explode(F.array("label", "other"))).toDF("src", "dst").distinct())
+    if not remaining.rows:
+        return labels
+    parents = _pool_labels(remaining).select(F.col("id").alias("label"), F.col("label").alias("parent"))
+    return store(lookup(labels, parents, ["label"]).select("id", F.coalesce("parent", "label").alias("label")))
+
+
+def connected_components(graph: PlayerGraph) -> DataFrame:
+    """The pools of players that chains of wins join, whatever their direction."""
+    return name_groups(graph, _pool_labels(store(looped_rivalries(graph).select("src", "dst"))).frame, "component")
+
+
+def _jump(state: Stored) -> DataFrame:
+    """Replace each vertex's two ids by those that they have found in turn, which skips along chains."""
+    ends = ("upstream", "downstream")
+    jumped = RoleLookup(state, ends).attach(state.select("id", *ends), "id")
+    return jumped.withColumns({end: F.col(f"{end}_{end}") for end in ends}).select(*state.frame.columns)
 
 
 def _trace_reach(links: Stored) -> Stored:
@@ -66,11 +72,7 @@ def _trace_reach(links: Stored) -> Stored:
         *(F.lit(True).alias(column) for column in ("fed", "drained")),
     )
     with open_adjacency(links) as adjacency:
-        return until_settled(
-            start,
-            lambda state: adjacency.gather(state, *aggregates),
-            partial(_jump, labels=["upstream", "downstream"]),
-        )
+        return until_settled(start, lambda state: adjacency.gather(state, *aggregates), _jump)
 
 
 def _strong_labels(links: Stored) -> DataFrame:
@@ -98,7 +100,7 @@ def mutual_win_groups(graph: PlayerGraph) -> DataFrame:
 
     A group is `unbeaten` if none of it ever lost to an outsider; such a group traps strength score.
     """
-    links = store(with_self_loops(graph.rivalries().where(~is_self_loop()), graph.vertices))
+    links = store(looped_rivalries(graph))
     labels = store(_strong_labels(links))
     # Along a player's self-loop comes their own label, along each loss the winner's.
     losses = links.where(is_self_loop() | (F.col("won") > 0)).select(F.col("src").alias("id"), "src", "dst")

@@ -88,5 +88,5 @@ def monthly_ratings(games: DataFrame) -> DataFrame:
         entering = standings.select("name", "rating", grown.alias("variance"))
         standings = update(entering, pairings.where(F.col("month_no") == month_no))
         history.append(standings.frame)
-    played = reduce(DataFrame.union, history).where(F.col("games").isNotNull())
-    return played.select("name", tags.month_label().alias("month"), "games", "rating", F.sqrt("variance").alias("deviation"))
+    played = reduce(DataFrame.union, history).dropna(subset="games").withColumn("deviation", F.sqrt("variance"))
+    return played.select("name", tags.month_label().alias("month"), "games", "rating", "deviation")

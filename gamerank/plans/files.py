@@ -28,6 +28,16 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is a folder or lies in it, however the two are spelled."""
+
+    def qualified(name: str) -> str:
+        file_system, location = _locate(spark, name)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    return qualified(path).startswith(qualified(folder))
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in `parent` that is removed on request or when the application ends."""
 

@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gamerank.plans.scratch import Stored, as_stored, store
+from gamerank.plans.scratch import Stored, as_stored
 
 # Groups below this many rows are never split: one task gets through them quickly.
 MIN_HOT_ROWS_SETTING = "spark.gamerank.hotKey.minRows"

@@ -57,10 +57,10 @@ class LineTable:
         Moves and unwanted tags are dropped at the scan. The rest is read backwards, remembering for each tag
         the nearest line that either has it or ends a header, so a game's lines are never gathered.
         """
-        line = F.col("line")
+        line, last_first = F.col("line"), F.desc("line_id")
         needed = self._sliced().where((line == "") | pgn.leading_tag(line).isin(_FIRST_TAG, *tags))
-        backwards = needed.repartition(*_SLICE_KEYS).sortWithinPartitions(*_SLICE_KEYS, F.desc("line_id"))
-        following = Window.partitionBy(*_SLICE_KEYS).orderBy(F.desc("line_id")).rowsBetween(Window.unboundedPreceding, -1)
+        backwards = needed.repartition(*_SLICE_KEYS).sortWithinPartitions(*_SLICE_KEYS, last_first)
+        following = Window.partitionBy(*_SLICE_KEYS).orderBy(last_first).rowsBetween(Window.unboundedPreceding, -1)
 
         def tag_line(tag: str) -> Column:
             own_line = F.when(pgn.has_tag(line, tag), line)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamerank.analytics.sessions import LONGEST_BREAK_SECONDS, merge_spans, to_spans, with_timestamps
-from gamerank.operators.games import players, standard_games, two_player_games
+from gamerank.operators.games import seats, standard_games, two_player_games
 from gamerank.sinks.keyed import DELETED, KeyedTable
-from gamerank.streaming.base import AppendJob, UpsertJob, first_reports
+from gamerank.streaming.base import AppendJob, UpsertJob, first_reports, without_repeats
 
 _HOUR_SECONDS = 3600
 LATE_AFTER_SECONDS = 2 * _HOUR_SECONDS
@@ -30,13 +30,11 @@ class HourlyActivity(UpsertJob):
         # on time, which both only grow, gives the late ones as a difference, with nothing to take back.
         marks = F.when(is_punctual, F.lit(["seen", "on time"])).otherwise(F.lit(["seen"]))
         seen, on_time = (F.count_if(F.col("mark") == mark) for mark in ("seen", "on time"))
-        return (
-            standard_games(first_reports(feed))
-            .select(F.timestamp_seconds(hour).alias("hour_start"), "category", "site", F.explode(marks).alias("mark"))
-            .dropDuplicates()
-            .groupBy("hour_start", "category")
-            .agg(seen.alias("games"), (seen - on_time).alias("late_games"))
+        marked = standard_games(first_reports(feed)).select(
+            F.timestamp_seconds(hour).alias("hour_start"), "category", "site", F.explode(marks).alias("mark")
         )
+        by_hour = without_repeats(marked).groupBy("hour_start", "category")
+        return by_hour.agg(seen.alias("games"), (seen - on_time).alias("late_games"))
 
     def apply(self, changes: DataFrame, version: int) -> None:
         self._hours.upsert(changes, version)
@@ -56,7 +54,7 @@ class LiveSessions(UpsertJob):
         self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, self._KEYS)
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return players(first_reports(feed), by=["site", "start"])
+        return without_repeats(seats(first_reports(feed)).select("name", "site", "start"))
 
     def apply(self, changes: DataFrame, version: int) -> None:
         earliest = changes.agg(F.min("start")).first()[0] or 0
@@ -81,7 +79,7 @@ class Rematches(AppendJob):
     schema = "site string, rematch_site string, white string, black string, gap_seconds bigint"
 
     def additions(self, feed: DataFrame) -> DataFrame:
-        games = two_player_games(first_reports(feed)).select("site", "white", "black", "start").dropDuplicates()
+        games = without_repeats(two_player_games(first_reports(feed)).select("site", "white", "black", "start"))
         # The quarter-hour in the join key keeps two tireless rivals from being one group, and a game from
         # meeting any but its neighbours in time.
         quarter = F.floor(F.col("start") / REMATCH_SECONDS)

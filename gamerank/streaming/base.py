@@ -7,7 +7,9 @@ for every game seen. On a long-lived feed, start them with the `STATE_ON_DISK` s
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -31,6 +33,20 @@ def first_reports(feed: DataFrame) -> DataFrame:
     return timed_games(feed.where(F.col("revision") == FIRST_REVISION))
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    Spark does not combine a stream's duplicates before it shuffles them, so each task first thins out its own.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
+
+
 class FeedJob(ABC):
     """A streaming job that keeps its checkpoint and its tables in one folder, and resumes from there."""
 

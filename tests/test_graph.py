@@ -35,9 +35,9 @@ def test_players_never_share_an_id(spark, monkeypatch):
 
 
 def test_a_component_may_be_a_long_chain(spark):
-    rows = [*_chain(150), game("x", "y"), game("alone", "alone")]
+    rows = [*_chain(999), game("x", "y"), game("alone", "alone")]
     found = components.connected_components(player_graph(games_frame(spark, rows)))
-    assert_rows(found.select("component", "members").distinct(), [("c000", 151), ("x", 2), ("alone", 1)])
+    assert_rows(found.select("component", "members").distinct(), [("c000", 1000), ("x", 2), ("alone", 1)])
 
 
 def test_mutual_win_groups_of_a_sparse_graph(spark):
@@ -87,7 +87,8 @@ def test_clubs_are_found_although_a_bot_plays_everyone(spark, either_size):
     rng = random.Random(5)
     clubs = [{f"{club}{number}" for number in range(12)} for club in "abcdef"]
     everyone = sorted(set().union(*clubs))
-    rows = [game(*pair, "*") for club in clubs for pair in itertools.combinations(sorted(club), 2) if rng.random() < 0.7]
+    club_mates = [pair for club in clubs for pair in itertools.combinations(sorted(club), 2)]
+    rows = [game(*pair, "*") for pair in club_mates if rng.random() < 0.7]
     rows += [game(*rng.sample(everyone, 2)) for _ in range(25)]
     rows += [game("bot", name) for name in everyone * 2]
     rows += [game("", ""), game("idle", None)]

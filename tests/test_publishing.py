@@ -57,6 +57,12 @@ def test_bad_arguments_fail_before_spark_starts(monkeypatch, arguments):
         cli.main(arguments)
 
 
+def test_an_export_refuses_to_replace_its_own_input(archive, tmp_path):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["ranking-csv", archive, f"file://{tmp_path}/export/.."])
+    assert (tmp_path / "games.pgn").exists()
+
+
 def test_jobs_check_their_arguments_first():
     with pytest.raises(ValueError, match="missing arguments: source, dataset"):
         jobs.load_ranking_table(None, 5, "Blitz", None)
@@ -106,10 +112,10 @@ def test_a_warehouse_table_is_addressed_through_its_connector(spark, monkeypatch
 
 
 def test_different_runs_get_different_tables():
-    runs = [(5, "Blitz"), (5, "ALL_GAMES"), (51, ""), (5, "1"), (5, "../a"), (5, "a b"), (5, "a_x20_b")]
+    runs = [(5, "Blitz"), (5, "ALL_GAMES"), (51, ""), (5, "1"), (5, "../a"), (5, "a b"), (5, "a_x20_b"), (5, "é" * 99)]
     names = [ranking_table_name(*run) for run in runs]
     assert names[:3] == ["ranking5Blitz", "ranking5ALL_GAMES", "ranking51"]
-    assert len(set(names)) == len(runs) and all(map(str.isidentifier, names))
+    assert len(set(names)) == len(runs) and all(name.isidentifier() and len(name) <= 128 for name in names)
 
 
 def test_csv_exports_are_plain_csv_and_replace_their_folder(spark, archive, tmp_path):
