@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamerank.functions import pgn, tags
+from gamerank.functions.evaluation import computed_once
 from gamerank.sources.lines import LineTable
 
 # A player is short of time with less than this percentage of the starting clock.
@@ -14,8 +15,9 @@ _SHORT_OF_TIME_PERCENT = 10
 
 def contradicted_results(table: LineTable) -> DataFrame:
     """The games whose moves end in another result than their Result tag, which alone decides the ranking."""
-    games = table.movetexts({"Result": "result"}).withColumn("moves_result", pgn.closing_result("movetext"))
-    return games.where(F.col("result") != F.col("moves_result")).drop("movetext")
+    games = table.movetexts({"Result": "result"})
+    results = games.select("line_id", "file_name", "result", computed_once(moves_result=pgn.closing_result("movetext")))
+    return results.where(F.col("result") != F.col("moves_result"))
 
 
 def clocks_by_move(table: LineTable) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamerank.functions import pgn, tags
+from gamerank.functions.evaluation import computed_once
 from gamerank.operators.games import dated_games, rated_games, rating_band, scored_games, sides, standard_games
 from gamerank.plans.ordering import top_rows
 from gamerank.plans.scratch import store
@@ -74,10 +75,8 @@ def family_trends(games: DataFrame) -> DataFrame:
 
 def move_tree(table: LineTable, max_depth: int = 8) -> DataFrame:
     """An opening explorer: the results of games under each sequence of first half-moves."""
-    # A one-row generator keeps the movetext from being parsed again for each depth.
-    openings = scored_games(table.movetexts({"Result": "result"})).select(
-        "winner", F.explode(F.array(F.slice(pgn.moves("movetext"), 1, max_depth))).alias("opening")
-    )
+    games = scored_games(table.movetexts({"Result": "result"}))
+    openings = games.select("winner", computed_once(opening=F.slice(pgn.moves("movetext"), 1, max_depth)))
     depth = F.col("index") + 1
     return (
         openings.select("*", F.posexplode("opening").alias("index", "move"))

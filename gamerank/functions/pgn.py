@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gamerank.functions.evaluation import computed_once
 from gamerank.schema import BLACK_WON, DRAWN, UNFINISHED, WHITE_WON
 
 GAME_START = "[Event "
@@ -46,13 +47,8 @@ def header_values(header_text: Column | str, tag: str | None = None) -> Column:
 
 
 def tag_columns(header_text: Column | str, tags: Mapping[str, str]) -> Column:
-    """Expands to the first value, or null, of each of `tags`, which maps a tag to the name of its column.
-
-    The columns come out of a one-row generator. Were they a plain projection, Catalyst would copy the
-    parsing into every later filter and read each header twice.
-    """
-    values = (F.get(header_values(header_text, tag), 0).alias(column) for tag, column in tags.items())
-    return F.inline(F.array(F.struct(*values)))
+    """Expands to the first value, or null, of each of `tags`, which maps a tag to the name of its column."""
+    return computed_once(**{column: F.get(header_values(header_text, tag), 0) for tag, column in tags.items()})
 
 
 def leading_tag(line: Column) -> Column:

@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from gamerank.graph.adjacency import is_self_loop, open_adjacency, with_self_loops
 from gamerank.graph.components import name_groups
-from gamerank.graph.model import PlayerGraph, both_ways, number_players
+from gamerank.graph.model import both_ways, number_players
 from gamerank.operators.games import two_player_games
 from gamerank.plans.scratch import Stored, store
 from gamerank.plans.skew import RoleLookup, lookup, with_group_aggregates
 
 # Only some vertices may move in a sweep; if all did, neighbours would keep swapping communities.
 _MOVING_PERCENT = 70
+# A community joins another only if it plays this share of its games against it. On a large graph modularity
+# alone would lump together clubs that have hardly met.
+_MERGING_SHARE = 0.1
 
 
 def _sum_games(links: DataFrame) -> Stored:
@@ -29,8 +32,11 @@ def _sum_games(links: DataFrame) -> Stored:
     return store(summed, {"total": F.sum("games")})
 
 
-def _choose_communities(links: Stored, sweeps: int, resolution: float) -> Stored:
-    """The `label` of each vertex of symmetric `links` with self-loops, after some sweeps of moves."""
+def _choose_communities(links: Stored, sweeps: int, resolution: float, least_share: float = 0.0) -> Stored:
+    """The `label` of each vertex of symmetric `links` with self-loops, after some sweeps of moves.
+
+    A vertex's `degree` counts its games, and a community's `volume` those of all its vertices.
+    """
     total = links.metrics["total"] or 1
     state = links.frame.groupBy(F.col("src").alias("id")).agg(F.sum("games").alias("volume"))
     state = state.withColumn("label", F.col("id"))
@@ -47,6 +53,7 @@ def _choose_communities(links: Stored, sweeps: int, resolution: float) -> Stored
         for sweep in range(sweeps):
             may_move = F.pmod(F.xxhash64("dst", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
             offers = adjacency.send(state).where(is_self_loop() | may_move).groupBy("dst", "label").agg(*offer)
+            offers = offers.where(F.col("is_own") | (F.col("games") >= least_share * F.col("degree")))
             labels = store(
                 offers.groupBy(F.col("dst").alias("id")).agg(
                     F.max_by("label", F.struct(gain, "is_own", "label")).alias("label"),
@@ -57,7 +64,7 @@ def _choose_communities(links: Stored, sweeps: int, resolution: float) -> Stored
     return labels.select("id", "label")
 
 
-def find_communities(games: DataFrame, sweeps: Sequence[int] = (8, 4), resolution: float = 1.0) -> DataFrame:
+def find_communities(games: DataFrame, sweeps: Sequence[int] = (8, 3), resolution: float = 1.0) -> DataFrame:
     """Each player's `community`, named after its first member, from games of every kind.
 
     `inside_share` is the part of the members' games that they played against each other. `sweeps` gives the
@@ -73,7 +80,7 @@ def find_communities(games: DataFrame, sweeps: Sequence[int] = (8, 4), resolutio
     labels = _choose_communities(player_links, sweeps[0], resolution)
     for level_sweeps in sweeps[1:]:
         merged = ends.attach(labels, "id").withColumns({"src": F.col("src_label"), "dst": F.col("dst_label")})
-        parents = _choose_communities(_sum_games(merged), level_sweeps, resolution)
+        parents = _choose_communities(_sum_games(merged), level_sweeps, resolution, _MERGING_SHARE)
         parents = parents.select(F.col("id").alias("label"), F.col("label").alias("parent"))
         labels = store(lookup(labels, parents, ["label"]).select("id", F.col("parent").alias("label")))
 
@@ -83,8 +90,6 @@ def find_communities(games: DataFrame, sweeps: Sequence[int] = (8, 4), resolutio
         .groupBy(F.col("src").alias("id"), F.col("src_label").alias("label"))
         .agg(F.sum("games").alias("games"), F.sum(F.when(is_inside, F.col("games"))).alias("inside"))
     )
-    named = name_groups(
-        PlayerGraph(vertices, meetings), members, "community", all_games=F.sum("games"), inside_games=F.sum("inside")
-    )
+    named = name_groups(vertices, members, "community", all_games=F.sum("games"), inside_games=F.sum("inside"))
     inside_share = F.coalesce(F.try_divide("inside_games", "all_games"), F.lit(0.0))
     return named.select("name", "community", "members", inside_share.alias("inside_share"))

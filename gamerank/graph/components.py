@@ -13,9 +13,9 @@ from gamerank.plans.scratch import Stored, store
 from gamerank.plans.skew import RoleLookup, lookup, with_group_aggregates
 
 
-def name_groups(graph: PlayerGraph, labels: DataFrame, name_column: str, **aggregates: Column) -> DataFrame:
+def name_groups(vertices: DataFrame, labels: DataFrame, name_column: str, **aggregates: Column) -> DataFrame:
     """Every player with the smallest name and the number of `members` of the group that shares their label."""
-    members = store(graph.vertices.join(labels, "id"))
+    members = store(vertices.join(labels, "id"))
     aggregates = {name_column: F.min("name"), "members": F.count("*"), **aggregates}
     return with_group_aggregates(members, ["label"], aggregates).select("name", *aggregates)
 
@@ -41,7 +41,8 @@ def _pool_labels(links: Stored) -> Stored:
 
 def connected_components(graph: PlayerGraph) -> DataFrame:
     """The pools of players that chains of wins join, whatever their direction."""
-    return name_groups(graph, _pool_labels(store(looped_rivalries(graph).select("src", "dst"))).frame, "component")
+    labels = _pool_labels(store(looped_rivalries(graph).select("src", "dst")))
+    return name_groups(graph.vertices, labels.frame, "component")
 
 
 def _jump(state: Stored) -> DataFrame:
@@ -109,4 +110,4 @@ def mutual_win_groups(graph: PlayerGraph) -> DataFrame:
         .groupBy(F.col("dst").alias("id"))
         .agg(own("label").alias("label"), (F.min("label") == F.max("label")).alias("lost_only_within"))
     )
-    return name_groups(graph, standing, "group_name", unbeaten=F.every("lost_only_within"))
+    return name_groups(graph.vertices, standing, "group_name", unbeaten=F.every("lost_only_within"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamerank.functions import tags
+from gamerank.functions.evaluation import computed_once
 from gamerank.schema import ALL_GAMES, BLACK_WON, PUBLISHED_GAME_COLUMNS, TAG_COLUMNS, WHITE, WHITE_WON
 
 # The columns that count a player's results, and the points that each result brings.
@@ -24,9 +25,13 @@ def with_winner(games: DataFrame) -> DataFrame:
     return games.withColumn("winner", tags.winner())
 
 
+def _ratings() -> dict[str, Column]:
+    return {"white_rating": tags.rating("white_elo"), "black_rating": tags.rating("black_elo")}
+
+
 def with_ratings(games: DataFrame) -> DataFrame:
     """Add `white_rating` and `black_rating` as numbers, null where unreadable."""
-    return games.withColumns({"white_rating": tags.rating("white_elo"), "black_rating": tags.rating("black_elo")})
+    return games.withColumns(_ratings())
 
 
 def with_times(games: DataFrame) -> DataFrame:
@@ -59,7 +64,7 @@ def scored_games(games: DataFrame) -> DataFrame:
 
 def rated_games(games: DataFrame) -> DataFrame:
     """Games with two readable ratings, as `with_ratings` gives them."""
-    return with_ratings(games).where(F.col("white_rating").isNotNull() & F.col("black_rating").isNotNull())
+    return games.select("*", computed_once(**_ratings())).dropna(subset=list(_ratings()))
 
 
 def rating_band(width: int) -> Column:
@@ -68,13 +73,15 @@ def rating_band(width: int) -> Column:
 
 
 def dated_games(games: DataFrame) -> DataFrame:
-    """Games with a real date, as `with_times` gives them."""
-    return with_times(games).where(F.col("play_date").isNotNull())
+    """Games with a real date, with their `play_date` and `month_no`."""
+    dated = games.select("*", computed_once(play_date=tags.play_date())).dropna(subset="play_date")
+    return dated.withColumn("month_no", tags.month_number(F.col("play_date")))
 
 
 def timed_games(games: DataFrame) -> DataFrame:
-    """Games with a real date and time of day, as `with_times` gives them."""
-    return with_times(games).where(F.col("start").isNotNull())
+    """The `dated_games` that also have a real time of day, with their `start` in seconds since the epoch."""
+    start = tags.start_second(F.col("play_date"))
+    return dated_games(games).select("*", computed_once(start=start)).dropna(subset="start")
 
 
 def two_player_games(games: DataFrame) -> DataFrame:

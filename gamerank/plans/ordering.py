@@ -26,13 +26,18 @@ def _sort_key(order: Sequence[str]) -> Column:
     return F.struct(*order) if len(order) > 1 else F.col(order[0])
 
 
+def _group_keys(keys: Sequence[str], order: Sequence[str]) -> list[Column]:
+    """The keys, or for a single group a value that all rows share. A literal would not give a hash join."""
+    return [F.col(key) for key in keys] or [F.isnull(order[0])]
+
+
 def _find_cuts(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int, starts_slice: Column | None
 ) -> Stored:
     """Per hot group, the sort keys at which slices start. The sample bounds their number."""
+    sample = KeySample.draw(frame, _group_keys(keys, order), rows)
     may_cut = F.lit(True) if starts_slice is None else starts_slice
-    sample = KeySample.draw(frame.select(*keys, F.when(may_cut, _sort_key(order)).alias("_at")), keys, rows)
-    cuts = F.sort_array(F.collect_list("_at"))
+    cuts = F.sort_array(F.collect_list(F.when(may_cut, _sort_key(order))))
     if starts_slice is None:
         cuts = F.filter(cuts, lambda _, index: (index > 0) & (index % SAMPLES_PER_PIECE == 0))
     groups = sample.frame.groupBy(F.col(KEY_HASH).alias(_HOT_GROUP)).agg(
@@ -55,7 +60,7 @@ def slice_hot_groups(
     cuts = _find_cuts(frame, keys, order, rows, starts_slice)
     if keys and not cuts.rows:
         return None
-    sliced = frame.join(F.broadcast(cuts.frame), key_hash(keys) == F.col(_HOT_GROUP), "left")
+    sliced = frame.join(F.broadcast(cuts.frame), key_hash(_group_keys(keys, order)) == F.col(_HOT_GROUP), "left")
     sliced = sliced.withColumn(SLICE, F.lit(0))
     # A binary search, one bit of the slice number at a time, for how many cuts a row has reached.
     for bit in reversed(range((cuts.metrics["most"] or 1).bit_length())):

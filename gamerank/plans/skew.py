@@ -54,7 +54,7 @@ def may_be_skewed(spark: SparkSession, rows: int) -> bool:
     return rows > 4 * min_hot_rows(spark)
 
 
-def key_hash(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[Column | str]) -> Column:
     """A fixed-width stand-in for a key, null parts included. Keys that share one are merely split alike."""
     return F.xxhash64(F.lit(0), *keys)
 
@@ -67,7 +67,7 @@ class KeySample:
     hot_from: float
 
     @classmethod
-    def draw(cls, frame: DataFrame, keys: Sequence[str], rows: int) -> KeySample:
+    def draw(cls, frame: DataFrame, keys: Sequence[Column | str], rows: int) -> KeySample:
         spark = frame.sparkSession
         partitions = shuffle_partitions(spark)
         fraction = min(1.0, partitions * _PIECES_PER_PARTITION * SAMPLES_PER_PIECE / max(rows, 1))

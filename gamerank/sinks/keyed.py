@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from gamerank.plans import files
 from gamerank.plans.ordering import top_rows
+from gamerank.plans.scratch import Stored
 
 # An optional boolean column of an upsert that marks the keys to remove.
 DELETED = "deleted"
@@ -85,8 +86,9 @@ class KeyedTable:
         return changes.where(~F.col(DELETED)).select(*self._columns).unionByName(untouched)
 
     def _load(self, folders: Sequence[str], schema: str) -> DataFrame:
-        rows = self._spark.read.schema(schema).parquet(*(f"{self._path}/{folder}" for folder in folders))
-        return rows if folders else rows.limit(0)
+        if not folders:
+            return Stored.empty(self._spark, schema).frame
+        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{folder}" for folder in folders))
 
     def _live_folders(self, before: int | None = None) -> dict[int, str]:
         """The committed folders by version, from the newest back to the latest snapshot."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from gamerank.queries import sql
 from gamerank.queries.catalog import QUERIES
-from tests.support import assert_rows, run_sql, write_data_folder
+from gamerank.session import settings
+from tests.support import assert_rows, plan_of, run_sql, write_data_folder
 
 # Reports that have their rows whatever the input.
 _FIXED_ROWS = {"games_column_profile": 13, "ranking_versus_rating": 3}
@@ -17,6 +20,7 @@ def _assert_as_stated(spark, name: str, data_dir: str) -> None:
     columns, rows = run_sql(data_dir, sql.statement(name))
     assert result.columns == columns
     assert_rows(result, rows)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +38,13 @@ def test_awkward_data_under_large_plans_gives_what_the_statement_gives(spark, aw
     _assert_as_stated(spark, name, awkward_dir)
 
 
+def test_a_scan_reads_only_the_columns_and_rows_that_it_needs(spark, small_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(QUERIES["win_edges"](spark, small_dir))
+    assert "ReadSchema: struct<game_id:bigint,event:string,white:string,black:string,result:string>" in plan
+    assert "In(result, [0-1,1-0])" in plan and "Exchange" not in plan
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == _FIXED_ROWS.get(name, 0)
