@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from gamerank import jobs
 from gamerank.graph.pagerank import DEFAULT_ITERATIONS
 from gamerank.plans.files import is_within
-from gamerank.queries.catalog import QUERIES, parameters
+from gamerank.queries.catalog import QUERIES, parse_arguments
 from gamerank.schema import ALL_GAMES
 from gamerank.session import get_session, settings
 from gamerank.sinks.datasets import Dataset
@@ -58,13 +58,14 @@ def _location(text: str) -> str:
     return text
 
 
-def _option(text: str) -> tuple[str, str]:
+def _key_value(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not (key and separator):
         raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
     return key, value
 
 
+_KEY_VALUES = {"type": _key_value, "action": "append", "default": [], "metavar": "KEY=VALUE"}
 _ITERATIONS = {"type": _positive_number, "help": "how many PageRank iterations to run"}
 _SELECTOR = {"help": f"{ALL_GAMES} for the four standard speeds, or a category prefix such as Blitz"}
 
@@ -74,20 +75,14 @@ _ARGUMENTS = {
     "folder": {"type": _location, "help": "the folder to write to"},
     "dataset": {"type": _location, "help": "a folder (with a slash), a catalog database or a warehouse dataset"},
     "--format": {"default": "parquet", "help": "the Spark data source that tables are written with"},
-    "--option": {
-        "type": _option,
-        "action": "append",
-        "metavar": "KEY=VALUE",
-        "help": "an option of that data source, such as a staging bucket; may be repeated",
-    },
+    "--option": {**_KEY_VALUES, "help": "an option of that data source, such as a staging bucket"},
     "iterations": _ITERATIONS,
     "--iterations": {**_ITERATIONS, "default": DEFAULT_ITERATIONS},
     "selector": _SELECTOR,
     "--selector": {**_SELECTOR, "default": ALL_GAMES},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of the names that the list command prints"},
     "data_dir": {"type": _location, "help": "the folder that holds the site's Parquet tables"},
-    "--output-dir": {"type": _location, "help": "where the query keeps its own tables, and resumes from"},
-    "--archive-path": {"type": _location, "help": "a file, folder or glob of PGN files to read instead of the uploads"},
+    "--set": {**_KEY_VALUES, "help": "an argument of the query, such as output_dir, archive_path or cutoff"},
     "job": {"choices": _FEED_JOBS, "help": "the table to keep current"},
     "--every": {"metavar": "INTERVAL", "help": 'keep running at an interval such as "1 minute"'},
     "--files-per-batch": {"type": _positive_number, "help": "the most feed files to take into one batch"},
@@ -99,16 +94,13 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> jobs.GameSource:
 
 
 def _dataset(args: argparse.Namespace) -> Dataset:
-    return Dataset(args.dataset, args.format, dict(args.option or ()))
-
-
-def _query_paths(args: argparse.Namespace) -> dict[str, str]:
-    return {name: path for name in ("output_dir", "archive_path") if (path := getattr(args, name))}
+    return Dataset(args.dataset, args.format, dict(args.option))
 
 
 def _input_inside_output(spark: SparkSession, args: argparse.Namespace) -> bool:
-    inputs = filter(None, map(vars(args).get, ("archive", "archive_path", "data_dir")))
-    outputs = filter(None, map(vars(args).get, ("folder", "output_dir")))
+    given = vars(args) | dict(args.set)
+    inputs = filter(None, map(given.get, ("archive", "archive_path", "data_dir")))
+    outputs = filter(None, map(given.get, ("folder", "output_dir")))
     return any(is_within(spark, path, folder) for path, folder in product(inputs, outputs))
 
 
@@ -139,7 +131,7 @@ def _wide_ranking_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query on a data folder and replace the dataset's table of that name with its result."""
-    _dataset(args).overwrite(args.query, QUERIES[args.query](spark, args.data_dir, **_query_paths(args)))
+    _dataset(args).overwrite(args.query, QUERIES[args.query](spark, args.data_dir, **args.set))
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -157,7 +149,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "ranking-table": (_ranking_table, "archive iterations selector dataset --source --format --option"),
     "ranking-csv": (_ranking_csv, "archive folder --iterations --selector --source"),
     "wide-ranking-table": (_wide_ranking_table, "archive dataset --iterations --source --format --option"),
-    "query": (_query, "query data_dir dataset --output-dir --archive-path --format --option"),
+    "query": (_query, "query data_dir dataset --set --format --option"),
     "follow": (_follow, "job data_dir folder --every --files-per-batch"),
 }
 
@@ -167,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, set=[])
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
     commands.add_parser("list", help="Print every query with what it returns.")
@@ -182,8 +174,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in sorted(QUERIES.items()):
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
-    if args.command == "query" and (unused := _query_paths(args).keys() - parameters(args.query)):
-        parser.error(f"{args.query} takes no --{min(unused).replace('_', '-')}")
+    if args.command == "query":
+        try:
+            args.set = parse_arguments(args.query, dict(args.set))
+        except ValueError as error:
+            parser.error(str(error))
     spark = get_session(f"gamerank {args.command}")
     if _input_inside_output(spark, args):
         parser.error("the output folder holds the input, which writing to it could destroy")

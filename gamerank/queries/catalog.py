@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +17,13 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_PARSERS = {int: int, datetime.date: datetime.date.fromisoformat}
 
-def parameters(name: str) -> list[str]:
-    """The names of a query's arguments."""
-    return list(inspect.signature(QUERIES[name]).parameters)
+
+def parse_arguments(name: str, texts: Mapping[str, str]) -> dict[str, object]:
+    """A query's optional arguments, each read from text as the type of its default. Raises if one does not fit."""
+    optional = list(inspect.signature(QUERIES[name]).parameters.values())[2:]
+    defaults = {parameter.name: parameter.default for parameter in optional}
+    if unknown := texts.keys() - defaults.keys():
+        raise ValueError(f"{name} takes no {min(unknown)}; it takes {', '.join(defaults) or 'no arguments'}")
+    return {key: _PARSERS.get(type(defaults[key]), str)(text) for key, text in texts.items()}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gamerank import jobs
 from gamerank.operators import games, quality, versions
 from gamerank.queries.locations import open_archive, output_dataset, output_folder
-from gamerank.sinks.monthly import write_by_month
+from gamerank.sinks.monthly import reload_month, write_by_month
 from gamerank.sources.lines import LineTable
 from gamerank.sources.tables import game_feed, pgn_lines, raw_games
 
@@ -29,9 +29,12 @@ def games_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None
     return jobs.export_games_csv(LineTable(pgn_lines(spark, data_dir)), output_folder(spark, output_dir))
 
 
-def games_typed_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Games with real timestamps, numbers and categories, after storing them by month."""
-    return write_by_month(games.typed_games(raw_games(spark, data_dir)), output_folder(spark, output_dir))
+def games_typed_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: str | None = None
+) -> DataFrame:
+    """Games with real timestamps, numbers and categories, after storing all their months or reloading one."""
+    typed, folder = games.typed_games(raw_games(spark, data_dir)), output_folder(spark, output_dir)
+    return reload_month(typed, folder, month) if month else write_by_month(typed, folder)
 
 
 def selected_matches(spark: SparkSession, data_dir: str, selector: str = "B") -> DataFrame:

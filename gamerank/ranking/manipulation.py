@@ -95,7 +95,7 @@ def manipulation_scores(games: DataFrame) -> DataFrame:
     Strength score flows to a player from those they beat. `thrown_share`, `feeder_share` and `ring_share`
     are the parts of that inflow which come from runs of lopsided or improbable wins, from accounts that do
     little but lose to this one, and from circles of traded wins. `manipulation_score` is the part that
-    is suspect on any ground, discounted while it rests on few games. It is a lead for review, not a verdict.
+    is suspect on any ground, discounted while it rests on few games. It is a lead to follow up, not proof.
     """
     graph = player_graph(with_ratings(with_times(games)))
     strengths = pagerank(graph, {"strength": Walk(reverse=True)})

@@ -23,7 +23,7 @@ _RUNS_PER_PASS = 12
 _EVERY_CATEGORY = ""
 
 
-def review(requests: DataFrame) -> DataFrame:
+def with_rejection_reason(requests: DataFrame) -> DataFrame:
     """Add `reason`: why a request cannot run, or null if it can."""
     iterations = F.col("iterations")
     iterations_fault = (
@@ -40,9 +40,9 @@ def run_requests(games: DataFrame, requests: DataFrame, dataset: Dataset) -> Dat
 
     Invalid requests go to a table of their own, with their reasons, and stop nothing.
     """
-    reviewed = review(requests)
-    dataset.overwrite(REJECTED_REQUESTS_TABLE, reviewed.where(F.col("reason").isNotNull()))
-    valid = reviewed.where(F.col("reason").isNull()).select(F.col("iterations").try_cast("int"), "on_event")
+    checked = with_rejection_reason(requests)
+    dataset.overwrite(REJECTED_REQUESTS_TABLE, checked.where(F.col("reason").isNotNull()))
+    valid = checked.where(F.col("reason").isNull()).select(F.col("iterations").try_cast("int"), "on_event")
     # These are job arguments, one pair per table to write.
     runs = sorted(map(tuple, valid.distinct().collect()))
     if not runs:

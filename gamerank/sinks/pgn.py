@@ -21,8 +21,9 @@ def repack(archive: Archive, folder: str, compression: str = "gzip") -> FileArch
         .select(text, pgn.tag_columns(pgn.header(text), {"UTCDate": "utc_date"}))
         .withColumn("month_no", tags.month_number(tags.play_date()))
     )
-    # The writer adds a line ending, so every game closes with one empty line.
-    closed = F.concat(F.rtrim(text, F.lit("\n")), F.lit("\n"))
+    # The writer adds a line ending, so every game closes with one empty line. A line whose own text ends in CR
+    # is given CRLF, as it would otherwise lose that CR when read.
+    closed = F.replace(F.concat(F.rtrim(text, F.lit("\n")), F.lit("\n")), F.lit("\r\n"), F.lit("\r\r\n"))
     # Rebalancing merges quiet months into one task and splits a busy month over many.
     by_month = dated.select(closed.alias("text"), tags.month_label().alias("month")).hint("rebalance", "month")
     by_month.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").text(

@@ -98,18 +98,16 @@ def test_ranking_table_of_uploads_ranks_every_player(spark, data_dir, headers):
     assert_rows(rankings.ranking_table_load(spark, data_dir), expected)
 
 
-def test_repacked_files_hold_the_same_games(spark, small_dir, tmp_path):
-    uploads = read_table(small_dir, "pgn_files")
-    tags = [found for upload in uploads for found in brute_force.headers(brute_force.file_lines(upload))]
-    repacked = archives.archive_repack(spark, small_dir, str(tmp_path))
-    assert_rows(repacked, [tuple(brute_force.as_game(found).values()) for found in tags])
-
-    def game_lines(files: list[dict]) -> list[str]:
-        lines = (dropwhile(lambda line: not line.startswith("[Event "), brute_force.file_lines(f)) for f in files)
-        return sorted(filter(None, chain.from_iterable(lines)))
-
-    written = [{"file_name": path.name, "content": path.read_bytes()} for path in tmp_path.glob("month=*/*.gz")]
-    assert game_lines(written) == game_lines(uploads)
+def test_repacked_files_hold_the_same_games(spark, data_dir, lines_by_file, headers, tmp_path):
+    repacked = archives.archive_repack(spark, data_dir, str(tmp_path))
+    assert_rows(repacked, [tuple(brute_force.as_game(tags).values()) for _, tags in headers])
+
+    def game_lines(files) -> list[str]:
+        from_first_game = (dropwhile(lambda line: not line.startswith("[Event "), lines) for lines in files)
+        return sorted(filter(None, chain.from_iterable(from_first_game)))
+
+    written = ({"file_name": path.name, "content": path.read_bytes()} for path in tmp_path.glob("month=*/*.gz"))
+    assert game_lines(map(brute_force.file_lines, written)) == game_lines(lines_by_file.values())
 
 
 def test_a_large_upload_is_parsed_by_many_tasks(spark):

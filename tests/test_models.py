@@ -91,18 +91,31 @@ def test_every_later_game_gets_chances_that_ignore_later_results(spark, awkward_
     assert_rows(predict_outcomes(rewritten, HOLDOUT_START).drop("winner"), chances, tolerance=1e-6)
 
 
-def test_newcomer_estimates_beat_the_mean_and_ignore_their_own_ratings(spark, medium_dir):
-    earlier, later = _split(medium_dir)
-    established, ratings = brute_force.players(earlier), defaultdict(list)
-    for name, side, row in brute_force.seats(earlier + later):
+def _mean_ratings(games: list[dict]) -> dict[str, float]:
+    ratings = defaultdict(list)
+    for name, side, row in brute_force.seats(games):
         if (rating := brute_force.rating(row[f"{side}_elo"])) is not None:
             ratings[name].append(rating)
+    return {name: fmean(own) for name, own in ratings.items()}
+
+
+def test_newcomer_estimates_beat_the_mean_of_established_players(spark, medium_dir):
+    earlier, later = _split(medium_dir)
+    ratings = _mean_ratings(earlier + later)
+    typical = fmean(ratings[name] for name in ratings.keys() & brute_force.players(earlier))
     estimates = models.newcomer_rating_estimates(spark, medium_dir).collect()
-    assert_rows([row[:2] for row in estimates], [(name, fmean(ratings[name])) for name in ratings.keys() - established])
-    typical = fmean(fmean(ratings[name]) for name in ratings.keys() & established)
     error = fmean(abs(row.estimated_rating - row.actual_rating) for row in estimates)
     assert error <= 0.8 * fmean(abs(typical - row.actual_rating) for row in estimates)
 
+
+def test_every_rated_newcomer_gets_an_estimate_that_ignores_newcomers_ratings(spark, awkward_dir, as_if_large):
+    earlier, later = _split(awkward_dir)
+    for name, side, row in brute_force.seats(later[::3]):
+        row[side] = name if name == "bot" else f"new {name}"
+    established, ratings = brute_force.players(earlier), _mean_ratings(earlier + later)
+    estimates = estimate_newcomer_ratings(games_frame(spark, earlier + later), HOLDOUT_START).collect()
+    assert_rows([row[:2] for row in estimates], [(name, ratings[name]) for name in ratings.keys() - established])
+
     for name, side, row in brute_force.seats(later):
         if name not in established and brute_force.rating(row[f"{side}_elo"]) is not None:
             row[f"{side}_elo"] = "1"

@@ -48,7 +48,8 @@ def _csv_rows(folder) -> list[dict]:
         ["ranking-table", "a.pgn", "2.5", "Blitz", "chess"],
         ["ranking-table", "a.pgn", "5", "Blitz", "chess", "--option", "bucket"],
         ["query", "no_such_query", "data", "chess"],
-        ["query", "head_to_head", "data", "chess", "--output-dir", "out"],
+        ["query", "head_to_head", "data", "chess", "--set", "output_dir=out"],
+        ["query", "ranking_backtest", "data", "chess", "--set", "cutoff=April"],
     ],
 )
 def test_bad_arguments_fail_before_spark_starts(monkeypatch, arguments):
@@ -132,9 +133,10 @@ def test_csv_exports_are_plain_csv_and_replace_their_folder(spark, archive, tmp_
 
 
 def test_queries_and_feed_jobs_run_from_the_command_line(spark, small_dir, tmp_path):
-    cli.main(["follow", "games", small_dir, f"{tmp_path}/live"])
-    cli.main(["query", "stream_games_upsert", small_dir, f"{tmp_path}/reports", "--output-dir", f"{tmp_path}/live"])
-    stored = spark.read.parquet(f"{tmp_path}/reports/stream_games_upsert")
+    live, reports = f"{tmp_path}/live", f"{tmp_path}/reports"
+    cli.main(["follow", "games", small_dir, live])
+    cli.main(["query", "stream_games_upsert", small_dir, reports, "--set", f"output_dir={live}"])
+    stored = spark.read.parquet(f"{reports}/stream_games_upsert")
     assert stored.count() == game_feed(spark, small_dir).select("site").distinct().count()
 
 
