@@ -41,26 +41,46 @@ def _band_keys(tokens: str, repertoires: int, threshold: float) -> Column:
                 band_keys += np.minimum.reduceat(values * multiplier, starts)
         return pa.ListArray.from_arrays(np.arange(len(token_lists) + 1) * bands, keys.T.ravel().view(np.int64))
 
-    return F.arrow_udf(keys_of, "array<long>")(tokens)
+    # As a non-deterministic call it is not repeated in the filter that Catalyst infers from an explode.
+    return F.arrow_udf(keys_of, "array<long>").asNondeterministic()(tokens)
 
 
 def _blocks_through(last: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), last))
 
 
+def _may_be_similar(a: Column, b: Column, threshold: float) -> Column:
+    """Whether two outlines allow their repertoires to be similar. It never rejects a pair that is.
+
+    Repertoires differ in at least as many openings as their sizes do, and as their bitmaps do in bits.
+    """
+    differing = F.greatest(F.abs(a["size"] - b["size"]), F.bit_count(a["bitmap"].bitwiseXOR(b["bitmap"])))
+    sizes = a["size"] + b["size"]
+    return (sizes - differing) / (sizes + differing) >= threshold
+
+
 def _candidates(repertoires: Stored, threshold: float) -> DataFrame:
-    """The pairs of repertoire ids, `a` before `b`, that share a band key."""
+    """The pairs of repertoire ids, `a` before `b`, that share a band key and `_may_be_similar`.
+
+    Popular openings crowd some keys. The test is part of the join, so few chance meetings are emitted.
+    """
     spread = repertoires.frame.repartition(shuffle_partitions(repertoires.frame.sparkSession), "id")
+    outline = F.struct("id", F.size("tokens").alias("size"), "bitmap")
     bucket = Window.partitionBy("key").orderBy("id")
     members = store(
-        spread.select("id", F.explode(_band_keys("tokens", repertoires.rows, threshold)).alias("key"))
+        spread.select("id", outline.alias("a"), _band_keys("tokens", repertoires.rows, threshold).alias("keys"))
+        .select("id", "a", F.explode("keys").alias("key"))
         .withColumns({"place": F.row_number().over(bucket), "next": F.lead("id").over(bucket)})
         .where((F.col("place") > 1) | F.col("next").isNotNull())
-        .select("key", "id", F.floor(F.col("place") / _BLOCK_SIZE).alias("block"))
+        .select("key", "a", F.floor(F.col("place") / _BLOCK_SIZE).alias("block"))
     ).frame
-    visitors = members.select("key", F.col("id").alias("b"), _blocks_through(F.col("block")).alias("block"))
-    pairs = visitors.join(members.withColumnRenamed("id", "a").hint("merge"), ["key", "block"])
-    return pairs.where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    visitors = members.select("key", F.col("a").alias("b"), _blocks_through(F.col("block")).alias("block"))
+    return (
+        visitors.join(members.hint("merge"), ["key", "block"])
+        .where((F.col("a.id") < F.col("b.id")) & _may_be_similar(F.col("a"), F.col("b"), threshold))
+        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+        .distinct()
+    )
 
 
 def _similar(repertoires: Stored, threshold: float) -> DataFrame:
@@ -85,15 +105,17 @@ def similar_repertoires(games: DataFrame, threshold: float = 0.5, min_openings:
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    token = F.xxhash64("opening")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(token, F.lit(64)).cast("int"))
     players = store(
         games.dropna(subset=["white", "opening"])
         .groupBy(F.col("white").alias("name"))
-        .agg(F.sort_array(F.collect_set(F.xxhash64("opening"))).alias("tokens"))
+        .agg(F.sort_array(F.collect_set(token)).alias("tokens"), F.bit_or(bit).alias("bitmap"))
         .where(F.size("tokens") >= min_openings)
         .withColumn("id", F.xxhash64("tokens"))
     )
     repertoires = store(
-        players.frame.groupBy("id", "tokens")
+        players.frame.groupBy("id", "tokens", "bitmap")
         .agg(F.count("*").alias("owners"))
         .withColumn("blocks", F.ceil(F.col("owners") / _BLOCK_SIZE))
     )

@@ -19,7 +19,7 @@ def distance_to_champion(graph: PlayerGraph) -> DataFrame:
     `via` is the first link of such a chain. Both are null for players without one.
     """
     wins = graph.edges.groupBy(F.col("src").alias("id")).count()
-    champion = [row.id for row in graph.vertices.join(wins, "id").orderBy(F.desc("count"), "name").take(1)]
+    champion = [row.id for row in graph.vertices.join(wins, "id", "left").orderBy(F.desc("count"), "name").take(1)]
     is_champion = F.col("id").isin(champion)
 
     hops = F.col("distance") + (~is_self_loop()).cast("int")

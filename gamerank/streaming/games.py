@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from gamerank.graph.pagerank import DEFAULT_ITERATIONS
 from gamerank.operators.games import OUTCOME_POINTS, scored_games, seats
 from gamerank.operators.versions import DELIVERY_ORDER, GameStore, is_later_than, latest_deliveries
+from gamerank.plans import files
 from gamerank.plans.scratch import store
 from gamerank.ranking.scores import rank_players
-from gamerank.schema import INNER_SCORE, OUTER_SCORE, RANKING_COLUMNS, text_schema
+from gamerank.schema import RANKING_COLUMNS, text_schema
 from gamerank.sinks.keyed import DELETED, KeyedTable
 from gamerank.sources.tables import TAGS_SCHEMA
 from gamerank.streaming.base import UpsertJob
@@ -82,9 +83,7 @@ class LiveRanking(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str, archive: DataFrame, iterations: int = DEFAULT_ITERATIONS):
         super().__init__(spark, folder)
-        self._iterations = iterations
-        schema = f"name string, {INNER_SCORE} double, {OUTER_SCORE} double"
-        self._ranking = KeyedTable(spark, f"{folder}/ranking", schema, ["name"])
+        self._iterations, self._ranking_path = iterations, f"{folder}/ranking"
         self._games = GameStore(spark, f"{folder}/games", RANKING_COLUMNS)
         self._games.load_archive(archive)
 
@@ -92,12 +91,15 @@ class LiveRanking(UpsertJob):
         return feed.select("site", *DELIVERY_ORDER, *RANKING_COLUMNS)
 
     def apply(self, changes: DataFrame, version: int) -> None:
+        # Both steps can be repeated without harm, so they need no version.
         self._games.merge(changes)
-        self._ranking.replace(self._rank(), version)
+        self._rank().write.parquet(self._ranking_path, "overwrite")
 
     def result(self) -> DataFrame:
         # Until the first delivery there is no stored ranking, and the archive alone decides.
-        return self._ranking.read() if self._ranking.next_version() else self._rank()
+        if not files.is_committed(self.spark, self._ranking_path):
+            return self._rank()
+        return self.spark.read.parquet(self._ranking_path)
 
     def _rank(self) -> DataFrame:
         return rank_players(store(self._games.games().select(*RANKING_COLUMNS)).frame, self._iterations)

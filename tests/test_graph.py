@@ -61,6 +61,11 @@ def test_a_chain_to_the_champion_may_have_any_length(spark):
     assert_rows(reach.distance_to_champion(player_graph(games_frame(spark, rows))), [*expected, ("beaten", None, None)])
 
 
+def test_without_any_wins_the_smallest_name_is_champion(spark):
+    graph = player_graph(games_frame(spark, [game("bob", "ann", "1/2-1/2")]))
+    assert_rows(reach.distance_to_champion(graph), [("ann", 0, None), ("bob", None, None)])
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 def test_core_numbers(spark, request, folder):
     if folder == "awkward_dir":

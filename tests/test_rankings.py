@@ -6,6 +6,8 @@ import random
 
 import pytest
 
+from gamerank.graph import pagerank
+from gamerank.plans.scratch import store
 from gamerank.ranking import convergence
 from gamerank.ranking.manipulation import manipulation_scores
 from gamerank.ranking.scores import rank_players, rank_players_by_category
@@ -51,6 +53,26 @@ def test_many_iterations(spark):
     assert_rows(rank_players(games_frame(spark, TEN_GAMES), 52), brute_force.ranking(TEN_GAMES, 52))
 
 
+def test_scores_survive_the_loss_of_cached_edges_and_shuffle_files(spark, monkeypatch):
+    environment, losses = spark._jsc.sc().env(), []
+
+    def cached_frames() -> list[int]:
+        first_block, status = spark._jvm.org.apache.spark.storage.RDDBlockId, environment.blockManager().getStatus
+        return [key for key in spark._jsc.getPersistentRDDs() if status(first_block(key, 0)).isDefined()]
+
+    def store_after_a_loss(*arguments):
+        cached = cached_frames()
+        for key in cached:
+            environment.blockManager().master().removeRdd(key, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        losses.append(len(cached) - len(cached_frames()))
+        return store(*arguments)
+
+    monkeypatch.setattr(pagerank, "store", store_after_a_loss)
+    assert_rows(rank_players(games_frame(spark, TEN_GAMES), 12), brute_force.ranking(TEN_GAMES, 12))
+    assert len(losses) == 3 and all(losses)
+
+
 @pytest.mark.parametrize("iterations", [0, -1, 2.5, "5", None, True])
 def test_iterations_must_be_a_positive_whole_number(spark, iterations):
     with pytest.raises(ValueError, match="positive whole number"):
