@@ -6,6 +6,8 @@ none trims, repairs or fails, whatever the session's ANSI mode or time zone.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,6 +65,11 @@ def play_date(utc_date: str = "utc_date") -> Column:
     return F.when(F.col(utc_date).rlike(_DATE), iso_date.try_cast("date"))
 
 
+def is_before(day: datetime.date, utc_date: str = "utc_date") -> Column:
+    """Whether a real date precedes a day. It compares the text, which lets a scan skip whole row groups."""
+    return F.col(utc_date) < day.isoformat().replace("-", ".")
+
+
 def start_second(date: Column, utc_time: str = "utc_time") -> Column:
     """Seconds since the epoch of a time written as HH:mm:ss on a UTC date."""
     hours, minutes, seconds = (F.substring(utc_time, first, 2).try_cast("int") for first in (1, 4, 7))

@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamerank.functions import tags
 from gamerank.operators.games import dated_games, seats
 from gamerank.plans.scratch import store
 from gamerank.plans.skew import lookup
@@ -19,7 +20,7 @@ _DEFAULT_RATING = 1500.0
 
 def _rated_players(games: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Each rated player's results, and the count and sum of the ratings of their established `opponents`."""
-    is_early = F.col("play_date") < F.lit(cutoff)
+    is_early = tags.is_before(cutoff)
     played = seats(dated_games(games)).withColumn(
         "opponent_rating", F.when(F.col("opponent") != F.col("name"), F.col("opponent_rating"))
     )

@@ -59,7 +59,7 @@ def predict_outcomes(games: DataFrame, cutoff: datetime.date) -> DataFrame:
     The model is a multinomial logistic regression on both ratings, both players' earlier ratings and
     results, the category and the clock. A missing rating is replaced by the player's usual one.
     """
-    dated, is_earlier = dated_games(scored_games(games)), F.col("play_date") < F.lit(cutoff)
+    dated, is_earlier = dated_games(scored_games(games)), tags.is_before(cutoff)
     records = store(
         seats(dated.where(is_earlier))
         .groupBy("name")

@@ -48,7 +48,7 @@ def recommend_openings(games: DataFrame, cutoff: datetime.date, size: int = 5, m
     group_index = F.position(F.substring("eco", 1, 1), F.lit("".join(OPENING_GROUPS))) - 1
     repertoires = store(
         dated_games(games.where(F.col("white").isNotNull() & tags.is_opening_code()))
-        .where(F.col("play_date") < F.lit(cutoff))
+        .where(tags.is_before(cutoff))
         .groupBy(F.col("white").alias("name"))
         .agg(F.collect_set(100 * group_index + F.substring("eco", 2, 2).try_cast("int")).alias("codes"))
     ).frame

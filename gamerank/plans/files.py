@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
 
@@ -22,8 +22,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def write_parquet(frame: DataFrame, folder: str) -> None:
+    """Replace a folder with a frame's rows, leaving the marker for `is_committed` whatever the cluster's default."""
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder, "overwrite")
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to this folder ran to its end."""
+    """Whether a `write_parquet` to this folder ran to its end."""
     file_system, marker = _locate(spark, f"{folder}/{_COMMIT_MARKER}")
     return file_system.exists(marker)
 

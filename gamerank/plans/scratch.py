@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gamerank.plans.files import TemporaryFolder
+from gamerank.plans.files import TemporaryFolder, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -110,12 +110,13 @@ def store(frame: DataFrame, metrics: dict[str, Column] | None = None, path: str
     spark = frame.sparkSession
     path = path or scratch_path(spark, "table")
     observation = Observation()
-    frame.observe(
+    observed = frame.observe(
         observation,
         F.count("*").alias("_rows"),
         F.sum(_variable_row_bytes(frame.schema)).alias("_bytes"),
         *(metric.alias(name) for name, metric in (metrics or {}).items()),
-    ).write.parquet(path, "overwrite")
+    )
+    write_parquet(observed, path)
     measured = observation.get
     rows, variable_bytes = measured.pop("_rows"), measured.pop("_bytes") or 0
     return Stored(spark.read.schema(frame.schema).parquet(path), rows, variable_bytes, measured)

@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamerank.functions import tags
 from gamerank.graph.degrees import loss_shares
 from gamerank.graph.model import player_graph
 from gamerank.graph.pagerank import Walk, pagerank
@@ -96,7 +97,7 @@ def rating_agreement(games: DataFrame) -> DataFrame:
 
 def backtest(games: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Per category, how often strength scores from before the cutoff pick the winners of later matches."""
-    dated, is_earlier = dated_games(games), F.col("play_date") < F.lit(cutoff)
+    dated, is_earlier = dated_games(games), tags.is_before(cutoff)
     later = (
         matches(dated.where(~is_earlier))
         .groupBy("category", of_winner("white", "black").alias("victor"), of_loser("white", "black").alias("loser"))

@@ -79,7 +79,7 @@ class KeyedTable:
             self._write(rows.select(*self._columns), "snapshot", version)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self._path}/{kind}-{version:010d}")
+        files.write_parquet(rows, f"{self._path}/{kind}-{version:010d}")
 
     def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes.select(*self._keys), self._keys, "left_anti")

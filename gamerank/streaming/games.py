@@ -93,7 +93,7 @@ class LiveRanking(UpsertJob):
     def apply(self, changes: DataFrame, version: int) -> None:
         # Both steps can be repeated without harm, so they need no version.
         self._games.merge(changes)
-        self._rank().write.parquet(self._ranking_path, "overwrite")
+        files.write_parquet(self._rank(), self._ranking_path)
 
     def result(self) -> DataFrame:
         # Until the first delivery there is no stored ranking, and the archive alone decides.
