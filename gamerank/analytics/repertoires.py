@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamerank.plans.scratch import Stored, store
+from gamerank.plans.scratch import Stored, frees_scratch, store
 from gamerank.plans.skew import RoleLookup, lookup, shuffle_partitions
 
 # The chance of missing a pair that is exactly at the threshold; more similar pairs are missed far less.
@@ -97,6 +97,7 @@ def _similar(repertoires: Stored, threshold: float) -> DataFrame:
     )
 
 
+@frees_scratch
 def similar_repertoires(games: DataFrame, threshold: float = 0.5, min_openings: int = 8) -> DataFrame:
     """Nearly all pairs of players whose sets of openings have a Jaccard `similarity` of at least `threshold`.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gamerank.operators.games import scored_games, seats, side_name, standard_games, timed_games
 from gamerank.plans.ordering import MAX_LOOK_BACK, OrderedGroups
-from gamerank.plans.scratch import store
+from gamerank.plans.scratch import frees_scratch, store
 
 _SEAT_ORDER = ("start", "game_id", "is_black")
 
@@ -35,6 +35,7 @@ def rating_history(games: DataFrame) -> DataFrame:
     return days.withColumn("rating_change", F.col("last_rating") - previous)
 
 
+@frees_scratch
 def backfill_ratings(games: DataFrame) -> DataFrame:
     """For each seat without a readable rating, the player's latest from an earlier game of that category."""
     timed_seats = seats(timed_games(standard_games(games))).select(
@@ -53,6 +54,7 @@ def _result_timelines(games: DataFrame) -> OrderedGroups:
     return OrderedGroups(store(results), ["name"], _SEAT_ORDER)
 
 
+@frees_scratch
 def streaks(games: DataFrame) -> DataFrame:
     """Each player's longest run of wins, when it began, and their current run."""
     won = F.col("points") == 1

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamerank.graph.adjacency import Adjacency, is_self_loop, looped_rivalries, open_adjacency, repeat
 from gamerank.graph.model import PlayerGraph
-from gamerank.plans.scratch import Stored, store
-from gamerank.plans.skew import RoleLookup
+from gamerank.plans.scratch import Stored, frees_scratch, store
+from gamerank.plans.skew import RoleLookup, lookup
 
 
+@frees_scratch
 def triangles(graph: PlayerGraph) -> DataFrame:
     """Each player's opponents, triangles, clustering, and `circles`: triangles in which each leads the next.
 
@@ -56,50 +57,58 @@ def triangles(graph: PlayerGraph) -> DataFrame:
     return graph.attach(measures).fillna(0)
 
 
-def _lower_estimates(adjacency: Adjacency, floor: int, state: DataFrame) -> DataFrame:
-    """Set each player's `core` estimate to the h-index of their neighbours' estimates, but not below `floor`."""
+def _lower_estimates(adjacency: Adjacency, final: DataFrame, state: DataFrame) -> DataFrame:
+    """Set each `core` estimate to the h-index of the neighbours' estimates, and keep what it `was`."""
     at_least_as_high = F.sum("neighbours").over(
         Window.partitionBy("dst").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, 0)
     )
-    h_index, own = F.greatest(F.max("supported"), F.lit(floor)), F.max(F.when(F.col("is_own"), F.col("core")))
     # Counting neighbours per estimate first keeps a hub's window short.
     return (
-        adjacency.send(state)
+        adjacency.send(state.select("id", "core").unionByName(final))
         .groupBy("dst", "core")
         .agg(F.count_if(~is_self_loop()).alias("neighbours"), F.bool_or(is_self_loop()).alias("is_own"))
         .withColumn("supported", F.least("core", at_least_as_high))
         .groupBy(F.col("dst").alias("id"))
-        .agg(h_index.alias("core"), (h_index < own).alias("changed"))
+        .agg(F.max("supported").alias("core"), F.max(F.when(F.col("is_own"), F.col("core"))).alias("was"))
     )
 
 
-def _raise_floor(links: Stored, state: DataFrame, floor: int) -> tuple[Stored, int | None]:
-    """Lower estimates until the lowest one that still changes is well above `floor`, or none changes."""
-    lowest_changed = {"floor": F.min(F.when(F.col("changed"), F.col("core")))}
+def _open_levels(estimates: DataFrame) -> list[int]:
+    """Every k that some estimate has just fallen below. An h-index is at most the square root of twice the links."""
+    fallen = estimates.where(F.col("core") < F.col("was"))
+    return [level for (level,) in fallen.select(F.explode(F.sequence(F.col("core") + 1, "was"))).distinct().collect()]
+
+
+def _close_levels(links: Stored, state: DataFrame, final: DataFrame, open_before: int) -> tuple[Stored, list[int]]:
+    """Lower estimates until half of the levels that were open before, or else at the first look, have closed."""
     with open_adjacency(links) as adjacency:
         while True:
-            estimates = store(repeat(partial(_lower_estimates, adjacency, floor), state), lowest_changed)
-            state, reached = estimates.frame, estimates.metrics["floor"]
-            if reached is None or reached > 2 * (floor + 1):
-                return estimates.select("id", "core"), reached
+            estimates = store(repeat(partial(_lower_estimates, adjacency, final), state))
+            state, levels = estimates.frame, _open_levels(estimates.frame)
+            open_before = open_before or len(levels)
+            if 2 * len(levels) <= open_before:
+                return estimates.select("id", "core"), levels
 
 
+@frees_scratch
 def core_numbers(graph: PlayerGraph) -> DataFrame:
     """Each player's `core`: the greatest k such that they are in a set where all are linked to k others.
 
     Estimates start at the number of opponents and fall to the h-index of the neighbours' estimates until
-    none changes (Montresor, De Pellegrini and Miorandi, "Distributed k-core decomposition", 2013). No
-    estimate can fall below the lowest one that has just changed, so the players at or under that floor are
-    final, and the slow end of the search runs on the small, dense rest of the graph.
+    none changes (Montresor, De Pellegrini and Miorandi, "Distributed k-core decomposition", 2013). Once a step
+    takes no estimate below k, none ever will. The players at such levels are final, so the slow end of the
+    search runs only on the links to the others.
     """
     links = store(looped_rivalries(graph).select("src", "dst"))
     opponents = links.frame.groupBy(F.col("src").alias("id")).agg((F.count("*") - 1).alias("opponents"))
-    estimates, floor = _raise_floor(links, opponents.withColumnRenamed("opponents", "core"), 0)
-    final = []
-    while floor is not None:
-        final.append(estimates.frame.where(F.col("core") <= floor))
-        rest = estimates.where(F.col("core") > floor)
-        links = store(RoleLookup(links, ["src", "dst"]).attach(rest.select("id"), "id", "inner"))
-        estimates, floor = _raise_floor(links, rest.frame, floor)
-    cores = reduce(DataFrame.unionByName, final, estimates.frame)
+    final = Stored.empty(graph.sparkSession, "id bigint, core bigint").frame
+    estimates, levels = _close_levels(links, opponents.withColumnRenamed("opponents", "core"), final, 0)
+    while levels:
+        is_open = F.col("core").isin(levels)
+        final, rest = final.unionByName(estimates.frame.where(~is_open)), estimates.where(is_open)
+        links = store(lookup(links, rest.select(F.col("id").alias("dst")), ["dst"], "inner"))
+        senders = links.frame.select(F.col("src").alias("id")).distinct()
+        final_neighbours = store(final.join(senders, "id", "left_semi")).frame
+        estimates, levels = _close_levels(links, rest.frame, final_neighbours, len(levels))
+    cores = final.unionByName(estimates.frame)
     return graph.attach(opponents.join(cores, "id")).select("name", "opponents", F.col("core").cast("int"))

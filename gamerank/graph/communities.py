@@ -17,7 +17,7 @@ from gamerank.graph.adjacency import is_self_loop, open_adjacency, with_self_loo
 from gamerank.graph.components import name_groups
 from gamerank.graph.model import both_ways, number_players
 from gamerank.operators.games import two_player_games
-from gamerank.plans.scratch import Stored, store
+from gamerank.plans.scratch import Stored, frees_scratch, store
 from gamerank.plans.skew import RoleLookup, lookup, with_group_aggregates
 
 # Only some vertices may move in a sweep; if all did, neighbours would keep swapping communities.
@@ -64,6 +64,7 @@ def _choose_communities(links: Stored, sweeps: int, resolution: float, least_sha
     return labels.select("id", "label")
 
 
+@frees_scratch
 def find_communities(games: DataFrame, sweeps: Sequence[int] = (8, 3), resolution: float = 1.0) -> DataFrame:
     """Each player's `community`, named after its first member, from games of every kind.
 

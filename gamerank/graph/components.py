@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gamerank.graph.adjacency import is_self_loop, looped_rivalries, open_adjacency, own, repeat, until_settled
 from gamerank.graph.model import PlayerGraph
-from gamerank.plans.scratch import Stored, store
+from gamerank.plans.scratch import Stored, frees_scratch, store
 from gamerank.plans.skew import RoleLookup, lookup, with_group_aggregates
 
 
@@ -39,6 +39,7 @@ def _pool_labels(links: Stored) -> Stored:
     return store(lookup(labels, parents, ["label"]).select("id", F.coalesce("parent", "label").alias("label")))
 
 
+@frees_scratch
 def connected_components(graph: PlayerGraph) -> DataFrame:
     """The pools of players that chains of wins join, whatever their direction."""
     labels = _pool_labels(store(looped_rivalries(graph).select("src", "dst")))
@@ -96,6 +97,7 @@ def _strong_labels(links: Stored) -> DataFrame:
     return reduce(DataFrame.unionByName, settled)
 
 
+@frees_scratch
 def mutual_win_groups(graph: PlayerGraph) -> DataFrame:
     """The groups in which everyone has beaten everyone else through some chain of wins.
 

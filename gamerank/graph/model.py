@@ -6,7 +6,7 @@ import itertools
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamerank.functions.ids import player_id
@@ -27,6 +27,11 @@ class PlayerGraph:
     vertices: DataFrame
     edges: DataFrame
 
+    @property
+    def sparkSession(self) -> SparkSession:
+        """The session of both frames, under the name that a frame has for it."""
+        return self.vertices.sparkSession
+
     def reverse(self) -> PlayerGraph:
         """The same graph with every edge turned around."""
         return replace(self, edges=self.edges.withColumns({"src": F.col("dst"), "dst": F.col("src")}))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gamerank.graph.adjacency import STEPS_PER_CUT, Adjacency, open_adjacency, own
 from gamerank.graph.model import PlayerGraph, sum_by_pair
-from gamerank.plans.scratch import Stored, store
+from gamerank.plans.scratch import Stored, scratch_path, scratch_scope, store
 from gamerank.plans.skew import with_group_aggregates
 
 RESET = 0.15
@@ -90,24 +90,24 @@ def open_flow(graph: PlayerGraph, walks: Mapping[str, Walk], restart: Column | N
         yield Flow(adjacency, graph.vertices.select("id", *(restart.alias(name) for name in walks)))
 
 
-def store_scores(graph: PlayerGraph, state: DataFrame) -> Stored:
+def store_scores(graph: PlayerGraph, state: DataFrame, path: str | None = None) -> Stored:
     """The vertices with the unscaled scores of a state; the metrics hold each score's total."""
     totals = {name: F.sum(name) for name in state.columns if name != "id"}
-    return store(graph.vertices.join(state.hint("shuffle_hash"), "id"), totals)
+    return store(graph.vertices.join(state.hint("shuffle_hash"), "id"), totals, path)
 
 
 def run_walks(graph: PlayerGraph, walks: Mapping[str, Walk], restart: Column | None = None) -> Stored:
     """Run each walk for its iterations and return `store_scores` of the result."""
     lengths = {name: min(walk.iterations, _ITERATIONS_TO_FULL_PRECISION) for name, walk in walks.items()}
-    steps = max(lengths.values())
-    with open_flow(graph, walks, restart) as flow:
+    steps, result_path = max(lengths.values()), scratch_path(graph.sparkSession, "scores")
+    with scratch_scope(graph.sparkSession), open_flow(graph, walks, restart) as flow:
         state = flow.start
         for done in range(steps):
             if done and done % STEPS_PER_CUT == 0:
                 state = store(state).frame
             # Shorter walks start later, so that all of them finish on the last step.
             state = flow.step(state, waiting=[name for name in walks if lengths[name] < steps - done])
-        return store_scores(graph, state)
+        return store_scores(graph, state, result_path)
 
 
 def rescaled(scores: Stored, total: float | None = None) -> DataFrame:

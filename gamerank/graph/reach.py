@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from gamerank.graph.adjacency import is_self_loop, open_adjacency, own, until_settled, with_self_loops
 from gamerank.graph.model import PlayerGraph
-from gamerank.plans.scratch import store
+from gamerank.plans.scratch import frees_scratch, store
 
 # 2^11 registers per sketch give a standard error of about 2%.
 _SKETCH_PRECISION = 11
 
 
+@frees_scratch
 def distance_to_champion(graph: PlayerGraph) -> DataFrame:
     """The fewest wins in a chain from each player to a win over the player with the most wins.
 
@@ -40,6 +41,7 @@ def distance_to_champion(graph: PlayerGraph) -> DataFrame:
         return store(graph.attach(routes)).frame
 
 
+@frees_scratch
 def approximate_reach(graph: PlayerGraph, hops: int = 3) -> DataFrame:
     """How many players, themselves included, each player reaches by at most 1, 2, ... `hops` wins.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gamerank.graph.adjacency import is_self_loop
 from gamerank.graph.model import PlayerGraph, both_ways
-from gamerank.plans.scratch import Stored, store
+from gamerank.plans.scratch import Stored, frees_scratch, store
 from gamerank.plans.skew import RoleLookup
 
 # The last three changes of s, latest first, and the changes of gradient that came with them.
@@ -99,6 +99,7 @@ def _direction(products: Mapping[str, float]) -> Column:
     return _combination(slopes) / F.col("curvature") - dot(slopes, "mean {}") + _combination(steps)
 
 
+@frees_scratch
 def fit_strengths(graph: PlayerGraph, tolerance: float = 0.019) -> DataFrame:
     """Each player's `strength`, `wins` and `losses`. A beats B with odds of A's strength to B's.
 

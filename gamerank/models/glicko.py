@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gamerank.functions import tags
 from gamerank.operators.games import dated_games, scored_games, two_player_games
-from gamerank.plans.scratch import Stored, store
+from gamerank.plans.scratch import Stored, frees_scratch, store
 from gamerank.plans.skew import RoleLookup
 
 INITIAL_RATING = 1500.0
@@ -67,6 +67,7 @@ class _MonthlyUpdate:
         return store(totals.select("name", "month_no", "games", *self._standing))
 
 
+@frees_scratch
 def monthly_ratings(games: DataFrame) -> DataFrame:
     """Each player's `rating` and `deviation` after every month in which they played.
 

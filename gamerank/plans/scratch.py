@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -51,7 +52,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space taken inside a `with` block at its end, as a long-running job must."""
+    """Free the scratch space taken inside a `with` block at its end."""
     folder = TemporaryFolder(spark, _run_folder(spark))
     token = _scope_folder.set(folder.path)
     try:
@@ -125,3 +126,18 @@ def store(frame: DataFrame, metrics: dict[str, Column] | None = None, path: str
 def as_stored(table: DataFrame | Stored) -> Stored:
     """Store a frame unless it is stored already."""
     return table if isinstance(table, Stored) else store(table)
+
+
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job whose intermediates are far larger than its result, so that only the result is kept.
+
+    The job's first argument must have a `sparkSession`.
+    """
+
+    @wraps(job)
+    def run(source, *args, **kwargs) -> DataFrame:
+        result_path = scratch_path(source.sparkSession, "result")
+        with scratch_scope(source.sparkSession):
+            return store(job(source, *args, **kwargs), path=result_path).frame
+
+    return run

@@ -12,7 +12,7 @@ from gamerank.graph.adjacency import STEPS_PER_CUT, repeat
 from gamerank.graph.model import player_graph
 from gamerank.graph.pagerank import DAMPING, Flow, Walk, check_iterations, open_flow, rescaled, store_scores
 from gamerank.plans import files
-from gamerank.plans.scratch import Stored, store
+from gamerank.plans.scratch import Stored, frees_scratch, store
 from gamerank.ranking.scores import both_walks
 from gamerank.schema import INNER_SCORE, OUTER_SCORE
 
@@ -25,6 +25,7 @@ _ITERATIONS_PER_LAP = 6
 _LAP_PREFIX = "lap-"
 
 
+@frees_scratch
 def trace_iterations(games: DataFrame, iterations: int = 20) -> DataFrame:
     """For each iteration, how far the rescaled strength scores moved, and the highest of them."""
     check_iterations(iterations)
@@ -76,6 +77,7 @@ def _saved_laps(games: DataFrame, progress_dir: str) -> list[int]:
     ]
 
 
+@frees_scratch
 def rank_until_settled(games: DataFrame, progress_dir: str, tolerance: float = 1e-3) -> DataFrame:
     """Both scores of every player, within a relative `tolerance` of where endless iterations would lead.
 

@@ -11,7 +11,7 @@ from gamerank.graph.adjacency import is_self_loop
 from gamerank.graph.model import PlayerGraph, both_ways, player_graph
 from gamerank.graph.pagerank import Walk, pagerank
 from gamerank.operators.games import dated_games, of_loser, of_winner, with_ratings, with_times
-from gamerank.plans.scratch import Stored, store
+from gamerank.plans.scratch import Stored, frees_scratch, store
 from gamerank.plans.skew import lookup
 
 # A day is one-sided if one player won at least this many of a pair's games, and this percentage of them.
@@ -35,6 +35,7 @@ def _is_one_sided(min_wins: int = ONE_SIDED_WINS, min_percent: int = ONE_SIDED_P
     return (F.col("wins") >= min_wins) & (100 * F.col("wins") >= min_percent * F.col("games"))
 
 
+@frees_scratch
 def one_sided_days(
     games: DataFrame, min_wins: int = ONE_SIDED_WINS, min_percent: int = ONE_SIDED_PERCENT
 ) -> DataFrame:
@@ -89,6 +90,7 @@ def _ring_links(links: Stored) -> DataFrame:
     return paths.where(is_closed).select("src", "dst").distinct()
 
 
+@frees_scratch
 def manipulation_scores(games: DataFrame) -> DataFrame:
     """How likely each account's strength score is to be arranged, from 0 to 1, and on what grounds.
 

@@ -13,7 +13,7 @@ from gamerank.graph.model import player_graph
 from gamerank.graph.pagerank import Walk, pagerank
 from gamerank.operators.games import dated_games, matches, of_loser, of_winner, seats
 from gamerank.plans.ordering import top_rows, with_rows_ahead
-from gamerank.plans.scratch import store
+from gamerank.plans.scratch import frees_scratch, store
 from gamerank.plans.skew import RoleLookup, lookup, with_group_aggregates
 from gamerank.ranking.scores import rank_players, strength_scores
 from gamerank.schema import INNER_SCORE, OUTER_SCORE, STANDARD_CATEGORIES
@@ -59,6 +59,7 @@ def games_with_scores(games: DataFrame) -> DataFrame:
     return scored.select(*pairings.columns, "white_score", "black_score")
 
 
+@frees_scratch
 def score_sources(games: DataFrame, size: int = 3) -> DataFrame:
     """Why a player ranks as they do: the `beaten` opponents who pass them the largest `share` of their inflow."""
     scores = strength_scores(games).withColumnRenamed("name", "loser")

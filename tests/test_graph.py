@@ -76,6 +76,12 @@ def test_core_numbers(spark, request, folder):
     assert_rows(cohesion.core_numbers(player_graph(raw_games(spark, data_dir))), expected)
 
 
+def test_a_long_tail_is_peeled_off_a_clique(spark):
+    clique = [game(*pair) for pair in itertools.combinations(["c000", "w", "x", "y", "z"], 2)]
+    cores = cohesion.core_numbers(player_graph(games_frame(spark, [*clique, *_chain(22)])))
+    assert_rows(cores.groupBy("core").count(), [(4, 5), (1, 22)])
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 def test_reach_is_exact_for_one_win_and_close_for_more(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamerank.plans.ordering import OrderedGroups, with_rows_ahead
-from gamerank.plans.scratch import CHECKPOINT_SETTING, Stored, scratch_path, scratch_scope, store
+from gamerank.plans.scratch import CHECKPOINT_SETTING, Stored, frees_scratch, scratch_path, scratch_scope, store
 from gamerank.plans.skew import lookup
 from gamerank.session import settings
 from tests.support import assert_rows, plan_of, rows_of
@@ -48,6 +48,19 @@ def test_scratch_space_lies_in_the_checkpoint_folder_and_a_scope_frees_its_own_o
     assert kept.exists() and not freed.exists()
 
 
+def test_a_job_may_keep_its_result_and_free_the_rest(spark):
+    intermediates = []
+
+    @frees_scratch
+    def total(numbers: DataFrame) -> DataFrame:
+        stored = store(numbers)
+        intermediates.append(_local_path(stored))
+        return stored.frame.agg(F.sum("id").alias("total"))
+
+    assert_rows(total(spark.range(5)), [(10,)])
+    assert not intermediates[0].exists()
+
+
 def test_a_cluster_must_name_a_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
