@@ -39,6 +39,13 @@ def _pool_labels(links: Stored) -> Stored:
     return store(lookup(labels, parents, ["label"]).select("id", F.coalesce("parent", "label").alias("label")))
 
 
+def component_labels(links: DataFrame) -> Stored:
+    """Every `id` at either end of `src` to `dst` links, with a `label` that exactly the ids joined to it share."""
+    ends = (("src", "dst"), ("dst", "src"), ("src", "src"), ("dst", "dst"))
+    looped = F.inline(F.array(*(F.struct(F.col(one).alias("src"), F.col(other).alias("dst")) for one, other in ends)))
+    return _pool_labels(store(links.select(looped).distinct()))
+
+
 @frees_scratch
 def connected_components(graph: PlayerGraph) -> DataFrame:
     """The pools of players that chains of wins join, whatever their direction."""

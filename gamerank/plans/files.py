@@ -22,6 +22,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken yet."""
+    (file_system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def write_parquet(frame: DataFrame, folder: str) -> None:
     """Replace a folder with a frame's rows, leaving the marker for `is_committed` whatever the cluster's default."""
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder, "overwrite")

@@ -6,7 +6,6 @@ callers can test for convergence or decide on a broadcast without running a seco
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -29,12 +28,9 @@ _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder or, where it names none, a folder in its warehouse, which is shared too."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return tempfile.gettempdir()
+    return configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/gamerank-scratch"
 
 
 def _run_folder(spark: SparkSession) -> str:
