@@ -102,6 +102,11 @@ def _variable_row_bytes(schema: T.StructType) -> Column:
     return sum((part for part in parts if part is not None), F.lit(0))
 
 
+def row_bytes(schema: T.StructType) -> Column:
+    """What one row adds to the `size_bytes` of its table."""
+    return _variable_row_bytes(schema) + _WORD_BYTES * (len(schema) + 1)
+
+
 def store(frame: DataFrame, metrics: dict[str, Column] | None = None, path: str | None = None) -> Stored:
     """Compute a frame once and write it, by default to scratch space. `metrics` are aggregates over it."""
     spark = frame.sparkSession
