@@ -97,17 +97,26 @@ class _Walk:
         return {"walk": self.number, "block": block, "epoch": epoch}
 
 
+def _first_fit(sizes: Mapping[int, int], needed: int, chosen: set[int]) -> set[int]:
+    """Add to the `chosen` keys, in order, every other one that still fits."""
+    room, added = needed - sum(map(sizes.get, chosen)), set()
+    for key in sorted(sizes.keys() - chosen):
+        if sizes[key] <= room:
+            room -= sizes[key]
+            added.add(key)
+    return chosen | added
+
+
 def _fill(block: pa.Table) -> pa.Table:
-    """The documents of a walk's last block that come nearest to the words still `needed`."""
-    needed, chosen, smallest_left_out = block["needed"][0].as_py(), [], (math.inf, None)
-    for key, size in sorted(zip(block["key"].to_pylist(), block["size"].to_pylist())):
-        if size <= needed:
-            needed -= size
-            chosen.append(key)
-        else:
-            smallest_left_out = min(smallest_left_out, (size, key))
-    if smallest_left_out[0] < 2 * needed:
-        chosen.append(smallest_left_out[1])
+    """Documents of a walk's last block that come near to the words still `needed`.
+
+    If the first fit falls short, starting from the smallest document that it left out may come nearer.
+    """
+    needed, sizes = block["needed"][0].as_py(), dict(zip(block["key"].to_pylist(), block["size"].to_pylist()))
+    fits = [_first_fit(sizes, needed, set())]
+    if left_out := sorted(sizes.keys() - fits[0]):
+        fits.append(_first_fit(sizes, needed, {min(left_out, key=sizes.get)}))
+    chosen = sorted(min(fits, key=lambda keys: abs(sum(map(sizes.get, keys)) - needed)))
     last = block.select(["walk", "block", "epoch", "place"])[:1]
     return last.append_column("only", pa.array([chosen], pa.list_(pa.int64())))
 
