@@ -22,6 +22,8 @@ from gamerank.llm.words import Words, text_chunks
 # The non-zero entries of an index vector.
 _SIGNS = (1, 1, -1, -1)
 _TOKENS_AT_ONCE = 1 << 13
+_LAGS = (1, 2, 3)
+_HALF_TRUST_VECTORS = 12
 
 
 def _tokens(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,29 +88,28 @@ class RandomIndexing:
 
 def pooled_width(vectors: np.ndarray) -> int:
     """The number of features that `pool` gives."""
-    return 2 * vectors.shape[1] + 4
+    return vectors.shape[1] + len(_LAGS) + 3
 
 
 def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
     """A row of features per whole text; zeros if it is null or blank.
 
-    They are the mean and the spread of its word vectors, the length of that mean, the mean similarity of
-    neighbouring words, and the logarithms of the numbers of its words and of its distinct vectors.
+    They are the mean of its word vectors, the mean similarity of words at each of the `_LAGS`, the length of the
+    mean, and the logarithms of its number of words and of its words per distinct vector. A mean of few distinct
+    vectors is mostly chance, so it is shrunk towards zero.
     """
     tokens, sizes = _tokens(texts, len(vectors))
-    sums, squares = np.zeros((2, len(texts), vectors.shape[1]))
-    similarities, edges = np.zeros(len(texts)), runs.bounds(sizes).tolist()
+    sums, similarities = np.zeros((len(texts), vectors.shape[1])), np.zeros((len(texts), len(_LAGS)))
+    edges = runs.bounds(sizes).tolist()
     for text, (first, end) in enumerate(zip(edges, edges[1:])):
         for start in range(first, end, _TOKENS_AT_ONCE):
-            with_next = vectors.take(tokens[start : min(start + _TOKENS_AT_ONCE + 1, end)], axis=0)
-            own = with_next[:_TOKENS_AT_ONCE]
-            sums[text] += np.einsum("ij->j", own)
-            squares[text] += np.einsum("ij,ij->j", own, own)
-            similarities[text] += np.einsum("ij,ij->", with_next[:-1], with_next[1:])
+            nearby = vectors.take(tokens[start : min(start + _TOKENS_AT_ONCE + max(_LAGS), end)], axis=0)
+            sums[text] += np.einsum("ij->j", nearby[:_TOKENS_AT_ONCE])
+            for column, lag in enumerate(_LAGS):
+                later = nearby[lag : lag + _TOKENS_AT_ONCE]
+                similarities[text, column] += np.einsum("ij,ij->", nearby[: len(later)], later)
     pairs, _ = runs.tally(np.sort(runs.owners(sizes) * len(vectors) + tokens))
-    distinct, counts = np.bincount(pairs // len(vectors), minlength=len(texts)), np.maximum(sizes, 1)
-    means = sums / counts[:, None]
-    spreads = np.sqrt(np.maximum(squares / counts[:, None] - means**2, 0))
-    return np.column_stack(
-        (means, spreads, np.linalg.norm(means, axis=1), similarities / counts, np.log1p(sizes), np.log1p(distinct))
-    )
+    distinct, counts = np.bincount(pairs // len(vectors), minlength=len(texts)), np.maximum(sizes, 1)[:, None]
+    means, trust = sums / counts, distinct / (distinct + _HALF_TRUST_VECTORS)
+    summary = (np.linalg.norm(means, axis=1), np.log1p(sizes), np.log1p(sizes) - np.log1p(distinct))
+    return np.column_stack((means * trust[:, None], similarities / counts, *summary))
