@@ -34,7 +34,7 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     kept = remove_shared_lines(docs).where(~is_cut | F.col("text").rlike(f"[^{WHITESPACE}]"))
-    return kept.select(F.inline(F.array(F.when(is_cut, shortened).otherwise(F.col("document")))))
+    return kept.withColumn("document", F.when(is_cut, shortened).otherwise(F.col("document"))).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     placed = F.col("document")
     for name in ("epoch", "shard", "position"):
         placed = placed.withField(name, F.col(name))
-    return mixed.select(F.inline(F.array(placed)))
+    return mixed.withColumn("document", placed).select("document.*")
 
 
 STAGES = [
