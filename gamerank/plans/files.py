@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +15,33 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _paths(spark: SparkSession, entries) -> list[str]:
+    """The paths of a whole listing, fetched from the JVM in one call."""
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0") if paths else []
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _paths(spark, file_system.listStatus(location)))
+
+
+def hidden_files(spark: SparkSession, pattern: str, suffixes: tuple[str, ...]) -> Iterator[str]:
+    """The files with one of the suffixes, at or under a path or glob, that Spark's readers skip for their names."""
+    file_system, location = _locate(spark, pattern)
+    listings = [file_system.globStatus(location)]
+    while listings:
+        entries = listings.pop()
+        for place, path in enumerate(_paths(spark, entries)):
+            name = path.rpartition("/")[2]
+            if name.startswith(".") or name.startswith("_") and "=" not in name:
+                if name.endswith(suffixes):
+                    yield path
+            elif not name.endswith(suffixes) and entries[place].isDirectory():
+                listings.append(file_system.listStatus(entries[place].getPath()))
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
@@ -29,9 +51,10 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
-def write_parquet(frame: DataFrame, folder: str) -> None:
+def write_parquet(frame: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Replace a folder with a frame's rows, leaving the marker for `is_committed` whatever the cluster's default."""
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder, "overwrite")
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+    frame.write.options(**options).parquet(folder, "overwrite", partition_by)
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
@@ -50,6 +73,23 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     return qualified(path).startswith(qualified(folder))
 
 
+class OwnFolders:
+    """The folders that one run has written, which are the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folders = spark, set()
+
+    def add(self, folder: str) -> None:
+        self._folders.add(folder)
+
+    def keep_only(self, needed: set[str]) -> None:
+        """Remove all of them but those that are still needed."""
+        for folder in self._folders - needed:
+            file_system, location = _locate(self._spark, folder)
+            file_system.delete(location, True)
+        self._folders &= needed
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in `parent` that is removed on request or when the application ends."""
 

@@ -124,6 +124,15 @@ def store(frame: DataFrame, metrics: dict[str, Column] | None = None, path: str
     return Stored(spark.read.schema(frame.schema).parquet(path), rows, variable_bytes, measured)
 
 
+def store_by(frame: DataFrame, column: str) -> tuple[DataFrame, dict[Any, Stored]]:
+    """Store a frame in a folder per value of a column that has few, and no null. Returns it whole and by value."""
+    path = scratch_path(frame.sparkSession, "table")
+    write_parquet(frame.hint("rebalance", column), path, column)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    sizes = stored.groupBy(column).agg(F.count("*"), F.sum(_variable_row_bytes(frame.schema))).collect()
+    return stored, {value: Stored(stored.where(F.col(column) == value), rows, size, {}) for value, rows, size in sizes}
+
+
 def as_stored(table: DataFrame | Stored) -> Stored:
     """Store a frame unless it is stored already."""
     return table if isinstance(table, Stored) else store(table)

@@ -37,6 +37,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def scan_bytes(table: DataFrame) -> int:
+    """The size of the files that a frame reads, as Spark has listed them."""
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
+
+
 def min_hot_rows(spark: SparkSession) -> int:
     """The size from which a group is worth splitting."""
     return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))

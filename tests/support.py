@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from gamerank.schema import GAME_TAGS, TAG_COLUMNS
 
@@ -139,3 +141,16 @@ def assert_rows(actual: DataFrame | Sequence[tuple], expected: Iterable[tuple],
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plan of every frame that is stored or published inside a `with` block."""
+    plans, open_writer = [], DataFrameWriter.__init__
+
+    def note_plan(writer: DataFrameWriter, written: DataFrame) -> None:
+        plans.append(plan_of(written))
+        open_writer(writer, written)
+
+    with mock.patch.object(DataFrameWriter, "__init__", note_plan):
+        yield plans

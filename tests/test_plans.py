@@ -61,10 +61,11 @@ def test_a_job_may_keep_its_result_and_free_the_rest(spark):
     assert not intermediates[0].exists()
 
 
-def test_a_cluster_must_name_a_checkpoint_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        scratch_path(cluster, "table")
+def test_without_a_checkpoint_folder_scratch_space_lies_in_the_warehouse(spark, tmp_path):
+    context = SimpleNamespace(applicationId="another", getCheckpointDir=lambda: None)
+    conf = {"spark.sql.warehouse.dir": str(tmp_path)}
+    session = SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert Path(urlparse(scratch_path(session, "table")).path).is_relative_to(tmp_path)
 
 
 def test_a_lookup_broadcasts_only_what_is_measured_to_fit(spark, skewed):

@@ -9,18 +9,19 @@ import pytest
 from gamerank.queries import sql
 from gamerank.queries.catalog import QUERIES
 from gamerank.session import settings
-from tests.support import assert_rows, plan_of, run_sql, write_data_folder
+from tests.support import assert_rows, plan_of, run_sql, write_data_folder, written_plans
 
 # Reports that have their rows whatever the input.
 _FIXED_ROWS = {"games_column_profile": 13, "ranking_versus_rating": 3}
 
 
 def _assert_as_stated(spark, name: str, data_dir: str) -> None:
-    result = QUERIES[name](spark, data_dir)
+    with written_plans() as plans:
+        result = QUERIES[name](spark, data_dir)
     columns, rows = run_sql(data_dir, sql.statement(name))
     assert result.columns == columns
     assert_rows(result, rows)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "\n".join([*plans, plan_of(result)]))
 
 
 @pytest.fixture(scope="module")
