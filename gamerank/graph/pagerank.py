@@ -27,9 +27,8 @@ RESET = 0.15
 DAMPING = 0.85
 DEFAULT_ITERATIONS = 5
 
-# Each iteration shrinks the distance to the limit by DAMPING. After this many it is below the precision
-# of a double for any graph of up to 10^15 players, so further iterations cannot change a score.
-_ITERATIONS_TO_FULL_PRECISION = 460
+# A step that moves no score by more than this share has only added the same numbers in another order.
+_ROUNDING_NOISE = 1e-13
 
 
 def check_iterations(iterations: object) -> None:
@@ -96,17 +95,34 @@ def store_scores(graph: PlayerGraph, state: DataFrame, path: str | None = None)
     return store(graph.vertices.join(state.hint("shuffle_hash"), "id"), totals, path)
 
 
+def _measured_step(flow: Flow, state: DataFrame, waiting: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The stored state one iteration later, and whether that iteration left every score as it was."""
+    names = state.drop("id").columns
+    stepped = flow.step(state.withColumns({f"{name}_before": F.col(name) for name in names}), waiting)
+    moves = (F.abs(F.col(name) - F.col(f"{name}_before")) > _ROUNDING_NOISE * F.col(name) for name in names)
+    stored = store(stepped, {"moved": F.count_if(F.greatest(F.lit(False), *moves))})
+    return stored.frame.select("id", *names), not stored.metrics["moved"]
+
+
 def run_walks(graph: PlayerGraph, walks: Mapping[str, Walk], restart: Column | None = None) -> Stored:
-    """Run each walk for its iterations and return `store_scores` of the result."""
-    lengths = {name: min(walk.iterations, _ITERATIONS_TO_FULL_PRECISION) for name, walk in walks.items()}
-    steps, result_path = max(lengths.values()), scratch_path(graph.sparkSession, "scores")
+    """Run each walk for its iterations and return `store_scores` of the result.
+
+    Iterations are skipped only from a measured fixed point, where they would repeat the same scores.
+    """
+    steps_left, unstored = max(walk.iterations for walk in walks.values()), 0
+    result_path = scratch_path(graph.sparkSession, "scores")
     with scratch_scope(graph.sparkSession), open_flow(graph, walks, restart) as flow:
         state = flow.start
-        for done in range(steps):
-            if done and done % STEPS_PER_CUT == 0:
-                state = store(state).frame
+        while steps_left:
             # Shorter walks start later, so that all of them finish on the last step.
-            state = flow.step(state, waiting=[name for name in walks if lengths[name] < steps - done])
+            waiting = [name for name, walk in walks.items() if walk.iterations < steps_left]
+            steps_left, unstored = steps_left - 1, (unstored + 1) % STEPS_PER_CUT
+            if unstored or not steps_left:
+                state = flow.step(state, waiting)
+                continue
+            state, is_fixed = _measured_step(flow, state, waiting)
+            if is_fixed:
+                steps_left = max((walks[name].iterations for name in waiting), default=0)
         return store_scores(graph, state, result_path)
 
 

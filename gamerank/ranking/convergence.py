@@ -82,7 +82,8 @@ def rank_until_settled(games: DataFrame, progress_dir: str, tolerance: float = 1
     """Both scores of every player, within a relative `tolerance` of where endless iterations would lead.
 
     The scores are saved in `progress_dir` after every lap of six iterations, and a later run continues
-    from there. The stopping test holds for any starting point, so progress stays usable when games change.
+    from there. A run keeps only the last of its laps. The stopping test holds for any starting point, so
+    progress stays usable when games change.
 
     What settles slowest is score caught in closed groups, and that fades at a known rate. Every other lap
     therefore jumps ahead by power extrapolation (Haveliwala, Kamvar, Klein, Manning and Golub, 2003).
@@ -101,7 +102,7 @@ def rank_until_settled(games: DataFrame, progress_dir: str, tolerance: float = 1
         drift = (after - before) / F.col(f"{score}_reset")
         drift_range |= {f"{score}_least": F.min(drift), f"{score}_most": F.max(drift)}
 
-    graph = player_graph(games)
+    graph, own_laps = player_graph(games), files.OwnFolders(games.sparkSession)
     with open_flow(graph, both_walks(_ITERATIONS_PER_LAP)) as flow:
         reset_per_lap = store(_run_lap(flow, flow.start.withColumns({s: F.lit(0.0) for s in _SCORES}))).frame
         state, last_saved = reset_per_lap, max(_saved_laps(games, progress_dir), default=0)
@@ -111,6 +112,8 @@ def rank_until_settled(games: DataFrame, progress_dir: str, tolerance: float = 1
         for number in itertools.count(last_saved + 1):
             compared = _run_lap(flow, state).join(_suffixed(state, "before"), "id")
             lap = store(compared.join(_suffixed(reset_per_lap, "reset"), "id"), drift_range, lap_path(number))
+            own_laps.add(lap_path(number))
+            own_laps.keep_only({lap_path(number)})
             if _is_within(lap, tolerance):
                 return rescaled(store_scores(graph, lap.frame.select("id", *_SCORES))).drop("id")
             state = (lap.frame.withColumns(extrapolated) if number % 2 else lap.frame).select("id", *_SCORES)

@@ -15,8 +15,10 @@ from gamerank.schema import INNER_SCORE, OUTER_SCORE
 from gamerank.sinks.datasets import Dataset, ranking_table_name
 
 REJECTED_REQUESTS_TABLE = "rejectedRequests"
+RUNS_TABLE = "runTables"
 
 _RESULT_SCHEMA = f"iterations int, on_event string, name string, {INNER_SCORE} double, {OUTER_SCORE} double"
+_RUNS_SCHEMA = "iterations int, on_event string, table_name string"
 # Runs share a pass over the graph as extra columns; this bounds the width of a row.
 _RUNS_PER_PASS = 12
 # As a prefix, the empty selector picks every category.
@@ -38,13 +40,16 @@ def with_rejection_reason(requests: DataFrame) -> DataFrame:
 def run_requests(games: DataFrame, requests: DataFrame, dataset: Dataset) -> DataFrame:
     """Write one ranking table per distinct valid request and return the rows of them all.
 
-    Invalid requests go to a table of their own, with their reasons, and stop nothing.
+    Invalid requests go to a table of their own, with their reasons, and stop nothing. `RUNS_TABLE` gives
+    the `table_name` of each run, which has to differ from its arguments where a name cannot hold them.
     """
     checked = with_rejection_reason(requests)
     dataset.overwrite(REJECTED_REQUESTS_TABLE, checked.where(F.col("reason").isNotNull()))
     valid = checked.where(F.col("reason").isNull()).select(F.col("iterations").try_cast("int"), "on_event")
     # These are job arguments, one pair per table to write.
     runs = sorted(map(tuple, valid.distinct().collect()))
+    named = [(*run, ranking_table_name(*run)) for run in runs]
+    dataset.overwrite(RUNS_TABLE, games.sparkSession.createDataFrame(named, _RUNS_SCHEMA).coalesce(1))
     if not runs:
         return games.sparkSession.createDataFrame([], _RESULT_SCHEMA)
 
