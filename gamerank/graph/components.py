@@ -84,8 +84,8 @@ def _trace_reach(links: Stored) -> Stored:
         return until_settled(start, lambda state: adjacency.gather(state, *aggregates), _jump)
 
 
-def _strong_labels(links: Stored) -> DataFrame:
-    """Each vertex's `label`, which it shares with exactly the vertices that it reaches and is reached by.
+def strong_labels(links: Stored) -> DataFrame:
+    """A `label` for each vertex of `looped_rivalries`, shared by exactly those that it reaches and is reached by.
 
     A vertex with the same id upstream and downstream is in that id's group, and a vertex on no cycle is a
     group of its own. Members of one group agree on both ids, so links between vertices that disagree are
@@ -111,7 +111,7 @@ def mutual_win_groups(graph: PlayerGraph) -> DataFrame:
     A group is `unbeaten` if none of it ever lost to an outsider; such a group traps strength score.
     """
     links = store(looped_rivalries(graph))
-    labels = store(_strong_labels(links))
+    labels = store(strong_labels(links))
     # Along a player's self-loop comes their own label, along each loss the winner's.
     losses = links.where(is_self_loop() | (F.col("won") > 0)).select(F.col("src").alias("id"), "src", "dst")
     standing = (

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from gamerank.analytics.players import pair_scores
 from gamerank.functions import tags
-from gamerank.graph.adjacency import is_self_loop
+from gamerank.graph.adjacency import is_self_loop, looped_rivalries
+from gamerank.graph.components import strong_labels
 from gamerank.graph.model import PlayerGraph, both_ways, player_graph
 from gamerank.graph.pagerank import Walk, pagerank
 from gamerank.operators.games import dated_games, of_loser, of_winner, with_ratings, with_times
 from gamerank.plans.scratch import Stored, frees_scratch, store
-from gamerank.plans.skew import lookup
+from gamerank.plans.skew import RoleLookup, lookup
 
 # A day is one-sided if one player won at least this many of a pair's games, and this percentage of them.
 ONE_SIDED_WINS = 10
@@ -23,10 +24,10 @@ _SURPRISE_RANGE = (3.0, 5.0)
 # A feeder gives one account at least this share of its losses, and wins at most this share of its matches.
 _FEEDER_LOSS_SHARE = 0.8
 _FEEDER_WIN_RATE = 0.1
-# A ring is a circle of up to five accounts, each giving the next this many losses and this share of them.
-_RING_SIZE = 5
-_RING_WINS = 5
-_RING_LOSS_SHARE = 0.2
+# A ring is a group of any size in which chains of at least this many wins a link lead from everyone to everyone.
+_RING_WINS = 3
+# A group starts to look like a ring when such links hold this share of its members' matches, and fully at that.
+_CLOSURE_RANGE = (0.3, 0.8)
 # The number of suspect wins at which they count as half proven.
 _HALF_PROOF_WINS = 5
 
@@ -54,8 +55,13 @@ def one_sided_days(
     return flagged.select(*days.frame.columns, (F.col("wins") / F.col("losses")).alias("loss_share"))
 
 
+def _degree(value: Column, ends: tuple[float, float]) -> Column:
+    """0 up to the first of two values, 1 from the second, and in proportion between them."""
+    return F.greatest(F.least((value - ends[0]) / (ends[1] - ends[0]), F.lit(1.0)), F.lit(0.0))
+
+
 def _defeats(graph: PlayerGraph) -> Stored:
-    """One row per winner `src` and loser `dst`: the `wins`, and to what degree they look `thrown`."""
+    """One row per winner `src` and loser `dst`: the `wins`, on how many `days`, and how far they look `thrown`."""
     gap = F.coalesce(of_winner("white_rating", "black_rating") - of_loser("white_rating", "black_rating"), F.lit(0))
     ends = both_ways(graph.edges.where(~is_self_loop()).select("src", "dst", "play_date", gap.alias("gap")))
     chance = tags.expected_points(F.when(F.col("forward"), F.col("gap")).otherwise(-F.col("gap")))
@@ -69,25 +75,37 @@ def _defeats(graph: PlayerGraph) -> Stored:
     on_one_sided_days = F.sum(F.when(_is_one_sided() & F.col("play_date").isNotNull(), F.col("wins")))
     # The extra unit of variance keeps a single upset from counting as a surprise.
     surprise = (wins - F.sum("expected")) / F.sqrt(F.sum("variance") + 1)
-    doubtful, certain = _SURPRISE_RANGE
-    beyond_ratings = F.least((surprise - doubtful) / (certain - doubtful), F.lit(1.0))
-    thrown = F.greatest(F.try_divide(on_one_sided_days, wins), beyond_ratings, F.lit(0.0))
-    return store(days.groupBy("src", "dst").agg(wins.alias("wins"), thrown.alias("thrown")).where("wins > 0"))
+    thrown = F.greatest(F.try_divide(on_one_sided_days, wins), _degree(surprise, _SURPRISE_RANGE))
+    totals = wins.alias("wins"), F.count_if(F.col("wins") > 0).alias("days"), thrown.alias("thrown")
+    return store(days.groupBy("src", "dst").agg(*totals).where("wins > 0"))
 
 
-def _ring_links(links: Stored) -> DataFrame:
-    """The `src` and `dst` of links on a ring.
+def _ring_links(defeats: Stored) -> DataFrame:
+    """The `src` and `dst` of repeated wins within a strongly connected group, and how much like a `ring` it is.
 
-    A loser can give a large share of its losses to only a few accounts, which bounds every search.
+    An account that mostly plays others is no member, so a hub does not tie rings to the rest of the graph.
+    Two accounts alone may just be rivals, and count only as far as their wins are crowded into few days.
     """
-    heavy = links.where((F.col("wins") >= _RING_WINS) & (F.col("loss_share") >= _RING_LOSS_SHARE)).frame
-    onward = store(heavy.groupBy(F.col("dst").alias("reached")).agg(F.collect_list("src").alias("next")))
-    paths = heavy.select("src", "dst", F.col("src").alias("reached"))
-    is_closed = F.col("reached") == F.col("dst")
-    for _ in range(_RING_SIZE - 1):
-        reached = F.explode(F.when(is_closed, F.array("reached")).otherwise(F.col("next")))
-        paths = lookup(paths, onward, ["reached"], "inner").select("src", "dst", reached.alias("reached"))
-    return paths.where(is_closed).select("src", "dst").distinct()
+    is_repeated, wins = F.col("wins") >= _RING_WINS, F.sum("wins")
+    members = store(
+        both_ways(defeats.frame)
+        .groupBy(F.col("src").alias("id"))
+        .agg(wins.alias("matches"), F.sum(F.when(is_repeated, F.col("wins"))).alias("repeated"))
+        .where(F.col("repeated") >= _CLOSURE_RANGE[0] * F.col("matches"))
+    )
+    links = store(RoleLookup(defeats.where(is_repeated), ["src", "dst"]).attach(members.select("id"), "id", "inner"))
+    labels = store(strong_labels(store(looped_rivalries(PlayerGraph(members.frame, links.frame)))))
+    labelled = RoleLookup(links, ["src", "dst"]).attach(labels, "id").withColumnRenamed("src_label", "label")
+    inside = store(labelled.where(F.col("label") == F.col("dst_label")))
+    groups = (
+        members.frame.join(labels.frame, "id")
+        .groupBy("label")
+        .agg(F.count("*").alias("members"), F.sum("matches").alias("matches"))
+        .join(inside.frame.groupBy("label").agg((2 * wins).alias("inside")), "label")
+    )
+    haste = F.when(F.col("members") == 2, 1 - F.col("days") / F.col("wins")).otherwise(1)
+    ring = _degree(F.col("inside") / F.col("matches"), _CLOSURE_RANGE) * haste
+    return lookup(inside, groups, ["label"]).select("src", "dst", ring.alias("ring"))
 
 
 @frees_scratch
@@ -96,7 +114,7 @@ def manipulation_scores(games: DataFrame) -> DataFrame:
 
     Strength score flows to a player from those they beat. `thrown_share`, `feeder_share` and `ring_share`
     are the parts of that inflow which come from runs of lopsided or improbable wins, from accounts that do
-    little but lose to this one, and from circles of traded wins. `manipulation_score` is the part that
+    little but lose to this one, and from closed groups that trade wins. `manipulation_score` is the part that
     is suspect on any ground, discounted while it rests on few games. It is a lead to follow up, not proof.
     """
     graph = player_graph(with_ratings(with_times(games)))
@@ -112,12 +130,11 @@ def manipulation_scores(games: DataFrame) -> DataFrame:
     links = store(
         lookup(defeats, records, ["dst"], "inner").select(
             *defeats.frame.columns,
-            loss_share.alias("loss_share"),
             (loss_share * F.col("strength")).alias("inflow"),
             ((loss_share >= _FEEDER_LOSS_SHARE) & (win_rate <= _FEEDER_WIN_RATE)).cast("double").alias("feeder"),
         )
     )
-    judged = links.frame.join(_ring_links(links).withColumn("ring", F.lit(1.0)), ["src", "dst"], "left")
+    judged = links.frame.join(_ring_links(defeats), ["src", "dst"], "left")
 
     def share_of_inflow(degree: Column) -> Column:
         return F.sum(degree * F.col("inflow")) / F.sum("inflow")

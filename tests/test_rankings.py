@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+from unittest import mock
 
 import pytest
 
 from gamerank.graph import pagerank
+from gamerank.graph.model import player_graph
 from gamerank.plans.scratch import store
 from gamerank.ranking import convergence
 from gamerank.ranking.manipulation import manipulation_scores
@@ -53,6 +56,15 @@ def test_many_iterations(spark):
     assert_rows(rank_players(games_frame(spark, TEN_GAMES), 52), brute_force.ranking(TEN_GAMES, 52))
 
 
+def test_any_number_of_iterations_is_run_up_to_a_measured_fixed_point(spark):
+    rows = [game(f"p{place}", f"p{place + step}") for place in range(8) for step in (1, 2)]
+    lengths = {"short": 3, "long": 500, "endless": 999_999_999}
+    walks = {name: pagerank.Walk(iterations) for name, iterations in lengths.items()}
+    scores = pagerank.pagerank(player_graph(games_frame(spark, rows)), walks)
+    for name, iterations in lengths.items():
+        assert_rows(scores.select("name", name), [row[:2] for row in brute_force.ranking(rows, min(iterations, 500))])
+
+
 def test_scores_survive_the_loss_of_cached_edges_and_shuffle_files(spark, monkeypatch):
     environment, losses = spark._jsc.sc().env(), []
 
@@ -92,16 +104,17 @@ def test_settled_scores_are_within_the_tolerance(spark, awkward_dir, tmp_path, a
 
 
 def test_a_stopped_run_continues_from_its_progress(spark, small_dir, tmp_path, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     games = raw_games(spark, small_dir)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(convergence, "_is_within", stop)
+        patch.setattr(convergence, "_is_within", mock.Mock(side_effect=[False, InterruptedError]))
         convergence.rank_until_settled(games, str(tmp_path))
     saved = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
 
+    monkeypatch.setattr(convergence, "_is_within", laps := mock.Mock(wraps=convergence._is_within))
     settled = convergence.rank_until_settled(games, str(tmp_path))
+    resumed_laps = laps.call_count
+    convergence.rank_until_settled(games, str(tmp_path / "afresh"))
+    assert resumed_laps < laps.call_count - resumed_laps and len(list((tmp_path / "afresh").iterdir())) == 1
     assert saved and all(path.stat().st_mtime_ns == written for path, written in saved.items())
     assert_rows(settled, brute_force.ranking(read_table(small_dir, "raw_games"), 300), tolerance=1e-3)
 
@@ -132,3 +145,15 @@ def test_arranged_ranks_score_above_honest_ones(spark, either_size):
     }
     assert scored["booster"].thrown_share == scored["farmer"].feeder_share == scored["ring0"].ring_share == 1
     assert max(scored[name].manipulation_score for name in honest) < 0.1
+
+
+def test_rings_of_any_size_are_found_and_two_friends_are_not_one(spark):
+    # The accounts and their cheating are made up for the test.
+    rings = [(f"{size}-{n}", f"{size}-{(n + 1) % size}") for size in (6, 12) for n in range(size)]
+    traded = [*rings, *itertools.permutations([f"trader{n}" for n in range(7)], 2)]
+    pairs = [*traded, ("ann", "bob"), ("bob", "ann")]
+    rows = [game(*pair, utc_date=f"2024.0{month}.10") for pair in pairs for month in range(1, 7)]
+    rows += [game("bot", f"guest{n}", "0-1") for n in range(200)] + [game("bot", "6-0"), game("6-0", "bot")] * 3
+
+    scores = manipulation_scores(games_frame(spark, rows)).where("manipulation_score > 0.5").select("name")
+    assert_rows(scores, zip({name for pair in traded for name in pair}))
