@@ -69,25 +69,33 @@ def _lower_estimates(adjacency: Adjacency, final: DataFrame, state: DataFrame) -
         .agg(F.count_if(~is_self_loop()).alias("neighbours"), F.bool_or(is_self_loop()).alias("is_own"))
         .withColumn("supported", F.least("core", at_least_as_high))
         .groupBy(F.col("dst").alias("id"))
-        .agg(F.max("supported").alias("core"), F.max(F.when(F.col("is_own"), F.col("core"))).alias("was"))
+        .agg(
+            F.max("supported").alias("core"),
+            F.max(F.when(F.col("is_own"), F.col("core"))).alias("was"),
+            (F.sum("neighbours") + 1).alias("links"),
+        )
     )
 
 
-def _open_levels(estimates: DataFrame) -> list[int]:
-    """Every k that some estimate has just fallen below. An h-index is at most the square root of twice the links."""
-    fallen = estimates.where(F.col("core") < F.col("was"))
-    return [level for (level,) in fallen.select(F.explode(F.sequence(F.col("core") + 1, "was"))).distinct().collect()]
+def _open_levels(estimates: DataFrame) -> dict[int, int]:
+    """Every k that some estimate has just fallen below, with the number of links to the players still at k.
+
+    An h-index is at most the square root of twice the links, which bounds the levels.
+    """
+    is_own = F.col("level") == F.col("core")
+    passed = estimates.withColumn("level", F.explode(F.sequence("core", "was"))).groupBy("level")
+    levels = passed.agg(F.sum(F.when(is_own, F.col("links"))).alias("links"), F.some(~is_own).alias("is_open"))
+    return dict(levels.where("is_open AND links > 0").select("level", "links").collect())
 
 
-def _close_levels(links: Stored, state: DataFrame, final: DataFrame, open_before: int) -> tuple[Stored, list[int]]:
-    """Lower estimates until half of the levels that were open before, or else at the first look, have closed."""
+def _close_levels(links: Stored, state: DataFrame, final: DataFrame) -> tuple[Stored, list[int]]:
+    """Lower estimates until at most half of the links lead to players whose level is still open."""
     with open_adjacency(links) as adjacency:
         while True:
             estimates = store(repeat(partial(_lower_estimates, adjacency, final), state))
             state, levels = estimates.frame, _open_levels(estimates.frame)
-            open_before = open_before or len(levels)
-            if 2 * len(levels) <= open_before:
-                return estimates.select("id", "core"), levels
+            if 2 * sum(levels.values()) <= links.rows:
+                return estimates.select("id", "core"), list(levels)
 
 
 @frees_scratch
@@ -96,19 +104,19 @@ def core_numbers(graph: PlayerGraph) -> DataFrame:
 
     Estimates start at the number of opponents and fall to the h-index of the neighbours' estimates until
     none changes (Montresor, De Pellegrini and Miorandi, "Distributed k-core decomposition", 2013). Once a step
-    takes no estimate below k, none ever will. The players at such levels are final, so the slow end of the
-    search runs only on the links to the others.
+    takes no estimate below k, none ever will. The players at such levels are final, and the links to them are
+    dropped whenever they are half of all, so no step costs more than twice what is still unsettled.
     """
     links = store(looped_rivalries(graph).select("src", "dst"))
     opponents = links.frame.groupBy(F.col("src").alias("id")).agg((F.count("*") - 1).alias("opponents"))
     final = Stored.empty(graph.sparkSession, "id bigint, core bigint").frame
-    estimates, levels = _close_levels(links, opponents.withColumnRenamed("opponents", "core"), final, 0)
+    estimates, levels = _close_levels(links, opponents.withColumnRenamed("opponents", "core"), final)
     while levels:
         is_open = F.col("core").isin(levels)
         final, rest = final.unionByName(estimates.frame.where(~is_open)), estimates.where(is_open)
         links = store(lookup(links, rest.select(F.col("id").alias("dst")), ["dst"], "inner"))
         senders = links.frame.select(F.col("src").alias("id")).distinct()
         final_neighbours = store(final.join(senders, "id", "left_semi")).frame
-        estimates, levels = _close_levels(links, rest.frame, final_neighbours, len(levels))
+        estimates, levels = _close_levels(links, rest.frame, final_neighbours)
     cores = final.unionByName(estimates.frame)
     return graph.attach(opponents.join(cores, "id")).select("name", "opponents", F.col("core").cast("int"))

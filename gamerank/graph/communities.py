@@ -8,7 +8,8 @@ everyone does not pull everyone into one community.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,8 @@ from gamerank.plans.skew import RoleLookup, lookup, with_group_aggregates
 
 # Only some vertices may move in a sweep; if all did, neighbours would keep swapping communities.
 _MOVING_PERCENT = 70
-# A community joins another only if it plays this share of its games against it. On a large graph modularity
-# alone would lump together clubs that have hardly met.
-_MERGING_SHARE = 0.1
+# A gain in modularity, which is at most 1, counts from this size on.
+_LEAST_GAIN = 1e-3
 
 
 def _sum_games(links: DataFrame) -> Stored:
@@ -32,58 +32,75 @@ def _sum_games(links: DataFrame) -> Stored:
     return store(summed, {"total": F.sum("games")})
 
 
-def _choose_communities(links: Stored, sweeps: int, resolution: float, least_share: float = 0.0) -> Stored:
-    """The `label` of each vertex of symmetric `links` with self-loops, after some sweeps of moves.
+def _choose_communities(links: Stored, resolution: float, least_share: float) -> tuple[Stored, float]:
+    """The `label` of each vertex of symmetric `links` with self-loops, and the modularity that those labels have.
 
-    A vertex's `degree` counts its games, and a community's `volume` those of all its vertices.
+    Sweeps of moves go on until one is measured to gain nothing. A vertex's `degree` counts its games, and a
+    community's `volume` those of all its vertices.
     """
     total = links.metrics["total"] or 1
     state = links.frame.groupBy(F.col("src").alias("id")).agg(F.sum("games").alias("volume"))
     state = state.withColumn("label", F.col("id"))
     offer = (
         F.sum(F.when(is_self_loop(), 0).otherwise(F.col("games"))).alias("games"),
+        F.sum("games").alias("with_own_games"),
         F.bool_or(is_self_loop()).alias("is_own"),
         F.max("degree").alias("degree"),
         F.max("volume").alias("volume"),
     )
-    others_volume = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
-    gain = F.col("games") - resolution * F.col("degree") * (others_volume / total)
+    is_own, by_chance = F.col("is_own"), resolution * F.col("degree") / total
+    gain = F.col("games") - by_chance * (F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0))
+    choice = (
+        F.max(F.when(is_own, F.col("label"))).alias("label"),
+        F.max_by("label", F.struct(gain, "is_own", "label")).alias("wanted"),
+        F.max("degree").alias("degree"),
+        F.max(F.when(is_own, F.col("with_own_games") - by_chance * F.col("volume"))).alias("surplus"),
+        (F.max(gain) - F.max(F.when(is_own, gain))).alias("promise"),
+    )
+    measures = {"modularity": F.sum("surplus") / total, "promise": 2 * F.sum("promise") / total}
 
+    best, best_modularity, vain_sweeps = None, -math.inf, 0
     with open_adjacency(with_group_aggregates(links, ["dst"], {"degree": F.sum("games")})) as adjacency:
-        for sweep in range(sweeps):
-            may_move = F.pmod(F.xxhash64("dst", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
-            offers = adjacency.send(state).where(is_self_loop() | may_move).groupBy("dst", "label").agg(*offer)
-            offers = offers.where(F.col("is_own") | (F.col("games") >= least_share * F.col("degree")))
-            labels = store(
-                offers.groupBy(F.col("dst").alias("id")).agg(
-                    F.max_by("label", F.struct(gain, "is_own", "label")).alias("label"),
-                    F.max("degree").alias("degree"),
-                )
-            )
-            state = with_group_aggregates(labels, ["label"], {"volume": F.sum("degree")}).drop("degree")
-    return labels.select("id", "label")
+        for sweep in itertools.count():
+            offers = adjacency.send(state).groupBy("dst", "label").agg(*offer)
+            offers = offers.where(is_own | (F.col("games") >= least_share * F.col("degree")))
+            choices = store(offers.groupBy(F.col("dst").alias("id")).agg(*choice), measures)
+            modularity, promise = (choices.metrics[name] or 0.0 for name in measures)
+            vain_sweeps = 0 if modularity >= best_modularity + _LEAST_GAIN else vain_sweeps + 1
+            if modularity > best_modularity:
+                best, best_modularity = choices.select("id", "label"), modularity
+            # Moves made at once can cancel out, so a sweep in vain is tried again while enough is still promised.
+            if promise * (1 - _MOVING_PERCENT / 100) ** vain_sweeps < _LEAST_GAIN:
+                return best, best_modularity
+            may_move = F.pmod(F.xxhash64("id", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
+            label = F.when(may_move, F.col("wanted")).otherwise(F.col("label")).alias("label")
+            moved = with_group_aggregates(choices.select("id", label, "degree"), ["label"], {"volume": F.sum("degree")})
+            state = moved.drop("degree")
 
 
 @frees_scratch
-def find_communities(games: DataFrame, sweeps: Sequence[int] = (8, 3), resolution: float = 1.0) -> DataFrame:
+def find_communities(games: DataFrame, resolution: float = 1.0, merging_share: float = 0.1) -> DataFrame:
     """Each player's `community`, named after its first member, from games of every kind.
 
-    `inside_share` is the part of the members' games that they played against each other. `sweeps` gives the
-    effort for each level of merging, and a higher `resolution` makes communities smaller.
+    `inside_share` is the part of the members' games that they played against each other. Communities merge, level
+    after level, for as long as that gains modularity, but one joins another only if it plays `merging_share` of its
+    games against it: on a large graph modularity alone would lump together clubs that have hardly met. A higher
+    `resolution` makes communities smaller.
     """
-    if not sweeps or min(sweeps) < 1:
-        raise ValueError("every level needs at least one sweep")
     vertices, id_of = number_players(games)
     meetings = two_player_games(games).select(id_of(F.col("white")).alias("src"), id_of(F.col("black")).alias("dst"))
     player_links = _sum_games(with_self_loops(both_ways(meetings).withColumn("games", F.lit(1)), vertices))
     ends = RoleLookup(player_links, ["src", "dst"])
 
-    labels = _choose_communities(player_links, sweeps[0], resolution)
-    for level_sweeps in sweeps[1:]:
+    labels, modularity = _choose_communities(player_links, resolution, 0.0)
+    while True:
         merged = ends.attach(labels, "id").withColumns({"src": F.col("src_label"), "dst": F.col("dst_label")})
-        parents = _choose_communities(_sum_games(merged), level_sweeps, resolution, _MERGING_SHARE)
+        parents, merged_modularity = _choose_communities(_sum_games(merged), resolution, merging_share)
+        if merged_modularity < modularity + _LEAST_GAIN:
+            break
         parents = parents.select(F.col("id").alias("label"), F.col("label").alias("parent"))
         labels = store(lookup(labels, parents, ["label"]).select("id", F.col("parent").alias("label")))
+        modularity = merged_modularity
 
     is_inside = F.col("src_label") == F.col("dst_label")
     members = (

@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamerank.graph.adjacency import is_self_loop, open_adjacency, own, until_settled, with_self_loops
+from gamerank.graph.adjacency import open_adjacency, own, with_self_loops
 from gamerank.graph.model import PlayerGraph
-from gamerank.plans.scratch import frees_scratch, store
+from gamerank.plans.scratch import Stored, frees_scratch, store
+from gamerank.plans.skew import lookup
 
 # 2^11 registers per sketch give a standard error of about 2%.
 _SKETCH_PRECISION = 11
+# A hop reads the players found so far twice, which doubles the plan, so it is cut after a few.
+_HOPS_PER_CUT = 3
+
+
+def _spread(arcs: Stored, frontier: DataFrame, distance: int) -> Stored:
+    """The players at some `distance`, and those a few hops farther. Each hop sends from the last one's finds alone."""
+    reached = frontier
+    with open_adjacency(arcs) as adjacency:
+        for hop in range(distance, distance + _HOPS_PER_CUT):
+            sent = adjacency.send(reached.where(F.col("distance") == hop))
+            arrivals = sent.select(F.col("dst").alias("id"), (F.col("distance") + 1).alias("distance"))
+            reached = reached.unionByName(arrivals).groupBy("id").agg(F.min("distance").alias("distance"))
+        return store(reached, {"farthest": F.max("distance")})
 
 
 @frees_scratch
@@ -23,22 +39,26 @@ def distance_to_champion(graph: PlayerGraph) -> DataFrame:
     champion = [row.id for row in graph.vertices.join(wins, "id", "left").orderBy(F.desc("count"), "name").take(1)]
     is_champion = F.col("id").isin(champion)
 
-    hops = F.col("distance") + (~is_self_loop()).cast("int")
-    aggregates = F.min(hops).alias("distance"), own("distance").isNull().alias("changed")
-    # The search runs backwards from the champion. Its state holds only the players found so far.
-    with open_adjacency(with_self_loops(graph.reverse().arcs(), graph.vertices)) as beaten_by:
-        found = until_settled(
-            graph.vertices.where(is_champion).select("id", F.lit(0).alias("distance"), F.lit(True).alias("changed")),
-            lambda state: beaten_by.gather(state, *aggregates, only=is_self_loop() | F.col("changed")),
-        )
-        nearest = F.min(F.struct("distance", "name"))
-        distance = F.min(hops)
-        routes = beaten_by.gather(
-            found.frame.join(graph.vertices, "id"),
-            distance.alias("distance"),
-            F.when(distance > 0, nearest["name"]).alias("via"),
-        )
-        return store(graph.attach(routes)).frame
+    # The search runs backwards from the champion, on the arcs to players who have not been found yet.
+    all_arcs = arcs = store(graph.reverse().arcs())
+    found = frontier = graph.vertices.where(is_champion).select("id", F.lit(0).alias("distance"))
+    for searched in itertools.count(0, _HOPS_PER_CUT):
+        reached = _spread(arcs, frontier, searched)
+        found = found.unionByName(reached.frame.where(F.col("distance") > searched))
+        if reached.metrics["farthest"] != searched + _HOPS_PER_CUT:
+            break
+        frontier = reached.frame.where(F.col("distance") == reached.metrics["farthest"])
+        marked = lookup(arcs, reached.select(F.col("id").alias("dst"), "distance"), ["dst"])
+        arcs = store(marked.where(F.col("distance").isNull()).select("src", "dst"))
+
+    nearest, own_distance = F.min(F.struct("distance", "name")), F.when(is_champion, 0).otherwise(F.col("distance"))
+    routes = (
+        lookup(all_arcs, found.join(graph.vertices, "id").withColumnRenamed("id", "src"), ["src"], "inner")
+        .groupBy(F.col("dst").alias("id"))
+        .agg((nearest["distance"] + 1).alias("distance"), nearest["name"].alias("via"))
+        .where(~is_champion)
+    )
+    return graph.vertices.join(routes, "id", "left").select("name", own_distance.alias("distance"), "via")
 
 
 @frees_scratch

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 from collections import defaultdict
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,15 @@ def test_a_long_tail_is_peeled_off_a_clique(spark):
     assert_rows(cores.groupBy("core").count(), [(4, 5), (1, 22)])
 
 
+@pytest.mark.parametrize(("module", "job"), [(cohesion, "core_numbers"), (reach, "distance_to_champion")])
+def test_late_steps_along_a_tail_leave_the_edges_of_a_dense_core_alone(spark, monkeypatch, module, job):
+    core = [game(*pair) for pair in itertools.permutations(["c000", *(f"core{n}" for n in range(29))], 2)]
+    monkeypatch.setattr(module, "open_adjacency", opened := mock.Mock(wraps=module.open_adjacency))
+    getattr(module, job)(player_graph(games_frame(spark, [*core, *_chain(8)])))
+    first, *later = (call.args[0].rows for call in opened.call_args_list)
+    assert first > len(core) and later and max(later) < 30
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 def test_reach_is_exact_for_one_win_and_close_for_more(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -110,3 +120,10 @@ def test_clubs_are_found_although_a_bot_plays_everyone(spark, either_size):
     assert all((min(names), len(names)) == label for label, names in found.items())
     without_bot = [names - {"bot"} for names in found.values() if names != {"bot"}]
     assert sorted(without_bot, key=min) == [{""}, *clubs, {"idle"}]
+
+
+def test_most_sample_players_get_a_close_knit_community_and_none_swallows_the_rest(spark, medium_dir):
+    rows = communities.find_communities(raw_games(spark, medium_dir)).collect()
+    assert sum(row.inside_share > 0.5 for row in rows) >= 0.25 * len(rows)
+    assert sum(row.inside_share > 0.35 for row in rows) >= 0.9 * len(rows)
+    assert max(row.members for row in rows) < 0.2 * len(rows)
