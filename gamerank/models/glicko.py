@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamerank.functions import tags
-from gamerank.operators.games import dated_games, scored_games, two_player_games
-from gamerank.plans.scratch import Stored, frees_scratch, store
+from gamerank.operators.games import dated_games, players, scored_games, two_player_games
+from gamerank.plans.scratch import Stored, frees_scratch, scratch_path, store_by
 from gamerank.plans.skew import RoleLookup
 
 INITIAL_RATING = 1500.0
@@ -19,10 +19,10 @@ VARIANCE_PER_MONTH = 2500.0
 LARGEST_MONTHLY_CHANGE = 400.0
 
 _Q = math.log(10) / 400
-_STANDINGS_SCHEMA = "name string, month_no int, games bigint, rating double, variance double"
+_STANDINGS_SCHEMA = "name string, month_no int, next_month int, games bigint, rating double, variance double"
 
 
-def _entering(prefix: str = "") -> tuple[Column, Column]:
+def _entering(prefix: str) -> tuple[Column, Column]:
     """The rating and variance with which a player enters a month. A newcomer has none stored."""
     rating, variance = F.col(f"{prefix}rating"), F.col(f"{prefix}variance")
     return F.coalesce(rating, F.lit(INITIAL_RATING)), F.least(variance, F.lit(INITIAL_VARIANCE))
@@ -30,10 +30,11 @@ def _entering(prefix: str = "") -> tuple[Column, Column]:
 
 def _evidence(own: str, other: str, points: Column) -> Column:
     """What a month's games against one opponent say about the player on side `own`."""
-    (rating, _), (other_rating, other_variance) = _entering(f"{own}_"), _entering(f"{other}_")
+    (rating, variance), (other_rating, other_variance) = _entering(f"{own}_"), _entering(f"{other}_")
     trust = 1 / F.sqrt(1 + 3 * (_Q / math.pi) ** 2 * other_variance)
     expected = tags.expected_points(trust * (rating - other_rating))
-    return F.struct(F.col(own).alias("name"), points.alias("points"), trust.alias("trust"), expected.alias("expected"))
+    player = F.col(own).alias("name"), rating.alias("rating"), variance.alias("variance")
+    return F.struct(*player, points.alias("points"), trust.alias("trust"), expected.alias("expected"))
 
 
 class _MonthlyUpdate:
@@ -45,49 +46,49 @@ class _MonthlyUpdate:
             F.array(_evidence("white", "black", points), _evidence("black", "white", games - points))
         )
         self._totals = [
-            *(F.max(column).alias(column) for column in ("month_no", "rating", "variance")),
+            *(F.max(column).alias(column) for column in ("month_no", "next_month", "rating", "variance")),
             F.sum(games).alias("games"),
             F.sum(games * trust * trust * expected * (1 - expected)).alias("information"),
             F.sum(trust * (points - games * expected)).alias("surprise"),
         ]
-        rating, variance = _entering()
+        rating, variance = F.col("rating"), F.col("variance")
         new_variance = 1 / (1 / variance + _Q**2 * F.col("information"))
         change = _Q * new_variance * F.col("surprise")
         new_rating = rating + F.signum(change) * F.least(F.abs(change), F.lit(LARGEST_MONTHLY_CHANGE))
-        # Both are null for a player without games this month, whose standing then stays as it is.
-        self._standing = [
-            F.coalesce(new_rating, rating).alias("rating"),
-            F.coalesce(new_variance, variance).alias("variance"),
-        ]
+        self._standing = [new_rating.alias("rating"), new_variance.alias("variance")]
 
-    def __call__(self, entering: Stored, pairings: Stored) -> Stored:
+    def __call__(self, entering: Stored, pairings: Stored, schedule: Stored) -> DataFrame:
         facing = RoleLookup(pairings, ["white", "black"]).attach(entering, "name")
-        evidence = facing.select("month_no", "games", self._evidence)
-        totals = evidence.unionByName(entering.frame, allowMissingColumns=True).groupBy("name").agg(*self._totals)
-        return store(totals.select("name", "month_no", "games", *self._standing))
+        evidence = facing.select("games", self._evidence)
+        totals = evidence.unionByName(schedule.frame, allowMissingColumns=True).groupBy("name").agg(*self._totals)
+        return totals.select("name", "month_no", "next_month", "games", *self._standing)
 
 
 @frees_scratch
 def monthly_ratings(games: DataFrame) -> DataFrame:
     """Each player's `rating` and `deviation` after every month in which they played.
 
-    Months follow one another, but within a month all players are updated in parallel, and each month
-    reads only its own games.
+    Months follow one another, but within a month all players are updated in parallel. Each standing is marked
+    with its player's `next_month`, so a month reads only its own games and the standings of its own players.
     """
-    pairings = store(
+    spark = games.sparkSession
+    pairings, pairings_by_month = store_by(
         dated_games(scored_games(two_player_games(games)))
         .groupBy("white", "black", "month_no")
-        .agg(F.count("*").alias("games"), F.sum(tags.white_points()).alias("points"))
-        .sortWithinPartitions("month_no"),
-        {"months": F.collect_set("month_no")},
+        .agg(F.count("*").alias("games"), F.sum(tags.white_points()).alias("points")),
+        "month_no",
     )
-    months, update = sorted(pairings.metrics["months"]), _MonthlyUpdate()
-    standings = Stored.empty(games.sparkSession, _STANDINGS_SCHEMA)
-    history = [standings.frame]
-    for month_before, month_no in zip([*months[:1], *months], months):
-        grown = F.col("variance") + VARIANCE_PER_MONTH * (month_no - month_before)
-        entering = standings.select("name", "rating", grown.alias("variance"))
-        standings = update(entering, pairings.where(F.col("month_no") == month_no))
-        history.append(standings.frame)
-    played = reduce(DataFrame.union, history).dropna(subset="games").withColumn("deviation", F.sqrt("variance"))
+    next_month = F.lead("month_no").over(Window.partitionBy("name").orderBy("month_no"))
+    _, schedules = store_by(players(pairings, ["month_no"]).withColumn("next_month", next_month), "month_no")
+
+    update, folder = _MonthlyUpdate(), scratch_path(spark, "standings")
+    grown = F.col("variance") + VARIANCE_PER_MONTH * (F.col("next_month") - F.col("month_no"))
+    history = Stored.empty(spark, _STANDINGS_SCHEMA).frame
+    for month_no, schedule in sorted(schedules.items()):
+        returning = history.where(F.col("next_month") == month_no).select("name", "rating", grown.alias("variance"))
+        # The month's schedule has all of these names, so its measured size bounds theirs.
+        standings = update(replace(schedule, frame=returning), pairings_by_month[month_no], schedule)
+        standings.sortWithinPartitions("next_month").write.parquet(folder, "append")
+        history = spark.read.schema(_STANDINGS_SCHEMA).parquet(folder)
+    played = history.withColumn("deviation", F.sqrt("variance"))
     return played.select("name", tags.month_label().alias("month"), "games", "rating", "deviation")
