@@ -10,11 +10,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamerank.plans.scratch import Stored, frees_scratch, store
-from gamerank.plans.skew import RoleLookup, lookup, shuffle_partitions
+from gamerank.plans.skew import RoleLookup, lookup, shuffle_partitions, with_group_aggregates
 
 # The chance of missing a pair that is exactly at the threshold; more similar pairs are missed far less.
 _MISS_RATE = 0.005
@@ -22,12 +22,8 @@ _MISS_RATE = 0.005
 _BLOCK_SIZE = 256
 
 
-def _band_keys(tokens: str, repertoires: int, threshold: float) -> Column:
-    """The MinHash band keys of a non-empty array of hashes. Similar arrays very likely share a key.
-
-    Bands get longer as repertoires get more numerous, which keeps chance collisions per repertoire low.
-    """
-    rows = max(4, math.ceil(math.log10(max(repertoires, 1))))
+def _band_keys(tokens: str, rows: int, threshold: float) -> Column:
+    """The keys of bands of `rows` MinHashes of a non-empty array of hashes. Similar arrays very likely share one."""
     bands = 1 if threshold == 1 else math.ceil(math.log(_MISS_RATE) / math.log(1 - threshold**rows))
 
     def keys_of(token_lists: pa.Array) -> pa.Array:
@@ -59,34 +55,35 @@ def _may_be_similar(a: Column, b: Column, threshold: float) -> Column:
     return (sizes - differing) / (sizes + differing) >= threshold
 
 
-def _candidates(repertoires: Stored, threshold: float) -> DataFrame:
+def _candidates(repertoires: Stored, threshold: float, band_rows: int) -> DataFrame:
     """The pairs of repertoire ids, `a` before `b`, that share a band key and `_may_be_similar`.
 
     Popular openings crowd some keys. The test is part of the join, so few chance meetings are emitted.
     """
     spread = repertoires.frame.repartition(shuffle_partitions(repertoires.frame.sparkSession), "id")
     outline = F.struct("id", F.size("tokens").alias("size"), "bitmap")
-    bucket = Window.partitionBy("key").orderBy("id")
+    keyed = store(
+        spread.select(outline.alias("a"), _band_keys("tokens", band_rows, threshold).alias("keys"))
+        .select("a", F.explode("keys").alias("key"))
+    )
     members = store(
-        spread.select("id", outline.alias("a"), _band_keys("tokens", repertoires.rows, threshold).alias("keys"))
-        .select("id", "a", F.explode("keys").alias("key"))
-        .withColumns({"place": F.row_number().over(bucket), "next": F.lead("id").over(bucket)})
-        .where((F.col("place") > 1) | F.col("next").isNotNull())
-        .select("key", "a", F.floor(F.col("place") / _BLOCK_SIZE).alias("block"))
+        with_group_aggregates(keyed, ["key"], {"holders": F.count("*")})
+        .where(F.col("holders") > 1)
+        .select("key", "a", F.pmod("a.id", F.ceil(F.col("holders") / _BLOCK_SIZE)).alias("block"))
     ).frame
     visitors = members.select("key", F.col("a").alias("b"), _blocks_through(F.col("block")).alias("block"))
     return (
         visitors.join(members.hint("merge"), ["key", "block"])
-        .where((F.col("a.id") < F.col("b.id")) & _may_be_similar(F.col("a"), F.col("b"), threshold))
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+        .where((F.col("a.id") != F.col("b.id")) & _may_be_similar(F.col("a"), F.col("b"), threshold))
+        .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
         .distinct()
     )
 
 
-def _similar(repertoires: Stored, threshold: float) -> DataFrame:
+def _similar(repertoires: Stored, threshold: float, band_rows: int) -> DataFrame:
     """The `_candidates` that reach the threshold, and each repertoire of several owners paired with itself."""
     with_itself = repertoires.frame.where(F.col("owners") > 1).select(F.col("id").alias("a"), F.col("id").alias("b"))
-    candidates = store(_candidates(repertoires, threshold).unionByName(with_itself))
+    candidates = store(_candidates(repertoires, threshold, band_rows).unionByName(with_itself))
     shared = F.col("shared_openings")
     return (
         RoleLookup(candidates, ["a", "b"])
@@ -98,11 +95,14 @@ def _similar(repertoires: Stored, threshold: float) -> DataFrame:
 
 
 @frees_scratch
-def similar_repertoires(games: DataFrame, threshold: float = 0.5, min_openings: int = 8) -> DataFrame:
+def similar_repertoires(
+    games: DataFrame, threshold: float = 0.5, min_openings: int = 8, band_rows: int = 4
+) -> DataFrame:
     """Nearly all pairs of players whose sets of openings have a Jaccard `similarity` of at least `threshold`.
 
     No other pair is returned, and the numbers given for a pair are exact. A repertoire is one row, which the
-    few thousand named openings bound however many games its player has.
+    few thousand named openings bound however many games its player has. More `band_rows` mean fewer chance
+    candidates and more keys per repertoire.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -123,7 +123,7 @@ def similar_repertoires(games: DataFrame, threshold: float = 0.5, min_openings:
     owners = lookup(players.select("id", "name"), repertoires.select("id", "blocks"), ["id"], "inner")
     owners = owners.select("id", F.pmod(F.xxhash64("name"), F.col("blocks")), "name")
 
-    pairs = _similar(repertoires, threshold)
+    pairs = _similar(repertoires, threshold, band_rows)
     for role in ("a", "b"):
         pairs = pairs.withColumn("block", _blocks_through(F.col(f"{role}_blocks") - 1))
         pairs = pairs.join(owners.toDF(role, "block", f"{role}_name").hint("merge"), [role, "block"])
