@@ -1,16 +1,60 @@
-"""What the movetext says beyond the moves: how the game ended, and what the clocks showed."""
+"""What the movetext says: the moves, the opening that they follow, how the game ended, and what the clocks showed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamerank.functions import pgn, tags
 from gamerank.functions.evaluation import computed_once
+from gamerank.plans.scratch import frees_scratch, store
+from gamerank.plans.skew import lookup
 from gamerank.sources.lines import LineTable
 
 # A player is short of time with less than this percentage of the starting clock.
 _SHORT_OF_TIME_PERCENT = 10
+_FIRST_PLIES = 12
+
+
+def half_moves(table: LineTable) -> DataFrame:
+    """One row per `ply` of every game, with its `move`, `annotation` and `clock_seconds`."""
+    pieces = table.movetexts({}).select("line_id", F.posexplode(pgn.move_pieces("movetext")).alias("place", "piece"))
+    return pieces.select("line_id", (F.col("place") + 1).alias("ply"), *pgn.move_columns(F.col("piece")))
+
+
+def _line_of_play(depth: Column | int) -> Column:
+    """A 128-bit digest of a game's first moves."""
+    return F.unhex(F.md5(F.array_join(F.slice("moves", 1, depth), " "))).alias("line_of_play")
+
+
+@frees_scratch
+def classify_openings(games: DataFrame) -> DataFrame:
+    """For each game whose `eco` is no code, the `depth` to which some coded game follows its `movetext`.
+
+    `eco` becomes the commonest code of the games that do, the smallest on ties, or null at depth 0. Depths are tried
+    in ranges that double, and only games that still share a line of play with one of the other kind go on.
+    """
+    eco, depth = F.col("eco"), F.col("depth")
+    code = F.when(eco.rlike(r"\A[A-E][0-9]{2}\z"), eco).alias("eco")
+    uncoded = {"uncoded": F.count_if(eco.isNull())}
+    moves = F.transform(pgn.move_pieces("movetext"), pgn.bare_move).alias("moves")
+    left = store(games.select("line_id", code, moves), uncoded)
+    found = left.frame.where(eco.isNull()).select("line_id", F.lit(0).alias("depth"), "eco")
+    first, last = 1, _FIRST_PLIES
+    while left.metrics["uncoded"]:
+        depths = F.explode(F.sequence(F.lit(first), F.least(F.size("moves"), F.lit(last))))
+        lines = left.frame.where(F.size("moves") >= first).withColumn("depth", depths)
+        votes = lines.dropna(subset="eco").groupBy(_line_of_play(depth), "eco").count()
+        codes = votes.groupBy("line_of_play").agg(F.min_by("eco", F.struct(-F.col("count"), "eco")).alias("eco"))
+        asked = lines.where(eco.isNull()).select("line_id", "depth", _line_of_play(depth))
+        matched = store(lookup(asked, codes, ["line_of_play"], "inner")).frame
+        found = found.unionByName(matched.drop("line_of_play"))
+
+        shared = matched.where(depth == last).select("line_of_play").distinct()
+        longer = left.where(F.size("moves") > last).select("*", _line_of_play(last))
+        left = store(lookup(longer, shared, ["line_of_play"], "inner").drop("line_of_play"), uncoded)
+        first, last = last + 1, 2 * last
+    return found.groupBy("line_id").agg(F.max("depth").alias("depth"), F.max_by("eco", "depth").alias("eco"))
 
 
 def contradicted_results(table: LineTable) -> DataFrame:

@@ -22,8 +22,9 @@ _ANY_TAG = r"\w+"
 _COMMENT = r"\{[^}]*\}?"
 # A move is a token that starts with a letter, less the judgement marks that end it.
 _MOVE = r"(?<![^ ])([A-Za-z](?:[^ ]*[^ !?])?)"
-# A numbered move whose comment gives the time left, as in: 12... Nf6 { [%clk 0:02:41] }
-_CLOCK_MARK = r"(\d{1,4})\.+ [^{}.]*\{[^{}]*\[%clk (\d{1,3}:\d\d:\d\d)"
+# A comment may give the time left, as in: { [%clk 0:02:41] }
+_COMMENT_WITH_CLOCK = r"\{(?:[^}]*?\[%clk (\d{1,3}:\d\d:\d\d)\])?[^}]*\}?"
+_REDUCED_CLOCK = r"\{([\d:]+)"
 
 
 def _header_line(tag_pattern: str) -> Column:
@@ -84,13 +85,46 @@ def closing_result(movetext: Column | str) -> Column:
     return F.when(last_token.isin(WHITE_WON, BLACK_WON, DRAWN, UNFINISHED), last_token)
 
 
+def _split_before(token_start: str, movetext: Column | str) -> Column:
+    """A movetext cut before each token that starts so. A comment shrinks to a brace and its first clock, if any."""
+    reduced = F.regexp_replace(movetext, _COMMENT_WITH_CLOCK, " {$1 ")
+    pieces = F.split(F.concat(F.lit(" "), reduced), f" (?={token_start})")
+    return F.filter(pieces, lambda _, place: place > 0)
+
+
+def _seconds(clock: Column) -> Column:
+    hours, minutes, seconds = F.substring_index(clock, ":", 1), F.substring(clock, -5, 2), F.substring(clock, -2, 2)
+    return hours.try_cast("int") * 3600 + minutes.try_cast("int") * 60 + seconds.try_cast("int")
+
+
+def move_pieces(movetext: Column | str) -> Column:
+    """One piece of a movetext per half-move: its token, and all up to the next move."""
+    return _split_before("[0-9.]*+[A-Za-z]", movetext)
+
+
+def _annotated_move(piece: Column) -> Column:
+    return F.ltrim(F.substring_index(piece, " ", 1), F.lit("0123456789."))
+
+
+def bare_move(piece: Column) -> Column:
+    """The move in one of the `move_pieces`, without a number joined to it or judgement marks."""
+    return F.rtrim(_annotated_move(piece), F.lit("!?"))
+
+
+def move_columns(piece: Column) -> list[Column]:
+    """The `move`, its `annotation` of judgement marks, and the first `clock_seconds` of one of the `move_pieces`."""
+    token, move = _annotated_move(piece), bare_move(piece)
+    clock_seconds = F.when(piece.contains("{"), _seconds(F.regexp_extract(piece, _REDUCED_CLOCK, 1)))
+    annotation = F.substr(token, F.length(move) + 1)
+    return [move.alias("move"), annotation.alias("annotation"), clock_seconds.alias("clock_seconds")]
+
+
 def clock_readings(movetext: Column | str) -> Column:
-    """An array with the `move_no` and `seconds_left` of each clock mark in a movetext."""
+    """An array with the `seconds_left` of each comment that has a clock mark, and the last `move_no` before it."""
 
-    def reading(move_no: Column, clock: Column) -> Column:
-        hours, minutes, seconds = F.substring_index(clock, ":", 1), F.substring(clock, -5, 2), F.substring(clock, -2, 2)
-        left = hours.cast("int") * 3600 + minutes.cast("int") * 60 + seconds.cast("int")
-        return F.struct(move_no.cast("int").alias("move_no"), left.alias("seconds_left"))
+    def readings(piece: Column) -> Column:
+        move_no = F.substring_index(piece, ".", 1).cast("int").alias("move_no")
+        clocks = F.regexp_extract_all(piece, F.lit(_REDUCED_CLOCK))
+        return F.transform(clocks, lambda clock: F.struct(move_no, _seconds(clock).alias("seconds_left")))
 
-    move_nos, clocks = (F.regexp_extract_all(movetext, F.lit(_CLOCK_MARK), group) for group in (1, 2))
-    return F.zip_with(move_nos, clocks, reading)
+    return F.flatten(F.transform(_split_before(r"\d{1,4}\.", movetext), readings))
