@@ -20,7 +20,7 @@ ARCHIVE_REVISION = 1
 
 
 def latest_deliveries(feed: DataFrame, columns: Sequence[str] = TAG_COLUMNS) -> DataFrame:
-    """Per site, the `DELIVERY_ORDER` and `columns` of its current delivery. The feed may be a stream."""
+    """Per site, the `DELIVERY_ORDER` and `columns` of its current delivery."""
     # This aggregate sorts its input, which is faster behind a hash than on addresses that all begin alike.
     by_site = feed.groupBy(F.xxhash64("site").alias("site_hash"), "site")
     return by_site.agg(F.max(F.struct(*DELIVERY_ORDER, *columns)).alias("row")).select("site", "row.*")
@@ -67,16 +67,23 @@ class GameStore:
         self._table.replace(archived, version=0)
 
     def merge(self, feed: DataFrame) -> None:
-        """Write the delivered games that are new or supersede the stored ones; the rest is not rewritten."""
-        stored = self._table.read_matching(feed, "site")
-        offered = latest_deliveries(feed, self._columns).join(
-            stored.select("site", F.struct("action", *DELIVERY_ORDER).alias("stored")), "site", "left"
+        """Write the `news` of some deliveries as the next version; the other games are not rewritten."""
+        self.write(self.news(feed), self._table.next_version())
+
+    def news(self, feed: DataFrame, before: int | None = None) -> DataFrame:
+        """The delivered games that are new or supersede the stored ones, each with the game that it `replaced`."""
+        stored = self._table.read_matching(feed, before)
+        replaced = stored.select("site", F.struct("action", *DELIVERY_ORDER, *self._columns).alias("replaced"))
+        offered = latest_deliveries(feed, self._columns).join(replaced, "site", "left")
+        supersedes = F.when(F.col("replaced.action") == "kept", F.col("revision") > ARCHIVE_REVISION).otherwise(
+            is_later_than(F.col("replaced"))
         )
-        supersedes = F.when(F.col("stored.action") == "kept", F.col("revision") > ARCHIVE_REVISION).otherwise(
-            is_later_than(F.col("stored"))
-        )
-        action = F.when(F.col("stored.action").isin("kept", "updated"), "updated").otherwise("inserted")
-        self._table.upsert(offered.where(supersedes).withColumn("action", action), self._table.next_version())
+        action = F.when(F.col("replaced.action").isin("kept", "updated"), "updated").otherwise("inserted")
+        return offered.where(supersedes).withColumn("action", action)
+
+    def write(self, news: DataFrame, version: int) -> None:
+        """Store `news` as the given version, unless it is written already."""
+        self._table.upsert(news, version)
 
     def games(self) -> DataFrame:
         """The current version of every game."""

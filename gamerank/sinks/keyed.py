@@ -3,100 +3,145 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from functools import reduce
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gamerank.plans import files
 from gamerank.plans.ordering import top_rows
-from gamerank.plans.scratch import Stored
+from gamerank.plans.scratch import Stored, store
+from gamerank.plans.skew import shuffle_partitions
 
 # An optional boolean column of an upsert that marks the keys to remove.
 DELETED = "deleted"
 
-_FOLDER = re.compile(r"(snapshot|changes)-([0-9]+)")
+_VERSION_FOLDER = re.compile(r"(?P<kind>snapshot|changes)-(?P<version>[0-9]+)-of-(?P<buckets>[0-9]+)")
+_PART_FOLDER = re.compile(r"_part=(?P<kind>whole|delta)(?P<bucket>[0-9]+)")
+
+
+class _Part(NamedTuple):
+    """A folder with one bucket's rows: all of them as of some version, or only that version's changes."""
+
+    folder: str
+    bucket: int
+    is_whole: bool
 
 
 class KeyedTable:
-    """A snapshot plus the changes since, one folder per numbered version.
+    """Rows in buckets by their first key column, written as one folder per numbered version.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table; every
-    `snapshot_every` versions the changes are folded into a new snapshot. A version counts once its write
-    has committed, which makes a stopped write invisible and a repeated one harmless. Folders older than
-    the latest snapshot are left for the owner to expire.
+    An upsert writes only its own rows and a lookup reads only the buckets that it asks for. A bucket is rewritten
+    when it has been changed `snapshot_every` times, and never while it is left alone. A new table gets as many
+    buckets as the session has shuffle partitions, and keeps them.
+
+    A version counts once its write has committed, which makes a stopped write invisible and a repeated one harmless.
+    What this object has written is removed once neither the last version nor the one before needs it. Folders of
+    earlier runs are never removed; `superseded` lists those that their owner may expire.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16
-    ):
-        self._spark, self._path, self._schema = spark, path, schema
-        self._keys, self._snapshot_every = list(keys), snapshot_every
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
+        self._spark, self._path, self._keys, self._snapshot_every = spark, path, list(keys), snapshot_every
         self._columns = StructType.fromDDL(schema).fieldNames()
+        self._stored_schema = f"{schema}, {DELETED} boolean, _version bigint"
+        self._buckets = next((int(found["buckets"]) for found in self._versions()), shuffle_partitions(spark))
+        self._written = files.OwnFolders(spark)
 
     def next_version(self) -> int:
         """The first version that has not been written."""
-        return max(self._live_folders(), default=-1) + 1
+        return next((int(found["version"]) + 1 for found in self._versions()), 0)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a version."""
-        folders = self._live_folders(before)
-        snapshots = [folder for folder in folders.values() if folder.startswith("snapshot")]
-        rows = self._load(snapshots, self._schema)
-        changes = [
-            self._load([folder], f"{self._schema}, {DELETED} boolean").withColumn("_version", F.lit(version))
-            for version, folder in folders.items()
-            if folder not in snapshots
-        ]
-        if not changes:
-            return rows
-        latest = reduce(DataFrame.unionByName, changes)
-        if len(changes) > 1:
-            latest = top_rows(latest, self._keys, [F.desc("_version")], 1, "_recency")
-        return self._merged(rows, latest)
-
-    def read_matching(self, wanted: DataFrame, on: str, before: int | None = None) -> DataFrame:
-        """The rows whose `on` value occurs in `wanted`. If that is small, the table is not shuffled."""
-        return self.read(before).join(wanted.select(on).distinct(), on, "left_semi")
+        """The current rows, or the rows as they stood before the last version."""
+        return self._rows(self._parts(before))
+
+    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows whose first key column has a value of `wanted`. If that is small, the table is not shuffled."""
+        parts, key = self._parts(before), self._keys[0]
+        buckets = self._buckets_of(wanted) if parts else ()
+        rows = self._rows([part for part in parts if part.bucket in buckets])
+        return rows.join(wanted.select(key).distinct(), key, "left_semi")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert, replace or remove `rows`, one per key, as the given version, unless it is written already."""
-        folders = self._live_folders()
-        if version <= max(folders, default=-1):
+        if version < self.next_version():
             return
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        if 0 < len(folders) < self._snapshot_every:
-            self._write(rows.select(*self._columns, DELETED), "changes", version)
-        else:
-            self._write(self._merged(self.read(), rows), "snapshot", version)
+        rows = rows.select(*self._columns, DELETED if DELETED in rows.columns else F.lit(False).alias(DELETED))
+        parts = self._parts()
+        depths = Counter(part.bucket for part in parts)
+        if due := {bucket for bucket, depth in depths.items() if depth >= self._snapshot_every}:
+            rows = store(rows).frame
+            due &= self._buckets_of(rows)
+            untouched = self._rows([part for part in parts if part.bucket in due]).join(rows, self._keys, "left_anti")
+            rows = rows.unionByName(untouched.withColumn(DELETED, F.lit(False)))
+        self._write(rows, "changes", version, deltas=depths.keys() - due)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table as the given version, unless it is written already."""
         if version >= self.next_version():
-            self._write(rows.select(*self._columns), "snapshot", version)
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        files.write_parquet(rows, f"{self._path}/{kind}-{version:010d}")
-
-    def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes.select(*self._keys), self._keys, "left_anti")
-        return changes.where(~F.col(DELETED)).select(*self._columns).unionByName(untouched)
-
-    def _load(self, folders: Sequence[str], schema: str) -> DataFrame:
-        if not folders:
-            return Stored.empty(self._spark, schema).frame
-        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{folder}" for folder in folders))
-
-    def _live_folders(self, before: int | None = None) -> dict[int, str]:
-        """The committed folders by version, from the newest back to the latest snapshot."""
-        found = filter(None, map(_FOLDER.fullmatch, files.list_names(self._spark, self._path)))
-        live = {}
-        for version, kind, folder in sorted(((int(m[2]), m[1], m[0]) for m in found), reverse=True):
-            if (before is None or version < before) and files.is_committed(self._spark, f"{self._path}/{folder}"):
-                live[version] = folder
-                if kind == "snapshot":
-                    break
-        return live
+            self._write(rows.select(*self._columns, F.lit(False).alias(DELETED)), "snapshot", version, deltas=())
+
+    def superseded(self) -> list[str]:
+        """The version folders that neither the last version nor the one before needs."""
+        return sorted({f"{self._path}/{found[0]}" for found in self._versions()} - self._needed_folders())
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._keys[0]), F.lit(self._buckets))
+
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+
+    def _write(self, rows: DataFrame, kind: str, version: int, deltas: Collection[int]) -> None:
+        folder, bucket = f"{self._path}/{kind}-{version:010d}-of-{self._buckets}", self._bucket()
+        part = F.concat(F.when(bucket.isin(*deltas), "delta").otherwise("whole"), bucket.cast("string"))
+        placed = rows.withColumns({"_version": F.lit(version).cast("long"), "_part": part})
+        files.write_parquet(placed.hint("rebalance", "_part"), folder, "_part")
+        self._written.add(folder)
+        for written in self._parts_in(folder):
+            self._written.add(written.folder)
+        self._written.keep_only(self._needed_folders() | {folder})
+
+    def _rows(self, parts: Sequence[_Part]) -> DataFrame:
+        rows = self._load([part for part in parts if part.is_whole])
+        if deltas := [part for part in parts if not part.is_whole]:
+            changes = self._load(deltas)
+            latest = top_rows(changes, self._keys, [F.desc("_version")], 1, "_recency").drop("_recency")
+            rows = latest.unionByName(rows.join(changes.select(*self._keys), self._keys, "left_anti"))
+        return rows.where(~F.col(DELETED)).select(*self._columns)
+
+    def _load(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
+            return Stored.empty(self._spark, self._stored_schema).frame
+        return self._spark.read.schema(self._stored_schema).parquet(*(part.folder for part in parts))
+
+    def _versions(self, before: int | None = None) -> Iterator[re.Match]:
+        """The names of the committed version folders, newest first."""
+        names = filter(None, map(_VERSION_FOLDER.fullmatch, files.list_names(self._spark, self._path)))
+        for found in sorted(names, key=lambda found: found["version"], reverse=True):
+            is_early_enough = before is None or int(found["version"]) < before
+            if is_early_enough and files.is_committed(self._spark, f"{self._path}/{found[0]}"):
+                yield found
+
+    def _parts_in(self, folder: str) -> list[_Part]:
+        names = filter(None, map(_PART_FOLDER.fullmatch, files.list_names(self._spark, folder)))
+        return [_Part(f"{folder}/{found[0]}", int(found["bucket"]), found["kind"] == "whole") for found in names]
+
+    def _parts(self, before: int | None = None) -> list[_Part]:
+        """Each bucket's parts, from the newest back to the last whole one."""
+        parts, complete = [], set()
+        for found in self._versions(before):
+            newer = [part for part in self._parts_in(f"{self._path}/{found[0]}") if part.bucket not in complete]
+            parts += newer
+            complete |= {part.bucket for part in newer if part.is_whole}
+            if found["kind"] == "snapshot" or len(complete) == self._buckets:
+                break
+        return parts
+
+    def _needed_folders(self) -> set[str]:
+        parts = {part.folder for before in (None, self.next_version() - 1) for part in self._parts(before)}
+        # Even without rows, the last snapshots hide what came before them.
+        snapshots = [f"{self._path}/{found[0]}" for found in self._versions() if found["kind"] == "snapshot"]
+        return {*parts, *(folder.rpartition("/")[0] for folder in parts), *snapshots[:2]}

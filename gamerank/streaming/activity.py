@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gamerank.analytics.sessions import LONGEST_BREAK_SECONDS, merge_spans, to_spans, with_timestamps
 from gamerank.operators.games import seats, standard_games, two_player_games
 from gamerank.sinks.keyed import DELETED, KeyedTable
-from gamerank.streaming.base import AppendJob, UpsertJob, first_reports, without_repeats
+from gamerank.streaming.base import AppendJob, UpsertJob, first_reports
 
 _HOUR_SECONDS = 3600
 LATE_AFTER_SECONDS = 2 * _HOUR_SECONDS
@@ -33,7 +33,7 @@ class HourlyActivity(UpsertJob):
         marked = standard_games(first_reports(feed)).select(
             F.timestamp_seconds(hour).alias("hour_start"), "category", "site", F.explode(marks).alias("mark")
         )
-        by_hour = without_repeats(marked).groupBy("hour_start", "category")
+        by_hour = marked.dropDuplicates().groupBy("hour_start", "category")
         return by_hour.agg(seen.alias("games"), (seen - on_time).alias("late_games"))
 
     def apply(self, changes: DataFrame, version: int) -> None:
@@ -54,12 +54,12 @@ class LiveSessions(UpsertJob):
         self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, self._KEYS)
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return without_repeats(seats(first_reports(feed)).select("name", "site", "start"))
+        return seats(first_reports(feed)).select("name", "site", "start").dropDuplicates()
 
     def apply(self, changes: DataFrame, version: int) -> None:
         earliest = changes.agg(F.min("start")).first()[0] or 0
         in_reach = F.col("last_start") >= earliest - LONGEST_BREAK_SECONDS
-        before = self._sessions.read_matching(changes, "name", before=version).where(in_reach)
+        before = self._sessions.read_matching(changes, before=version).where(in_reach)
         after = merge_spans(to_spans(changes).unionByName(before))
         # Plays are only ever added, so a session that kept its number of games is unchanged.
         compared = after.join(before.select(*self._KEYS, F.col("games").alias("games_before")), self._KEYS, "full")
@@ -79,7 +79,7 @@ class Rematches(AppendJob):
     schema = "site string, rematch_site string, white string, black string, gap_seconds bigint"
 
     def additions(self, feed: DataFrame) -> DataFrame:
-        games = without_repeats(two_player_games(first_reports(feed)).select("site", "white", "black", "start"))
+        games = two_player_games(first_reports(feed)).select("site", "white", "black", "start").dropDuplicates()
         # The quarter-hour in the join key keeps two tireless rivals from being one group, and a game from
         # meeting any but its neighbours in time.
         quarter = F.floor(F.col("start") / REMATCH_SECONDS)

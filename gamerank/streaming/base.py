@@ -1,26 +1,25 @@
 """What the jobs on the live feed share.
 
 A delivery may be days late and must still count, so no job sets a watermark, and those with state keep it
-for every game seen. On a long-lived feed, start them with the `STATE_ON_DISK` settings.
+for every game seen, in RocksDB.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gamerank.operators.games import timed_games
 from gamerank.plans.scratch import scratch_path, scratch_scope
+from gamerank.session import settings
 
 FIRST_REVISION = 1
 
 # Keeps state out of the executors' heaps, and checkpoints only what each batch changed in it.
-STATE_ON_DISK = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -33,20 +32,6 @@ def first_reports(feed: DataFrame) -> DataFrame:
     return timed_games(feed.where(F.col("revision") == FIRST_REVISION))
 
 
-def without_repeats(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
-
-    Spark does not combine a stream's duplicates before it shuffles them, so each task first thins out its own.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.cast(batch.schema).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
-
-
 class FeedJob(ABC):
     """A streaming job that keeps its checkpoint and its tables in one folder, and resumes from there."""
 
@@ -64,11 +49,18 @@ class FeedJob(ABC):
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed at an interval such as "1 minute"; without one, stop once it is caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self._writer(feed).trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        writer = self._writer(feed).trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
+        # A query takes a copy of the session's settings as it starts.
+        with settings(self.spark, _STATE_ON_DISK):
+            return writer.start()
+
+    def follow(self, feed: DataFrame, every: str | None = None) -> None:
+        """Like `start`, but wait until the job ends."""
+        self.start(feed, every).awaitTermination()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process all that has been delivered since the last run, and return the `result`."""
-        self.start(feed).awaitTermination()
+        self.follow(feed)
         return self.result()
 
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamerank.graph.model import PlayerGraph, number_players
 from gamerank.graph.pagerank import DEFAULT_ITERATIONS
-from gamerank.operators.games import OUTCOME_POINTS, scored_games, seats
+from gamerank.operators.games import OUTCOME_POINTS, matches, of_loser, of_winner, scored_games, seats
 from gamerank.operators.versions import DELIVERY_ORDER, GameStore, is_later_than, latest_deliveries
-from gamerank.plans import files
-from gamerank.plans.scratch import store
-from gamerank.ranking.scores import rank_players
-from gamerank.schema import RANKING_COLUMNS, text_schema
+from gamerank.plans.scratch import scratch_scope, store
+from gamerank.ranking.scores import rank_graph
+from gamerank.schema import INNER_SCORE, OUTER_SCORE, RANKING_COLUMNS, text_schema
 from gamerank.sinks.keyed import DELETED, KeyedTable
 from gamerank.sources.tables import TAGS_SCHEMA
 from gamerank.streaming.base import UpsertJob
@@ -27,10 +29,13 @@ class CurrentGames(UpsertJob):
         self._games = KeyedTable(spark, f"{folder}/games", f"{_VERSION_SCHEMA}, {TAGS_SCHEMA}", ["site"])
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return latest_deliveries(feed)
+        return feed.drop("received_at")
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        self._games.upsert(changes, version)
+        stored = self._games.read_matching(changes, before=version)
+        replaced = stored.select("site", F.struct(*DELIVERY_ORDER).alias("replaced"))
+        offered = latest_deliveries(changes).join(replaced, "site", "left")
+        self._games.upsert(offered.where(is_later_than(F.col("replaced"))), version)
 
     def result(self) -> DataFrame:
         return self._games.read()
@@ -54,12 +59,12 @@ class PlayerTallies(UpsertJob):
 
     def apply(self, changes: DataFrame, version: int) -> None:
         delivered = latest_deliveries(changes, self._OUTCOME)
-        counted = self._counted.read_matching(changes, "site", before=version)
+        counted = self._counted.read_matching(changes, before=version)
         replaced = counted.select("site", F.struct(*DELIVERY_ORDER, *self._OUTCOME).alias("replaced"))
         news = store(delivered.join(replaced, "site", "left").where(is_later_than(F.col("replaced")))).frame
 
         differences = self._tally(news, 1).unionByName(self._tally(news.select("replaced.*"), -1))
-        before = self._tallies.read_matching(differences, "name", before=version)
+        before = self._tallies.read_matching(differences, before=version)
         after = before.unionByName(differences).groupBy("name").agg(*(F.sum(c).alias(c) for c in self._COUNTS))
         self._tallies.upsert(after.withColumn(DELETED, F.col("games") == 0), version)
         self._counted.upsert(news, version)
@@ -79,27 +84,67 @@ class PlayerTallies(UpsertJob):
 
 
 class LiveRanking(UpsertJob):
-    """The ranking of the archived games together with the live games and corrections delivered so far."""
+    """The ranking of the archived games together with the live games and corrections delivered so far.
+
+    A batch only adds to, or takes from, the stored count of wins of each pair that it concerns. The players are
+    ranked once the stream has caught up, and each ranking is a new version, so readers always find a whole one.
+    """
+
+    _PAIR, _COUNTS = ("name", "beaten"), ("wins", "seats")
 
     def __init__(self, spark: SparkSession, folder: str, archive: DataFrame, iterations: int = DEFAULT_ITERATIONS):
         super().__init__(spark, folder)
-        self._iterations, self._ranking_path = iterations, f"{folder}/ranking"
+        self._iterations = iterations
         self._games = GameStore(spark, f"{folder}/games", RANKING_COLUMNS)
+        pairs = f"{text_schema(self._PAIR)}, wins bigint, seats bigint"
+        scores = f"name string, {INNER_SCORE} double, {OUTER_SCORE} double"
+        self._pairs = KeyedTable(spark, f"{folder}/pairs", pairs, self._PAIR)
+        self._ranking = KeyedTable(spark, f"{folder}/ranking", scores, ["name"])
         self._games.load_archive(archive)
+        self._pairs.replace(self._summed(self._counts(self._games.games(), 1)), version=0)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return feed.select("site", *DELIVERY_ORDER, *RANKING_COLUMNS)
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        # Both steps can be repeated without harm, so they need no version.
-        self._games.merge(changes)
-        files.write_parquet(self._rank(), self._ranking_path)
+        # The archive is version 0.
+        version += 1
+        news = store(self._games.news(changes, before=version)).frame
+        differences = self._counts(news, 1).unionByName(self._counts(news.select("replaced.*"), -1))
+        differences = store(self._summed(differences)).frame
+        before = self._pairs.read_matching(differences, before=version).join(differences, list(self._PAIR), "left_semi")
+        after = self._summed(before.unionByName(differences))
+        self._pairs.upsert(after.withColumn(DELETED, F.greatest(*self._COUNTS) == 0), version)
+        self._games.write(news, version)
+
+    def follow(self, feed: DataFrame, every: str | None = None) -> None:
+        pause = self.spark.sql("SELECT unix_millis(timestamp_millis(0) + CAST(? AS INTERVAL))", [every]).first()[0]
+        while True:
+            super().follow(feed)
+            self.publish()
+            if every is None:
+                return
+            time.sleep(pause / 1000)
+
+    def publish(self) -> None:
+        """Rank the players by the stored counts, unless the stored ranking is of those counts already."""
+        version = self._pairs.next_version() - 1
+        if version < self._ranking.next_version():
+            return
+        with scratch_scope(self.spark):
+            pairs = self._pairs.read().withColumns({"white": F.col("name"), "black": F.col("beaten")})
+            vertices, id_of = number_players(pairs.where(F.col("seats") > 0))
+            edges = pairs.select(id_of(F.col("name")).alias("src"), id_of(F.col("beaten")).alias("dst"), "wins")
+            self._ranking.replace(rank_graph(PlayerGraph(vertices, edges), self._iterations, F.col("wins")), version)
 
     def result(self) -> DataFrame:
-        # Until the first delivery there is no stored ranking, and the archive alone decides.
-        if not files.is_committed(self.spark, self._ranking_path):
-            return self._rank()
-        return self.spark.read.parquet(self._ranking_path)
+        return self._ranking.read()
+
+    def _counts(self, games: DataFrame, sign: int) -> DataFrame:
+        """What games add to their pair's `wins`, and to the `seats` that are kept in each player's pair with itself."""
+        games, one, none = games.select(*RANKING_COLUMNS), F.lit(sign), F.lit(0)
+        won = matches(games).select(of_winner("white", "black"), of_loser("white", "black"), one, none)
+        return won.union(seats(games).select("name", "name", none, one)).toDF(*self._PAIR, *self._COUNTS)
 
-    def _rank(self) -> DataFrame:
-        return rank_players(store(self._games.games().select(*RANKING_COLUMNS)).frame, self._iterations)
+    def _summed(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*self._PAIR).agg(*(F.sum(column).alias(column) for column in self._COUNTS))

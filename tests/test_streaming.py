@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gamerank.plans import files
 from gamerank.queries import live, sql
 from gamerank.queries.catalog import QUERIES
 from gamerank.sinks.keyed import KeyedTable
-from tests.support import assert_rows, game, read_table, run_sql, write_data_folder, write_table
+from gamerank.sources.tables import game_feed_stream, raw_games
+from gamerank.streaming import games
+from tests.support import assert_rows, game, read_table, rows_of, run_sql, write_data_folder, write_table
 
 _LIVE_QUERIES = [name for name in sql.names() if QUERIES[name].__module__ == live.__name__]
 
@@ -50,6 +55,38 @@ def test_batches_restarts_and_a_replay_do_not_change_the_result(spark, awkward_d
     feed.forget_last_commit()
     feed.deliver(deliveries[2::3] + deliveries[:50])
     assert_rows(feed.run(spark, name), run_sql(awkward_dir, sql.statement(name))[1])
+    assert "RocksDBStateStoreProvider" in (feed.output / "checkpoint" / "offsets" / "0").read_text()
+
+
+def test_a_backlog_is_ranked_once_and_a_stopped_write_leaves_the_last_ranking(spark, awkward_dir, feed, monkeypatch):
+    def open_job() -> games.LiveRanking:
+        return games.LiveRanking(spark, str(feed.output), raw_games(spark, awkward_dir))
+
+    def stop_before_the_commit(rows, folder, partition_by):
+        write_parquet(rows, folder, partition_by)
+        if "/ranking/" in folder:
+            Path(folder, "_SUCCESS").unlink()
+            raise InterruptedError
+
+    deliveries, write_parquet = read_table(awkward_dir, "game_feed"), files.write_parquet
+    monkeypatch.setattr(games, "rank_graph", mock.Mock(wraps=games.rank_graph))
+    feed.deliver(deliveries[0::3])
+    feed.deliver(deliveries[1::3])
+    stream = game_feed_stream(spark, str(feed.data_dir), files_per_batch=1)
+    ranking = rows_of(open_job().catch_up(stream))
+    assert games.rank_graph.call_count == 1
+
+    feed.deliver(deliveries[2::3])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_parquet", stop_before_the_commit)
+        open_job().catch_up(stream)
+    assert_rows(open_job().result(), ranking)
+
+    monkeypatch.setattr(games, "time", mock.Mock(**{"sleep.side_effect": InterruptedError}))
+    with pytest.raises(InterruptedError):
+        open_job().follow(stream, every="10 minutes")
+    games.time.sleep.assert_called_once_with(600)
+    assert_rows(open_job().result(), run_sql(awkward_dir, sql.statement("stream_ranking_refresh"))[1])
 
 
 def test_each_upload_reaches_the_games_table_once(spark, awkward_dir, feed):
