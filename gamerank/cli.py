@@ -15,14 +15,13 @@ from gamerank.graph.pagerank import DEFAULT_ITERATIONS
 from gamerank.plans.files import is_within
 from gamerank.queries.catalog import QUERIES, parse_arguments
 from gamerank.schema import ALL_GAMES
-from gamerank.session import get_session, settings
+from gamerank.session import get_session
 from gamerank.sinks.datasets import Dataset
 from gamerank.sources.files import FileArchive
 from gamerank.sources.lines import LineTable
 from gamerank.sources.tables import game_feed_stream, pgn_files_stream, raw_games
 from gamerank.sources.uploads import UploadedArchive
 from gamerank.streaming.activity import HourlyActivity, LiveSessions, Rematches
-from gamerank.streaming.base import STATE_ON_DISK
 from gamerank.streaming.games import CurrentGames, LiveRanking, PlayerTallies
 from gamerank.streaming.uploads import UploadedGames
 
@@ -72,6 +71,7 @@ _SELECTOR = {"help": f"{ALL_GAMES} for the four standard speeds, or a category p
 _ARGUMENTS = {
     "archive": {"type": _location, "help": "a file, folder or glob of plain, gzip or bzip2 PGN files"},
     "--source": {"choices": _SOURCES, "default": "pgn", "help": "read the archive as PGN files or as a Parquet table"},
+    "--keep-lines": {"metavar": "CONDITION", "help": "parse only the lines that meet this SQL test of the column line"},
     "folder": {"type": _location, "help": "the folder to write to"},
     "dataset": {"type": _location, "help": "a folder (with a slash), a catalog database or a warehouse dataset"},
     "--format": {"default": "parquet", "help": "the Spark data source that tables are written with"},
@@ -106,27 +106,32 @@ def _input_inside_output(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _games_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the dataset's gamesTable with the standard games of an archive."""
-    jobs.load_games_table(_source(spark, args), _dataset(args))
+    jobs.load_games_table(_source(spark, args), _dataset(args), args.keep_lines)
 
 
 def _games_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a folder with the standard games of an archive, as CSV."""
-    jobs.export_games_csv(_source(spark, args), args.folder)
+    jobs.export_games_csv(_source(spark, args), args.folder, args.keep_lines)
 
 
 def _ranking_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rank every player of an archive and replace the table ranking<iterations><selector>."""
-    jobs.load_ranking_table(_source(spark, args), args.iterations, args.selector, _dataset(args))
+    jobs.load_ranking_table(_source(spark, args), args.iterations, args.selector, _dataset(args), args.keep_lines)
 
 
 def _ranking_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rank every player of an archive and replace a folder with the ranking, as CSV."""
-    jobs.export_ranking_csv(_source(spark, args), args.folder, args.iterations, args.selector)
+    jobs.export_ranking_csv(_source(spark, args), args.folder, args.iterations, args.selector, args.keep_lines)
 
 
 def _wide_ranking_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the dataset's rankingWide: both scores overall and for Classical, Bullet and Blitz."""
-    jobs.load_wide_ranking_table(_source(spark, args), _dataset(args), args.iterations)
+    jobs.load_wide_ranking_table(_source(spark, args), _dataset(args), args.iterations, args.keep_lines)
+
+
+def _graph_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the dataset's verticesTable and edgesTable with the player graph of an archive."""
+    jobs.load_graph_tables(FileArchive(spark, args.archive), args.selector, _dataset(args))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -139,16 +144,16 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     archive = [raw_games(spark, args.data_dir)] if args.job == "ranking" else []
     job = _FEED_JOBS[args.job](spark, args.folder, *archive)
     open_feed = pgn_files_stream if args.job == "uploads" else game_feed_stream
-    with settings(spark, STATE_ON_DISK):
-        job.start(open_feed(spark, args.data_dir, args.files_per_batch), args.every).awaitTermination()
+    job.follow(open_feed(spark, args.data_dir, args.files_per_batch), args.every)
 
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
-    "games-table": (_games_table, "archive dataset --source --format --option"),
-    "games-csv": (_games_csv, "archive folder --source"),
-    "ranking-table": (_ranking_table, "archive iterations selector dataset --source --format --option"),
-    "ranking-csv": (_ranking_csv, "archive folder --iterations --selector --source"),
-    "wide-ranking-table": (_wide_ranking_table, "archive dataset --iterations --source --format --option"),
+    "games-table": (_games_table, "archive dataset --source --keep-lines --format --option"),
+    "games-csv": (_games_csv, "archive folder --source --keep-lines"),
+    "ranking-table": (_ranking_table, "archive iterations selector dataset --source --keep-lines --format --option"),
+    "ranking-csv": (_ranking_csv, "archive folder --iterations --selector --source --keep-lines"),
+    "wide-ranking-table": (_wide_ranking_table, "archive dataset --iterations --source --keep-lines --format --option"),
+    "graph-tables": (_graph_tables, "archive selector dataset --format --option"),
     "query": (_query, "query data_dir dataset --set --format --option"),
     "follow": (_follow, "job data_dir folder --every --files-per-batch"),
 }

@@ -16,6 +16,8 @@ from gamerank.schema import ALL_GAMES
 
 IdFunction = Callable[[Column], Column]
 
+PUBLISHED_EDGE_COLUMNS = ("game_id", "src", "dst", "category", "winner", "white", "black")
+
 
 @dataclass(frozen=True)
 class PlayerGraph:

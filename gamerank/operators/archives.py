@@ -55,7 +55,7 @@ def manifest(archive: Archive) -> DataFrame:
 
 def numbered_standard_games(archive: Archive) -> DataFrame:
     """The standard games under their position in the whole archive. Other games leave gaps in `game_id`."""
-    games = archive.numbered(archive.games({"Event": "event", "Site": "site"}), "game_id")
+    games = archive.numbered_games({"Event": "event", "Site": "site"})
     return standard_games(games).select("game_id", "file_name", "category", "site")
 
 
@@ -80,7 +80,7 @@ def tag_census(archive: Archive) -> DataFrame:
         ),
         {"games": F.max("games")},
     )
-    share = F.col("games") / F.lit(census.metrics["games"]).cast("double")
+    share = F.col("games") / F.lit(archive.count_games(census.metrics["games"])).cast("double")
     return census.frame.where(F.col("tag") != "").select(
         "tag", "games", "files", share.alias("share"), "distinct_values", "longest_value"
     )

@@ -1,20 +1,26 @@
 """Reading, checking and cataloguing PGN archives.
 
 A query that takes an `archive_path` reads the PGN files at that file, folder or glob instead of the uploads.
+A `condition` is a test of the column `line`, as an expression or as SQL text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from gamerank import jobs
 from gamerank.analytics import moves
 from gamerank.operators import archives
-from gamerank.queries.locations import open_archive, output_folder
-from gamerank.schema import TAG_COLUMNS
+from gamerank.queries.locations import open_archive, output_dataset, output_folder
+from gamerank.schema import GAME_TAGS, RANKING_TAGS, TAG_COLUMNS
 from gamerank.sinks.pgn import repack
 from gamerank.sources.lines import LineTable, tag_lines
 from gamerank.sources.tables import pgn_lines
 
+_IS_RANKING_LINE = " OR ".join(f"startswith(line, '[{tag} ')" for tag in RANKING_TAGS)
+
 
 def archive_lines(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
     """Every line of every archive file, decompressed and numbered from 0 within its file."""
@@ -44,9 +50,25 @@ def archive_repack(
     return repacked.games().select(*TAG_COLUMNS)
 
 
-def tag_line_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly archives cut down to the tag lines that the games and ranking jobs need."""
-    return tag_lines(pgn_lines(spark, data_dir))
+def tag_line_filter(
+    spark: SparkSession,
+    data_dir: str,
+    tags: Sequence[str] | None = tuple(GAME_TAGS),
+    condition: jobs.LineCondition = None,
+) -> DataFrame:
+    """The monthly archives cut down to the lines of some tags: by default those that the jobs need.
+
+    With neither tags nor a condition, only empty lines are dropped.
+    """
+    return tag_lines(pgn_lines(spark, data_dir), tags, condition)
+
+
+def line_filtered_games(
+    spark: SparkSession, data_dir: str, archive_path: str | None = None, condition: Column | str = _IS_RANKING_LINE
+) -> DataFrame:
+    """The games that the lines meeting a condition make up, numbered, with their ranking tags and header sizes."""
+    games = open_archive(spark, data_dir, archive_path).numbered_games_of_lines(condition, RANKING_TAGS)
+    return games.withColumnRenamed("header_lines", "kept_lines")
 
 
 def parsed_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +84,13 @@ def archive_validation(spark: SparkSession, data_dir: str, output_dir: str | Non
 def movetext_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games of the monthly archives whose moves end in another result than their Result tag."""
     return moves.contradicted_results(LineTable(pgn_lines(spark, data_dir)))
+
+
+def moves_table_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every half-move of the monthly archives with its annotation and clock, after replacing the moves table."""
+    return jobs.load_moves_table(LineTable(pgn_lines(spark, data_dir)), output_dataset(spark, output_dir))
+
+
+def opening_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each game without a usable opening code, that of the games which follow its moves longest."""
+    return moves.classify_openings(LineTable(pgn_lines(spark, data_dir)).movetexts({"ECO": "eco"}))

@@ -17,7 +17,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-_PARSERS = {int: int, datetime.date: datetime.date.fromisoformat}
+_PARSERS = {int: int, datetime.date: datetime.date.fromisoformat, tuple: lambda text: text.split() or None}
 
 
 def parse_arguments(name: str, texts: Mapping[str, str]) -> dict[str, object]:

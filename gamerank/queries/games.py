@@ -11,6 +11,8 @@ from gamerank.sinks.monthly import reload_month, write_by_month
 from gamerank.sources.lines import LineTable
 from gamerank.sources.tables import game_feed, pgn_lines, raw_games
 
+UNDATED = "undated"
+
 
 def games_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve-column games table, from the games that are parsed already."""
@@ -32,9 +34,18 @@ def games_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None
 def games_typed_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, month: str | None = None
 ) -> DataFrame:
-    """Games with real timestamps, numbers and categories, after storing all their months or reloading one."""
-    typed, folder = games.typed_games(raw_games(spark, data_dir)), output_folder(spark, output_dir)
-    return reload_month(typed, folder, month) if month else write_by_month(typed, folder)
+    """Games with real timestamps, numbers and categories, after storing all their months or reloading one.
+
+    `month` is written as yyyy-MM, or is `UNDATED` for the games without a real date.
+    """
+    raw, folder = raw_games(spark, data_dir), output_folder(spark, output_dir)
+    if month is None:
+        return write_by_month(games.typed_games(raw), folder)
+    if month == UNDATED:
+        return reload_month(games.typed_games(raw), folder, None)
+    # Unlike a test of the parsed month, this one reaches the scan.
+    of_month = raw.where(raw["utc_date"].startswith(month.replace("-", ".")))
+    return reload_month(games.typed_games(of_month), folder, month)
 
 
 def selected_matches(spark: SparkSession, data_dir: str, selector: str = "B") -> DataFrame:

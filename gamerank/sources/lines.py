@@ -21,7 +21,9 @@ GAME_KEYS = (*_SLICE_KEYS, "first_line")
 HEADER, MOVETEXT = 0, 1
 
 
-def filter_lines(lines: DataFrame, tags: Iterable[str] | None = None, condition: Column | None = None) -> DataFrame:
+def filter_lines(
+    lines: DataFrame, tags: Iterable[str] | None = None, condition: Column | str | None = None
+) -> DataFrame:
     """Keep lines that begin with one of `tags` and meet `condition`. With neither, drop only empty lines."""
     if tags is None and condition is None:
         return lines.where(F.col("line") != "")
@@ -30,11 +32,13 @@ def filter_lines(lines: DataFrame, tags: Iterable[str] | None = None, condition:
     return lines if condition is None else lines.where(condition)
 
 
-def tag_lines(lines: DataFrame, tags: Iterable[str] = GAME_TAGS) -> DataFrame:
-    """The lines that begin with one of `tags`, with that `tag` and whether rankings need it."""
+def tag_lines(
+    lines: DataFrame, tags: Iterable[str] | None = GAME_TAGS, condition: Column | str | None = None
+) -> DataFrame:
+    """What `filter_lines` keeps, with the `tag` that each line begins with and whether rankings need it."""
     tag = pgn.leading_tag(F.col("line"))
-    tagged = filter_lines(lines, tags).select("line_id", "file_name", tag.alias("tag"), "line")
-    return tagged.withColumn("for_ranking", F.col("tag").isin(*RANKING_TAGS))
+    tagged = filter_lines(lines, tags, condition).select("line_id", "file_name", tag.alias("tag"), "line")
+    return tagged.withColumn("for_ranking", F.col("tag").isin(*RANKING_TAGS).eqNullSafe(True))
 
 
 def _starts_game() -> Column:
@@ -51,6 +55,10 @@ class LineTable:
     def __init__(self, lines: DataFrame):
         self._lines = lines
 
+    def keep_lines(self, condition: Column | str) -> LineTable:
+        """The table as if it had only the lines that meet a condition on `line`."""
+        return LineTable(self._lines.where(condition))
+
     def games(self, tags: Mapping[str, str] = GAME_TAGS) -> DataFrame:
         """One row per game, complete or not, with a column per tag: null where the header gives none.
 
@@ -91,8 +99,19 @@ class LineTable:
             .drop("gaps")
         )
 
+    def headers(self, tags: Mapping[str, str]) -> DataFrame:
+        """Like `games`, with the number of `header_lines`, well-formed or not."""
+        line = F.col("line")
+
+        def value(tag: str) -> Column:
+            return pgn.line_value(F.min_by(line, F.when(pgn.has_tag(line, tag), F.col("line_id"))), tag)
+
+        by_game = self.placed_lines().where(F.col("section") == HEADER).groupBy(*GAME_KEYS)
+        games = by_game.agg(*(value(tag).alias(name) for tag, name in tags.items()), F.count("*").alias("header_lines"))
+        return games.withColumnRenamed("first_line", "line_id").drop(SLICE)
+
     def movetexts(self, tags: Mapping[str, str]) -> DataFrame:
-        """One row per game that has moves, with a column per tag and its `movetext` as one line."""
+        """One row per game, with a column per tag and its `movetext` as one line, empty if it has none."""
         line, section = F.col("line"), F.col("section")
         wanted = {column: (section == HEADER) & pgn.has_tag(line, tag) for tag, column in tags.items()}
         wanted["movetext"] = (section == MOVETEXT) & (line != "")
@@ -100,8 +119,8 @@ class LineTable:
             F.sort_array(F.collect_list(F.when(is_wanted, F.struct("line_id", "line"))))["line"].alias(column)
             for column, is_wanted in wanted.items()
         )
-        games = self.placed_lines().where(reduce(or_, wanted.values())).groupBy(*GAME_KEYS).agg(*in_order)
-        return games.where(F.size("movetext") > 0).select(
+        needed = self.placed_lines().where(reduce(or_, wanted.values(), _starts_game()))
+        return needed.groupBy(*GAME_KEYS).agg(*in_order).select(
             F.col("first_line").alias("line_id"),
             "file_name",
             *(pgn.line_value(F.get(column, 0), tag).alias(column) for tag, column in tags.items()),

@@ -11,16 +11,29 @@ from itertools import chain, dropwhile
 import pytest
 from pyspark.sql import functions as F
 
+from gamerank import jobs
 from gamerank.operators.games import published_games
-from gamerank.queries import archives, games, rankings
+from gamerank.queries import archives, games, graph, rankings
 from gamerank.schema import GAME_TAGS, PUBLISHED_GAME_COLUMNS, RANKING_TAGS, STANDARD_CATEGORIES, TAG_COLUMNS
 from gamerank.session import settings
 from gamerank.sources.files import FileArchive
 from gamerank.sources.lines import filter_lines
+from gamerank.sources.tables import pgn_files
 from gamerank.sources.uploads import UploadedArchive
 from tests import brute_force
 from tests.awkward_data import archive_text
-from tests.support import TEN_GAMES, assert_rows, frame, game, pgn_text, plan_of, read_table
+from tests.support import (
+    TEN_GAMES,
+    assert_rows,
+    frame,
+    game,
+    pgn_text,
+    plan_of,
+    read_table,
+    rows_of,
+    write_data_folder,
+    written_plans,
+)
 
 
 @pytest.fixture(params=["awkward_dir", "small_dir"])
@@ -120,11 +133,58 @@ def test_a_large_upload_is_parsed_by_many_tasks(spark):
     assert archive.games().select(F.spark_partition_id()).distinct().count() > 2
 
 
-def test_files_and_uploads_of_the_same_bytes_have_the_same_manifest(spark, small_dir, tmp_path):
-    for upload in read_table(small_dir, "pgn_files"):
-        (tmp_path / upload["file_name"]).write_bytes(upload["content"])
-    of_files = archives.archive_manifest(spark, small_dir, archive_path=str(tmp_path))
-    assert_rows(of_files, archives.archive_manifest(spark, small_dir).collect())
+def test_files_and_uploads_of_the_same_bytes_give_the_same_rows(spark, data_dir, tmp_path):
+    # Hidden names are refused, and a lone CR that ends a file reads as a line ending.
+    uploads = [
+        {"file_name": upload["file_name"].lstrip("._"), "content": upload["content"].replace(b'"cut"]\r', b'"cut"]')}
+        for upload in read_table(data_dir, "pgn_files")
+    ]
+    as_table, folder = write_data_folder(tmp_path, pgn_files=uploads), tmp_path / "files"
+    folder.mkdir()
+    for upload in uploads:
+        (folder / upload["file_name"]).write_bytes(upload["content"])
+    for name in ("archive_lines", "archive_manifest", "archive_tag_census", "game_numbering", "line_filtered_games"):
+        query = getattr(archives, name)
+        assert_rows(query(spark, as_table, archive_path=str(folder)), rows_of(query(spark, as_table)))
+
+
+def test_a_file_that_spark_would_skip_is_named_before_any_work(spark, tmp_path):
+    for name in ("a.pgn", "_SUCCESS", ".a.pgn.crc", "_temporary/_x.pgn", "_b.pgn", "2024/.c.pgn.gz"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).touch()
+    with pytest.raises(ValueError, match=r"rename \S+/2024/.c.pgn.gz, \S+/_b.pgn$"):
+        FileArchive(spark, str(tmp_path))
+    with pytest.raises(ValueError, match=r"rename \S+/_b.pgn$"):
+        FileArchive(spark, f"{tmp_path}/*.pgn")
+
+
+def test_uploads_are_scanned_once(spark, small_dir):
+    assert plan_of(UploadedArchive(pgn_files(spark, small_dir)).games()).count("FileScan") == 1
+
+
+def test_edges_carry_the_number_of_their_game_in_the_archive(spark, data_dir, headers, tmp_path):
+    rows = [brute_force.as_game(tags) for _, tags in headers]
+    edges = graph.archive_graph_load(spark, data_dir, str(tmp_path)).collect()
+    names = dict(rows_of(spark.read.parquet(f"{tmp_path}/verticesTable")))
+    assert sorted(names.values()) == sorted(brute_force.players(rows))
+    expected = [(number, *win) for number, row in enumerate(rows) for win in brute_force.wins([row])]
+    assert_rows([(edge.game_id, names[edge.src], names[edge.dst]) for edge in edges], expected)
+
+
+def test_a_game_cut_off_at_its_start_still_takes_its_number(spark, small_dir, tmp_path):
+    (tmp_path / "a.pgn").write_text(pgn_text([game("ann", "bob")]) + "[Event ")
+    (tmp_path / "b.pgn").write_text(pgn_text([game("cat", "dan")]))
+    assert_rows(graph.win_edges(spark, small_dir, str(tmp_path)).select("game_id", "white"), [(0, "ann"), (2, "cat")])
+
+
+def test_games_are_assembled_from_the_lines_that_pass(spark, data_dir, lines_by_file):
+    expected = []
+    for name, lines in lines_by_file.items():
+        kept = [line for line in lines if line.startswith(tuple(f"[{tag} " for tag in RANKING_TAGS))]
+        starts = [place for place, line in enumerate(kept) if line.startswith("[Event ")]
+        for tags, start, end in zip(brute_force.headers(kept), starts, [*starts[1:], len(kept)]):
+            expected.append((len(expected), name, *map(tags.get, RANKING_TAGS), end - start))
+    assert_rows(archives.line_filtered_games(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(
@@ -169,11 +229,14 @@ def test_a_missing_tag_shifts_nothing_in_later_games(spark, tmp_path):
     assert_rows(published_games(parsed).select("WightName"), [("a",), ("e",)])
 
 
-def test_the_games_table_is_read_without_a_shuffle(spark, tmp_path):
+def test_the_games_table_is_read_without_a_shuffle_or_python(spark, tmp_path):
     (tmp_path / "a.pgn").write_text(pgn_text(TEN_GAMES))
-    table = published_games(FileArchive(spark, str(tmp_path)).games())
-    assert "Exchange" not in plan_of(table)
-    assert table.count() == 8
+    (tmp_path / "b.pgn").write_text("\n".join(archive_text(random.Random(3), 300)))
+    archive = FileArchive(spark, f"{tmp_path}/*.pgn")
+    with written_plans() as plans:
+        table = jobs.export_games_csv(archive, f"{tmp_path}/export")
+    assert len(plans) == 1 and "Exchange" not in plans[0] and "Python" not in plans[0]
+    assert_rows(table, rows_of(published_games(archive.games())))
 
 
 def test_line_filter_takes_tags_a_condition_or_neither(spark):
@@ -184,3 +247,10 @@ def test_line_filter_takes_tags_a_condition_or_neither(spark):
     assert filter_lines(lines, []).count() == 0
     assert filter_lines(lines, condition=F.col("line") == "").count() == 3
     assert filter_lines(lines, RANKING_TAGS, F.col("line").contains("ann")).count() == 1
+
+
+def test_the_line_filter_query_takes_other_tags_or_a_condition(spark, small_dir):
+    lines = [row["line"] for row in read_table(small_dir, "pgn_lines")]
+    of_tags = archives.tag_line_filter(spark, small_dir, ["Site"], "length(line) > 20")
+    assert_rows(of_tags.select("line"), [(line,) for line in lines if line.startswith("[Site ") and len(line) > 20])
+    assert archives.tag_line_filter(spark, small_dir, None).count() == sum(map(bool, lines))

@@ -18,7 +18,7 @@ from gamerank.sinks.monthly import reload_month, write_by_month
 from gamerank.sources.tables import game_feed, raw_games
 from tests import brute_force
 from tests.awkward_data import ODD_NAMES
-from tests.support import TEN_GAMES, assert_rows, frame, game, games_frame, pgn_text, rows_of
+from tests.support import TEN_GAMES, assert_rows, frame, game, games_frame, pgn_text, rows_of, write_data_folder
 
 
 @pytest.fixture
@@ -132,6 +132,30 @@ def test_csv_exports_are_plain_csv_and_replace_their_folder(spark, archive, tmp_
     assert_rows(returned.select("name"), zip(names))
 
 
+@pytest.mark.parametrize("table_format", ["parquet", "json", "csv"])
+def test_every_table_format_keeps_names_exact(spark, tmp_path, table_format):
+    names = [*ODD_NAMES, "two\nlines", " ann"]
+    rows, dataset = games_frame(spark, (game(name, "ann") for name in names)), Dataset(str(tmp_path), table_format)
+    assert_rows(jobs.load_games_table(rows, dataset).select("WightName"), zip(names))
+    assert_rows(jobs.load_ranking_table(rows, 1, "B", dataset).select("name"), zip(set(names)))
+
+
+def test_jobs_see_only_the_lines_that_pass(spark, archive, tmp_path):
+    without_dan = ["--keep-lines", "NOT contains(line, 'dan')"]
+    cli.main(["games-table", archive, f"{tmp_path}/chess", *without_dan])
+    cli.main(["ranking-table", archive, "5", "ALL_GAMES", f"{tmp_path}/chess", *without_dan])
+    unnamed = [{column: None if value == "dan" else value for column, value in row.items()} for row in TEN_GAMES]
+    assert spark.read.parquet(f"{tmp_path}/chess/gamesTable").count() == 6
+    assert_rows(spark.read.parquet(f"{tmp_path}/chess/ranking5ALL_GAMES"), brute_force.ranking(unnamed))
+
+
+def test_a_graph_run_leaves_only_its_own_edges(spark, archive, tmp_path):
+    for selector in ("ALL_GAMES", "Bu"):
+        cli.main(["graph-tables", archive, selector, f"{tmp_path}/chess"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/chess/edgesTable").select("game_id"), [(2,), (7,)])
+    assert spark.read.parquet(f"{tmp_path}/chess/verticesTable").count() == 6
+
+
 def test_queries_and_feed_jobs_run_from_the_command_line(spark, small_dir, tmp_path):
     live, reports = f"{tmp_path}/live", f"{tmp_path}/reports"
     cli.main(["follow", "games", small_dir, live])
@@ -144,7 +168,8 @@ def test_invalid_requests_are_reported_and_stop_nothing(spark, tmp_path):
     typed = [("2", "B"), ("002", "B"), ("0", "B"), ("two", None), (None, "B")]
     rows = ({"request_id": n, "iterations": count, "on_event": selector} for n, (count, selector) in enumerate(typed))
     run_requests(games_frame(spark, TEN_GAMES), frame(spark, "ranking_requests", rows), Dataset(str(tmp_path)))
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["ranking2B", "rejectedRequests"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["ranking2B", "rejectedRequests", "runTables"]
+    assert_rows(spark.read.parquet(f"{tmp_path}/runTables"), [(2, "B", "ranking2B")])
     assert_rows(
         spark.read.parquet(f"{tmp_path}/rejectedRequests").select("request_id", "reason"),
         [
@@ -168,6 +193,18 @@ def test_reloading_a_month_replaces_only_that_month(spark, tmp_path):
         reload_month(newer, str(tmp_path), "../2024-02")
 
 
+def test_the_typed_table_query_reloads_one_month_or_the_undated_games(spark, tmp_path):
+    def run(name: str, month: str | None):
+        rows = [game(name, "bob", utc_date=date) for date in ("2024.01.05", "2024.02.05", "2024.02.30")]
+        data_dir = write_data_folder(tmp_path / name, raw_games=rows)
+        return QUERIES["games_typed_table"](spark, data_dir, f"{tmp_path}/typed", month)
+
+    run("old", None)
+    run("newer", "2024-02")
+    expected = [("2024-01", "old"), ("2024-02", "newer"), (None, "newest")]
+    assert_rows(run("newest", "undated").select("month", "white"), expected)
+
+
 def test_merging_in_parts_again_or_after_a_stop_gives_the_same_games(spark, awkward_dir, tmp_path):
     archived, feed = raw_games(spark, awkward_dir), game_feed(spark, awkward_dir)
     at_once, in_parts = GameStore(spark, f"{tmp_path}/once"), GameStore(spark, f"{tmp_path}/parts")
@@ -194,3 +231,26 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
         expected = {key: value for key, value in before.items() if key != gone} | {version % 4: version, 9: version}
         assert_rows(table.read(), expected.items())
         assert_rows(table.read(before=version), before.items())
+
+
+def test_a_keyed_table_touches_only_the_buckets_of_a_batch_and_expires_its_own_versions(spark, tmp_path):
+    def open_table() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], snapshot_every=2)
+
+    def rows(count: int, value: int):
+        return spark.range(count).selectExpr("id AS key", f"{value}L AS value")
+
+    open_table().replace(rows(800, 0), version=0)
+    table, first_files = open_table(), set(tmp_path.rglob("*.parquet"))
+    for version in range(1, 7):
+        table.upsert(rows(1, version), version)
+
+    assert_rows(table.read().groupBy("value").count(), [(0, 799), (6, 1)])
+    assert len(table.read_matching(rows(1, 0)).inputFiles()) == 1
+    later_files = set(tmp_path.rglob("*.parquet")) - first_files
+    assert all(path.exists() for path in first_files) and spark.read.parquet(*map(str, later_files)).count() < 300
+    assert sorted(path.parts[-3].split("-")[1].lstrip("0") for path in later_files) == ["4", "5", "6"]
+
+    for version in (7, 8):
+        table.replace(rows(0, 0), version)
+    assert table.read().isEmpty() and table.superseded() == [f"{tmp_path}/snapshot-0000000000-of-8"]
