@@ -179,3 +179,33 @@ def test_suggestions_are_played_more_than_merely_popular_codes(spark, medium_dir
     )
     hits = sum(row.eco in played_later[row.name] for row in models.opening_recommendations(spark, medium_dir).collect())
     assert hits >= 1.1 * popular_hits
+
+
+def _opponents(games: list[dict]) -> dict[str, set[str]]:
+    met = defaultdict(set)
+    for row in games:
+        if None not in (row["white"], row["black"]) and row["white"] != row["black"]:
+            met[row["white"]].add(row["black"])
+            met[row["black"]].add(row["white"])
+    return met
+
+
+def test_every_regular_is_offered_five_opponents_they_have_not_met(spark, awkward_dir, as_if_large):
+    met = _opponents(_split(awkward_dir)[0])
+    unmet = {name: met.keys() - {name, *opponents} for name, opponents in met.items() if len(opponents) >= 3}
+    suggested = models.opponent_suggestions(spark, awkward_dir).collect()
+    places = [(name, place + 1) for name, others in unmet.items() for place in range(min(5, len(others)))]
+    assert_rows([row[:2] for row in suggested], places)
+    assert len({(row.name, row.opponent) for row in suggested if row.opponent in unmet[row.name]}) == len(places) > 0
+
+
+def test_suggested_opponents_are_met_more_than_merely_popular_ones(spark, medium_dir):
+    met, met_later = map(_opponents, _split(medium_dir))
+    popular = sorted(met, key=lambda name: (-len(met[name]), name))
+    popular_hits = sum(
+        len(met_later[name].intersection([other for other in popular if other != name and other not in opponents][:5]))
+        for name, opponents in met.items()
+        if len(opponents) >= 3
+    )
+    hits = sum(row.opponent in met_later[row.name] for row in models.opponent_suggestions(spark, medium_dir).collect())
+    assert hits >= 1.5 * popular_hits
