@@ -3,16 +3,27 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
 
 Match = tuple[int, int]
+# The place of each line's first, second and further occurrence.
+Occurrences = dict[tuple[Hashable, int], int]
 
 
-def _unique_places(lines: Sequence[Hashable], span: range) -> dict[Hashable, int]:
-    places: dict[Hashable, int | None] = {}
+def _occurrences(lines: Sequence[Hashable], span: range) -> Occurrences:
+    seen, places = Counter(), {}
     for place in span:
-        places[lines[place]] = None if lines[place] in places else place
-    return {line: place for line, place in places.items() if place is not None}
+        seen[lines[place]] += 1
+        places[lines[place], seen[lines[place]]] = place
+    return places
+
+
+def _candidate_anchors(here: Occurrences, there: Occurrences) -> list[Match]:
+    """The lines that both sides hold once or, if there are none, the like-numbered occurrences of repeated ones."""
+    common = [occurrence for occurrence in here if occurrence in there]
+    unique = [(line, number) for line, number in common if (line, 2) not in here and (line, 2) not in there]
+    return [(here[occurrence], there[occurrence]) for occurrence in unique or common]
 
 
 def _longest_chain(matches: Sequence[Match]) -> list[Match]:
@@ -46,8 +57,7 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
                 ours, theirs = ours[rest], theirs[rest]
         if not ours or not theirs:
             continue
-        here, there = _unique_places(left, ours), _unique_places(right, theirs)
-        if anchors := _longest_chain([(place, there[line]) for line, place in here.items() if line in there]):
+        if anchors := _longest_chain(_candidate_anchors(_occurrences(left, ours), _occurrences(right, theirs))):
             matches += anchors
             posts = [(ours.start - 1, theirs.start - 1), *anchors, (ours.stop, theirs.stop)]
             stretches += [(range(a + 1, c), range(b + 1, d)) for (a, b), (c, d) in zip(posts, posts[1:])]

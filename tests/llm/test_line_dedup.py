@@ -44,6 +44,10 @@ def test_repeated_lines_align_next_to_unique_ones():
     assert list(common_blocks("x}}A}y}B", "}}A}z}Bw")) == [range(0, 4), range(5, 7)]
 
 
+def test_repeated_lines_align_even_without_unique_ones():
+    assert list(common_blocks("xaayaaz", "vaaw")) == [range(1, 3)]
+
+
 def test_common_blocks_go_from_the_later_document_only(spark, either_size):
     texts = [_text("abcde"), _text("fgh"), _text("iabjdek"), _text("l gh mbc"), _text("deabc"), _text("abcde")]
     padded = "  " + _text("f") + "\r\n" + _text("n")
