@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from gamerank.llm.block_max import BlockMaxIndex, Bm25, Cursors, Postings
 from gamerank.llm.frames import bounded_blocks, id_and_text
 from gamerank.llm.words import Words, map_texts, places_in, text_costs
 from gamerank.plans.ordering import top_rows
-from gamerank.plans.scratch import Stored, store
+from gamerank.plans.scratch import Stored, scratch_path, scratch_scope, store
 
 _SHARD_SCHEMA = (
     "doc_ids array<long>, lengths array<long>, terms array<string>, holders array<long>, rows binary, counts binary"
@@ -178,7 +178,7 @@ def _search_block(index: SearchIndex, block: DataFrame, k: int, scoring: Bm25) -
         best = store(top_rows(hits, ["query"], [F.desc("score"), "doc_id"], k, "rank")).frame
         searched, wave = searched + wave, wave * _WAVE_GROWTH
     queries.unpersist()
-    return best.select("query_id", "rank", "doc_id", "score")
+    return best.drop("query")
 
 
 def search(
@@ -195,5 +195,8 @@ def search(
     terms = map_texts(F.col("text").cast("string"), lambda: _distinct_terms, pa.list_(pa.string()))
     identified = queries.dropna(subset="query_id")
     parsed = store(identified.select(F.col("query_id").cast("long").alias("query_id"), terms.alias("terms")))
-    rankings = (_search_block(index, block, k, scoring) for block in bounded_blocks(parsed, block_bytes))
-    return reduce(DataFrame.unionByName, rankings)
+    spark, folder = queries.sparkSession, scratch_path(queries.sparkSession, "rankings")
+    for block in bounded_blocks(parsed, block_bytes):
+        with scratch_scope(spark):
+            _search_block(index, block, k, scoring).write.parquet(folder, "append")
+    return spark.read.schema("query_id long, rank int, doc_id long, score double").parquet(folder)
