@@ -22,6 +22,7 @@ _LEAF_MEMBERS = 192
 _CANDIDATES = 8
 _TRIAL_POINTS = 256
 _COMPARISONS_AT_ONCE = 1 << 20
+_LINKS_PER_FINGERPRINT = 8
 
 
 @dataclass(frozen=True)
@@ -137,7 +138,10 @@ def close_pairs(crowd: Crowd, view: View, max_distance: int) -> Iterator[tuple[n
 
 
 def spanning_links(crowd: Crowd, view: View, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most one link per fingerprint, which together join whatever the `close_pairs` join."""
+    """At most one link per fingerprint, which together join whatever the `close_pairs` join.
+
+    Each group is linked as a shallow tree and not as a star, so that no fingerprint becomes a hot key.
+    """
     fingerprints = np.sort(np.concatenate((crowd.members, crowd.visitors)))
     parents = np.arange(len(fingerprints))
 
@@ -155,5 +159,9 @@ def spanning_links(crowd: Crowd, view: View, max_distance: int) -> tuple[np.ndar
             apart = one != other
             one, other = np.minimum(one, other)[apart], np.maximum(one, other)[apart]
             np.minimum.at(parents, other, one)
-    linked = np.flatnonzero(parents != np.arange(len(parents)))
-    return fingerprints[linked], fingerprints[roots(linked)]
+    groups = roots(np.arange(len(parents)))
+    order = np.argsort(groups, kind="stable")
+    firsts = np.searchsorted(groups[order], groups[order])
+    places = np.arange(len(order)) - firsts
+    above = firsts + (places - 1) // _LINKS_PER_FINGERPRINT
+    return fingerprints[order[places > 0]], fingerprints[order[above[places > 0]]]
