@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gamerank.graph.model import PlayerGraph
 from gamerank.plans.scratch import Stored, as_stored, store
 from gamerank.plans.skew import Salting, partitions_for
-from gamerank.session import settings
+from gamerank.session import job_settings, under_job_settings
 
 # How many steps run as one Spark query before the state is stored and its lineage cut.
 STEPS_PER_CUT = 5
@@ -53,19 +53,19 @@ def open_adjacency(edges: DataFrame | Stored, shares: Sequence[str] = ()) -> Ite
     """Shuffle distinct `src` to `dst` edges once, and keep them cached for the length of a `with` block.
 
     A lost partition is rebuilt from the stored edges. Each column in `shares` is divided by its total over
-    the edges of the same source. Within the block the session shuffles into as many partitions as the edges
+    the edges of the same source. What the block stores shuffles into as many partitions as the edges
     have, so values that were gathered per vertex are already where the next step needs them.
     """
     stored = as_stored(edges)
-    partitions = partitions_for(stored)
-    with settings(stored.frame.sparkSession, {**_ITERATION_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
+    spark, partitions = stored.frame.sparkSession, partitions_for(stored)
+    with job_settings(spark, {**_ITERATION_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
         salting = Salting(stored.frame, ["src"], stored.rows)
         placed = salting.spread(stored.frame).repartition(partitions, *salting.join_keys)
         if shares:
             placed = _as_shares(Adjacency(placed, salting), stored.frame, shares)
         try:
             # Filling the cache now keeps the steps of the first query from each filling it at once.
-            placed.persist().write.format("noop").mode("overwrite").save()
+            under_job_settings(placed).persist().write.format("noop").mode("overwrite").save()
             yield Adjacency(placed, salting)
         finally:
             placed.unpersist()

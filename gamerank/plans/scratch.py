@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gamerank.plans.files import TemporaryFolder, write_parquet
+from gamerank.session import under_job_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -112,7 +113,7 @@ def store(frame: DataFrame, metrics: dict[str, Column] | None = None, path: str
     spark = frame.sparkSession
     path = path or scratch_path(spark, "table")
     observation = Observation()
-    observed = frame.observe(
+    observed = under_job_settings(frame).observe(
         observation,
         F.count("*").alias("_rows"),
         F.sum(_variable_row_bytes(frame.schema)).alias("_bytes"),

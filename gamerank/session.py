@@ -1,11 +1,12 @@
-"""The Spark session that the command line and the tests run on."""
+"""The Spark session that the command line and the tests run on, and settings that hold for a while."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -13,6 +14,7 @@ _DEFAULTS = {
     # Recording the Python call site of every column expression slows the building of iterative plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_job_session: ContextVar[SparkSession | None] = ContextVar("job_session", default=None)
 
 
 def get_session(app_name: str = "gamerank", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,3 +36,24 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def job_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Run the frames that a `with` block stores in a copy of the session with other settings."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in values.items():
+        session.conf.set(key, value)
+    token = _job_session.set(session)
+    try:
+        yield
+    finally:
+        _job_session.reset(token)
+
+
+def under_job_settings(frame: DataFrame) -> DataFrame:
+    """The same frame in the session of the enclosing `job_settings`, if there are any."""
+    if (session := _job_session.get()) is None:
+        return frame
+    datasets = session._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(session._jsparkSession, frame._jdf.logicalPlan()), session)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gamerank.plans.ordering import OrderedGroups, with_rows_ahead
 from gamerank.plans.scratch import CHECKPOINT_SETTING, Stored, frees_scratch, scratch_path, scratch_scope, store
 from gamerank.plans.skew import lookup
-from gamerank.session import settings
+from gamerank.session import job_settings, settings
 from tests.support import assert_rows, plan_of, rows_of
 
 _ROWS = 30_000
@@ -68,6 +68,13 @@ def test_without_a_checkpoint_folder_scratch_space_lies_in_the_warehouse(spark,
     assert Path(urlparse(scratch_path(session, "table")).path).is_relative_to(tmp_path)
 
 
+def test_a_jobs_settings_reach_what_it_stores_and_not_the_callers_session(spark):
+    with job_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
+        stored = store(spark.range(100).repartition("id"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert len(stored.frame.inputFiles()) == 3 and stored.frame.sparkSession is spark
+
+
 def test_a_lookup_broadcasts_only_what_is_measured_to_fit(spark, skewed):
     table = spark.range(1000).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 100).alias("text"))
     assert "Broadcast" in plan_of(lookup(skewed, table, ["key"]))
