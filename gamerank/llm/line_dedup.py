@@ -105,7 +105,8 @@ def remove_shared_lines(
 
     text = F.col("document.text")
     is_same_text = (F.col("document.doc_id") == F.col("doc_id")) & (text_version(text) == F.col("version"))
-    return nested(documents).join(removals, is_same_text, "left").select(
+    # Removals grow with the corpus and are far larger in memory than as files, so they are never broadcast.
+    return nested(documents).join(removals.hint("merge"), is_same_text, "left").select(
         "document",
         _without_lines(text, F.col("places")).alias("text"),
         F.coalesce("places", F.array().cast("array<int>")).alias("removed_lines"),
