@@ -7,6 +7,8 @@ large a group of copies is.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,26 +27,27 @@ def _outlines(documents: DataFrame) -> Stored:
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
     lines = F.transform(trimmed, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars")))
     rows = id_and_text(documents).dropna().select("doc_id", text_version("text").alias("version"), lines.alias("lines"))
-    return store(rows.dropDuplicates(_TEXT_KEY))
+    return store(rows.dropDuplicates(_TEXT_KEY), {"lines": F.sum(F.size("lines") + 1)})
 
 
-def _overlapping_pairs(outlines: Stored, rare_holders: int, common_chars: int) -> DataFrame:
+def _overlapping_pairs(outlines: Stored, rare_count: int, min_block_chars: int) -> DataFrame:
     """Each text's key, with the key of each `earlier` text that it overlaps."""
     # The whole text is one more line, of no length, so that copies pair up whatever their lines are.
     whole_text = F.struct(F.col("version").alias("hash"), F.lit(0).alias("chars"))
     worded = F.filter("lines", lambda line: line["chars"] > 0)
-    held = store(outlines.frame.select(*_TEXT_KEY, F.inline(F.array_append(worded, whole_text))).distinct())
+    held = outlines.select(*_TEXT_KEY, F.inline(F.array_append(worded, whole_text)))
+    held = replace(held, rows=outlines.metrics["lines"] or 0)
     shared = (
         held.frame.groupBy("hash", "chars")
-        .agg(F.count("*").alias("holders"), F.min(F.struct(*_TEXT_KEY)).alias("earlier"))
-        .where(F.col("holders") > 1)
+        .agg(F.count("*").alias("occurrences"), F.min(F.struct(*_TEXT_KEY)).alias("earlier"))
+        .where(F.col("occurrences") > 1)
     )
-    is_telling = (F.col("holders") <= rare_holders) | (F.col("chars") == 0)
+    is_telling = (F.col("occurrences") <= rare_count) | (F.col("chars") == 0)
     return (
         lookup(held, shared, ["hash", "chars"], "inner")
         .where(F.col("earlier.doc_id") < F.col("doc_id"))
         .groupBy(*_TEXT_KEY, "earlier")
-        .agg((F.some(is_telling) | (F.sum("chars") >= common_chars)).alias("overlaps"))
+        .agg((F.some(is_telling) | (F.sum("chars") >= min_block_chars)).alias("overlaps"))
         .where("overlaps")
         .drop("overlaps")
     )
@@ -81,23 +84,22 @@ def _without_lines(text: Column, places: Column) -> Column:
     return F.when(places.isNull(), text).otherwise(F.transform(F.array(F.split(text, "\n")), join_kept)[0])
 
 
-def remove_shared_lines(
-    documents: DataFrame, min_block_chars: int = 40, rare_holders: int = 32, common_chars: int = 160
-) -> DataFrame:
+def remove_shared_lines(documents: DataFrame, min_block_chars: int = 40, rare_count: int = 32) -> DataFrame:
     """Delete from each document the blocks of lines that align with an overlapping one of a smaller `doc_id`.
 
-    A document overlaps the first holder of each of its rare lines, which at most `rare_holders` documents have.
-    Commoner lines show an overlap if they come to `common_chars` characters, and an equal text always does. So large
-    groups of copies and widely quoted passages are found too, while a lone footer or licence line stays. A block is
-    deleted if it has `min_block_chars` characters or is all that the document says. Lines are compared without their
-    padding. Of blocks that two documents hold in different orders, those in the longest common order are deleted.
+    A block is deleted if it has `min_block_chars` characters or is all that the document says. Lines are compared
+    without their padding. Of blocks that two documents hold in different orders, those in the longest common order go.
+
+    A document overlaps the first holder of each of its rare lines, which occur at most `rare_count` times, however
+    short they are. Commoner lines are not ignored: they show an overlap once they are enough for a block, and an
+    equal text always does. Groups of copies and quoted passages are therefore found at any size.
 
     Each row comes back as its whole `document`, the `text` that is left, and the ascending places of its
     `removed_lines`. Null and blank texts are unchanged. A row without an id neither loses nor takes lines, and rows
     with one id take none from each other.
     """
     outlines = _outlines(documents)
-    pairs = store(_overlapping_pairs(outlines, rare_holders, common_chars).join(outlines.frame, _TEXT_KEY))
+    pairs = store(_overlapping_pairs(outlines, rare_count, min_block_chars).join(outlines.frame, _TEXT_KEY))
     as_earlier = outlines.select(F.struct(*_TEXT_KEY).alias("earlier"), F.col("lines").alias("earlier_lines"))
     places = _aligned_places(F.col("earlier_lines"), F.col("lines"), min_block_chars)
     aligned = lookup(pairs, as_earlier, ["earlier"], "inner").select(*_TEXT_KEY, F.explode(places).alias("place"))

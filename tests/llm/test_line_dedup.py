@@ -61,12 +61,11 @@ def test_short_lines_go_only_as_part_of_a_block_or_of_a_copy(spark):
     assert _texts_left(spark, texts) == [texts[0], texts[1], _text("c"), "Hi.", ""]
 
 
-def test_large_groups_are_found_while_a_common_footer_stays(spark, as_if_large):
-    footer, passage = "This page is covered by the terms that apply to the whole site.", prose("quoted", 60)
-    footed = [f"{prose(n, 20)}\n{footer}" for n in range(50)]
-    quoting = [f"{passage}\n{prose(-n, 21)}" for n in range(1, 51)]
-    left = _texts_left(spark, [*footed, *quoting, *["tiny\ncopy"] * 50])
-    assert left == [*footed, quoting[0], *(text.split("\n")[1] for text in quoting[1:]), "tiny\ncopy", *[""] * 49]
+def test_large_groups_are_found_while_a_short_common_line_stays(spark, as_if_large):
+    footer = "This page is covered by the terms that apply to the whole site."
+    bodies = [f"Contents\n{prose(n, 20)}" for n in range(100)]
+    left = _texts_left(spark, [*(f"{body}\n{footer}" for body in bodies), *["tiny\ncopy"] * 50])
+    assert left == [f"{bodies[0]}\n{footer}", *bodies[1:], "tiny\ncopy", *[""] * 49]
 
 
 def test_no_line_is_lost_from_the_corpus_and_none_of_a_rare_ordered_one_stays_twice(spark):
