@@ -163,21 +163,40 @@ def _members(documents: DataFrame, walks: Sequence[_Walk], seed: int) -> DataFra
     )
 
 
-def mix_sources(
+@dataclass(frozen=True)
+class Mix:
+    """A planned mix: the stored `draws` say which shard gets which block of which epoch."""
+
+    walks: Sequence[_Walk]
+    draws: DataFrame
+    seed: int
+
+    def draw(self, documents: DataFrame) -> DataFrame:
+        """The mix of the rows that it was planned for, which may now have any further columns, such as their text.
+
+        Each copy is a row with its `shard`, its `position` there from 1, its `epoch` from 0, and the whole `document`.
+        The rows of a shard lie together, in order.
+        """
+        drawn = _members(documents, self.walks, self.seed).join(self.draws, ["walk", "block"])
+        taken = drawn.where(F.isnull("only") | F.array_contains("only", F.col("key")))
+        shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("key", "epoch"), "walk")
+        return taken.select("shard", F.row_number().over(shuffled).alias("position"), "epoch", "document")
+
+
+def plan_mix(
     documents: DataFrame,
     targets: Mapping[Source, float],
     seed: int = 0,
     block_words: int = 1 << 15,
     shard_blocks: int = 32,
-) -> DataFrame:
-    """Take about its target of words from each source, repeating documents only once all have been taken.
+) -> Mix:
+    """Plan to take about its target of words from each source, repeating documents only once all have been taken.
 
-    `documents` has `doc_id`, `source` and `size` in words. Each copy in the mix is a row with its `shard`, its
-    `position` there from 1, its `epoch` from 0, and the whole `document`; the rows of a shard lie together, in order.
-    A source misses its target by at most half a document. The result depends on the rows and the `seed` alone.
+    `documents` needs only `doc_id`, `source` and `size` in words, and is read several times. A source misses its
+    target by at most half a document. The mix depends on the rows and the `seed` alone.
 
     A null source is a source. Rows whose size is null or not positive, and sources without a target, are left out.
-    Rows with the same id and size, null ids included, are taken or left together.
+    Rows with the same id and size, null ids included, are taken or left together. An empty table gives an empty mix.
     """
     spark, sizes = documents.sparkSession, source_sizes(documents)
     mixed = sorted((source for source, size in sizes.items() if size and targets.get(source, 0) > 0), key=source_order)
@@ -197,7 +216,4 @@ def mix_sources(
     draws = spark.range(shards).mapInArrow(
         partial(_draw_blocks, walks, quotas, shards, seed), "walk long, block long, epoch long, shard long"
     )
-    draws = store(draws.join(last_blocks.drop("place"), ["walk", "block", "epoch"], "left")).frame
-    taken = members.join(draws, ["walk", "block"]).where(F.isnull("only") | F.array_contains("only", F.col("key")))
-    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("key", "epoch"), "walk")
-    return taken.select("shard", F.row_number().over(shuffled).alias("position"), "epoch", "document")
+    return Mix(walks, store(draws.join(last_blocks.drop("place"), ["walk", "block", "epoch"], "left")).frame, seed)

@@ -12,7 +12,7 @@ from gamerank.llm.decontamination import leaked_items
 from gamerank.llm.frames import id_and_text
 from gamerank.llm.licenses import scan_licenses
 from gamerank.llm.line_dedup import remove_shared_lines
-from gamerank.llm.mixing import mix_sources, source_sizes
+from gamerank.llm.mixing import plan_mix, source_sizes
 from gamerank.llm.search import build_index, search
 from gamerank.llm.simhash import near_duplicate_groups
 from gamerank.llm.substring_dedup import remove_repeated_passages
@@ -102,7 +102,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = store(tables.documents(spark, data_dir).select("doc_id", "source", size, row)).frame
     sizes = source_sizes(sized)
     targets = recipe.mix_targets(sizes)
-    taken = mix_sources(sized, targets).groupBy("document.row").agg(F.sum("document.size").alias("taken"))
+    taken = plan_mix(sized, targets).draw(sized).groupBy("document.row").agg(F.sum("document.size").alias("taken"))
     plan = spark.createDataFrame(
         [(source, sizes[source], targets[source]) for source in sizes], "name string, source_size long, target double"
     )

@@ -103,7 +103,11 @@ def map_texts(
 
 def word_count(text: Column) -> Column:
     """How many pieces ASCII whitespace cuts a text into; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(f"[^{WHITESPACE}]+")), F.lit(0)).cast("long")
+
+    def sizes(texts: pa.Array) -> pa.Array:
+        return pa.array(Words.split(texts).sizes)
+
+    return map_texts(text, lambda: sizes, pa.int64())
 
 
 def single_spaced(text: Column) -> Column:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gamerank.llm.mixing import capped_targets, mix_sources, shard_share, source_sizes
+from gamerank.llm.mixing import capped_targets, plan_mix, shard_share, source_sizes
 from tests.llm.support import table_of
 
 
@@ -17,6 +17,10 @@ def _sized(spark, rows):
     return table_of(spark, rows, doc_id=pa.int64(), source=pa.string(), size=pa.int64())
 
 
+def _mix(documents, *arguments, **options):
+    return plan_mix(documents.select("doc_id", "source", "size"), *arguments, **options).draw(documents)
+
+
 def _documents():
     draw, sources = random.Random(0), ["hot", "hot", "hot", "b", "c", None, "unwanted"]
     return [(n, draw.choice(sources), draw.randint(1, 60)) for n in range(900)]
@@ -48,7 +52,7 @@ def test_sources_meet_their_targets_in_well_mixed_shards(spark, either_size):
     sizes = source_sizes(documents)
     epochs = {"hot": 0.37, "b": 2.0, "c": 1.5, None: 3.25}
     targets = {source: share * sizes[source] for source, share in epochs.items()}
-    mixed = mix_sources(documents, targets, block_words=300, shard_blocks=16).collect()
+    mixed = _mix(documents, targets, block_words=300, shard_blocks=16).collect()
 
     copies = Counter(row.document.doc_id for row in mixed)
     for source, share in {**epochs, "unwanted": 0}.items():
@@ -68,7 +72,7 @@ def test_sources_meet_their_targets_in_well_mixed_shards(spark, either_size):
 
 def test_the_mix_depends_on_the_seed_and_not_on_the_layout(spark):
     def mix(rows, partitions, seed):
-        mixed = mix_sources(_sized(spark, rows).repartition(partitions), {"hot": 5000, "b": 5000}, seed, 300, 8)
+        mixed = _mix(_sized(spark, rows).repartition(partitions), {"hot": 5000, "b": 5000}, seed, 300, 8)
         return sorted(mixed.select("shard", "position", "document.doc_id").collect())
 
     assert mix(_documents(), 1, 0) == mix(_documents()[::-1], 7, 0) != mix(_documents(), 1, 1)
@@ -76,7 +80,7 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_layout(spark):
 
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, "a", 10), (1, "a", 10), (None, "a", 5), (2, "a", None), (3, "a", 0), (4, "b", 0), (5, "c", 10**7)]
-    mixed = mix_sources(_sized(spark, rows), {"a": 45, "b": 9, "c": 6e6, "absent": 9}).collect()
+    mixed = _mix(_sized(spark, rows), {"a": 45, "b": 9, "c": 6e6, "absent": 9}).collect()
     assert Counter(row.document.doc_id for row in mixed) == {1: 4, None: 1, 5: 1}
     assert mixed[0].document.shard == "shard"
-    assert mix_sources(_sized(spark, []), {"a": 5}).isEmpty()
+    assert _mix(_sized(spark, []), {"a": 5}).isEmpty()
