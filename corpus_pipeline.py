@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from gamerank.llm import recipe, tables
 from gamerank.llm.decontamination import drop_contaminated
 from gamerank.llm.line_dedup import remove_shared_lines
-from gamerank.llm.mixing import mix_sources, source_sizes
+from gamerank.llm.mixing import plan_mix, source_sizes
 from gamerank.llm.simhash import drop_near_duplicates
 from gamerank.llm.words import WHITESPACE, word_count
-from gamerank.plans.scratch import store
+from gamerank.plans.files import OwnFolders
+from gamerank.plans.scratch import scratch_path, scratch_scope, store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +53,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     The `size` in words, `epoch`, `shard` and `position` are added, replacing any columns of those names.
     """
-    sized = store(docs.withColumn("size", word_count(F.col("text")))).frame
-    mixed = mix_sources(sized, recipe.mix_targets(source_sizes(sized)))
+    sized = docs.withColumn("size", word_count(F.col("text")))
+    without_text = store(sized.select("doc_id", "source", "size")).frame
+    mixed = plan_mix(without_text, recipe.mix_targets(source_sizes(without_text))).draw(sized)
     placed = F.col("document")
     for name in ("epoch", "shard", "position"):
         placed = placed.withField(name, F.col(name))
@@ -70,8 +72,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared storage and read by the next."""
-    docs = tables.documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir)).frame
+    """Apply the stages to the folder's documents. Each result stays in shared storage until the next is written."""
+    docs, results = tables.documents(spark, sf_dir), OwnFolders(spark)
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = store(stage(spark, docs, sf_dir), path=path).frame
+        results.add(path)
+        results.keep_only({path})
     return docs
