@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from operator import itemgetter
 
@@ -41,7 +41,7 @@ _DIGEST = pa.struct(
 _DIGESTED_SCHEMA = _PART_SCHEMA.append(pa.field("digest", _DIGEST))
 
 
-def _map_rows(frame: DataFrame, transform, schema: pa.Schema) -> DataFrame:
+def _map_rows(frame: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dict]], schema: pa.Schema) -> DataFrame:
     """Stream each partition's rows, as dicts, through a generator."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

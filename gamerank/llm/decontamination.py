@@ -1,13 +1,14 @@
 """Finding benchmark items in training documents: BM25 retrieval, then a check of the question and the answer.
 
 The items are the indexed collection, and every passage of every document is a query. Passages overlap by the
-length of an item, so each copy of an item lies whole in one of them. Documents are read once and never shuffled.
+length of an item, so each copy of an item lies whole in one of them. Documents are searched where they are read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gamerank.llm import runs
 from gamerank.llm.block_max import BlockMaxIndex, Bm25, Cursors, Postings
-from gamerank.llm.frames import bounded_blocks
+from gamerank.llm.frames import bounded_blocks, nested, row_key, text_version
 from gamerank.llm.words import Words, map_texts, places_in
 from gamerank.plans.scratch import store
 
@@ -131,29 +132,41 @@ class _LeakFinder:
         return pa.array([list(leaks.values()) for leaks in fullest], _LEAKS)
 
 
-def leaked_items(text: Column, items: DataFrame, rule: LeakRule = LeakRule(), block_bytes: int = 8 << 20) -> Column:
-    """The benchmark items that a whole text leaks, ordered by id; none for a null or empty text.
+def _leaks_of(block: DataFrame, rule: LeakRule) -> Column:
+    shared = block.sparkSession.sparkContext.broadcast(block.toArrow())
+    return map_texts(F.col("document.text"), lambda: _LeakFinder(shared.value, rule), _LEAKS)
 
-    `items` has `item_id` and either `question` and `answer`, or just `text`. Where no answer is given, the last third
-    of the words stands for it. Items of fewer than `rule.run_words` words, null ones included, cannot be told from
-    ordinary text and never match. Repeated items count once. Case of A-Z, ASCII punctuation and spacing are ignored.
+
+def find_leaks(
+    documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), block_bytes: int = 8 << 20
+) -> DataFrame:
+    """Each row as its whole `document`, with the `leaks` of benchmark items in its whole `text`, ordered by item.
 
     A leak has the `item_id` and, for the passage that overlaps it most, the word position `passage_start`, its
-    `score`, `question_overlap` and `answer_overlap`. Items are broadcast in measured blocks of `block_bytes`, each
-    with an index of its own.
+    `score`, `question_overlap` and `answer_overlap`. Case of A-Z, ASCII punctuation and spacing are ignored. Every
+    row is judged by its text alone, whatever its id, and a null or empty text leaks nothing.
+
+    `items` has `item_id` and either `question` and `answer`, or just `text`. Where no answer is given, the last third
+    of the words stands for it. Items of fewer than `rule.run_words` words, null ones included, cannot be told from
+    ordinary text and never match. Repeated items count once. Items are broadcast in measured blocks of `block_bytes`.
+    Each block after the first takes a pass of its own, whose findings are joined back.
     """
     if not {"question", "answer"} <= {*items.columns}:
         items = items.withColumns({"question": F.col("text"), "answer": F.lit("")})
     parts = (F.col(part).cast("string").alias(part) for part in ("question", "answer"))
     stored = store(items.select(F.col("item_id").cast("long").alias("item_id"), *parts).distinct())
-
-    def leaks_of(block: DataFrame) -> Column:
-        shared = items.sparkSession.sparkContext.broadcast(block.toArrow())
-        return map_texts(text, lambda: _LeakFinder(shared.value, rule), _LEAKS)
-
-    return F.array_sort(F.concat(*map(leaks_of, bounded_blocks(stored, block_bytes))))
+    rows, (first_block, *other_blocks) = nested(documents), bounded_blocks(stored, block_bytes)
+    found = rows.withColumn("leaks", _leaks_of(first_block, rule))
+    if other_blocks:
+        key = row_key(F.col("document.doc_id"), text_version("document.text"))
+        passes = (store(rows.select(key, F.explode(_leaks_of(block, rule)).alias("leak"))) for block in other_blocks)
+        more = reduce(DataFrame.union, (leaks.frame for leaks in passes))
+        by_row = more.groupBy("key").agg(F.collect_set("leak").alias("more"))
+        joined = found.select("*", key).join(by_row.hint("merge"), "key", "left")
+        found = joined.withColumn("leaks", F.coalesce(F.concat("leaks", "more"), "leaks"))
+    return found.select("document", F.array_sort("leaks").alias("leaks"))
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows, with all their columns, whose `text` leaks none of the `items`."""
-    return documents.where(F.size(leaked_items(F.col("text"), items, rule)) == 0)
+    """The rows, with all their columns, in which `find_leaks` finds none."""
+    return find_leaks(documents, items, rule).where(F.size("leaks") == 0).select("document.*")

@@ -26,6 +26,11 @@ def text_version(text: Column | str) -> Column:
     return F.xxhash64(text)
 
 
+def row_key(doc_id: Column, version: Column) -> Column:
+    """A `key` to join on that is never null, and equal for rows of the same id and `text_version`."""
+    return F.concat_ws(" ", doc_id.cast("long"), version).alias("key")
+
+
 def bounded_blocks(table: Stored, max_bytes: int) -> Iterator[DataFrame]:
     """A table in disjoint parts that are safe to broadcast: none exceeds `max_bytes` by more than one row."""
     if table.size_bytes <= max_bytes:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamerank.llm import recipe, tables, warc
-from gamerank.llm.decontamination import leaked_items
+from gamerank.llm.decontamination import find_leaks
 from gamerank.llm.frames import id_and_text
 from gamerank.llm.licenses import scan_licenses
 from gamerank.llm.line_dedup import remove_shared_lines
@@ -75,18 +75,13 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds any benchmark item, which ones, and the largest overlaps with them."""
-    leaks = leaked_items(F.col("text"), tables.benchmark(spark, data_dir)).alias("leaks")
     measures = ("score", "question_overlap", "answer_overlap")
-    return (
-        id_and_text(tables.documents(spark, data_dir))
-        .select("doc_id", leaks)
-        .select(
-            "doc_id",
-            (F.size("leaks") > 0).alias("contaminated"),
-            F.size("leaks").cast("long").alias("n_items"),
-            F.col("leaks.item_id").alias("item_ids"),
-            *(F.coalesce(F.array_max(f"leaks.{name}"), F.lit(0.0)).alias(name) for name in measures),
-        )
+    return find_leaks(id_and_text(tables.documents(spark, data_dir)), tables.benchmark(spark, data_dir)).select(
+        "document.doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.col("leaks.item_id").alias("item_ids"),
+        *(F.coalesce(F.array_max(f"leaks.{name}"), F.lit(0.0)).alias(name) for name in measures),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gamerank.graph.components import component_labels
 from gamerank.llm import runs
-from gamerank.llm.frames import id_and_text, nested, text_version
+from gamerank.llm.frames import id_and_text, nested, row_key, text_version
 from gamerank.llm.vantage_points import Crowd, Router, forest_views, spanning_links
 from gamerank.llm.words import Words, map_texts
 from gamerank.plans.ordering import top_rows
@@ -118,11 +118,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     """
     rows = _labelled_rows(documents, shingle_words, max_distance).frame
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "version"))
-    keepers = rows.groupBy("label").agg(_row_key(first["doc_id"], first["version"])).select("key")
-    keyed = nested(documents).select("document", _row_key(F.col("document.doc_id"), text_version("document.text")))
+    keepers = rows.groupBy("label").agg(row_key(first["doc_id"], first["version"])).select("key")
+    keyed = nested(documents).select("document", row_key(F.col("document.doc_id"), text_version("document.text")))
     kept = top_rows(keyed, ["key"], [F.xxhash64(F.col("document").cast("string"))], 1).join(keepers, "key", "left_semi")
     return kept.select("document.*")
-
-
-def _row_key(doc_id: Column, version: Column) -> Column:
-    return F.concat_ws(" ", doc_id.cast("long"), version).alias("key")

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from gamerank.llm.decontamination import drop_contaminated, leaked_items
+from gamerank.llm.decontamination import drop_contaminated, find_leaks
 from tests.llm.support import corpus, odd_rows, prose, table_of
 from tests.support import assert_rows
 
@@ -16,7 +15,7 @@ def _items(spark, rows):
 
 
 def _leaks(spark, texts, items, **options):
-    found = corpus(spark, enumerate(texts)).select("doc_id", leaked_items(F.col("text"), items, **options))
+    found = find_leaks(corpus(spark, enumerate(texts)), items, **options).select("document.doc_id", "leaks")
     return [leaks for _, leaks in sorted(found.collect())]
 
 
