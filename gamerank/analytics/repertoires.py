@@ -22,25 +22,37 @@ _MISS_RATE = 0.005
 _BLOCK_SIZE = 256
 
 
-def _band_keys(tokens: str, rows: int, threshold: float) -> Column:
-    """The keys of bands of `rows` MinHashes of a non-empty array of hashes. Similar arrays very likely share one."""
-    bands = 1 if threshold == 1 else math.ceil(math.log(_MISS_RATE) / math.log(1 - threshold**rows))
+def _min_hashes(tokens: str, count: int, per_key: int) -> Column:
+    """`count` MinHashes of a non-empty array of hashes, each `per_key` of them combined into one key."""
 
     def keys_of(token_lists: pa.Array) -> pa.Array:
-        values = token_lists.flatten().to_numpy().view(np.uint64)
-        offsets = token_lists.offsets.to_numpy()
-        starts = offsets[:-1] - offsets[0]
-        multipliers = np.random.default_rng(0).integers(2**64, size=(bands, rows), dtype=np.uint64) | np.uint64(1)
-        keys = np.zeros((bands, len(token_lists)), np.uint64)
-        for band_keys, band_multipliers in zip(keys, multipliers):
-            for multiplier in band_multipliers:
-                band_keys += np.minimum.reduceat(values * multiplier, starts)
-        return pa.ListArray.from_arrays(np.arange(len(token_lists) + 1) * bands, keys.T.ravel().view(np.int64))
+        values, offsets = token_lists.flatten().to_numpy(), token_lists.offsets.to_numpy()
+        keys = np.zeros((count // per_key, len(token_lists)), np.int64)
+        for slot, multiplier in enumerate(np.random.default_rng(0).integers(2**63, size=count) | 1):
+            keys[slot // per_key] ^= np.minimum.reduceat(values * multiplier, offsets[:-1] - offsets[0])
+        return pa.ListArray.from_arrays(np.arange(len(token_lists) + 1) * len(keys), keys.T.ravel())
 
     # As a non-deterministic call it is not repeated in the filter that Catalyst infers from an explode.
     return F.arrow_udf(keys_of, "array<long>").asNondeterministic()(tokens)
 
 
+def _band_keys(pieces: DataFrame, threshold: float, band_rows: int) -> DataFrame:
+    """Each repertoire's outline `a` with the `key` of each of its bands. Similar repertoires very likely share one."""
+    bands = 1 if threshold == 1 else math.ceil(math.log(_MISS_RATE) / math.log(1 - threshold**band_rows))
+    spread = pieces.repartition(shuffle_partitions(pieces.sparkSession), "id", "piece")
+    outline, is_whole = F.struct("id", "size", "bitmap").alias("a"), F.col("pieces") == 1
+    of_whole = spread.where(is_whole).select(outline, F.explode(_min_hashes("tokens", bands * band_rows, band_rows)))
+    of_cut = (
+        spread.where(~is_whole)
+        .select(outline, F.posexplode(_min_hashes("tokens", bands * band_rows, 1)).alias("slot", "least"))
+        .groupBy("a", "slot")
+        .agg(F.min("least").alias("least"))
+        .groupBy("a", F.floor(F.col("slot") / band_rows))
+        .agg(F.bit_xor("least").alias("key"))
+    )
+    return of_cut.select("a", "key").union(of_whole)
+
+
 def _blocks_through(last: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), last))
 
@@ -55,17 +67,12 @@ def _may_be_similar(a: Column, b: Column, threshold: float) -> Column:
     return (sizes - differing) / (sizes + differing) >= threshold
 
 
-def _candidates(repertoires: Stored, threshold: float, band_rows: int) -> DataFrame:
+def _candidates(pieces: Stored, threshold: float, band_rows: int) -> DataFrame:
     """The pairs of repertoire ids, `a` before `b`, that share a band key and `_may_be_similar`.
 
     Popular openings crowd some keys. The test is part of the join, so few chance meetings are emitted.
     """
-    spread = repertoires.frame.repartition(shuffle_partitions(repertoires.frame.sparkSession), "id")
-    outline = F.struct("id", F.size("tokens").alias("size"), "bitmap")
-    keyed = store(
-        spread.select(outline.alias("a"), _band_keys("tokens", band_rows, threshold).alias("keys"))
-        .select("a", F.explode("keys").alias("key"))
-    )
+    keyed = store(_band_keys(pieces.frame, threshold, band_rows))
     members = store(
         with_group_aggregates(keyed, ["key"], {"holders": F.count("*")})
         .where(F.col("holders") > 1)
@@ -80,50 +87,62 @@ def _candidates(repertoires: Stored, threshold: float, band_rows: int) -> DataFr
     )
 
 
-def _similar(repertoires: Stored, threshold: float, band_rows: int) -> DataFrame:
+def _similar(repertoires: Stored, pieces: Stored, threshold: float, band_rows: int) -> DataFrame:
     """The `_candidates` that reach the threshold, and each repertoire of several owners paired with itself."""
     with_itself = repertoires.frame.where(F.col("owners") > 1).select(F.col("id").alias("a"), F.col("id").alias("b"))
-    candidates = store(_candidates(repertoires, threshold, band_rows).unionByName(with_itself))
-    shared = F.col("shared_openings")
+    candidates = store(_candidates(pieces, threshold, band_rows).unionByName(with_itself))
+    sized = RoleLookup(candidates, ["a", "b"]).attach(repertoires.select("id", "size", "pieces", "blocks"), "id")
+    # Numbers of pieces are powers of two, so each piece of the larger repertoire meets just one of the other.
+    piece = F.col("piece")
+    meetings = sized.withColumn("piece", _blocks_through(F.greatest("a_pieces", "b_pieces") - 1)).withColumns(
+        {f"{role}_piece": F.array(role, piece % F.col(f"{role}_pieces")) for role in "ab"}
+    )
+    tokens, shared = pieces.select(F.array("id", piece).alias("piece"), "tokens"), F.col("shared_openings")
     return (
-        RoleLookup(candidates, ["a", "b"])
-        .attach(repertoires, "id", "inner")
-        .withColumn("shared_openings", F.size(F.array_intersect("a_tokens", "b_tokens")).cast("long"))
-        .withColumn("similarity", shared / (F.size("a_tokens") + F.size("b_tokens") - shared))
+        RoleLookup(store(meetings), ["a_piece", "b_piece"])
+        .attach(tokens, "piece", "inner")
+        .groupBy("a", "b", "a_size", "b_size", "a_blocks", "b_blocks")
+        .agg(F.sum(F.size(F.array_intersect("a_piece_tokens", "b_piece_tokens"))).alias("shared_openings"))
+        .withColumn("similarity", shared / (F.col("a_size") + F.col("b_size") - shared))
         .where(F.col("similarity") >= threshold)
     )
 
 
 @frees_scratch
 def similar_repertoires(
-    games: DataFrame, threshold: float = 0.5, min_openings: int = 8, band_rows: int = 4
+    games: DataFrame, threshold: float = 0.5, min_openings: int = 8, band_rows: int = 4, piece_size: int = 4096
 ) -> DataFrame:
     """Nearly all pairs of players whose sets of openings have a Jaccard `similarity` of at least `threshold`.
 
-    No other pair is returned, and the numbers given for a pair are exact. A repertoire is one row, which the
-    few thousand named openings bound however many games its player has. More `band_rows` mean fewer chance
-    candidates and more keys per repertoire.
+    No other pair is returned, and the numbers given for a pair are exact. Openings are unchecked text, so a
+    repertoire is held in rows of about `piece_size` at most, which never changes the result. More `band_rows` mean
+    fewer chance candidates and more keys per repertoire.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    token = F.xxhash64("opening")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(token, F.lit(64)).cast("int"))
+    known = games.dropna(subset=["white", "opening"])
+    played = store(known.select(F.col("white").alias("name"), F.xxhash64("opening").alias("token")).distinct())
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("token", F.lit(64)).cast("int"))
     players = store(
-        games.dropna(subset=["white", "opening"])
-        .groupBy(F.col("white").alias("name"))
-        .agg(F.sort_array(F.collect_set(token)).alias("tokens"), F.bit_or(bit).alias("bitmap"))
-        .where(F.size("tokens") >= min_openings)
-        .withColumn("id", F.xxhash64("tokens"))
+        played.frame.groupBy("name")
+        .agg(F.bit_xor("token").alias("id"), F.count("*").alias("size"), F.bit_or(bit).alias("bitmap"))
+        .where(F.col("size") >= min_openings)
     )
     repertoires = store(
-        players.frame.groupBy("id", "tokens", "bitmap")
-        .agg(F.count("*").alias("owners"))
+        players.frame.groupBy("id", "size", "bitmap")
+        .agg(F.count("*").alias("owners"), F.min("name").alias("name"))
         .withColumn("blocks", F.ceil(F.col("owners") / _BLOCK_SIZE))
+        .withColumn("pieces", F.pow(F.lit(2), F.ceil(F.log2(F.ceil(F.col("size") / piece_size)))).cast("long"))
+    )
+    pieces = store(
+        lookup(played, repertoires, ["name"], "inner")
+        .groupBy("id", "size", "bitmap", "pieces", F.pmod("token", "pieces").alias("piece"))
+        .agg(F.collect_list("token").alias("tokens"))
     )
     owners = lookup(players.select("id", "name"), repertoires.select("id", "blocks"), ["id"], "inner")
     owners = owners.select("id", F.pmod(F.xxhash64("name"), F.col("blocks")), "name")
 
-    pairs = _similar(repertoires, threshold, band_rows)
+    pairs = _similar(repertoires, pieces, threshold, band_rows)
     for role in ("a", "b"):
         pairs = pairs.withColumn("block", _blocks_through(F.col(f"{role}_blocks") - 1))
         pairs = pairs.join(owners.toDF(role, "block", f"{role}_name").hint("merge"), [role, "block"])

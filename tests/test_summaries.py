@@ -88,3 +88,8 @@ def test_a_crowd_with_one_repertoire_is_paired_in_full(spark, as_if_large):
     rows = [game(f"clone{number}", "bob", opening=f"line {line}") for number in range(300) for line in range(8)]
     rows += [game(name, "bob", opening=f"line {line}") for name in ("", None) for line in range(9)]
     assert_rows(similar_repertoires(games_frame(spark, rows)), _similar_pairs(rows))
+
+
+def test_cutting_repertoires_into_pieces_changes_no_pair(spark, medium_dir):
+    games = raw_games(spark, medium_dir)
+    assert_rows(similar_repertoires(games, piece_size=5), rows_of(similar_repertoires(games)))
