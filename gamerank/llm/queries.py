@@ -38,13 +38,17 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive all pages in a new folder, storing each payload once, and list the records that are read back."""
+    """Archive all pages in a new folder, storing each payload once, and list the records that are read back.
+
+    Archives that have just been written must be sound, so a gap in them is an error.
+    """
     folder = output_dir or scratch_path(spark, "archives")
     warc.write_archives(tables.pages(spark, data_dir), folder, datetime.datetime.now(datetime.timezone.utc))
     headers = F.col("headers")
     announced_bytes = F.regexp_extract("http_head", r"Content-Length: (\d+)", 1).cast("long")
     payload_bytes = F.when(F.col("record_type") == "revisit", announced_bytes).otherwise(F.length("payload"))
-    return warc.sound_records(warc.read_archives(spark, folder)).select(
+    is_sound = F.isnull(F.assert_true(F.isnull("problem"), F.concat_ws(" ", "archive", "offset", "problem")))
+    return warc.read_archives(spark, folder).where(is_sound).select(
         headers[warc.PAGE_ID_FIELD.lower()].cast("long").alias("page_id"),
         payload_bytes.alias("payload_bytes"),
         F.substring_index(headers["warc-payload-digest"], ":", -1).alias("payload_digest"),

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from gamerank.llm import queries, statements
-from tests.llm.support import TABLE_SCHEMAS, terms_of, words_of, write_corpus_folder
+from tests.llm.support import TABLE_SCHEMAS, odd_rows, terms_of, words_of, write_corpus_folder
 from tests.support import assert_rows, read_table
 
 
@@ -93,3 +93,19 @@ def test_held_out_quality_is_predicted_without_its_labels(spark, medium_dir, tmp
     texts = [(document["doc_id"], document["text"]) for document in read_table(medium_dir, "documents")]
     again = queries.quality_scores(spark, write_corpus_folder(tmp_path, documents=texts, labels=flipped))
     assert_rows(again, rows.values(), 1e-6)
+
+
+@pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
+def test_every_report_has_a_row_for_each_input_row(spark, tmp_path, rows):
+    data_dir = write_corpus_folder(tmp_path, documents=rows, pages=[(page_id, None, html) for page_id, html in rows])
+    for report in (
+        queries.substring_dedup,
+        queries.warc_round_trip,
+        queries.license_scan,
+        queries.benchmark_leaks,
+        queries.simhash_groups,
+        queries.source_mix,
+        queries.line_dedup,
+        queries.quality_scores,
+    ):
+        assert Counter(row[0] for row in report(spark, data_dir).collect()) == Counter(row[0] for row in rows)
