@@ -1,18 +1,22 @@
 """Removal of the blocks of lines that a document shares with an earlier one, found by pairwise alignment.
 
 Documents are compared as outlines, the hash and length of each line, so their text moves only to be rewritten.
-A shared line pairs a document with the line's first holder alone: pairs number at most as many as lines, however
-large a group of copies is.
+A shared line, or run of short lines, pairs a document with its first holder alone, so pairs grow with the lines and
+not with the size of a group of copies. Nothing is lost by that: a block that any earlier document holds consists of
+such lines and runs, and each of them is found in its first holder, in or out of order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamerank.llm import runs
 from gamerank.llm.frames import id_and_text, nested, text_version
 from gamerank.llm.patience import common_blocks
 from gamerank.plans.scratch import Stored, store
@@ -21,52 +25,104 @@ from gamerank.plans.skew import lookup
 _PADDING = " \t\v\f\r"
 _TEXT_KEY = ["doc_id", "version"]
 
+_Outline = list[tuple[int, int]]
 
-def _outlines(documents: DataFrame) -> Stored:
-    """One row per distinct id and text, with its `lines` as hashes and lengths."""
+
+def _least_blocks(chars: np.ndarray, sizes: np.ndarray, min_block_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending starts, and the stops, of the shortest blocks that open or close with each worded line.
+
+    `chars` has the line lengths of some outlines, end to end. Any longer block is covered by the least blocks in it.
+    """
+    before, edges, worded = runs.bounds(chars), runs.bounds(sizes), np.flatnonzero(chars)
+    starts = np.append(worded, np.searchsorted(before, before[worded + 1] - min_block_chars, "right") - 1)
+    stops = np.append(np.searchsorted(before, before[worded] + min_block_chars), worded + 1)
+    rows = np.tile(runs.owners(sizes)[worded], 2)
+    whole = np.flatnonzero((starts >= edges[rows]) & (stops <= edges[rows + 1]))
+    whole = whole[np.argsort(starts[whole], kind="stable")]
+    return starts[whole], stops[whole]
+
+
+def _short_line_runs(lines: Column, min_block_chars: int) -> Column:
+    """The hashes of an outline's least blocks of more than one line."""
+
+    @F.arrow_udf("array<long>")
+    def hash_runs(outlines: pa.Array) -> pa.Array:
+        hashes, chars = (field.to_numpy() for field in outlines.flatten().flatten())
+        sizes = outlines.value_lengths().to_numpy()
+        starts, stops = _least_blocks(chars, sizes, min_block_chars)
+        is_run = stops - starts > 1
+        hashed = runs.span_hashes(hashes.view(np.uint64), starts[is_run], stops[is_run]).view(np.int64)
+        return pa.ListArray.from_arrays(np.searchsorted(starts[is_run], runs.bounds(sizes)), hashed)
+
+    return hash_runs(lines)
+
+
+def _outlines(documents: DataFrame, min_block_chars: int) -> Stored:
+    """One row per distinct id and text, with its `lines` as hashes and lengths, and its `runs` of short lines."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
     lines = F.transform(trimmed, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars")))
     rows = id_and_text(documents).dropna().select("doc_id", text_version("text").alias("version"), lines.alias("lines"))
-    return store(rows.dropDuplicates(_TEXT_KEY), {"lines": F.sum(F.size("lines") + 1)})
+    outlines = rows.dropDuplicates(_TEXT_KEY).withColumn("runs", _short_line_runs(F.col("lines"), min_block_chars))
+    return store(outlines, {"marks": F.sum(F.size("lines") + F.size("runs") + 1)})
 
 
 def _overlapping_pairs(outlines: Stored, rare_count: int, min_block_chars: int) -> DataFrame:
     """Each text's key, with the key of each `earlier` text that it overlaps."""
-    # The whole text is one more line, of no length, so that copies pair up whatever their lines are.
-    whole_text = F.struct(F.col("version").alias("hash"), F.lit(0).alias("chars"))
+    # A run counts as one long line. So does the whole text, so that copies pair up whatever their lines are.
+    as_long_lines = F.transform(
+        F.array_append("runs", F.col("version")),
+        lambda run: F.struct(run.alias("hash"), F.lit(min_block_chars).alias("chars")),
+    )
     worded = F.filter("lines", lambda line: line["chars"] > 0)
-    held = outlines.select(*_TEXT_KEY, F.inline(F.array_append(worded, whole_text)))
-    held = replace(held, rows=outlines.metrics["lines"] or 0)
+    held = outlines.select(*_TEXT_KEY, F.inline(F.concat(worded, as_long_lines)))
+    held = replace(held, rows=outlines.metrics["marks"] or 0)
+    is_telling = (F.col("occurrences") <= rare_count) | (F.col("chars") >= min_block_chars)
     shared = (
         held.frame.groupBy("hash", "chars")
         .agg(F.count("*").alias("occurrences"), F.min(F.struct(*_TEXT_KEY)).alias("earlier"))
-        .where(F.col("occurrences") > 1)
-    )
-    is_telling = (F.col("occurrences") <= rare_count) | (F.col("chars") == 0)
-    return (
-        lookup(held, shared, ["hash", "chars"], "inner")
-        .where(F.col("earlier.doc_id") < F.col("doc_id"))
-        .groupBy(*_TEXT_KEY, "earlier")
-        .agg((F.some(is_telling) | (F.sum("chars") >= min_block_chars)).alias("overlaps"))
-        .where("overlaps")
-        .drop("overlaps")
+        .where((F.col("occurrences") > 1) & is_telling)
     )
+    paired = lookup(held, shared.drop("occurrences"), ["hash", "chars"], "inner")
+    return paired.where(F.col("earlier.doc_id") < F.col("doc_id")).select(*_TEXT_KEY, "earlier").distinct()
+
+
+def _aligned_places(earlier: _Outline, later: _Outline, min_block_chars: int) -> set[int]:
+    """The places of the later outline's lines that lie in aligned blocks worth deleting."""
+    found: set[int] = set()
+    least = max(1, min(min_block_chars, sum(chars for _, chars in later)))
+    for block in common_blocks(earlier, later):
+        if sum(later[place][1] for place in block) >= least:
+            # Blank lines that open a block stay, to keep the paragraphs around it apart.
+            found.update(range(next(place for place in block if later[place][1] or not place), block.stop))
+    return found
+
+
+def _moved_places(earlier: _Outline, later: _Outline, aligned: set[int], min_block_chars: int) -> set[int]:
+    """The places of common blocks that an alignment had to leave out, because they are moved or repeated."""
+
+    def blocks_of(outline: _Outline) -> Iterator[tuple[tuple, range]]:
+        lengths = np.array([chars for _, chars in outline])
+        starts, stops = _least_blocks(lengths, np.array([len(outline)]), min_block_chars)
+        return ((tuple(outline[a:b]), range(a, b)) for a, b in {*zip(starts.tolist(), stops.tolist())})
+
+    held = set(earlier)
+    left_out = {place for place, line in enumerate(later) if line[1] and line in held} - aligned
+    if not left_out:
+        return set()
+    known = {lines for lines, _ in blocks_of(earlier)}
+    suspects = ((lines, places) for lines, places in blocks_of(later) if not left_out.isdisjoint(places))
+    return {place for lines, places in suspects if lines in known for place in places}
 
 
-def _aligned_places(earlier: Column, later: Column, min_block_chars: int) -> Column:
-    """The places of the later outline's lines that lie in common blocks worth deleting."""
+def _shared_places(earlier: Column, later: Column, min_block_chars: int) -> Column:
+    """The places of the lines that the later outline loses to the earlier one."""
 
-    def as_lines(outline: pa.ListScalar) -> list[tuple[int, int]]:
+    def as_lines(outline: pa.ListScalar) -> _Outline:
         return list(zip(*(field.to_numpy().tolist() for field in outline.values.flatten())))
 
-    def places(left: list[tuple[int, int]], right: list[tuple[int, int]]) -> list[int]:
-        found: list[int] = []
-        least = max(1, min(min_block_chars, sum(chars for _, chars in right)))
-        for block in common_blocks(left, right):
-            if sum(right[place][1] for place in block) >= least:
-                # Blank lines that open a block stay, to keep the paragraphs around it apart.
-                found += range(next(place for place in block if right[place][1] or not place), block.stop)
-        return found
+    def places(left: _Outline, right: _Outline) -> list[int]:
+        aligned = _aligned_places(left, right, min_block_chars)
+        return list(aligned | _moved_places(left, right, aligned, min_block_chars))
 
     @F.arrow_udf("array<int>")
     def align_pairs(lefts: pa.Array, rights: pa.Array) -> pa.Array:
@@ -88,20 +144,24 @@ def remove_shared_lines(documents: DataFrame, min_block_chars: int = 40, rare_co
     """Delete from each document the blocks of lines that align with an overlapping one of a smaller `doc_id`.
 
     A block is deleted if it has `min_block_chars` characters or is all that the document says. Lines are compared
-    without their padding. Of blocks that two documents hold in different orders, those in the longest common order go.
+    without their padding. The lines that an alignment leaves over are checked for moved and repeated blocks, so
+    a block of `min_block_chars` that any earlier document holds never stays.
 
     A document overlaps the first holder of each of its rare lines, which occur at most `rare_count` times, however
-    short they are. Commoner lines are not ignored: they show an overlap once they are enough for a block, and an
-    equal text always does. Groups of copies and quoted passages are therefore found at any size.
+    short they are. Commoner lines are not ignored: they show an overlap once they make a block, alone or with their
+    neighbours, and an equal text always does. Groups of copies and quoted passages are therefore found at any size.
 
     Each row comes back as its whole `document`, the `text` that is left, and the ascending places of its
     `removed_lines`. Null and blank texts are unchanged. A row without an id neither loses nor takes lines, and rows
     with one id take none from each other.
     """
-    outlines = _outlines(documents)
-    pairs = store(_overlapping_pairs(outlines, rare_count, min_block_chars).join(outlines.frame, _TEXT_KEY))
+    if min_block_chars < 1:
+        raise ValueError("min_block_chars must be at least 1")
+    outlines = _outlines(documents, min_block_chars)
+    overlapping = _overlapping_pairs(outlines, rare_count, min_block_chars)
+    pairs = store(overlapping.join(outlines.frame.drop("runs"), _TEXT_KEY))
     as_earlier = outlines.select(F.struct(*_TEXT_KEY).alias("earlier"), F.col("lines").alias("earlier_lines"))
-    places = _aligned_places(F.col("earlier_lines"), F.col("lines"), min_block_chars)
+    places = _shared_places(F.col("earlier_lines"), F.col("lines"), min_block_chars)
     aligned = lookup(pairs, as_earlier, ["earlier"], "inner").select(*_TEXT_KEY, F.explode(places).alias("place"))
     removals = store(aligned.groupBy(*_TEXT_KEY).agg(F.sort_array(F.collect_set("place")).alias("places"))).frame
 

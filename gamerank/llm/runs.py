@@ -10,6 +10,8 @@ import pyarrow as pa
 # In a variable-length integer every byte carries seven bits, and its top bit says that another follows.
 _DIGIT_BITS = 7
 _MORE = 1 << _DIGIT_BITS
+# 2**64 over the golden ratio. It is odd, so its powers can be divided out again.
+_HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def bounds(sizes: np.ndarray) -> np.ndarray:
@@ -34,6 +36,15 @@ def running_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return totals[1:] - np.repeat(totals[bounds(sizes)[:-1]], sizes)
 
 
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A polynomial of the unsigned hashes in each span, taken as a difference of prefix sums."""
+    powers, inverse_powers = (
+        np.cumprod(np.full(len(hashes), base, np.uint64)) for base in (_HASH_BASE, pow(_HASH_BASE, -1, 2**64))
+    )
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * powers)))
+    return (sums[stops] - sums[starts]) * inverse_powers[starts]
+
+
 def tally(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of a sorted array, and how often each occurs."""
     is_first = np.ones(len(ascending), bool)

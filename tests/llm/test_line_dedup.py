@@ -51,7 +51,7 @@ def test_repeated_lines_align_even_without_unique_ones():
 def test_common_blocks_go_from_the_later_document_only(spark, either_size):
     texts = [_text("abcde"), _text("fgh"), _text("iabjdek"), _text("l gh mbc"), _text("deabc"), _text("abcde")]
     padded = "  " + _text("f") + "\r\n" + _text("n")
-    expected = [_text("abcde"), _text("fgh"), _text("ijk"), _text("l  m"), _text("de"), "", _text("n")]
+    expected = [_text("abcde"), _text("fgh"), _text("ijk"), _text("l  m"), "", "", _text("n")]
     assert _texts_left(spark, [*texts, padded]) == expected
 
 
@@ -75,6 +75,34 @@ def test_no_line_is_lost_from_the_corpus_and_none_of_a_rare_ordered_one_stays_tw
     assert left == list(dict.fromkeys(line for text in texts for line in text.split("\n")))
 
 
+def test_moved_and_repeated_blocks_go_too(spark):
+    forwards, backwards = _text(range(5_000)), _text([*range(4_999, -1, -1), "z"])
+    texts = [_text("abcde"), _text("dexabc"), _text("ayaya"), forwards, backwards]
+    assert _texts_left(spark, texts) == [texts[0], _text("x"), _text("yy"), forwards, _text("z")]
+
+
+def test_a_block_of_common_short_lines_goes_although_each_was_first_held_elsewhere(spark):
+    menu = [f"Menu entry {n}" for n in range(4)]
+    apart = [f"{menu[n % 4]}\n{_text([n])}" for n in range(160)]
+    together = ["\n".join([_text(letter), *menu]) for letter in "ab"]
+    assert _texts_left(spark, apart + together) == [*apart, together[0], _text("b")]
+
+
+def test_the_worded_lines_left_are_those_of_comparing_all_blocks_of_all_documents(spark):
+    draw = random.Random(1)
+    stock = ["", "", *(f"{n}".ljust(draw.choice([3, 9, 14, 22, 39]), "x") for n in range(16)), *map(_text, "abc")]
+    documents = [[*draw.choices(stock, k=draw.randrange(25)), _text([n])] for n in range(150)]
+    seen, expected = set(), []
+    for lines in documents:
+        spans = [range(a, b) for b in range(len(lines) + 1) for a in range(b) if sum(map(len, lines[a:b])) >= 40]
+        blocks = {span: tuple(lines[span.start : span.stop]) for span in spans}
+        lost = {place for span, block in blocks.items() if block in seen for place in span}
+        expected.append([line for place, line in enumerate(lines) if line and place not in lost])
+        seen.update(blocks.values())
+    left = _texts_left(spark, ["\n".join(lines) for lines in documents])
+    assert [[line for line in text.split("\n") if line] for text in left] == expected
+
+
 def test_odd_rows_have_defined_results(spark):
     many_lines = _text(range(20_000))
     documents = [*odd_rows(), (9010, prose("twice", 70)), (9011, ""), (1, many_lines), (2, "own\n" + many_lines)]
