@@ -9,6 +9,7 @@ Most windows of words occur once, and grouping them all exactly would shuffle se
    grouped exactly, by a 128-bit digest of their words, to find the first document that holds each.
 
 Text is shuffled once. A bundle reports a window once however often it holds it, which tames the hottest passages.
+If the repeats of one row would overfill a bundle, equal rows are counted first and dealt in lots.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _DIGEST = np.dtype([("low", np.uint64), ("high", np.uint64)])
 _STRIPE_CELLS = 1 << 24
 _LEAST_BUNDLE_BYTES = 1 << 18
+_LOTS_PER_BUNDLE = 8
 _ROW_BYTES = 64
 # The constants of the SplitMix64 generator.
 _GOLDEN, _MIX_A, _MIX_B = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -112,16 +114,7 @@ class _Bundle:
         self.words = Words.split(self.documents["text"].combine_chunks())
         has_id = self.documents["doc_id"].is_valid().to_numpy()
         self.positions = runs.ranges(self.words.starts, np.maximum(self.words.sizes - window + 1, 0) * has_id)
-        self.hashes = self._rolling_hashes()
-
-    def _rolling_hashes(self) -> np.ndarray:
-        """A polynomial of each window's word hashes, taken as a difference of prefix sums."""
-        word_hashes = self.words.hashes()
-        powers, inverse_powers = (
-            np.cumprod(np.full(len(word_hashes), base, np.uint64)) for base in (_GOLDEN, pow(_GOLDEN, -1, 2**64))
-        )
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(word_hashes * powers)))
-        return (sums[self.positions + self.window] - sums[self.positions]) * inverse_powers[self.positions]
+        self.hashes = runs.span_hashes(self.words.hashes(), self.positions, self.positions + window)
 
     def identify(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The digest and the document id of the window at each position."""
@@ -213,7 +206,22 @@ class _Passes:
         groups, firsts = _first_holders(digests, doc_ids)
         lost = np.zeros(len(firsts), bool)
         lost[groups[np.searchsorted(suspects, judged >> 1)]] = judged & 1
-        return bundle.without(suspects[lost[groups] | (firsts[groups] < doc_ids)])
+        shortened = bundle.without(suspects[lost[groups] | (firsts[groups] < doc_ids)])
+        return shortened.take(runs.owners(bundle.documents["copies"].to_numpy()))
+
+
+def _lots(texts: DataFrame, bundle_bytes: int) -> tuple[DataFrame, int]:
+    """Rows that each stand for a numbered `lot` of equal `copies`, and the bytes of all the rows they stand for."""
+    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+    equal_rows = texts.groupBy(F.xxhash64("doc_id", "text"))
+    by_row = equal_rows.agg(F.sum(row_bytes).alias("all"), F.max(row_bytes).alias("one"))
+    corpus_bytes, repeated_bytes = by_row.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    if (repeated_bytes or 0) <= bundle_bytes:
+        return texts.withColumns({"lot": F.lit(0), "copies": F.lit(1)}), corpus_bytes or 1
+    lot_size = F.ceil(bundle_bytes / _LOTS_PER_BUNDLE / row_bytes)
+    counted = texts.groupBy("doc_id", "text").count()
+    lots = counted.withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("count") - 1, lot_size)))
+    return lots.withColumn("copies", F.least(lot_size, F.col("count") - F.col("lot"))), corpus_bytes
 
 
 def remove_repeated_passages(
@@ -235,16 +243,15 @@ def remove_repeated_passages(
     """
     if window < 1 or sketch_depth < 1:
         raise ValueError("window and sketch_depth must be at least 1")
-    texts = id_and_text(documents)
-    corpus_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 1
-    tasks = min(shuffle_partitions(texts.sparkSession), math.ceil(corpus_bytes / _LEAST_BUNDLE_BYTES))
+    lots, corpus_bytes = _lots(id_and_text(documents), bundle_bytes)
+    tasks = min(shuffle_partitions(lots.sparkSession), math.ceil(corpus_bytes / _LEAST_BUNDLE_BYTES))
     n_bundles = max(tasks, math.ceil(corpus_bytes / bundle_bytes))
     width = max(1, math.ceil(corpus_bytes * cells_per_byte))
     stripes = max(tasks, math.ceil(n_bundles / 3), math.ceil(sketch_depth * width / _STRIPE_CELLS))
     passes = _Passes(window, CountMin(sketch_depth, width, stripes))
 
-    bundle = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_bundles)).alias("bundle")
-    bundles = texts.select(bundle, "doc_id", "text").groupBy("bundle")
+    bundle = F.pmod(F.xxhash64("doc_id", "text", "lot"), F.lit(n_bundles)).alias("bundle")
+    bundles = lots.select(bundle, "doc_id", "text", "copies").groupBy("bundle")
     sketches = bundles.applyInArrow(lambda group: passes.count(group), _CELLS_SCHEMA)
     merged = sketches.groupBy("stripe").applyInArrow(lambda group: passes.merge(group), _CELLS_SCHEMA)
     claims = bundles.cogroup(merged.groupBy("bundle")).applyInArrow(

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gamerank.llm.substring_dedup import CountMin, remove_repeated_passages
+from gamerank.llm.substring_dedup import CountMin, _lots, remove_repeated_passages
 from tests.llm.support import corpus, odd_rows, prose, words_of
 from tests.support import assert_rows, plan_of
 
@@ -45,6 +45,16 @@ def test_what_is_left_keeps_its_spacing_and_the_spans_say_what_went(spark):
     assert [list(map(tuple, row.removed)) for row in rows] == [[], [(2, 5), (6, 9)], [], []]
 
 
+def test_rows_that_repeat_very_often_are_dealt_in_small_lots_and_all_come_back(spark):
+    passage = prose("passage", 60)
+    documents = [(1, passage), *[(2, f"own {passage}")] * 700, *[(None, None)] * 2000, (3, f"own {passage} end")]
+    lots, _ = _lots(corpus(spark, documents), bundle_bytes=20_000)
+    assert max(row.copies for row in lots.collect()) < 50 < lots.count() < 250
+    rows = remove_repeated_passages(corpus(spark, documents), bundle_bytes=20_000).collect()
+    found = [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in rows]
+    assert_rows(found, _brute_force(documents, 50))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(corpus(spark, [])).isEmpty()
 
