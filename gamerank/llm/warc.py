@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import codecs
 import datetime
+import itertools
 import math
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from operator import itemgetter
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -30,6 +35,12 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _CHUNK_BYTES = 1 << 20
+_STREAMED_SUFFIXES = (".gz", ".warc")
+# This codec keeps Hadoop from inflating a file, which would fail at the first damage, and from splitting it.
+_RAW_CODEC = "org.apache.hadoop.io.compress.PassthroughCodec"
+# Archives are streamed as the pieces between these bytes, which end every header line and, by chance, about every
+# 64 KB of gzip data.
+_SEPARATOR = b"\r\n"
 
 _ENTRY_SCHEMA = pa.schema(
     [
@@ -137,16 +148,50 @@ def _entry_row(archive: str, entry: Entry) -> dict:
     }
 
 
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's `path` and `length`, with its `content` as consecutive rows that a separator stands between."""
+
+    def streamed(suffix: str) -> DataFrame:
+        # The setting for the codec's suffix has another name in shaded builds of Hadoop, so the codec is asked for it.
+        options = {"io.compression.codecs": _RAW_CODEC, getattr(spark._jvm, _RAW_CODEC).OPT_EXTENSION: suffix}
+        pieces = spark.read.options(**options).text(path, lineSep=_SEPARATOR.decode(), pathGlobFilter=f"*{suffix}")
+        return pieces.select("_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary"))
+
+    whole = spark.read.format("binaryFile").load(path)
+    for suffix in _STREAMED_SUFFIXES:
+        whole = whole.where(~F.col("_metadata.file_name").endswith(suffix))
+    whole = whole.select(F.col("_metadata.file_path").alias("path"), "length", "content")
+    return reduce(DataFrame.union, map(streamed, _STREAMED_SUFFIXES), whole)
+
+
+def _runs_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes]]:
+    """The path and length of a file, and some of its pieces, each after a separator."""
+    for batch in batches:
+        stops = pc.run_end_encode(batch["path"]).run_ends.to_pylist()
+        for start, stop in zip([0, *stops], stops):
+            pieces = batch["content"][start:stop].cast(pa.binary())
+            joined, _ = runs.from_binary(pc.binary_join_element_wise(b"", pieces, _SEPARATOR), np.uint8)
+            yield batch["path"][start].as_py(), batch["length"][start].as_py(), joined.tobytes()
+
+
+def _file_chunks(length: int, runs_of_pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """A file's bytes. No separator precedes its first piece, and its length tells whether one follows the last."""
+    for chunk in itertools.chain([next(runs_of_pieces).removeprefix(_SEPARATOR)], runs_of_pieces):
+        length -= len(chunk)
+        yield chunk
+    if length in (len(_SEPARATOR), len(codecs.BOM_UTF8 + _SEPARATOR)):
+        yield _SEPARATOR
+
+
 def _to_entries(max_member_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, held_bytes = [], 0
-    for batch in batches:
-        for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for entry in salvage(content.as_py(), max_member_bytes):
-                rows.append(_entry_row(archive, entry))
-                held_bytes += len(entry.block) + entry.length
-                if held_bytes >= _CHUNK_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _ENTRY_SCHEMA)
-                    rows, held_bytes = [], 0
+    for (archive, length), parts in itertools.groupby(_runs_of_pieces(batches), itemgetter(0, 1)):
+        for entry in salvage(_file_chunks(length, map(itemgetter(2), parts)), max_member_bytes):
+            rows.append(_entry_row(archive, entry))
+            held_bytes += len(entry.block) + entry.length
+            if held_bytes >= _CHUNK_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _ENTRY_SCHEMA)
+                rows, held_bytes = [], 0
     yield pa.RecordBatch.from_pylist(rows, _ENTRY_SCHEMA)
 
 
@@ -156,10 +201,12 @@ def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 512 <<
     A row has its `archive`, `offset` and `length`. A record adds `record_type`, `headers` by lower-case name,
     `http_head` and `payload`. A gap has a `problem`, and its quarantined bytes as `payload`. Checked are gzip
     checksums, header syntax, mandatory fields, lengths, and block and payload digests. A member that inflates beyond
-    `max_member_bytes` is quarantined too. Empty files have no rows. One task holds one file, of at most 2 GB.
+    `max_member_bytes` is quarantined too, and so may be a plain record of that size. Empty files have no rows.
+
+    A file named `.gz` or `.warc` may have any size: its task holds one Arrow batch and one record at a time. Spark
+    skips a byte-order mark at its start, so offsets count from after one. A file of any other name is read whole.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(partial(_to_entries, max_member_bytes), from_arrow_schema(_ENTRY_SCHEMA))
+    return _pieces(spark, path).mapInArrow(partial(_to_entries, max_member_bytes), from_arrow_schema(_ENTRY_SCHEMA))
 
 
 def sound_records(entries: DataFrame) -> DataFrame:

@@ -6,14 +6,15 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
-_VERSION_LINE = re.compile(rb"WARC/\d\.\d+\r\n")
+_VERSION_LINE = re.compile(rb"WARC/\d\.\d{1,7}\r\n")
+_LONGEST_VERSION_LINE = 16
 _MEMBER_OR_VERSION_LINE = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _HEADER = re.compile(_VERSION_LINE.pattern + rb"((?:[\w!#$%&'*+.^`|~-]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*\r\n)*)+)\r\n")
 _FOLD = re.compile(r"\r\n[ \t]+")
@@ -21,12 +22,18 @@ _FOLD = re.compile(r"\r\n[ \t]+")
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _INFLATE_STEP = 1 << 14
+# A longer gap is logged as several that adjoin.
+MAX_GAP_BYTES = 4 << 20
 
 
 class Damage(Exception):
     """A check that the bytes at some offset failed."""
 
 
+class CutOff(Damage):
+    """A check that ran into the end of the bytes at hand, and might pass with more."""
+
+
 @dataclass(frozen=True)
 class Entry:
     """A stretch of an archive: a record with its `headers` and `block`, or a gap with its `problem` and its bytes."""
@@ -80,13 +87,15 @@ def _parse_headers(lines: bytes) -> dict[str, str]:
 
 def _read_record(data: bytes, offset: int) -> Entry:
     if not (header := _HEADER.match(data, offset)):
-        raise Damage("malformed header" if _VERSION_LINE.match(data, offset) else "no record starts here")
+        if not _VERSION_LINE.match(data, offset):
+            raise Damage("no record starts here")
+        raise (CutOff if data.find(_BLANK_LINE, offset) < 0 else Damage)("malformed header")
     headers = _parse_headers(header[1])
     if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
         raise Damage("malformed content-length")
     end = header.end() + int(headers["content-length"])
     if not data.startswith(_BLANK_LINE, end):
-        raise Damage("block does not end at its content-length")
+        raise (CutOff if end + len(_BLANK_LINE) > len(data) else Damage)("block does not end at its content-length")
     record = Entry(offset, end + len(_BLANK_LINE) - offset, data[header.end() : end], headers)
     _check_digest(headers.get("warc-block-digest", ""), record.block, "block")
     # The payload digest of a revisit, a segment or a truncated record is that of bytes which it does not hold.
@@ -100,7 +109,7 @@ def _read_member(data: bytes, offset: int, max_member_bytes: int) -> tuple[list[
     inflater, content, position = zlib.decompressobj(GZIP_WINDOW), bytearray(), offset
     while not inflater.eof:
         if not (piece := data[position : position + _INFLATE_STEP]):
-            raise Damage("truncated gzip member")
+            raise CutOff("truncated gzip member")
         try:
             content += inflater.decompress(piece)
         except zlib.error as error:
@@ -109,32 +118,67 @@ def _read_member(data: bytes, offset: int, max_member_bytes: int) -> tuple[list[
             raise Damage("oversized gzip member")
         position += len(piece)
     length = position - len(inflater.unused_data) - offset
-    return [replace(entry, offset=offset, length=length) for entry in salvage(bytes(content), 0)], length
+    return [replace(entry, offset=offset, length=length) for entry in salvage([bytes(content)], 0)], length
+
+
+def _read_entries(data: bytes, offset: int, max_member_bytes: int) -> tuple[list[Entry], int]:
+    if max_member_bytes and data.startswith(_GZIP_MAGIC, offset):
+        return _read_member(data, offset, max_member_bytes)
+    record = _read_record(data, offset)
+    return [record], record.length
+
+
+class _Window:
+    """The `data` of a stream that is in memory, from byte `start` up to byte `stop`."""
 
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self.data, self.start, self.stop = filter(None, chunks), b"", 0, 0
 
-def salvage(data: bytes, max_member_bytes: int) -> Iterator[Entry]:
+    def between(self, start: int, stop: int) -> bytes:
+        return self.data[start - self.start : stop - self.start]
+
+    def slide(self, start: int) -> bool:
+        """Forget what lies before `start` and read more than is left, so that retries stay cheap. False at the end."""
+        added, stop = [], self.stop
+        while stop - self.stop <= self.stop - start and (chunk := next(self._chunks, None)):
+            added.append(chunk)
+            stop += len(chunk)
+        if added:
+            self.data, self.start, self.stop = b"".join([self.between(start, self.stop), *added]), start, stop
+        return bool(added)
+
+
+def salvage(chunks: Iterable[bytes], max_member_bytes: int) -> Iterator[Entry]:
     """Every sound record of a plain or per-record gzip archive, and a gap for each stretch of bytes between them.
 
     After a failed check, each later gzip member or version line is tried until one passes all checks. A gap has the
-    first problem met in it. With `max_member_bytes` of 0, gzip members are not looked for.
+    first problem met in it. The archive may be cut into `chunks` anywhere. It is read ahead only to the end of one
+    record, which is given up after `max_member_bytes`. If that is 0, gzip members are not looked for.
     """
     next_start = _MEMBER_OR_VERSION_LINE if max_member_bytes else _VERSION_LINE
-    position, sound_to, problem = 0, 0, None
-    while position < len(data):
+    window, position, logged_to, problem = _Window(chunks), 0, 0, None
+
+    def gap_up_to(stop: int) -> Entry:
+        return Entry(logged_to, stop - logged_to, window.between(logged_to, stop), problem=problem)
+
+    while position < window.stop or window.slide(logged_to):
         try:
-            if max_member_bytes and data.startswith(_GZIP_MAGIC, position):
-                entries, length = _read_member(data, position, max_member_bytes)
-            else:
-                record = _read_record(data, position)
-                entries, length = [record], record.length
+            entries, length = _read_entries(window.data, position - window.start, max_member_bytes)
         except Damage as damage:
+            needed = max_member_bytes if isinstance(damage, CutOff) else _LONGEST_VERSION_LINE
+            if window.stop - position < needed and window.slide(logged_to):
+                continue
             problem = problem or str(damage)
-            position = found.start() if (found := next_start.search(data, position + 1)) else len(data)
+            found = next_start.search(window.data, position - window.start + 1)
+            position = window.start + found.start() if found else max(position + 1, window.stop - _LONGEST_VERSION_LINE)
+            while position - logged_to > MAX_GAP_BYTES:
+                yield gap_up_to(logged_to + MAX_GAP_BYTES)
+                logged_to += MAX_GAP_BYTES
             continue
         if problem:
-            yield Entry(sound_to, position - sound_to, data[sound_to:position], problem=problem)
-        yield from entries
-        position = sound_to = position + length
+            yield gap_up_to(position)
+        yield from (replace(entry, offset=position) for entry in entries)
+        position = logged_to = position + length
         problem = None
     if problem:
-        yield Entry(sound_to, len(data) - sound_to, data[sound_to:], problem=problem)
+        yield gap_up_to(position)

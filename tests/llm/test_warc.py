@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import gzip
+import itertools
 import random
 
 import pyarrow as pa
@@ -13,7 +14,8 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from gamerank.llm.warc import quarantined_gaps, read_archives, sound_records, write_archives
-from gamerank.llm.warc_records import compose, salvage
+from gamerank.llm.warc_records import MAX_GAP_BYTES, compose, salvage
+from gamerank.session import settings as session_settings
 from tests.llm.support import prose, table_of
 from tests.support import assert_rows
 
@@ -89,6 +91,41 @@ def test_the_log_of_gaps_names_the_quarantined_bytes(spark, tmp_path):
     ]
 
 
+def test_files_of_many_splits_and_batches_are_read_byte_for_byte(spark, tmp_path):
+    draw = random.Random(0)
+    records = [_record(n, bytes(draw.choices(b"\r\n\xff\0a", k=draw.randrange(20_000)))) for n in range(30)]
+    plain, packed = b"".join(records), b"".join(map(gzip.compress, records))
+    files = {
+        "sound.warc": plain,
+        "sound.warc.gz": packed,
+        "holed.warc": b"\r\n" + plain[:90_000] + plain[95_000:-1],
+        "holed.warc.gz": packed[:30_000] + packed[31_000:] + b"\r\n",
+        "unfinished.warc.gz.open": packed[:-9],
+        "blank.warc": b"\r\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    small = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    with session_settings(spark, small):
+        rows = read_archives(spark, str(tmp_path)).collect()
+    assert sorted((r.archive.rpartition("/")[2], r.offset, r.length, r.payload, r.problem) for r in rows) == [
+        (name, e.offset, e.length, e.block, e.problem) for name in sorted(files) for e in salvage([files[name]], _LIMIT)
+    ]
+
+
+def test_one_file_can_be_named_and_may_open_with_a_byte_order_mark(spark, tmp_path):
+    (tmp_path / "marked.warc").write_bytes("\ufeff".encode() + _record(0, b"abc"))
+    entries = read_archives(spark, str(tmp_path / "marked.warc")).collect()
+    assert [(entry.offset, entry.payload, entry.problem) for entry in entries] == [(0, b"abc", None)]
+
+
+def test_records_and_gaps_are_given_out_before_the_archive_has_ended():
+    chunks = itertools.chain([gzip.compress(_record(0))] * 2, itertools.repeat(bytes(_LIMIT)))
+    entries = list(itertools.islice(salvage(chunks, _LIMIT), 4))
+    assert [entry.problem for entry in entries] == [None, None, *["no record starts here"] * 2]
+    assert entries[2].length == entries[3].offset - entries[2].offset == MAX_GAP_BYTES
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.booleans(), st.dictionaries(st.integers(0, 7), st.sampled_from(["flip", "cut", "behead"])), st.integers())
 def test_every_untouched_record_is_recovered_and_every_byte_accounted_for(compressed, damage, seed):
@@ -100,7 +137,8 @@ def test_every_untouched_record_is_recovered_and_every_byte_accounted_for(compre
         flipped = piece[:at] + bytes([piece[at] ^ 0xFF]) + piece[at + 1 :]
         pieces[number] = {"flip": flipped, "cut": piece[: draw.randrange(11, at)], "behead": piece[2:]}[kind]
     data = b"".join(pieces)
-    entries = list(salvage(data, _LIMIT))
+    entries, step = list(salvage([data], _LIMIT)), draw.choice([1, 2, 7, 50, 300])
+    assert list(salvage((data[at : at + step] for at in range(0, len(data), step)), _LIMIT)) == entries
     assert [e.block.decode() for e in entries if not e.problem] == [prose(n, 30) for n in range(8) if n not in damage]
     assert b"".join(data[e.offset : e.offset + e.length] for e in entries) == data
 
@@ -120,5 +158,5 @@ def test_every_untouched_record_is_recovered_and_every_byte_accounted_for(compre
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_each_check_quarantines_only_its_own_record(damaged, problem):
-    entries = salvage(_record(0) + damaged + gzip.compress(_record(2)), _LIMIT)
+    entries = salvage([_record(0) + damaged + gzip.compress(_record(2))], _LIMIT)
     assert [entry.problem for entry in entries] == [None, problem, None]
