@@ -239,6 +239,22 @@ def test_the_games_table_is_read_without_a_shuffle_or_python(spark, tmp_path):
     assert_rows(table, rows_of(published_games(archive.games())))
 
 
+def test_files_are_ranked_and_numbered_without_python(spark, tmp_path, either_size):
+    text = pgn_text(TEN_GAMES)
+    # The remark, and the Event lines that lost or repeat their first word, are made up for the test.
+    starts = {"plain": "", "blank": "\n", "remark": '"x"]\n[White "nobody"]\n', "twice": f"{text}\n[Event "}
+    for name, start in starts.items():
+        (tmp_path / f"{name}.pgn").write_text(start + text)
+    archive = FileArchive(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}):
+        with written_plans() as plans:
+            to_rank, numbered = jobs.games_to_rank(archive), archive.numbered_games()
+        assert plans and not any("Python" in plan for plan in plans)
+        assert_rows(to_rank, rows_of(archive.games().select(to_rank.columns)))
+        assert_rows(numbered, rows_of(archive.numbered(archive.games(), "game_id").select(numbered.columns)))
+    assert sorted(row.game_id for row in numbered.collect()) == list(range(5 * len(TEN_GAMES)))
+
+
 def test_line_filter_takes_tags_a_condition_or_neither(spark):
     lines = frame(spark, "pgn_lines", ({"line": line} for line in pgn_text([game("ann", "bob")]).split("\n")))
     assert filter_lines(lines).count() == 14
