@@ -23,6 +23,9 @@ from gamerank.plans.scratch import Stored, store
 from gamerank.plans.skew import lookup
 
 _PADDING = " \t\v\f\r"
+# From a letter to the next space. Ideographs are written without spaces, so each is a word of its own.
+_WORD = r"\p{IsIdeographic}|\p{L}[^\s\p{IsIdeographic}]*"
+_WORD_OR_SIGN = r"\p{IsIdeographic}|[^\s\p{IsIdeographic}]+"
 _TEXT_KEY = ["doc_id", "version"]
 
 _Outline = list[tuple[int, int]]
@@ -57,10 +60,22 @@ def _short_line_runs(lines: Column, min_block_chars: int) -> Column:
     return hash_runs(lines)
 
 
-def _outlines(documents: DataFrame, min_block_chars: int) -> Stored:
+def _counted_chars(line: Column, min_block_chars: int, min_line_words: int) -> Column:
+    """A line's length, raised to that of a block if it has too many words to be shared by chance."""
+    half_words = F.regexp_count(line, F.lit(_WORD)) + F.regexp_count(line, F.lit(_WORD_OR_SIGN))
+    is_phrase = (F.length(line) < min_block_chars) & (half_words >= 2 * min_line_words)
+    return F.when(is_phrase, min_block_chars).otherwise(F.length(line))
+
+
+def _outlines(documents: DataFrame, min_block_chars: int, min_line_words: int) -> Stored:
     """One row per distinct id and text, with its `lines` as hashes and lengths, and its `runs` of short lines."""
+
+    def outlined(line: Column) -> Column:
+        chars = _counted_chars(line, min_block_chars, min_line_words)
+        return F.struct(F.xxhash64(line).alias("hash"), chars.alias("chars"))
+
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
-    lines = F.transform(trimmed, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars")))
+    lines = F.transform(trimmed, outlined)
     rows = id_and_text(documents).dropna().select("doc_id", text_version("text").alias("version"), lines.alias("lines"))
     outlines = rows.dropDuplicates(_TEXT_KEY).withColumn("runs", _short_line_runs(F.col("lines"), min_block_chars))
     return store(outlines, {"marks": F.sum(F.size("lines") + F.size("runs") + 1)})
@@ -140,13 +155,18 @@ def _without_lines(text: Column, places: Column) -> Column:
     return F.when(places.isNull(), text).otherwise(F.transform(F.array(F.split(text, "\n")), join_kept)[0])
 
 
-def remove_shared_lines(documents: DataFrame, min_block_chars: int = 40, rare_count: int = 32) -> DataFrame:
+def remove_shared_lines(
+    documents: DataFrame, min_block_chars: int = 40, rare_count: int = 32, min_line_words: int = 3
+) -> DataFrame:
     """Delete from each document the blocks of lines that align with an overlapping one of a smaller `doc_id`.
 
     A block is deleted if it has `min_block_chars` characters or is all that the document says. Lines are compared
     without their padding. The lines that an alignment leaves over are checked for moved and repeated blocks, so
     a block of `min_block_chars` that any earlier document holds never stays.
 
+    A line of `min_line_words` words is such a block by itself, however short and however common it is. A number or
+    sign counts as half a word. So only trivial lines, such as "Yes." or "Chapter 2", need their neighbours to go.
+
     A document overlaps the first holder of each of its rare lines, which occur at most `rare_count` times, however
     short they are. Commoner lines are not ignored: they show an overlap once they make a block, alone or with their
     neighbours, and an equal text always does. Groups of copies and quoted passages are therefore found at any size.
@@ -157,7 +177,9 @@ def remove_shared_lines(documents: DataFrame, min_block_chars: int = 40, rare_co
     """
     if min_block_chars < 1:
         raise ValueError("min_block_chars must be at least 1")
-    outlines = _outlines(documents, min_block_chars)
+    if min_line_words < 1:
+        raise ValueError("min_line_words must be at least 1")
+    outlines = _outlines(documents, min_block_chars, min_line_words)
     overlapping = _overlapping_pairs(outlines, rare_count, min_block_chars)
     pairs = store(overlapping.join(outlines.frame.drop("runs"), _TEXT_KEY))
     as_earlier = outlines.select(F.struct(*_TEXT_KEY).alias("earlier"), F.col("lines").alias("earlier_lines"))

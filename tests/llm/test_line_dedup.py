@@ -61,6 +61,15 @@ def test_short_lines_go_only_as_part_of_a_block_or_of_a_copy(spark):
     assert _texts_left(spark, texts) == [texts[0], texts[1], _text("c"), "Hi.", ""]
 
 
+def test_a_short_line_of_several_words_goes_however_many_hold_it(spark):
+    # The boilerplate is made up for the test.
+    holders = {"All rights reserved.": 50, "Share it with a friend": 2, "Page 1 of 2": 34, "版权所有": 3}
+    shared = [line for line, count in holders.items() for _ in range(count)]
+    texts = [f"Yes.\n{_text([n])}\n{line}\n{_text([-n - 1])}\n {line}" for n, line in enumerate(shared)]
+    own = [f"Yes.\n{_text([n, -n - 1])}" for n in range(len(shared))]
+    assert _texts_left(spark, texts) == [(own if shared.index(line) < n else texts)[n] for n, line in enumerate(shared)]
+
+
 def test_large_groups_are_found_while_a_short_common_line_stays(spark, as_if_large):
     footer = "This page is covered by the terms that apply to the whole site."
     bodies = [f"Contents\n{prose(n, 20)}" for n in range(100)]
