@@ -2,6 +2,9 @@
 
 The items are the indexed collection, and every passage of every document is a query. Passages overlap by the
 length of an item, so each copy of an item lies whole in one of them. Documents are searched where they are read.
+
+Retrieval loses no leak: each item's threshold is a score that every match accepted by the check must earn. To keep
+that selective, a passage asks only with the words that the check could count, those in a run that some item has too.
 """
 
 from __future__ import annotations
@@ -36,18 +39,18 @@ _LEAKS = pa.list_(
 # Items of up to this many words share an index. Each further index takes items of up to four times as many.
 _SHORTEST_STRIDE = 64
 _STRIDE_GROWTH = 4
+# Keeps rounding from losing a match that earns exactly the least score.
+_SCORE_MARGIN = 1e-6
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """When a passage counts as a leak of an item.
 
-    The item is retrieved if the passage earns `min_score` of the BM25 score that the item's own text earns. The
-    overlap of its question or answer is the share of that part's words which lie in runs of `run_words` that the
+    The overlap of the question or answer is the share of that part's words which lie in runs of `run_words` that the
     passage has too. The parts with `min_overlap` must together match `min_words` words, or all of a shorter item.
     """
 
-    min_score: float = 0.35
     run_words: int = 5
     min_overlap: float = 0.5
     min_words: int = 8
@@ -69,12 +72,43 @@ class LeakRule:
         evidence = sum(words for words, share in zip(matched, shares) if share >= self.min_overlap)
         return shares if evidence >= min(self.min_words, len(question) + len(answer)) else None
 
+    def least_score(self, question: np.ndarray, answer: np.ndarray) -> float:
+        """A score that the matched words of any leak earn, given what each word of the two parts is worth."""
+        needed = max(min(self.min_words, len(question) + len(answer)), 1)
+        alone, together = [], 0.0
+        for part in filter(len, (question, answer)):
+            cheapest, words = np.cumsum(np.sort(part)), np.arange(1, len(part) + 1)
+            overlapping = words / len(part) >= self.min_overlap
+            alone.append(cheapest[overlapping & (words >= needed)].min(initial=np.inf))
+            together += cheapest[overlapping].min(initial=np.inf)
+        return min(*alone, together)
+
 
 def _word_runs(words: np.ndarray, run: int) -> Iterator[tuple[int, ...]]:
     codes = words.tolist()
     return zip(*(codes[shift:] for shift in range(run)))
 
 
+class _KnownRuns:
+    """The hashes of the runs of words by which some encoded questions and answers, end to end, can be matched."""
+
+    def __init__(self, codes: np.ndarray, sizes: np.ndarray, run_words: int):
+        self._by_length, lengths, firsts = {}, np.minimum(sizes, run_words), runs.bounds(sizes)[:-1]
+        for run in np.unique(lengths[lengths > 0]).tolist():
+            starts = runs.ranges(firsts[lengths == run], sizes[lengths == run] - run + 1)
+            self._by_length[run] = np.unique(runs.span_hashes(codes.view(np.uint64), starts, starts + run))
+
+    def cover(self, codes: np.ndarray) -> np.ndarray:
+        """Which words lie in a known run. Colliding hashes can only add words."""
+        covered, unknown = np.zeros(len(codes), bool), runs.bounds(codes < 0)
+        for run, known in self._by_length.items():
+            starts = np.flatnonzero(unknown[run:] == unknown[:-run])
+            hashes = runs.span_hashes(codes.view(np.uint64), starts, starts + run)
+            starts = starts[known.take(np.searchsorted(known, hashes), mode="clip") == hashes]
+            covered[starts[:, None] + np.arange(run)] = True
+        return covered
+
+
 def _item_words(items: pa.Table) -> Words:
     whole = pc.binary_join_element_wise(items["question"], items["answer"], " ", null_handling="replace")
     return Words.terms(whole.combine_chunks())
@@ -87,13 +121,31 @@ class _ItemIndex:
         words = _item_words(items)
         postings = Postings.invert(words)
         impacts = Bm25().impacts(postings, postings.sizes, len(items), words.sizes.mean())
-        own_scores = np.bincount(postings.rows, impacts)
-        self._index = BlockMaxIndex(postings, impacts / own_scores[postings.rows])
         self._terms, self._stride, self._rule = postings.terms, stride, rule
         self._ids, self._codes = items["item_id"].to_pylist(), places_in(words.values, postings.terms)
         self._edges = runs.bounds(words.sizes)
         answer_words = Words.terms(items["answer"].combine_chunks()).sizes
-        self._answer_starts = self._edges[1:] - np.where(answer_words > 0, answer_words, words.sizes // 3)
+        answer_sizes = np.where(answer_words > 0, answer_words, words.sizes // 3)
+        self._answer_starts = self._edges[1:] - answer_sizes
+        part_sizes = np.column_stack((words.sizes - answer_sizes, answer_sizes)).reshape(-1)
+        self._runs = _KnownRuns(self._codes, part_sizes, rule.run_words)
+
+        # The occurrences of a term in an item share its impact evenly. Sorted by term, they line up with the postings.
+        self._worth = np.empty(len(self._codes))
+        self._worth[np.argsort(self._codes, kind="stable")] = np.repeat(impacts / postings.counts, postings.counts)
+        least = np.array([rule.least_score(*self._parts(self._worth, item)) for item in range(len(items))])
+        # In units of each item's least score, all items have the threshold 1.
+        self._index = BlockMaxIndex(postings, np.minimum(impacts / least[postings.rows], 1))
+
+    def _parts(self, by_word: np.ndarray, item: int) -> tuple[np.ndarray, np.ndarray]:
+        """The values for the words of an item's question, and for those of its answer."""
+        middle = self._answer_starts[item]
+        return by_word[self._edges[item] : middle], by_word[middle : self._edges[item + 1]]
+
+    def _score(self, item: int, passage: np.ndarray) -> float:
+        """The passage's share of the BM25 score that the item's own text earns."""
+        own = slice(self._edges[item], self._edges[item + 1])
+        return self._worth[own][np.isin(self._codes[own], passage)].sum() / self._worth[own].sum()
 
     def leaks(self, vocabulary: pa.Array, codes: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, tuple]]:
         """The number of a text and a leak in it, for each leaking passage of some encoded texts."""
@@ -101,14 +153,13 @@ class _ItemIndex:
         passages = np.maximum(-(-sizes // self._stride) - 1, sizes > 0)
         texts, offsets = runs.owners(passages), runs.ranges(np.zeros_like(passages), passages) * self._stride
         starts, lengths = runs.bounds(sizes)[texts] + offsets, np.minimum(2 * self._stride, sizes[texts] - offsets)
-        cursors = Cursors.open(runs.owners(lengths), lists[runs.ranges(starts, lengths)])
-        for hits in self._index.search(cursors, np.full(len(starts), self._rule.min_score)):
-            for passage, item, score in zip(*(column.tolist() for column in hits)):
-                question = self._codes[self._edges[item] : self._answer_starts[item]]
-                answer = self._codes[self._answer_starts[item] : self._edges[item + 1]]
+        asked = np.where(self._runs.cover(lists), lists, -1)
+        cursors = Cursors.open(runs.owners(lengths), asked[runs.ranges(starts, lengths)])
+        for hits in self._index.search(cursors, np.full(len(starts), 1 - _SCORE_MARGIN)):
+            for passage, item in zip(hits.queries.tolist(), hits.rows.tolist()):
                 words = lists[starts[passage] : starts[passage] + lengths[passage]]
-                if overlaps := self._rule.overlaps(question, answer, words):
-                    yield texts[passage], (self._ids[item], offsets[passage], min(score, 1.0), *overlaps)
+                if overlaps := self._rule.overlaps(*self._parts(self._codes, item), words):
+                    yield texts[passage], (self._ids[item], offsets[passage], self._score(item, words), *overlaps)
 
 
 class _LeakFinder:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from gamerank.llm.decontamination import drop_contaminated, find_leaks
+from gamerank.llm.decontamination import LeakRule, drop_contaminated, find_leaks
 from tests.llm.support import corpus, odd_rows, prose, table_of
 from tests.support import assert_rows
 
@@ -45,6 +48,35 @@ def test_the_question_and_the_answer_are_verified_apart(spark):
     assert overlaps == [[(1, 1)], [(1, 0)], [(15 / 16, 1)], [], []]
 
 
+def test_an_answer_alone_or_half_a_question_is_caught_even_if_its_words_are_common(spark):
+    common = prose("common", 10, vocabulary=30)
+    items = [f"{prose(1, 20)} {common}", f"{common} {prose(2, 20)}"]
+    (leaks,) = _leaks(spark, [f"some words before {common} and after"], _items(spark, enumerate(items)))
+    assert [(leak.item_id, leak.question_overlap, leak.answer_overlap) for leak in leaks] == [(0, 0, 1), (1, 0.5, 0)]
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(run_words=3, min_overlap=0.3, min_words=5)])
+def test_the_leaks_are_those_of_checking_every_text_against_every_item(spark, rule):
+    def spelled(codes):
+        return " ".join(f"w{code}" for code in codes)
+
+    def words(fewest, most):
+        return [int(200 ** draw.random()) for _ in range(draw.randint(fewest, most))]
+
+    def quote(part):
+        return part[draw.randint(0, len(part) // 2) :][: draw.randint(1, 15)]
+
+    draw = random.Random(0)
+    items = [(words(5, 30), words(1, 12)) for _ in range(70)]
+    texts = [[*words(0, 30), *quote(question), *words(0, 9), *quote(answer)] for question, answer in items * 4]
+    rows = [(n, *map(spelled, item)) for n, item in enumerate(items)]
+    table = table_of(spark, rows, item_id=pa.int64(), question=pa.string(), answer=pa.string())
+    expected = [[n for n, item in enumerate(items) if rule.overlaps(*map(np.array, (*item, text)))] for text in texts]
+    found = _leaks(spark, map(spelled, texts), table, rule=rule)
+    assert [[leak.item_id for leak in leaks] for leaks in found] == expected
+    assert any(expected) and not all(expected)
+
+
 def test_odd_documents_and_odd_items_have_defined_results(spark):
     leaked = prose("twice", 30)
     items = _items(spark, [(1, None), (2, ""), (3, "w1"), (None, leaked), (4, leaked), (4, leaked)])
