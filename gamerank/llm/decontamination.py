@@ -23,7 +23,7 @@ from gamerank.llm import runs
 from gamerank.llm.block_max import BlockMaxIndex, Bm25, Cursors, Postings
 from gamerank.llm.frames import bounded_blocks, nested, row_key, text_version
 from gamerank.llm.words import Words, map_texts, places_in
-from gamerank.plans.scratch import store
+from gamerank.plans.scratch import Stored, store
 
 _LEAKS = pa.list_(
     pa.struct(
@@ -114,13 +114,27 @@ def _item_words(items: pa.Table) -> Words:
     return Words.terms(whole.combine_chunks())
 
 
+@dataclass(frozen=True)
+class _Statistics:
+    """What BM25 needs to know of all items, with the `holders` of only those `terms` that one block uses."""
+
+    terms: pa.Array
+    holders: np.ndarray
+    items: int
+    mean_length: float
+
+    def impacts(self, postings: Postings) -> np.ndarray:
+        holders = self.holders[places_in(postings.terms, self.terms)]
+        return Bm25().impacts(postings, holders, self.items, self.mean_length)
+
+
 class _ItemIndex:
     """The index of items that have at most `stride` words."""
 
-    def __init__(self, items: pa.Table, stride: int, rule: LeakRule):
+    def __init__(self, items: pa.Table, statistics: _Statistics, stride: int, rule: LeakRule):
         words = _item_words(items)
         postings = Postings.invert(words)
-        impacts = Bm25().impacts(postings, postings.sizes, len(items), words.sizes.mean())
+        impacts = statistics.impacts(postings)
         self._terms, self._stride, self._rule = postings.terms, stride, rule
         self._ids, self._codes = items["item_id"].to_pylist(), places_in(words.values, postings.terms)
         self._edges = runs.bounds(words.sizes)
@@ -165,12 +179,12 @@ class _ItemIndex:
 class _LeakFinder:
     """Indexes items by their length, so that a few long ones do not force long passages on all."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
+    def __init__(self, items: pa.Table, statistics: _Statistics, rule: LeakRule):
         sizes = _item_words(items).sizes
         self._indexes, shortest, stride = [], rule.run_words, _SHORTEST_STRIDE
         while np.any(sizes >= shortest):
             if len(fitting := items.filter((sizes >= shortest) & (sizes <= stride))):
-                self._indexes.append(_ItemIndex(fitting, stride, rule))
+                self._indexes.append(_ItemIndex(fitting, statistics, stride, rule))
             shortest, stride = max(shortest, stride + 1), stride * _STRIDE_GROWTH
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -183,9 +197,31 @@ class _LeakFinder:
         return pa.array([list(leaks.values()) for leaks in fullest], _LEAKS)
 
 
-def _leaks_of(block: DataFrame, rule: LeakRule) -> Column:
-    shared = block.sparkSession.sparkContext.broadcast(block.toArrow())
-    return map_texts(F.col("document.text"), lambda: _LeakFinder(shared.value, rule), _LEAKS)
+def _item_terms(items: DataFrame) -> DataFrame:
+    """The `terms` of each item, repeated ones included."""
+
+    def as_lists(texts: pa.Array) -> pa.Array:
+        words = Words.terms(texts)
+        return pa.ListArray.from_arrays(runs.bounds(words.sizes), words.values)
+
+    whole = F.concat_ws(" ", "question", "answer")
+    return items.select(map_texts(whole, lambda: as_lists, pa.list_(pa.string())).alias("terms"))
+
+
+def _leaks_of(block: DataFrame, statistics: _Statistics, rule: LeakRule) -> Column:
+    shared = block.sparkSession.sparkContext.broadcast((block.toArrow(), statistics))
+    return map_texts(F.col("document.text"), lambda: _LeakFinder(*shared.value, rule), _LEAKS)
+
+
+def _leaks_by_block(items: Stored, rule: LeakRule, block_bytes: int) -> Iterator[Column]:
+    """A document's leaks of each block of the items, scored under the statistics of all of them."""
+    split = store(_item_terms(items.frame), {"mean_length": F.avg(F.size("terms"))})
+    holders = store(split.frame.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count())
+    for block in bounded_blocks(items, block_bytes):
+        used = _item_terms(block).select(F.explode("terms").alias("term")).distinct()
+        terms, counts = holders.frame.join(used, "term").toArrow().columns
+        statistics = _Statistics(terms.combine_chunks(), counts.to_numpy(), split.rows, split.metrics["mean_length"])
+        yield _leaks_of(block, statistics, rule)
 
 
 def find_leaks(
@@ -200,17 +236,18 @@ def find_leaks(
     `items` has `item_id` and either `question` and `answer`, or just `text`. Where no answer is given, the last third
     of the words stands for it. Items of fewer than `rule.run_words` words, null ones included, cannot be told from
     ordinary text and never match. Repeated items count once. Items are broadcast in measured blocks of `block_bytes`.
-    Each block after the first takes a pass of its own, whose findings are joined back.
+    Each block after the first takes a pass of its own, whose findings are joined back. Scores rest on the statistics
+    of all items, so they do not depend on the blocks.
     """
     if not {"question", "answer"} <= {*items.columns}:
         items = items.withColumns({"question": F.col("text"), "answer": F.lit("")})
     parts = (F.col(part).cast("string").alias(part) for part in ("question", "answer"))
     stored = store(items.select(F.col("item_id").cast("long").alias("item_id"), *parts).distinct())
-    rows, (first_block, *other_blocks) = nested(documents), bounded_blocks(stored, block_bytes)
-    found = rows.withColumn("leaks", _leaks_of(first_block, rule))
+    rows, (first_block, *other_blocks) = nested(documents), _leaks_by_block(stored, rule, block_bytes)
+    found = rows.withColumn("leaks", first_block)
     if other_blocks:
         key = row_key(F.col("document.doc_id"), text_version("document.text"))
-        passes = (store(rows.select(key, F.explode(_leaks_of(block, rule)).alias("leak"))) for block in other_blocks)
+        passes = (store(rows.select(key, F.explode(leaks).alias("leak"))) for leaks in other_blocks)
         more = reduce(DataFrame.union, (leaks.frame for leaks in passes))
         by_row = more.groupBy("key").agg(F.collect_set("leak").alias("more"))
         joined = found.select("*", key).join(by_row.hint("merge"), "key", "left")

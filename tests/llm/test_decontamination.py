@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +79,23 @@ def test_the_leaks_are_those_of_checking_every_text_against_every_item(spark, ru
     assert any(expected) and not all(expected)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 1000])
+def test_scores_rest_on_all_items_whatever_their_blocks_and_lengths(spark, block_bytes):
+    items = [prose(("item", n), length).split() for n, length in enumerate([30, 45, 60, 90] * 2)]
+    holders, mean_length = Counter(word for item in items for word in set(item)), sum(map(len, items)) / len(items)
+
+    def score(item, query):
+        damping = 1.2 * (0.25 + 0.75 * len(item) / mean_length)
+        idf = {word: math.log((len(items) + 1) / (holders[word] + 0.5)) for word in query}
+        return sum(idf[word] * item.count(word) / (item.count(word) + damping) for word in idf)
+
+    questions = [item[: 2 * len(item) // 3] for item in items]
+    table = _items(spark, enumerate(map(" ".join, items)))
+    found = _leaks(spark, map(" ".join, questions), table, block_bytes=block_bytes)
+    expected = [score(item, question) / score(item, item) for item, question in zip(items, questions)]
+    assert [leak.score for (leak,) in found] == pytest.approx(expected)
+
+
 def test_odd_documents_and_odd_items_have_defined_results(spark):
     leaked = prose("twice", 30)
     items = _items(spark, [(1, None), (2, ""), (3, "w1"), (None, leaked), (4, leaked), (4, leaked)])
