@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import math
+import random
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -10,11 +12,12 @@ import numpy as np
 import pytest
 
 from gamerank.models.newcomers import estimate_newcomer_ratings
+from gamerank.models.opponents import suggest_opponents
 from gamerank.models.outcomes import predict_outcomes
 from gamerank.queries import HOLDOUT_START, models
 from gamerank.schema import OPENING_GROUPS, STANDARD_CATEGORIES
 from tests import brute_force
-from tests.support import assert_rows, games_frame, read_table, rows_of
+from tests.support import assert_rows, game, games_frame, read_table, rows_of
 
 
 def _split(data_dir: str) -> tuple[list[dict], list[dict]]:
@@ -199,6 +202,28 @@ def test_every_regular_is_offered_five_opponents_they_have_not_met(spark, awkwar
     assert len({(row.name, row.opponent) for row in suggested if row.opponent in unmet[row.name]}) == len(places) > 0
 
 
+def test_suggested_opponents_are_the_best_by_the_paths_through_all_opponents(spark, either_size):
+    draw, names = random.Random(0), [f"p{n}" for n in range(300)]
+    pairs = [(hub, name) for hub in ("hub", "bot") for name in draw.sample(names, 270) + draw.choices(names, k=60)]
+    pairs += [draw.sample(names[:crowd], 2) for crowd in (40, 300) for _ in range(600)]
+    games, met, activity = [], defaultdict(Counter), Counter()
+    for white, black in pairs:
+        age = draw.randrange(1, 90)
+        games.append(game(white, black, utc_date=f"{HOLDOUT_START - datetime.timedelta(age):%Y.%m.%d}"))
+        for name, opponent in ((white, black), (black, white)):
+            met[name][opponent] += 1
+            activity[name] += 0.5 ** (age / 14)
+    expected = []
+    for name in (name for name in met if len(met[name]) >= 3):
+        paths = Counter()
+        for via, first in met[name].items():
+            paths.update({end: math.sqrt(first * second / len(met[via])) for end, second in met[via].items()})
+        unmet = met.keys() - {name, *met[name]}
+        ranked = sorted((-paths[end] / paths.total() - activity[end] / activity.total(), end) for end in unmet)
+        expected += [(name, place, end) for place, (_, end) in enumerate(ranked[:5], 1)]
+    assert_rows(suggest_opponents(games_frame(spark, games), HOLDOUT_START), expected)
+
+
 def test_suggested_opponents_are_met_more_than_merely_popular_ones(spark, medium_dir):
     met, met_later = map(_opponents, _split(medium_dir))
     popular = sorted(met, key=lambda name: (-len(met[name]), name))
