@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import datetime
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from unittest import mock
 
@@ -154,3 +154,25 @@ def written_plans() -> Iterator[list[str]]:
 
     with mock.patch.object(DataFrameWriter, "__init__", note_plan):
         yield plans
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The size of the shuffle files that a job writes. They are listed often, as Spark deletes unused ones."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    sizes, open_writer = {}, DataFrameWriter.__init__
+
+    def list_files() -> None:
+        for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+
+    def list_before_writing(writer: DataFrameWriter, written: DataFrame) -> None:
+        list_files()
+        open_writer(writer, written)
+
+    list_files()
+    earlier = sum(sizes.values())
+    with mock.patch.object(DataFrameWriter, "__init__", list_before_writing):
+        job()
+    list_files()
+    return sum(sizes.values()) - earlier

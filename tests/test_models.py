@@ -17,7 +17,7 @@ from gamerank.models.outcomes import predict_outcomes
 from gamerank.queries import HOLDOUT_START, models
 from gamerank.schema import OPENING_GROUPS, STANDARD_CATEGORIES
 from tests import brute_force
-from tests.support import assert_rows, game, games_frame, read_table, rows_of
+from tests.support import assert_rows, game, games_frame, read_table, rows_of, shuffled_bytes
 
 
 def _split(data_dir: str) -> tuple[list[dict], list[dict]]:
@@ -224,6 +224,15 @@ def test_suggested_opponents_are_the_best_by_the_paths_through_all_opponents(spa
     assert_rows(suggest_opponents(games_frame(spark, games), HOLDOUT_START), expected)
 
 
+def test_the_players_whom_two_hubs_share_are_not_all_paired_on_disk(spark):
+    names = [f"p{number:04}" for number in range(1000)]
+    games, found = games_frame(spark, [game(hub, name) for hub in ("hub", "bot") for name in names]), []
+    assert shuffled_bytes(spark, lambda: found.append(suggest_opponents(games, HOLDOUT_START, min_opponents=2))) < 1e6
+    firsts = {name: [other for other in names[:6] if other != name][:5] for name in names}
+    expected = [(name, place, other) for name in names for place, other in enumerate(firsts[name], 1)]
+    assert_rows(found[0], [*expected, ("hub", 1, "bot"), ("bot", 1, "hub")])
+
+
 def test_suggested_opponents_are_met_more_than_merely_popular_ones(spark, medium_dir):
     met, met_later = map(_opponents, _split(medium_dir))
     popular = sorted(met, key=lambda name: (-len(met[name]), name))
