@@ -11,56 +11,59 @@ from __future__ import annotations
 from collections.abc import Mapping
 from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamerank.graph.adjacency import is_self_loop
-from gamerank.graph.model import PlayerGraph, both_ways
+from gamerank.graph.adjacency import is_self_loop, open_adjacency
+from gamerank.graph.blocks import Block, PackedAdjacency, sending
+from gamerank.graph.model import PlayerGraph
+from gamerank.plans.packing import Arrays, ship_with_tasks
 from gamerank.plans.scratch import Stored, frees_scratch, store
-from gamerank.plans.skew import RoleLookup
+
+ship_with_tasks(__name__)
 
 # The last three changes of s, latest first, and the changes of gradient that came with them.
 _STEPS = ("step0", "step1", "step2")
 _TURNS = ("turn0", "turn1", "turn2")
 _SLOPES = ("gradient", *_TURNS)
+# What only steers the search is kept in single precision. Neither the loss nor the stopping test depends on it.
+_STEERING = ("curvature", *_STEPS, *_TURNS)
+_POINT = ", ".join(["id bigint, s double, loss double, gradient double", *(f"{name} float" for name in _STEERING)])
 
 # A rise of the loss by less than this share of it is floating-point noise.
 _LOSS_NOISE = 1e-12
 
 
+def _evaluate(block: Block, own: Arrays, heard: Arrays) -> tuple[Arrays, Arrays]:
+    """Each player's part of the loss, which is that of their wins and their penalty, and its derivatives."""
+    # An edge counts the results from the side of its source, who is the opponent here.
+    s, won, lost = own["s"], block.edges["lost"], block.edges["won"]
+    lead = s[block.edges["dst"]] - heard["s"]
+    surprise = np.logaddexp(0.0, -lead)
+    to_win, to_lose = np.exp(-surprise), np.exp(-surprise - lead)
+    gradient = block.total(lost * to_win - won * to_lose) + s
+    point = own | {
+        "loss": block.total(won * surprise) + s * s / 2,
+        "gradient": gradient,
+        "curvature": block.total((won + lost) * to_win * to_lose) + 1,
+        "turn0": gradient - own["gradient"],
+    }
+    return {"id": block.ids, **point, **{name: point[name].astype(np.float32) for name in _STEERING}}, {}
+
+
 class _Loss:
     """Evaluates the loss. A point is a stored table of `id`, `s`, `gradient`, `curvature` and recent history."""
 
-    def __init__(self, pairs: Stored):
-        self._pairs = RoleLookup(pairs, ["src", "dst"])
-        odds, wins = F.col("dst_s") - F.col("src_s"), F.col("wins")
-        upset = 1 / (1 + F.exp(-odds))
-        half_loss = wins * (F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds)))) / 2
-        ends = (
-            F.struct(
-                F.col(end).alias("id"),
-                half_loss.alias("loss"),
-                (sign * wins * upset).alias("gradient"),
-                (wins * upset * (1 - upset)).alias("curvature"),
-            )
-            for end, sign in (("src", -1), ("dst", 1))
-        )
-        self._terms = F.inline(F.array(*ends))
-        self._sums = [F.sum(term).alias(term) for term in ("loss", "gradient", "curvature")]
-
-        s, curvature = F.col("s"), F.col("curvature")
-        self._with_penalty = {
-            "loss": F.col("loss") + s * s / 2,
-            "gradient": F.col("gradient") + s,
-            "curvature": curvature + 1,
-            "turn0": F.col("gradient") + s - F.col("last_gradient"),
-        }
+    def __init__(self, rivalries: PackedAdjacency):
+        self._rivalries = rivalries
+        value = {name: F.col(name).cast("double") for name in ("gradient", *_STEERING)}
         self._metrics = {
             "loss": F.sum("loss"),
             "steepest": F.max(F.abs("gradient")),
-            **{f"mean {slope}": F.avg(F.col(slope) / curvature) for slope in _SLOPES},
-            **{f"{a} {b}": F.sum(F.col(a) * F.col(b)) for a, b in product(_STEPS, _SLOPES)},
-            **{f"{a} {b}": F.sum(F.col(a) / curvature * F.col(b)) for a, b in product(_SLOPES, _TURNS)},
+            **{f"mean {slope}": F.avg(value[slope] / value["curvature"]) for slope in _SLOPES},
+            **{f"{a} {b}": F.sum(value[a] * value[b]) for a, b in product(_STEPS, _SLOPES)},
+            **{f"{a} {b}": F.sum(value[a] / value["curvature"] * value[b]) for a, b in product(_SLOPES, _TURNS)},
         }
 
     def at_zero(self, players: Stored) -> Stored:
@@ -71,12 +74,9 @@ class _Loss:
     def after(self, point: Stored, step: Column) -> Stored:
         """The point that a step leads to."""
         aged = (F.col(newer).alias(older) for kind in (_STEPS, _TURNS) for newer, older in zip(kind, kind[1:]))
-        moved = point.select(
-            "id", (F.col("s") + step).alias("s"), step.alias("step0"), F.col("gradient").alias("last_gradient"), *aged
-        )
-        pairs = self._pairs.attach(moved.select("id", "s"), "id", "inner")
-        summed = pairs.select(self._terms).groupBy("id").agg(*self._sums)
-        return store(summed.join(moved.frame.hint("shuffle_hash"), "id").withColumns(self._with_penalty), self._metrics)
+        moved = point.frame.select("id", (F.col("s") + step).alias("s"), step.alias("step0"), "gradient", *aged)
+        history = moved.drop("id", "s").columns
+        return store(self._rivalries.run(moved, sending("s"), [_evaluate], _POINT, carried=history), self._metrics)
 
 
 def _combination(weights: Mapping[str, float]) -> Column:
@@ -106,22 +106,17 @@ def fit_strengths(graph: PlayerGraph, tolerance: float = 0.019) -> DataFrame:
     The penalty makes the loss so convex that no log-strength is further from its optimum than the largest
     gradient is from zero. The fit stops when that proves all of them to be within `tolerance`.
     """
-    pairs = store(graph.edges.groupBy("src", "dst").agg(F.count("*").alias("wins")))
-    records = store(
-        both_ways(pairs.frame)
-        .groupBy(F.col("src").alias("id"))
-        .agg(
-            F.sum(F.when(F.col("forward"), F.col("wins"))).alias("wins"),
-            F.sum(F.when(~F.col("forward"), F.col("wins"))).alias("losses"),
-        )
-    )
-    loss = _Loss(pairs.where(~is_self_loop()))
-    point = loss.at_zero(records)
-    while point.rows and point.metrics["steepest"] > tolerance:
-        step, highest_loss = _direction(point.metrics), point.metrics["loss"] * (1 + _LOSS_NOISE)
-        while (trial := loss.after(point, step)).metrics["loss"] > highest_loss:
-            step /= 2
-        point = trial
+    rivalries = store(graph.rivalries())
+    by_player = rivalries.frame.groupBy(F.col("src").alias("id"))
+    records = store(by_player.agg(F.sum("won").alias("wins"), F.sum("lost").alias("losses")))
+    with open_adjacency(rivalries.where(~is_self_loop()), packed=True) as adjacency:
+        loss = _Loss(adjacency)
+        point = loss.at_zero(records)
+        while point.rows and point.metrics["steepest"] > tolerance:
+            step, highest_loss = _direction(point.metrics), point.metrics["loss"] * (1 + _LOSS_NOISE)
+            while (trial := loss.after(point, step)).metrics["loss"] > highest_loss:
+                step /= 2
+            point = trial
 
     fitted = graph.attach(records.frame.join(point.frame.select("id", "s"), "id", "left")).fillna(0)
     return fitted.select("name", F.exp("s").alias("strength"), "wins", "losses")
