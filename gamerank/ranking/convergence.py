@@ -8,12 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamerank.graph.adjacency import STEPS_PER_CUT, repeat
+from gamerank.graph.adjacency import STEPS_PER_CUT
 from gamerank.graph.model import player_graph
-from gamerank.graph.pagerank import DAMPING, Flow, Walk, check_iterations, open_flow, rescaled, store_scores
+from gamerank.graph.pagerank import DAMPING, Walk, check_iterations, open_flow, open_long_flow, rescaled, store_scores
 from gamerank.plans import files
 from gamerank.plans.scratch import Stored, frees_scratch, store
-from gamerank.ranking.scores import both_walks
 from gamerank.schema import INNER_SCORE, OUTER_SCORE
 
 # Changes below this are reported as none.
@@ -50,10 +49,6 @@ def trace_iterations(games: DataFrame, iterations: int = 20) -> DataFrame:
     return reduce(DataFrame.union, moves).groupBy("round_no").agg(*reported, F.max("score").alias("top_score"))
 
 
-def _run_lap(flow: Flow, state: DataFrame) -> DataFrame:
-    return repeat(flow.step, state, _ITERATIONS_PER_LAP)
-
-
 def _suffixed(state: DataFrame, suffix: str) -> DataFrame:
     return state.withColumnsRenamed({score: f"{score}_{suffix}" for score in _SCORES}).hint("shuffle_hash")
 
@@ -103,14 +98,15 @@ def rank_until_settled(games: DataFrame, progress_dir: str, tolerance: float = 1
         drift_range |= {f"{score}_least": F.min(drift), f"{score}_most": F.max(drift)}
 
     graph, own_laps = player_graph(games), files.OwnFolders(games.sparkSession)
-    with open_flow(graph, both_walks(_ITERATIONS_PER_LAP)) as flow:
-        reset_per_lap = store(_run_lap(flow, flow.start.withColumns({s: F.lit(0.0) for s in _SCORES}))).frame
+    with open_long_flow(graph, along=INNER_SCORE, against=OUTER_SCORE) as flow:
+        no_scores = graph.vertices.select("id", *(F.lit(0.0).alias(score) for score in _SCORES))
+        reset_per_lap = store(flow.run(no_scores, _ITERATIONS_PER_LAP)).frame
         state, last_saved = reset_per_lap, max(_saved_laps(games, progress_dir), default=0)
         if last_saved:
             saved = games.sparkSession.read.schema(state.schema).parquet(lap_path(last_saved))
             state = graph.vertices.select("id").join(saved, "id", "left").fillna(1.0, list(_SCORES))
         for number in itertools.count(last_saved + 1):
-            compared = _run_lap(flow, state).join(_suffixed(state, "before"), "id")
+            compared = flow.run(state, _ITERATIONS_PER_LAP).join(_suffixed(state, "before"), "id")
             lap = store(compared.join(_suffixed(reset_per_lap, "reset"), "id"), drift_range, lap_path(number))
             own_laps.add(lap_path(number))
             own_laps.keep_only({lap_path(number)})

@@ -9,6 +9,7 @@ from pyspark import SparkContext
 
 from gamerank.graph.model import player_graph
 from gamerank.models.bradley_terry import fit_strengths
+from gamerank.ranking.convergence import rank_until_settled
 from gamerank.session import settings
 from tests.support import game, games_frame, shuffled_bytes
 
@@ -27,3 +28,7 @@ def games(spark, as_if_large, monkeypatch):
 
 def test_fitting_strengths_does_not_shuffle_the_pairs_at_every_step(spark, games):
     assert shuffled_bytes(spark, lambda: fit_strengths(player_graph(games))) / _GAMES < 160
+
+
+def test_settling_a_ranking_does_not_shuffle_a_row_per_player_and_partition(spark, games, tmp_path):
+    assert shuffled_bytes(spark, lambda: rank_until_settled(games, str(tmp_path))) / _GAMES < 300
