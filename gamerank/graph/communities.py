@@ -10,16 +10,22 @@ from __future__ import annotations
 
 import itertools
 import math
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamerank.graph.adjacency import is_self_loop, open_adjacency, with_self_loops
+from gamerank.graph.adjacency import open_adjacency, with_self_loops
+from gamerank.graph.blocks import Block, PackedAdjacency, sending
 from gamerank.graph.components import name_groups
 from gamerank.graph.model import both_ways, number_players
 from gamerank.operators.games import two_player_games
+from gamerank.plans.packing import Arrays, ship_with_tasks
 from gamerank.plans.scratch import Stored, frees_scratch, store
-from gamerank.plans.skew import RoleLookup, lookup, with_group_aggregates
+from gamerank.plans.skew import lookup, with_group_aggregates
+
+ship_with_tasks(__name__)
 
 # Only some vertices may move in a sweep; if all did, neighbours would keep swapping communities.
 _MOVING_PERCENT = 70
@@ -32,7 +38,59 @@ def _sum_games(links: DataFrame) -> Stored:
     return store(summed, {"total": F.sum("games")})
 
 
-def _choose_communities(links: Stored, resolution: float, least_share: float) -> tuple[Stored, float]:
+def _offers(block: Block, heard: Arrays) -> Arrays:
+    """Per vertex `dst` and `label` heard, in that order: the `games`, those `with_own_games`, and if it `is_own`."""
+    dst, games, is_loop = (block.edges[column] for column in ("dst", "games", "is_loop"))
+    labels, label = np.unique(heard["label"], return_inverse=True)
+    pairs = dst.astype(np.int64) * len(labels) + label
+    order = np.argsort(pairs)
+    firsts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+    return {
+        **{name: values[order[firsts]] for name, values in {"dst": dst, **heard}.items()},
+        "games": np.add.reduceat(np.where(is_loop, 0, games)[order], firsts),
+        "with_own_games": np.add.reduceat(games[order], firsts),
+        "is_own": np.logical_or.reduceat(is_loop[order], firsts),
+    }
+
+
+def _choose(
+    resolution: float, least_share: float, total: int, block: Block, _: Arrays, heard: Arrays
+) -> tuple[Arrays, Arrays]:
+    """The label that each vertex has `wanted` most: its own on a tie, and else the greatest."""
+    offers, degrees = _offers(block, heard), block.total(block.edges["games"]).astype(np.int64)
+    dst, label, games, volume, is_own = (offers[name] for name in ("dst", "label", "games", "volume", "is_own"))
+    degree, firsts = degrees[dst], np.flatnonzero(np.diff(dst, prepend=-1))
+    by_chance = resolution * degree / total
+    gain = np.where(is_own | (games >= least_share * degree), games - by_chance * (volume - is_own * degree), -np.inf)
+    most = np.maximum.reduceat(gain, firsts)
+    last_best = np.maximum.reduceat(np.where(gain == most[dst], np.arange(len(dst)), 0), firsts)
+    choices = {
+        "id": block.ids,
+        "label": label[is_own],
+        "wanted": np.where(gain[is_own] == most, label[is_own], label[last_best]),
+        "degree": degrees,
+        "surplus": (offers["with_own_games"] - by_chance * volume)[is_own],
+        "promise": most - gain[is_own],
+    }
+    return choices, {}
+
+
+def _link_labels(block: Block, own: Arrays, heard: Arrays) -> tuple[Arrays, Arrays]:
+    """The links with the label of each end in its place."""
+    offers = _offers(block, heard)
+    return {"src": offers["label"], "dst": own["label"][offers["dst"]], "games": offers["with_own_games"]}, {}
+
+
+def _count_games(block: Block, own: Arrays, heard: Arrays) -> tuple[Arrays, Arrays]:
+    """Each vertex's `games`, and those `inside` its community."""
+    games, is_inside = block.edges["games"], heard["label"] == own["label"][block.edges["dst"]]
+    counts = {"games": block.total(games).astype(np.int64), "inside": block.total(games * is_inside).astype(np.int64)}
+    return {"id": block.ids, **own, **counts}, {}
+
+
+def _choose_communities(
+    links: Stored, adjacency: PackedAdjacency, resolution: float, least_share: float
+) -> tuple[Stored, float]:
     """The `label` of each vertex of symmetric `links` with self-loops, and the modularity that those labels have.
 
     Sweeps of moves go on until one is measured to gain nothing. A vertex's `degree` counts its games, and a
@@ -41,41 +99,38 @@ def _choose_communities(links: Stored, resolution: float, least_share: float) ->
     total = links.metrics["total"] or 1
     state = links.frame.groupBy(F.col("src").alias("id")).agg(F.sum("games").alias("volume"))
     state = state.withColumn("label", F.col("id"))
-    offer = (
-        F.sum(F.when(is_self_loop(), 0).otherwise(F.col("games"))).alias("games"),
-        F.sum("games").alias("with_own_games"),
-        F.bool_or(is_self_loop()).alias("is_own"),
-        F.max("degree").alias("degree"),
-        F.max("volume").alias("volume"),
-    )
-    is_own, by_chance = F.col("is_own"), resolution * F.col("degree") / total
-    gain = F.col("games") - by_chance * (F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0))
-    choice = (
-        F.max(F.when(is_own, F.col("label"))).alias("label"),
-        F.max_by("label", F.struct(gain, "is_own", "label")).alias("wanted"),
-        F.max("degree").alias("degree"),
-        F.max(F.when(is_own, F.col("with_own_games") - by_chance * F.col("volume"))).alias("surplus"),
-        (F.max(gain) - F.max(F.when(is_own, gain))).alias("promise"),
-    )
+    start, choose = sending("label", "volume", keep=False), partial(_choose, resolution, least_share, total)
+    schema = "id bigint, label bigint, wanted bigint, degree bigint, surplus double, promise double"
     measures = {"modularity": F.sum("surplus") / total, "promise": 2 * F.sum("promise") / total}
 
     best, best_modularity, vain_sweeps = None, -math.inf, 0
-    with open_adjacency(with_group_aggregates(links, ["dst"], {"degree": F.sum("games")})) as adjacency:
-        for sweep in itertools.count():
-            offers = adjacency.send(state).groupBy("dst", "label").agg(*offer)
-            offers = offers.where(is_own | (F.col("games") >= least_share * F.col("degree")))
-            choices = store(offers.groupBy(F.col("dst").alias("id")).agg(*choice), measures)
-            modularity, promise = (choices.metrics[name] or 0.0 for name in measures)
-            vain_sweeps = 0 if modularity >= best_modularity + _LEAST_GAIN else vain_sweeps + 1
-            if modularity > best_modularity:
-                best, best_modularity = choices.select("id", "label"), modularity
-            # Moves made at once can cancel out, so a sweep in vain is tried again while enough is still promised.
-            if promise * (1 - _MOVING_PERCENT / 100) ** vain_sweeps < _LEAST_GAIN:
-                return best, best_modularity
-            may_move = F.pmod(F.xxhash64("id", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
-            label = F.when(may_move, F.col("wanted")).otherwise(F.col("label")).alias("label")
-            moved = with_group_aggregates(choices.select("id", label, "degree"), ["label"], {"volume": F.sum("degree")})
-            state = moved.drop("degree")
+    for sweep in itertools.count():
+        choices = store(adjacency.run(state, start, [choose], schema), measures)
+        modularity, promise = (choices.metrics[name] or 0.0 for name in measures)
+        vain_sweeps = 0 if modularity >= best_modularity + _LEAST_GAIN else vain_sweeps + 1
+        if modularity > best_modularity:
+            best, best_modularity = choices.select("id", "label"), modularity
+        # Moves made at once can cancel out, so a sweep in vain is tried again while enough is still promised.
+        if promise * (1 - _MOVING_PERCENT / 100) ** vain_sweeps < _LEAST_GAIN:
+            return best, best_modularity
+        may_move = F.pmod(F.xxhash64("id", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
+        label = F.when(may_move, F.col("wanted")).otherwise(F.col("label")).alias("label")
+        moved = with_group_aggregates(choices.select("id", label, "degree"), ["label"], {"volume": F.sum("degree")})
+        state = moved.drop("degree")
+
+
+def _merge_communities(links: Stored, players: PackedAdjacency, resolution: float, merging_share: float) -> Stored:
+    """Each player's `label` at the last level that gains modularity."""
+    labels, modularity = _choose_communities(links, players, resolution, 0.0)
+    while True:
+        between = players.run(labels.frame, sending("label"), [_link_labels], "src bigint, dst bigint, games bigint")
+        with open_adjacency(merged := _sum_games(between), packed=True) as communities:
+            parents, merged_modularity = _choose_communities(merged, communities, resolution, merging_share)
+        if merged_modularity < modularity + _LEAST_GAIN:
+            return labels
+        parents = parents.select(F.col("id").alias("label"), F.col("label").alias("parent"))
+        labels = store(lookup(labels, parents, ["label"]).select("id", F.col("parent").alias("label")))
+        modularity = merged_modularity
 
 
 @frees_scratch
@@ -90,24 +145,10 @@ def find_communities(games: DataFrame, resolution: float = 1.0, merging_share: f
     vertices, id_of = number_players(games)
     meetings = two_player_games(games).select(id_of(F.col("white")).alias("src"), id_of(F.col("black")).alias("dst"))
     player_links = _sum_games(with_self_loops(both_ways(meetings).withColumn("games", F.lit(1)), vertices))
-    ends = RoleLookup(player_links, ["src", "dst"])
-
-    labels, modularity = _choose_communities(player_links, resolution, 0.0)
-    while True:
-        merged = ends.attach(labels, "id").withColumns({"src": F.col("src_label"), "dst": F.col("dst_label")})
-        parents, merged_modularity = _choose_communities(_sum_games(merged), resolution, merging_share)
-        if merged_modularity < modularity + _LEAST_GAIN:
-            break
-        parents = parents.select(F.col("id").alias("label"), F.col("label").alias("parent"))
-        labels = store(lookup(labels, parents, ["label"]).select("id", F.col("parent").alias("label")))
-        modularity = merged_modularity
-
-    is_inside = F.col("src_label") == F.col("dst_label")
-    members = (
-        ends.attach(labels, "id")
-        .groupBy(F.col("src").alias("id"), F.col("src_label").alias("label"))
-        .agg(F.sum("games").alias("games"), F.sum(F.when(is_inside, F.col("games"))).alias("inside"))
-    )
+    with open_adjacency(player_links, packed=True) as players:
+        labels = _merge_communities(player_links, players, resolution, merging_share)
+        schema = "id bigint, label bigint, games bigint, inside bigint"
+        members = store(players.run(labels.frame, sending("label"), [_count_games], schema)).frame
     named = name_groups(vertices, members, "community", all_games=F.sum("games"), inside_games=F.sum("inside"))
     inside_share = F.coalesce(F.try_divide("inside_games", "all_games"), F.lit(0.0))
     return named.select("name", "community", "members", inside_share.alias("inside_share"))

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark import SparkContext
 
+from gamerank.graph import communities
 from gamerank.graph.model import player_graph
 from gamerank.models.bradley_terry import fit_strengths
 from gamerank.ranking.convergence import rank_until_settled
@@ -32,3 +33,7 @@ def test_fitting_strengths_does_not_shuffle_the_pairs_at_every_step(spark, games
 
 def test_settling_a_ranking_does_not_shuffle_a_row_per_player_and_partition(spark, games, tmp_path):
     assert shuffled_bytes(spark, lambda: rank_until_settled(games, str(tmp_path))) / _GAMES < 300
+
+
+def test_finding_communities_does_not_shuffle_the_links_at_every_sweep(spark, games):
+    assert shuffled_bytes(spark, lambda: communities.find_communities(games)) / _GAMES < 260
