@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamerank.graph.adjacency import Adjacency, is_self_loop, looped_rivalries, open_adjacency, repeat
+from gamerank.graph.adjacency import STEPS_PER_CUT, is_self_loop, looped_rivalries, open_adjacency
+from gamerank.graph.blocks import Block, sending
 from gamerank.graph.model import PlayerGraph
+from gamerank.plans.packing import Arrays, ship_with_tasks
 from gamerank.plans.scratch import Stored, frees_scratch, store
 from gamerank.plans.skew import RoleLookup, lookup
 
+ship_with_tasks(__name__)
+
 
 @frees_scratch
 def triangles(graph: PlayerGraph) -> DataFrame:
@@ -57,24 +60,27 @@ def triangles(graph: PlayerGraph) -> DataFrame:
     return graph.attach(measures).fillna(0)
 
 
-def _lower_estimates(adjacency: Adjacency, final: DataFrame, state: DataFrame) -> DataFrame:
-    """Set each `core` estimate to the h-index of the neighbours' estimates, and keep what it `was`."""
-    at_least_as_high = F.sum("neighbours").over(
-        Window.partitionBy("dst").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    # Counting neighbours per estimate first keeps a hub's window short.
-    return (
-        adjacency.send(state.select("id", "core").unionByName(final))
-        .groupBy("dst", "core")
-        .agg(F.count_if(~is_self_loop()).alias("neighbours"), F.bool_or(is_self_loop()).alias("is_own"))
-        .withColumn("supported", F.least("core", at_least_as_high))
-        .groupBy(F.col("dst").alias("id"))
-        .agg(
-            F.max("supported").alias("core"),
-            F.max(F.when(F.col("is_own"), F.col("core"))).alias("was"),
-            (F.sum("neighbours") + 1).alias("links"),
-        )
-    )
+def _h_indexes(block: Block, heard: np.ndarray) -> np.ndarray:
+    """For each vertex, the greatest h such that h neighbours have an estimate of h or more."""
+    dst, links = block.edges["dst"], block.total()
+    offset = dst.astype(np.int64) << 32
+    highest_first = offset - np.sort(offset - np.where(block.edges["is_loop"], 0, heard))
+    ahead = np.arange(len(dst)) - (np.cumsum(links) - links)[dst]
+    return np.bincount(dst[highest_first > ahead], minlength=len(links))
+
+
+def _lower_estimates(block: Block, own: Arrays, heard: Arrays) -> tuple[Arrays, Arrays]:
+    """Set each `core` estimate to the h-index of the neighbours'. A final one has no loop, and stays."""
+    core, is_open = own["core"].astype(np.int32), block.edges["dst"][block.edges["is_loop"]]
+    core[is_open] = _h_indexes(block, heard["core"])[is_open]
+    return {"core": core}, {"core": core}
+
+
+def _report_estimates(block: Block, own: Arrays, heard: Arrays) -> tuple[Arrays, Arrays]:
+    """Lower the open estimates once more, and tell what each `was` and how many `links` lead to it."""
+    core, links = _h_indexes(block, heard["core"]), block.total()
+    report = {"id": block.ids, "core": core, "was": own["core"].astype(np.int64), "links": links}
+    return {name: values[links > 0] for name, values in report.items()}, {}
 
 
 def _open_levels(estimates: DataFrame) -> dict[int, int]:
@@ -90,9 +96,12 @@ def _open_levels(estimates: DataFrame) -> dict[int, int]:
 
 def _close_levels(links: Stored, state: DataFrame, final: DataFrame) -> tuple[Stored, list[int]]:
     """Lower estimates until at most half of the links lead to players whose level is still open."""
-    with open_adjacency(links) as adjacency:
+    steps = [*[_lower_estimates] * (STEPS_PER_CUT - 1), _report_estimates]
+    schema = "id bigint, core bigint, was bigint, links bigint"
+    with open_adjacency(links, packed=True) as adjacency:
         while True:
-            estimates = store(repeat(partial(_lower_estimates, adjacency, final), state))
+            known = state.select("id", "core").unionByName(final).withColumn("core", F.col("core").cast("int"))
+            estimates = store(adjacency.run(known, sending("core"), steps, schema))
             state, levels = estimates.frame, _open_levels(estimates.frame)
             if 2 * sum(levels.values()) <= links.rows:
                 return estimates.select("id", "core"), list(levels)

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark import SparkContext
 
-from gamerank.graph import communities
+from gamerank.graph import cohesion, communities
 from gamerank.graph.model import player_graph
 from gamerank.models.bradley_terry import fit_strengths
 from gamerank.ranking.convergence import rank_until_settled
@@ -37,3 +37,7 @@ def test_settling_a_ranking_does_not_shuffle_a_row_per_player_and_partition(spar
 
 def test_finding_communities_does_not_shuffle_the_links_at_every_sweep(spark, games):
     assert shuffled_bytes(spark, lambda: communities.find_communities(games)) / _GAMES < 260
+
+
+def test_core_numbers_do_not_shuffle_the_links_at_every_step(spark, games):
+    assert shuffled_bytes(spark, lambda: cohesion.core_numbers(player_graph(games))) / _GAMES < 160
