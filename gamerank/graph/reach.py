@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import itertools
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamerank.graph.adjacency import open_adjacency, own, with_self_loops
+from gamerank.graph.adjacency import is_self_loop, open_adjacency, own, with_self_loops
 from gamerank.graph.model import PlayerGraph
 from gamerank.plans.scratch import Stored, frees_scratch, store
-from gamerank.plans.skew import lookup
+from gamerank.plans.skew import Salting, cores_for, lookup, may_be_skewed
+from gamerank.session import job_settings, under_job_settings
 
 # 2^11 registers per sketch give a standard error of about 2%.
 _SKETCH_PRECISION = 11
+# A task holds the sketches of this many players, and merges the parts of those of an eighth as many.
+_SKETCHES_PER_TASK = 200_000
+_MERGING_TASKS = 8
 # A hop reads the players found so far twice, which doubles the plan, so it is cut after a few.
 _HOPS_PER_CUT = 3
 
@@ -61,6 +68,39 @@ def distance_to_champion(graph: PlayerGraph) -> DataFrame:
     return graph.vertices.join(routes, "id", "left").select("name", own_distance.alias("distance"), "via")
 
 
+@contextmanager
+def _open_sketch_merging(edges: Stored, players: int) -> Iterator[Callable[..., DataFrame]]:
+    """Yield a function like `Adjacency.gather` for values as large as sketches.
+
+    Each partition of the edges shuffles a sketch per target, so there are no more of them than cores and memory
+    call for. They are kept in order of the target, so that sketches merge as they come, without being sorted on disk.
+    That costs each hop a second shuffle, which does not pay off for a small graph.
+    """
+    if not may_be_skewed(edges.frame.sparkSession, edges.rows):
+        with open_adjacency(edges) as adjacency:
+            yield adjacency.gather
+        return
+    partitions = max(cores_for(edges), math.ceil(players / _SKETCHES_PER_TASK))
+    merging = {
+        "spark.sql.execution.useObjectHashAggregateExec": "false",
+        "spark.sql.shuffle.partitions": str(partitions * _MERGING_TASKS),
+    }
+    with job_settings(edges.frame.sparkSession, merging):
+        salting = Salting(edges.frame, ["src"], edges.rows)
+        placed = salting.spread(edges.frame).repartition(partitions, *salting.join_keys).sortWithinPartitions("dst")
+
+        def gather(values: DataFrame, *aggregates: Column) -> DataFrame:
+            sent = salting.copy(values.withColumnRenamed("id", "src")).repartition(partitions, *salting.join_keys)
+            arrived = placed.join(sent.hint("shuffle_hash"), salting.join_keys)
+            return arrived.groupBy(F.col("dst").alias("id")).agg(*aggregates)
+
+        try:
+            under_job_settings(placed).persist().write.format("noop").mode("overwrite").save()
+            yield gather
+        finally:
+            placed.unpersist()
+
+
 @frees_scratch
 def approximate_reach(graph: PlayerGraph, hops: int = 3) -> DataFrame:
     """How many players, themselves included, each player reaches by at most 1, 2, ... `hops` wins.
@@ -68,15 +108,16 @@ def approximate_reach(graph: PlayerGraph, hops: int = 3) -> DataFrame:
     One hop is counted exactly. Beyond that each player merges the HyperLogLog sketches of those they beat
     (Boldi, Rosa and Vigna, "HyperANF", 2011), so the work per hop is linear in the edges.
     """
-    with open_adjacency(with_self_loops(graph.reverse().arcs(), graph.vertices)) as beaten_by:
-        state = beaten_by.gather(
+    beaten_by = store(with_self_loops(graph.reverse().arcs(), graph.vertices), {"players": F.count_if(is_self_loop())})
+    with _open_sketch_merging(beaten_by, beaten_by.metrics["players"]) as gather:
+        state = gather(
             graph.vertices.select("id"),
             F.count("*").alias("reach_1"),
             F.hll_sketch_agg("src", _SKETCH_PRECISION).alias("sketch"),
         )
         for hop in range(2, hops + 1):
             nearer = [f"reach_{earlier}" for earlier in range(1, hop)]
-            state = beaten_by.gather(
+            state = gather(
                 state,
                 *(own(column).alias(column) for column in nearer),
                 F.hll_union_agg("sketch").alias("sketch"),

@@ -104,6 +104,15 @@ def test_reach_is_exact_for_one_win_and_close_for_more(spark, request, folder):
         assert counts == pytest.approx(exact, rel=0.1, abs=2)
 
 
+def test_reach_is_as_close_when_sketches_are_merged_as_for_a_large_graph(spark, medium_dir, as_if_large):
+    beaten = _graph_of(read_table(medium_dir, "raw_games"), directed=True)
+    estimates = reach.approximate_reach(player_graph(raw_games(spark, medium_dir))).collect()
+    assert sorted(row.name for row in estimates) == sorted(beaten)
+    for name, *counts in estimates:
+        exact = [len(brute_force.reachable(beaten, name, hops)) for hops in (1, 2, 3)]
+        assert counts[0] == exact[0] and counts == pytest.approx(exact, rel=0.1, abs=2)
+
+
 def test_clubs_are_found_although_a_bot_plays_everyone(spark, either_size):
     rng = random.Random(5)
     clubs = [{f"{club}{number}" for number in range(12)} for club in "abcdef"]

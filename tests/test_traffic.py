@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark import SparkContext
 
-from gamerank.graph import cohesion, communities
+from gamerank.graph import cohesion, communities, reach
 from gamerank.graph.model import player_graph
 from gamerank.models.bradley_terry import fit_strengths
 from gamerank.ranking.convergence import rank_until_settled
@@ -41,3 +41,7 @@ def test_finding_communities_does_not_shuffle_the_links_at_every_sweep(spark, ga
 
 def test_core_numbers_do_not_shuffle_the_links_at_every_step(spark, games):
     assert shuffled_bytes(spark, lambda: cohesion.core_numbers(player_graph(games))) / _GAMES < 160
+
+
+def test_reach_does_not_shuffle_a_sketch_per_player_and_shuffle_partition(spark, games):
+    assert shuffled_bytes(spark, lambda: reach.approximate_reach(player_graph(games))) / _GAMES < 300
