@@ -21,9 +21,8 @@ ARCHIVE_REVISION = 1
 
 def latest_deliveries(feed: DataFrame, columns: Sequence[str] = TAG_COLUMNS) -> DataFrame:
     """Per site, the `DELIVERY_ORDER` and `columns` of its current delivery."""
-    # This aggregate sorts its input, which is faster behind a hash than on addresses that all begin alike.
-    by_site = feed.groupBy(F.xxhash64("site").alias("site_hash"), "site")
-    return by_site.agg(F.max(F.struct(*DELIVERY_ORDER, *columns)).alias("row")).select("site", "row.*")
+    # Grouping by the site alone leaves the rows where a join on it needs them.
+    return feed.groupBy("site").agg(F.max(F.struct(*DELIVERY_ORDER, *columns)).alias("row")).select("site", "row.*")
 
 
 def is_later_than(earlier: Column) -> Column:
@@ -57,7 +56,7 @@ class GameStore:
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = TAG_COLUMNS):
         schema = f"site string, action string, revision int, delivery_id bigint, {text_schema(columns)}"
-        self._table, self._columns = KeyedTable(spark, path, schema, ["site"]), columns
+        self._table, self._columns = KeyedTable(spark, path, schema, ["site"], join_in_place=True), columns
 
     def load_archive(self, games: DataFrame) -> None:
         """Fill a new store with the last-filed copy of each archived game. A filled store is left as it is."""
@@ -73,13 +72,18 @@ class GameStore:
     def news(self, feed: DataFrame, before: int | None = None) -> DataFrame:
         """The delivered games that are new or supersede the stored ones, each with the game that it `replaced`."""
         stored = self._table.read_matching(feed, before)
-        replaced = stored.select("site", F.struct("action", *DELIVERY_ORDER, *self._columns).alias("replaced"))
+        # The order has a column of its own, so the stored tags are read only if the caller uses them.
+        replaced = stored.select(
+            "site",
+            F.struct(*DELIVERY_ORDER).alias("stored_order"),
+            F.struct("action", *DELIVERY_ORDER, *self._columns).alias("replaced"),
+        )
         offered = latest_deliveries(feed, self._columns).join(replaced, "site", "left")
         supersedes = F.when(F.col("replaced.action") == "kept", F.col("revision") > ARCHIVE_REVISION).otherwise(
-            is_later_than(F.col("replaced"))
+            is_later_than(F.col("stored_order"))
         )
         action = F.when(F.col("replaced.action").isin("kept", "updated"), "updated").otherwise("inserted")
-        return offered.where(supersedes).withColumn("action", action)
+        return offered.where(supersedes).withColumn("action", action).drop("stored_order")
 
     def write(self, news: DataFrame, version: int) -> None:
         """Store `news` as the given version, unless it is written already."""
