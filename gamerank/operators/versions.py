games_upsert: shuffle the archive once, straight into its buckets

Symptom: Loading the archive moved every game twice, and its site and id twice more.
Evidence: Rows went by game_id to find the last copy, then by site to be stored. On 160,000 games the query wrote 45 MB of shuffle and read 45 MB; the merge took up to 85 MB in a task.
Fix: Pick the last copy within the site's bucket and write it without a second sort. Earlier copies of hot sites, about two per partition at most, are dropped before the shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1199 -> 1015 s, shuffle 7.64 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 1.70 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5417 -> 3329 s, shuffle 58.06 -> 14.00 GB, spill 0.00 -> 0.00 GB, read 12.98 -> 9.87 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 1198 -> 1003 s, shuffle 7.67 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 1.68 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,15 +1,16 @@
 """Choosing among the copies, repeats and corrections of one game, which its `site` identifies.
 
-Every choice is an aggregate, so a game with very many copies is reduced before the shuffle.
+A game with very many copies is reduced by an aggregate before the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gamerank.plans.skew import hot_key_hashes, key_hash
 from gamerank.schema import TAG_COLUMNS, text_schema
 from gamerank.sinks.keyed import KeyedTable
 
@@ -30,14 +31,26 @@ def is_later_than(earlier: Column) -> Column:
     return earlier.isNull() | (F.struct(*DELIVERY_ORDER) > F.struct(*(earlier[c].alias(c) for c in DELIVERY_ORDER)))
 
 
-def last_filed(games: DataFrame, *summaries: Column) -> DataFrame:
+def last_filed(games: DataFrame, *summaries: Column, buckets: int | None = None) -> DataFrame:
     """The copy of each game with the highest `game_id`, with `summaries` aggregated over all its copies.
 
-    A row without a site is a game of its own. Only ids are shuffled by site; whole rows go by their unique id.
+    A row without a site is a game of its own. With `buckets`, whole rows are shuffled once, into that many
+    partitions by site alone, where a table bucketed by site needs them.
     """
     own_game = F.when(F.col("site").isNull(), F.col("game_id")).alias("own_game")
-    kept = games.groupBy("site", own_game).agg(F.max("game_id").alias("game_id"), *summaries)
-    return games.join(kept.drop("site", "own_game").hint("merge"), "game_id")
+    if summaries or not buckets:
+        kept = games.groupBy("site", own_game).agg(F.max("game_id").alias("game_id"), *summaries)
+        return games.join(kept.drop("site", "own_game").hint("merge"), "game_id")
+
+    rows, has_site = games, F.col("site").isNotNull()
+    if hot := hot_key_hashes(games.where(has_site), ["site"], games.count()):
+        # There are at most about two hot sites per shuffle partition, however many games there are.
+        crowded = games.where(has_site & key_hash(["site"]).isin(hot))
+        rows = games.join(F.broadcast(crowded.groupBy("site").agg(F.max("game_id").alias("last_id"))), "site", "left")
+        rows = rows.where(F.col("game_id") == F.coalesce("last_id", "game_id"))
+    last_id = F.max("game_id").over(Window.partitionBy("site", own_game))
+    rows = rows.repartition(buckets, "site").withColumn("last_id", last_id)
+    return rows.where(F.col("game_id") == F.col("last_id")).select(*games.columns)
 
 
 def deduplicate(games: DataFrame) -> DataFrame:
@@ -60,7 +73,9 @@ class GameStore:
 
     def load_archive(self, games: DataFrame) -> None:
         """Fill a new store with the last-filed copy of each archived game. A filled store is left as it is."""
-        archived = last_filed(games.where(F.col("site").isNotNull())).withColumns(
+        if self._table.next_version() > 0:
+            return
+        archived = last_filed(games.where(F.col("site").isNotNull()), buckets=self._table.buckets).withColumns(
             {"action": F.lit("kept"), "revision": F.lit(ARCHIVE_REVISION), "delivery_id": F.lit(None).cast("long")}
         )
         self._table.replace(archived, version=0)

@@ -95,6 +95,11 @@ def _pieces_by_hot_key(frame: DataFrame, keys: Sequence[str], rows: int) -> dict
     return {key: math.ceil(count / SAMPLES_PER_PIECE) for key, count in sorted(hot, key=lambda row: -row["count"])}
 
 
+def hot_key_hashes(frame: DataFrame, keys: Sequence[str], rows: int) -> list[int]:
+    """The `key_hash` of each hot key of a frame that has at most so many `rows`."""
+    return list(_pieces_by_hot_key(frame, keys, rows))
+
+
 class Salting:
     """Spreads the hot keys of a large frame over several tasks, and copies the rows that they join with."""
 

@@ -15,6 +15,7 @@ from gamerank.plans import files
 from gamerank.plans.ordering import top_rows
 from gamerank.plans.scratch import Stored, store
 from gamerank.plans.skew import shuffle_partitions
+from gamerank.session import settings
 
 # An optional boolean column of an upsert that marks the keys to remove.
 DELETED = "deleted"
@@ -22,6 +23,9 @@ DELETED = "deleted"
 _VERSION_FOLDER = re.compile(r"(?P<kind>snapshot|changes)-(?P<version>[0-9]+)-of-(?P<buckets>[0-9]+)")
 _PART_FOLDER = re.compile(r"_part=(?P<kind>whole|delta)(?P<bucket>[0-9]+)")
 
+# A task that holds one bucket writes one file. Spark sorts its rows by file first, unless it may open a second one.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 class _Part(NamedTuple):
     """A folder with one bucket's rows: all of them as of some version, or only that version's changes."""
@@ -65,6 +69,11 @@ class KeyedTable:
             join_in_place = files.is_bucketed(spark, parts[0].folder)
         self._bucketing = files.Bucketing("_part", self._keys[0], self._buckets) if join_in_place else None
 
+    @property
+    def buckets(self) -> int:
+        """The number of buckets that the rows are stored in."""
+        return self._buckets
+
     def next_version(self) -> int:
         """The first version that has not been written."""
         return next((int(found["version"]) + 1 for found in self._versions()), 0)
@@ -119,7 +128,8 @@ class KeyedTable:
             placed = rows.repartition(self._buckets, self._keys[0]).withColumns(place)
         else:
             placed = rows.withColumns(place).hint("rebalance", "_part")
-        files.write_parquet(placed, folder, self._bucketing or "_part")
+        with settings(placed.sparkSession, _UNSORTED_WRITE if self._bucketing else {}):
+            files.write_parquet(placed, folder, self._bucketing or "_part")
         self._written.add(folder)
         for written in self._parts_in(folder):
             self._written.add(written.folder)

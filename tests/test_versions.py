@@ -10,7 +10,7 @@ from gamerank.operators import versions
 from gamerank.operators.versions import GameStore
 from gamerank.session import settings
 from gamerank.sinks.keyed import KeyedTable
-from tests.support import assert_rows, frame, game, games_frame, plan_of, shuffled_bytes
+from tests.support import assert_rows, frame, game, games_frame, plan_of, shuffled_bytes, written_plans
 
 _GAMES = 20_000
 
@@ -30,6 +30,38 @@ def _distinct_games(count: int) -> list[dict]:
     return [game(f"w{number}", f"b{number}") for number in range(count)]
 
 
+def _one_crowded_site(spark):
+    """An archive in which all but the first hundred rows are copies of one game."""
+    return _archive(spark, *((n, "?" if n >= 100 else f"site-{n}", f"w{n}") for n in range(_GAMES)))
+
+
+def test_loading_an_archive_shuffles_it_once(spark, as_if_large, tmp_path):
+    with written_plans() as plans:
+        GameStore(spark, str(tmp_path)).load_archive(games_frame(spark, _distinct_games(500)))
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
+def test_loading_does_not_shuffle_the_earlier_copies_of_a_hot_site(spark, as_if_large, tmp_path):
+    stored, archive = GameStore(spark, str(tmp_path)), _one_crowded_site(spark)
+    assert shuffled_bytes(spark, lambda: stored.load_archive(archive)) / _GAMES < 2
+    assert_rows(stored.games().select("white"), [(f"w{n}",) for n in (*range(100), _GAMES - 1)])
+
+
+def test_loading_rows_without_ids_and_an_empty_archive(spark, either_size, tmp_path):
+    stored, empty = GameStore(spark, str(tmp_path / "odd")), GameStore(spark, str(tmp_path / "empty"))
+    stored.load_archive(_archive(spark, (None, "s", "a"), (1, "s", "b"), (1, "s", "c"), (None, "t", "d")))
+    assert_rows(stored.games().select("site", "white"), [("s", "b"), ("s", "c")])
+    empty.load_archive(_archive(spark))
+    assert empty.games().isEmpty()
+
+
+def test_a_filled_store_does_not_read_the_archive_again(spark, tmp_path):
+    stored, archive = GameStore(spark, str(tmp_path)), _archive(spark, (1, "s", "a"))
+    stored.load_archive(archive)
+    stored.load_archive(archive.where("raise_error(site) IS NULL"))
+    assert stored.games().count() == 1
+
+
 def test_merging_and_reading_do_not_shuffle_the_stored_games(spark, as_if_large, tmp_path):
     stored, feed = GameStore(spark, str(tmp_path)), _feed(spark, *((n, f"site-{n}", 2, "new") for n in range(50)))
     stored.load_archive(games_frame(spark, _distinct_games(_GAMES)))
