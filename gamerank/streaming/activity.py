stream_rematches: send each game to one side of the join

Symptom: Every first report was shuffled, and kept in state, five times.
Evidence: Both sides of the self-join deduplicated all games and one side doubled them. On 22,598 deliveries that was 4.57 MB of shuffle written and 4.57 MB read.
Fix: Split the games by which name has white, join the two halves, and order each pair by its starts. Older checkpoints are refused; start the job in a new folder.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 925 -> 810 s, shuffle 0.52 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2191 -> 1412 s, shuffle 2.95 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1005 -> 886 s, shuffle 0.50 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamerank.analytics.sessions import LONGEST_BREAK_SECONDS, merge_spans, to_spans, with_timestamps
@@ -79,22 +79,37 @@ class Rematches(AppendJob):
     schema = "site string, rematch_site string, white string, black string, gap_seconds bigint"
 
     def additions(self, feed: DataFrame) -> DataFrame:
-        games = two_player_games(first_reports(feed)).select("site", "white", "black", "start").dropDuplicates()
-        # The quarter-hour in the join key keeps two tireless rivals from being one group, and a game from
+        games = two_player_games(first_reports(feed)).select("site", "white", "black", "start")
+        # Of a game and its rematch, exactly one has the lesser name as white, so each enters only one side of the join.
+        lesser_is_white = F.col("white") < F.col("black")
+        # The period in the join key keeps two tireless rivals from being one group, and a game from
         # meeting any but its neighbours in time.
-        quarter = F.floor(F.col("start") / REMATCH_SECONDS)
-        firsts = games.withColumn("quarter", F.explode(F.array(quarter, quarter + 1)))
-        seconds = games.select(
-            F.col("site").alias("rematch_site"),
+        start, other_start = F.col("start"), F.col("other_start")
+        in_reach = F.array(_period(start - REMATCH_SECONDS), _period(start + REMATCH_SECONDS))
+        ones = games.where(lesser_is_white).dropDuplicates().withColumn("period", F.explode(in_reach))
+        swapped = games.where(~lesser_is_white).dropDuplicates()
+        others = swapped.select(
+            F.col("site").alias("other_site"),
             F.col("black").alias("white"),
             F.col("white").alias("black"),
-            F.col("start").alias("rematch_start"),
-            quarter.alias("quarter"),
+            start.alias("other_start"),
+            _period(start).alias("period"),
         )
-        gap = F.col("rematch_start") - F.col("start")
+        gap, is_earlier = F.abs(other_start - start), start < other_start
         return (
-            firsts.join(seconds, ["white", "black", "quarter"])
-            .where((F.col("site") != F.col("rematch_site")) & gap.between(1, REMATCH_SECONDS))
-            .select("site", "rematch_site", "white", "black", gap.alias("gap_seconds"))
+            ones.join(others, ["white", "black", "period"])
+            .where((F.col("site") != F.col("other_site")) & gap.between(1, REMATCH_SECONDS))
+            .select(
+                F.when(is_earlier, F.col("site")).otherwise(F.col("other_site")).alias("site"),
+                F.when(is_earlier, F.col("other_site")).otherwise(F.col("site")).alias("rematch_site"),
+                F.when(is_earlier, F.col("white")).otherwise(F.col("black")).alias("white"),
+                F.when(is_earlier, F.col("black")).otherwise(F.col("white")).alias("black"),
+                gap.alias("gap_seconds"),
+            )
             .dropDuplicates()
         )
+
+
+def _period(second: Column) -> Column:
+    """The number of a span so long that the reach of a game, before and after its start, lies in exactly two."""
+    return F.floor(second / (2 * REMATCH_SECONDS)).cast("int")

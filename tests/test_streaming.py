@@ -15,6 +15,7 @@ from gamerank.queries.catalog import QUERIES
 from gamerank.sinks.keyed import KeyedTable
 from gamerank.sources.tables import game_feed_stream, raw_games
 from gamerank.streaming import games
+from gamerank.streaming.activity import Rematches
 from tests.support import assert_rows, game, read_table, rows_of, run_sql, write_data_folder, write_table
 
 _LIVE_QUERIES = [name for name in sql.names() if QUERIES[name].__module__ == live.__name__]
@@ -123,3 +124,34 @@ def test_a_late_game_joins_two_sittings(spark, tmp_path):
     assert_rows(feed.run(spark, "stream_play_sessions").select("games"), [(1,), (1,)])
     feed.deliver([report(3, "10:30:00")])
     assert_rows(feed.run(spark, "stream_play_sessions").select("games"), [(3,)])
+
+
+def _report(site: str | None, white: str | None, black: str | None, second: int) -> dict:
+    """A first report, made up for the tests, of a game that starts so many seconds after midnight."""
+    time = f"{second // 3600:02}:{second // 60 % 60:02}:{second % 60:02}"
+    return game(white, black, utc_time=time, site=site, delivery_id=second, revision=1)
+
+
+def test_a_game_enters_only_one_side_of_the_rematch_join(spark, tmp_path):
+    colours = [("ann", "bob"), ("bob", "ann")]
+    reports = [_report(f"s{n}", *colours[n % 2], 300 * n) for n in range(40)]
+    data_dir = write_data_folder(tmp_path / "data", game_feed=reports * 2)
+    job = Rematches(spark, str(tmp_path / "output"))
+    query = job.start(game_feed_stream(spark, data_dir))
+    query.awaitTermination()
+
+    pairs = run_sql(data_dir, sql.statement("stream_rematches"))[1]
+    assert_rows(job.result(), pairs)
+    kept_rows = sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+    assert kept_rows == 2.5 * len(reports) + len(pairs)
+
+
+def test_rematches_of_late_resent_and_nameless_games(spark, tmp_path):
+    feed = GrowingFeed(tmp_path, write_data_folder(tmp_path / "archive"))
+    odd = [(None, "a", ""), ("nameless", None, ""), ("alone", "a", "a"), ("middle", "a", "")]
+    feed.deliver([_report("middle", "", "a", 2700), *(_report(*row, 2710) for row in odd)])
+    feed.run(spark, "stream_rematches")
+    late = [_report(f"at {second}", "a", "", second) for second in (1799, 1800, 2700, 3600, 3601)]
+    feed.deliver([*late, *late, _report("middle", "", "a", 2700), _report("alone again", "a", "a", 2720)])
+    expected = [("at 1800", "middle", "a", "", 900), ("middle", "at 3600", "", "a", 900)]
+    assert_rows(feed.run(spark, "stream_rematches"), expected)
