stream_rematches: reserve no disk for empty state stores

Symptom: The job took hundreds of MB of disk for a feed of 2,260 deliveries.
Evidence: Runs were stopped at a disk limit of 0.3 GB: at 0.35 GB with the earlier join, at 0.30 GB with the present one. RocksDB reserves space for each of seven stores per partition.
Fix: Turn off RocksDB's preallocation for this job. The state itself is unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 925 -> 810 s, shuffle 0.52 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2191 -> 1412 s, shuffle 2.95 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1005 -> 886 s, shuffle 0.50 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gamerank.analytics.sessions import LONGEST_BREAK_SECONDS, merge_spans, to_spans, with_timestamps
 from gamerank.operators.games import seats, standard_games, two_player_games
+from gamerank.session import settings
 from gamerank.sinks.keyed import DELETED, KeyedTable
 from gamerank.streaming.base import AppendJob, UpsertJob, first_reports
 
@@ -14,6 +16,9 @@ _HOUR_SECONDS = 3600
 LATE_AFTER_SECONDS = 2 * _HOUR_SECONDS
 REMATCH_SECONDS = 900
 
+# RocksDB reserves megabytes of disk for even an empty store, and pairing games takes seven stores per partition.
+_NO_RESERVED_DISK = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
+
 
 class HourlyActivity(UpsertJob):
     """Games per hour of play and standard category, and how many were first reported late."""
@@ -78,6 +83,10 @@ class Rematches(AppendJob):
 
     schema = "site string, rematch_site string, white string, black string, gap_seconds bigint"
 
+    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        with settings(self.spark, _NO_RESERVED_DISK):
+            return super().start(feed, every)
+
     def additions(self, feed: DataFrame) -> DataFrame:
         games = two_player_games(first_reports(feed)).select("site", "white", "black", "start")
         # Of a game and its rematch, exactly one has the lesser name as white, so each enters only one side of the join.

@@ -155,3 +155,13 @@ def test_rematches_of_late_resent_and_nameless_games(spark, tmp_path):
     feed.deliver([*late, *late, _report("middle", "", "a", 2700), _report("alone again", "a", "a", 2720)])
     expected = [("at 1800", "middle", "a", "", 900), ("middle", "at 3600", "", "a", 900)]
     assert_rows(feed.run(spark, "stream_rematches"), expected)
+
+
+def test_rematch_state_reserves_no_disk_in_advance(spark, tmp_path):
+    def manifests() -> set[Path]:
+        folder = spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf())
+        return set(Path(folder).rglob("workingDir*/MANIFEST-*"))
+
+    earlier = manifests()
+    live.stream_rematches(spark, write_data_folder(tmp_path, game_feed=[_report("s", "ann", "bob", 0)]))
+    assert max(path.stat().st_blocks * 512 for path in manifests() - earlier) < 1 << 20
