@@ -31,34 +31,38 @@ def is_later_than(earlier: Column) -> Column:
     return earlier.isNull() | (F.struct(*DELIVERY_ORDER) > F.struct(*(earlier[c].alias(c) for c in DELIVERY_ORDER)))
 
 
-def last_filed(games: DataFrame, *summaries: Column, buckets: int | None = None) -> DataFrame:
+def last_filed(games: DataFrame, buckets: int | None = None, **summaries: Column) -> DataFrame:
     """The copy of each game with the highest `game_id`, with `summaries` aggregated over all its copies.
 
-    A row without a site is a game of its own. With `buckets`, whole rows are shuffled once, into that many
+    A row without a site is a game of its own. Rows are shuffled once. With `buckets`, they go into that many
     partitions by site alone, where a table bucketed by site needs them.
     """
-    own_game = F.when(F.col("site").isNull(), F.col("game_id")).alias("own_game")
-    if summaries or not buckets:
-        kept = games.groupBy("site", own_game).agg(F.max("game_id").alias("game_id"), *summaries)
-        return games.join(kept.drop("site", "own_game").hint("merge"), "game_id")
+    has_site = F.col("site").isNotNull()
+    game = ("site", F.when(~has_site, F.col("game_id")))
+    totals = {"last_id": F.max("game_id"), **summaries}
+    values = {name: total.over(Window.partitionBy(*game)) for name, total in totals.items()}
 
-    rows, has_site = games, F.col("site").isNotNull()
+    rows = games
     if hot := hot_key_hashes(games.where(has_site), ["site"], games.count()):
         # There are at most about two hot sites per shuffle partition, however many games there are.
-        crowded = games.where(has_site & key_hash(["site"]).isin(hot))
-        rows = games.join(F.broadcast(crowded.groupBy("site").agg(F.max("game_id").alias("last_id"))), "site", "left")
-        rows = rows.where(F.col("game_id") == F.coalesce("last_id", "game_id"))
-    last_id = F.max("game_id").over(Window.partitionBy("site", own_game))
-    rows = rows.repartition(buckets, "site").withColumn("last_id", last_id)
-    return rows.where(F.col("game_id") == F.col("last_id")).select(*games.columns)
+        hot_sites = games.where(has_site & key_hash(["site"]).isin(hot)).groupBy("site")
+        hot_totals = hot_sites.agg(F.struct(*(total.alias(name) for name, total in totals.items())).alias("hot"))
+        rows = games.join(F.broadcast(hot_totals), "site", "left")
+        rows = rows.where(F.col("game_id") == F.coalesce("hot.last_id", "game_id"))
+        values = {name: F.when(F.isnull("hot"), value).otherwise(F.col("hot")[name]) for name, value in values.items()}
+
+    # Shuffling first keeps what the summaries derive from a row out of the shuffle.
+    placed = rows.repartition(buckets, "site") if buckets else rows.repartition(*game)
+    return placed.withColumns(values).where(F.col("game_id") == F.col("last_id")).select(*games.columns, *summaries)
 
 
 def deduplicate(games: DataFrame) -> DataFrame:
     """The `last_filed` copy of each game, with how many `copies` there are and whether they are `conflicting`."""
     # The hash skips nulls, so it is also told where they are.
     digest = F.xxhash64(*TAG_COLUMNS, *map(F.isnull, TAG_COLUMNS))
-    kept = last_filed(games, F.count("*").alias("copies"), (F.min(digest) != F.max(digest)).alias("conflicting"))
-    return kept.select("game_id", "site", *TAG_COLUMNS, "copies", "conflicting")
+    kept = last_filed(games, copies=F.count("*"), least=F.min(digest), greatest=F.max(digest))
+    conflicting = F.col("least") != F.col("greatest")
+    return kept.select("game_id", "site", *TAG_COLUMNS, "copies", conflicting.alias("conflicting"))
 
 
 class GameStore:

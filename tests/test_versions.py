@@ -35,6 +35,32 @@ def _one_crowded_site(spark):
     return _archive(spark, *((n, "?" if n >= 100 else f"site-{n}", f"w{n}") for n in range(_GAMES)))
 
 
+def test_deduplicating_shuffles_the_games_once_and_without_their_digests(spark, as_if_large):
+    plan = plan_of(versions.deduplicate(games_frame(spark, _distinct_games(500))))
+    assert plan.count("Exchange") == 1 and "xxhash64" not in plan.partition("Exchange")[2]
+
+
+def test_deduplicating_does_not_shuffle_the_earlier_copies_of_a_hot_site(spark, as_if_large):
+    kept = versions.deduplicate(_one_crowded_site(spark)).select("game_id", "copies", "conflicting")
+    expected = [*((n, 1, False) for n in range(100)), (_GAMES - 1, _GAMES - 100, True)]
+    assert shuffled_bytes(spark, lambda: assert_rows(kept, expected)) / _GAMES < 2
+
+
+def test_deduplicating_spreads_the_rows_without_a_site(spark, as_if_large):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        kept = versions.deduplicate(_archive(spark, *((n, None, "a") for n in range(500))))
+        assert len(set(kept.selectExpr("spark_partition_id()").collect())) == 8
+
+
+def test_deduplicating_rows_with_nulls_and_repeats(spark, either_size):
+    copies = [(1, None, "a"), *[(2, None, "a")] * 2, (3, "", None), (4, "", ""), *[(5, "twice", "a")] * 2]
+    copies += [(None, "s", "a"), (6, "s", "a"), (None, "t", "a"), (None, None, "a")]
+    expected = [(1, None, 1, False), *[(2, None, 2, False)] * 2, (4, "", 2, True), *[(5, "twice", 2, False)] * 2]
+    kept = versions.deduplicate(_archive(spark, *copies))
+    assert_rows(kept.select("game_id", "site", "copies", "conflicting"), [*expected, (6, "s", 2, False)])
+    assert versions.deduplicate(_archive(spark)).isEmpty()
+
+
 def test_loading_an_archive_shuffles_it_once(spark, as_if_large, tmp_path):
     with written_plans() as plans:
         GameStore(spark, str(tmp_path)).load_archive(games_frame(spark, _distinct_games(500)))
